@@ -1,0 +1,29 @@
+"""Size checks that decide whether a table may be broadcast. They read metadata and run no job."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CATALOGUE_LIMIT_BYTES = 8 * 2**20
+
+
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table behind ``rows``. An unknown size counts as huge.
+
+    Spark's estimate for ``rows`` themselves is of no use after a join, where it multiplies sizes.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table behind ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return largest_input_bytes(rows) <= threshold
+
+
+def catalogue(rows: DataFrame) -> DataFrame:
+    """Mark code lists, products or grants for broadcast, unless they have outgrown the limit.
+
+    Beyond it the join is left to Spark, which shuffles and splits skewed partitions.
+    """
+    return F.broadcast(rows) if largest_input_bytes(rows) <= CATALOGUE_LIMIT_BYTES else rows

@@ -1,0 +1,136 @@
+"""Joins and group totals that stay balanced when one key holds a large part of the rows.
+
+Billing data is full of such keys: a framework order's line, a pooled invoice, a regional funder,
+and null. A sample finds them, and their rows get a salt that spreads them over many tasks. The
+sample decides only where rows are processed, never what the result is.
+
+Spark's own skew handling is not enough here. It splits neither a window nor a join whose other
+side comes straight from an aggregation.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderbook.operators.sizing import is_small
+
+SAMPLE_FRACTION = 0.01
+MAX_HOT_KEYS = 1000
+SALTS_PER_PARTITION = 8
+
+_NULL_KEY = 0
+
+
+class SkewedKey:
+    """A join or grouping key whose frequent values are spread over many tasks.
+
+    Args:
+        on: The key's column or columns.
+        spread_by: Columns that vary among the rows of one key. The salt is their hash, so a task
+            that is retried sends every row where the first attempt sent it.
+        sample_from: Rows that are cheap to scan and show which values are frequent.
+    """
+
+    def __init__(self, on: str | Sequence[str], *, spread_by: str | Sequence[str], sample_from: DataFrame) -> None:
+        self._on = _names(on)
+        self._spread_by = _names(spread_by)
+        self._sample_from = sample_from
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows`` to a ``table`` with one row per key; ``how`` is left, inner, semi or anti.
+
+        A small table is broadcast. Otherwise both sides are shuffled, and the table's row for a
+        hot key is repeated once per salt.
+        """
+        if is_small(table):
+            return rows.join(F.broadcast(table), self._on, how)
+        if not self._hot:
+            return rows.join(table, self._on, how)
+        salts = F.sequence(F.lit(0), F.when(self._is_hot(table), self._n_salts - 1).otherwise(0))
+        repeated = table.withColumn("_salt", F.explode(salts))
+        renamed = {name: f"_key_{name}" for name in self._on}
+        # The salt of ``rows`` stays an expression, so that successive steps share one shuffle.
+        matches = [rows[name] == F.col(alias) for name, alias in renamed.items()]
+        joined = rows.join(repeated.withColumnsRenamed(renamed), [*matches, self._salt(rows) == F.col("_salt")], how)
+        return joined.drop("_salt", *renamed.values())
+
+    def with_totals(self, rows: DataFrame, totals: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
+        """Add to each row the sums of ``totals`` over all rows of its key; null for a null key.
+
+        ``per`` splits the sums further, by non-null columns with few values such as a year.
+        Ordinary keys are summed by a window. Hot keys are aggregated apart, and their sums, which
+        ``MAX_HOT_KEYS`` bounds, are broadcast.
+        """
+        group = [*self._on, *per]
+        if self._hot:
+            spread = rows.repartition(*self._on, self._salt(rows))
+            window = Window.partitionBy(*self._on, self._salt(rows), *per)
+        else:
+            spread, window = rows, Window.partitionBy(*group)
+        sums = {name: F.when(~self._is_null(rows), F.sum(value).over(window)) for name, value in totals.items()}
+        summed = spread.withColumns(sums)
+        if set(self._hot) <= {_NULL_KEY}:
+            return summed
+
+        hot_rows = rows.where(self._is_hot(rows))
+        hot_sums = hot_rows.groupBy(*group).agg(*(F.sum(value).alias(f"_hot_{name}") for name, value in totals.items()))
+        return summed.join(F.broadcast(hot_sums), group, "left").select(
+            *rows.columns, *(F.coalesce(f"_hot_{name}", name).alias(name) for name in totals)
+        )
+
+    @cached_property
+    def _hot(self) -> list[int]:
+        """Fingerprints of the values that would fill more than half a shuffle partition alone."""
+        rows = self._sample_from
+        if is_small(rows):
+            return []
+        sample = rows.select(*self._on).sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.select(self._fingerprint(sample).alias("value")).rollup("value").agg(F.count("*").alias("n"))
+        largest = counts.orderBy(F.desc("n")).take(MAX_HOT_KEYS + 1)
+        sample_size = largest[0].n if largest else 0
+        limit = max(sample_size / (2 * self._n_partitions), 1)
+        return sorted(row.value for row in largest if row.value is not None and row.n > limit)
+
+    @cached_property
+    def _n_partitions(self) -> int:
+        return int(self._sample_from.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @property
+    def _n_salts(self) -> int:
+        return self._n_partitions * SALTS_PER_PARTITION
+
+    def _is_null(self, rows: DataFrame) -> Column:
+        return reduce(or_, (rows[name].isNull() for name in self._on))
+
+    def _fingerprint(self, rows: DataFrame) -> Column:
+        """An odd hash of the key, which therefore never equals the mark of a null key."""
+        hashed = F.xxhash64(*(rows[name] for name in self._on)).bitwiseOR(1)
+        return F.when(self._is_null(rows), _NULL_KEY).otherwise(hashed)
+
+    def _is_hot(self, rows: DataFrame) -> Column:
+        return self._fingerprint(rows).isin(self._hot)
+
+    def _salt(self, rows: DataFrame) -> Column:
+        spread = F.pmod(F.hash(*(rows[name] for name in self._spread_by)), F.lit(self._n_salts))
+        return F.when(self._is_hot(rows), spread).otherwise(0)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str | Sequence[str],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """A single ``SkewedKey.lookup``. Pass ``sample_from`` when ``rows`` are costly to compute."""
+    key = SkewedKey(on, spread_by=spread_by, sample_from=rows if sample_from is None else sample_from)
+    return key.lookup(rows, table, how)
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

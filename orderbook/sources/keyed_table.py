@@ -1,0 +1,103 @@
+"""Inserts, updates and deletes on plain Parquet, stored as numbered folders of changes.
+
+A version costs only the rows that it changes. It counts once Spark has marked its folder as
+finished, so a job that stops halfway leaves the table as it was, and a job that is repeated does
+no harm. Finished versions are never rewritten or removed. One writer at a time is assumed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from orderbook.sources.files import finished_folders, glob_literal
+
+DELETED = "is_deleted"
+
+
+class KeyedTable:
+    """A table with one row per ``key``, in which a null key matches a null key.
+
+    After ``snapshot_every`` versions the whole table is stored again, so that reading it never
+    has to go through a long history.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], snapshot_every: int = 25
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._key = list(key)
+        self._values = [name for name in schema.names if name not in key]
+        self._snapshot_every = snapshot_every
+
+    def latest_version(self) -> int:
+        """The number of the last finished version; -1 for a table that has none."""
+        return max(self._finished("changes"), default=-1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest. Later commits do not affect the result."""
+        folders = self._folders(version)
+        stored = StructType(list(self._schema)).add(DELETED, "boolean").add("version", "long")
+        if not folders:
+            return self._spark.createDataFrame([], self._schema)
+        rows = self._spark.read.schema(stored).parquet(*map(glob_literal, folders))
+        if len(folders) > 1:
+            newest = F.max_by(F.struct(*self._values, DELETED), "version")
+            rows = rows.groupBy(*self._key).agg(newest.alias("newest")).select(*self._key, "newest.*")
+        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+
+    def commit(self, changes: DataFrame, version: int) -> None:
+        """Upsert ``changes``, one row per key, as ``version``; rows flagged ``DELETED`` remove their key.
+
+        A version that is already there is left alone, which makes this safe for ``foreachBatch``.
+        """
+        if version in self._finished("changes"):
+            return
+        self._write(changes, "changes", version)
+        if len(self._folders(version)) > self._snapshot_every:
+            self._write(self.read(version), "snapshots", version)
+
+    def merge(self, wanted: DataFrame) -> DataFrame:
+        """Make the table equal to ``wanted`` by storing only the differences; returns their ``compare``."""
+        previous = self.latest_version()
+        differences = self.compare(self.read(previous), wanted).where(F.col("change_type") != "keep")
+        self.commit(differences.withColumn(DELETED, F.col("change_type") == "delete"), previous + 1)
+        return self.compare(self.read(previous), self.read(previous + 1))
+
+    def compare(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Per key of either side, its ``change_type`` (insert, update, delete or keep) and its new values."""
+        key, values = F.struct(*self._key).alias("key"), F.struct(*self._values)
+        paired = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "key", "full")
+        change_type = (
+            F.when(F.col("old").isNull(), "insert")
+            .when(F.col("new").isNull(), "delete")
+            .when(F.col("old") == F.col("new"), "keep")
+            .otherwise("update")
+        )
+        return paired.select("key.*", change_type.alias("change_type"), "new.*")
+
+    def _finished(self, kind: str, up_to: int | None = None) -> list[int]:
+        versions = map(int, finished_folders(self._spark, f"{self._path}/{kind}"))
+        return sorted(version for version in versions if up_to is None or version <= up_to)
+
+    def _folders(self, up_to: int | None) -> list[str]:
+        """The last snapshot, if there is one, and the changes since."""
+        snapshot = max(self._finished("snapshots", up_to), default=-1)
+        since = [self._folder("changes", version) for version in self._finished("changes", up_to) if version > snapshot]
+        return since if snapshot < 0 else [self._folder("snapshots", snapshot), *since]
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self._path}/{kind}/{version:010d}"
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        stored = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            deleted.alias(DELETED),
+            F.lit(version).cast("long").alias("version"),
+        )
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self._folder(kind, version))
