@@ -37,3 +37,8 @@ def month_starts(year: int) -> Column:
     """The first days of a year's twelve months, as an array."""
     january = year_start(year).cast("date")
     return F.array(*(F.add_months(january, offset) for offset in range(12)))
+
+
+def day_count(first_day: Column, last_day: Column) -> Column:
+    """The number of days from one date through another, both included."""
+    return F.datediff(last_day, first_day) + 1

@@ -17,6 +17,7 @@ The audits measure both, and ``proration`` allocates without them.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType
 
 from orderbook.functions.money import ALLOCATED, AMOUNTS, amount_sums, divide, or_zero
 from orderbook.operators.documents import billing_headers, invoice_lines, live_orders, of_structure
@@ -27,6 +28,7 @@ from orderbook.sources.tables import Tables
 
 LEDGER_KEY = ("order_id", "invoice_line_id")
 LEDGER_COLUMNS = (*LEDGER_KEY, *AMOUNTS)
+LEDGER_TYPES = dict.fromkeys(LEDGER_KEY, LongType()) | dict.fromkeys(AMOUNTS, DecimalType(38, 6))
 STAKE_KEY = ("fiscal_year", "order_id", "structure_id", "invoice_line_id")
 
 

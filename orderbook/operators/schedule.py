@@ -63,7 +63,7 @@ def lineage(tables: Tables, year: int | None, structure: int | None = None) -> D
     """A year's instalments of live orders, each with the invoice line and invoice actually found."""
     instalments = of_year(tables.instalments, year)
     linked = on_live_orders(tables, instalments).select("instalment_id", "order_id", "invoice_line_id", "amount")
-    found = lookup(linked, _link_targets(tables), "invoice_line_id", spread_by="instalment_id", sample_from=instalments)
+    found = lookup(linked, link_targets(tables), "invoice_line_id", spread_by="instalment_id", sample_from=instalments)
     return _billable(tables, found, structure).select(
         "instalment_id", "order_id", "invoice_id", "invoice_line_id", "amount"
     )
@@ -72,7 +72,7 @@ def lineage(tables: Tables, year: int | None, structure: int | None = None) -> D
 def instalments_per_line(tables: Tables, year: int | None, structure: int | None = None) -> DataFrame:
     """The number of ``lineage`` rows per invoice and invoice line, nulls grouped together."""
     per_link = on_live_orders(tables, of_year(tables.instalments, year)).groupBy("invoice_line_id").count()
-    found = _billable(tables, per_link.join(_link_targets(tables), "invoice_line_id", "left"), structure)
+    found = _billable(tables, per_link.join(link_targets(tables), "invoice_line_id", "left"), structure)
     return found.groupBy("invoice_id", "invoice_line_id").agg(F.sum("count").alias("n_instalments"))
 
 
@@ -85,7 +85,7 @@ def monthly_totals(instalments: DataFrame) -> DataFrame:
     )
 
 
-def _link_targets(tables: Tables) -> DataFrame:
+def link_targets(tables: Tables) -> DataFrame:
     """Every line that an instalment could point at, with its header if that exists."""
     lines = tables.billing_lines.select(F.col("line_id").alias("invoice_line_id"), "line_id", "doc_id")
     headers = tables.billing_docs.select("doc_id", F.col("doc_id").alias("invoice_id"), "doc_type", "structure_id")

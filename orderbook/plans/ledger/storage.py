@@ -1,19 +1,15 @@
 """The ledger as a stored table: built for all years at once, or brought up to date row by row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType
 
 from orderbook.config import DEFAULT_YEAR
-from orderbook.functions.money import AMOUNTS
-from orderbook.operators.ledger import LEDGER_COLUMNS, LEDGER_KEY, all_years_ledger, year_ledger
-from orderbook.sources.keyed_table import KeyedTable
-from orderbook.sources.schemas import ID, schema_of
+from orderbook.operators.ledger import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_TYPES, all_years_ledger, year_ledger
+from orderbook.sources.versioned import KeyedTable
+from orderbook.sources.schemas import schema_of
 from orderbook.sources.scratch import output_folder
 from orderbook.sources.sinks import read_parquet, replacing
 from orderbook.sources.tables import Source, open_tables
 
-LEDGER_TYPES = dict.fromkeys(LEDGER_KEY, ID) | dict.fromkeys(AMOUNTS, DecimalType(38, 6))
-
 
 def ledger_backfill(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, only_year: int | None = None

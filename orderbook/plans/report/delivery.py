@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderbook.config import DEFAULT_USER, DEFAULT_YEAR
 from orderbook.functions.money import amount_sums, or_zero
 from orderbook.operators.report import every_structure_report, report_order, report_rows
+from orderbook.plans.report.yearly import order_summary
 from orderbook.sources.scratch import output_folder
 from orderbook.sources.sinks import read_csv, read_parquet, replacing, write_csv
 from orderbook.sources.tables import Source, open_tables
@@ -48,6 +49,16 @@ def order_report_export(
     return control_totals(read_csv(folder, like=rows.drop("order_id")))
 
 
+def stored_order_summary(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Write the order summary to ``summary/year=<year>/structure_id=<id>`` for dashboards; returns the rows stored."""
+    folder = f"{output_folder(spark, output_dir)}/summary/year={year}"
+    summary = order_summary(spark, source, year=year)
+    replacing(summary.orderBy("structure_id", "order_id")).partitionBy("structure_id").parquet(folder)
+    return read_parquet(folder, like=summary)
+
+
 def control_totals(report: DataFrame) -> DataFrame:
     """Figures per year and structure code that change if a row, a character or a decimal is lost."""
     code = F.nullif("structure_code", F.lit("")).alias("structure_code")

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderbook.config import Codes
 from orderbook.sources.schemas import EXTRACTS
 
+Opener = Callable[[str], DataFrame]
+
+FILES_PER_BATCH = 10_000
+
 
 class Tables:
     """The billing tables, each opened on first use, with the codes that give them meaning."""
@@ -28,27 +32,49 @@ class Tables:
     code_lists = property(itemgetter("code_lists"))
     user_structures = property(itemgetter("user_structures"))
 
-    def __init__(self, open_table: Callable[[str], DataFrame], codes: Codes | None = None) -> None:
-        """``open_table`` gives the DataFrame for a table's name, so any Spark source can serve."""
-        self._open = cache(open_table)
+    def __init__(self, open_table: Opener, codes: Codes | None = None, open_stream: Opener | None = None) -> None:
+        """The openers give the DataFrame for a table's name, so any Spark source can serve."""
+        self._open_table = cache(open_table)
+        self._open_stream = open_stream
         self.codes = codes or Codes()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name)
+        return self._open_table(name)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, codes: Codes | None = None) -> Tables:
+    def from_folder(
+        cls, spark: SparkSession, folder: str, codes: Codes | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> Tables:
         """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schemas."""
-        return cls(lambda name: spark.read.schema(EXTRACTS[name].schema).parquet(extract_path(folder, name)), codes)
+
+        def open_table(name: str) -> DataFrame:
+            return spark.read.schema(EXTRACTS[name].schema).parquet(extract_path(folder, name))
+
+        def open_stream(name: str) -> DataFrame:
+            reader = spark.readStream.schema(EXTRACTS[name].schema).option("maxFilesPerTrigger", files_per_batch)
+            # A stream accepts a single file only through a pattern, and by default skips old files.
+            return reader.option("maxFileAge", "36500d").parquet(extract_path(folder, f"{{{name}}}"))
+
+        return cls(open_table, codes, open_stream)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None, codes: Codes | None = None) -> Tables:
         """Read the tables or views of ``database``; without one, those the session finds by name."""
         prefix = f"{database}." if database else ""
-        return cls(lambda name: spark.table(prefix + name).select(*EXTRACTS[name].schema.names), codes)
+        return cls(
+            lambda name: spark.read.table(prefix + name).select(*EXTRACTS[name].schema.names),
+            codes,
+            lambda name: spark.readStream.table(prefix + name).select(*EXTRACTS[name].schema.names),
+        )
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of the rows appended to it."""
+        if self._open_stream is None:
+            raise ValueError("these tables cannot be read as streams")
+        return self._open_stream(name)
 
     def replace(self, **frames: DataFrame) -> Tables:
-        """The same bundle with some tables swapped for other DataFrames."""
+        """A batch bundle with some tables swapped for other DataFrames."""
         unknown = frames.keys() - EXTRACTS.keys()
         if unknown:
             raise ValueError(f"not billing tables: {', '.join(sorted(unknown))}")

@@ -1,11 +1,10 @@
 """Comparison of a job's result with its statement in DuckDB SQL."""
 
-from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 from orderbook.sources.schemas import EXTRACTS
@@ -21,22 +20,24 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
-    """Require the same columns, types and rows, in any order; returns the number of rows."""
+    """Require the same columns, types and rows, in any order; returns the number of rows.
+
+    Everything is compared exactly except doubles, which may differ in their last digits.
+    """
     actual = result.toArrow()
+    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert _typed_columns(actual) == _typed_columns(expected)
-
-    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    exact = [name for name in actual.column_names if name not in inexact]
-    got, wanted = Counter(_tuples(actual, exact)), Counter(_tuples(expected, exact))
-    assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], []), "surplus rows, missing rows"
-
-    in_order = [(name, "ascending") for name in exact]
+        assert _typed_columns(actual) == _typed_columns(expected), f"got\n{actual.schema}\nwanted\n{expected.schema}"
+        connection.register("actual", actual.drop_columns(inexact))
+        connection.register("expected", expected.drop_columns(inexact))
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").limit(3).fetchall()
+        missing = connection.sql("FROM expected EXCEPT ALL FROM actual").limit(3).fetchall()
+    assert not surplus and not missing, f"surplus rows: {surplus}\nmissing rows: {missing}"
+
+    in_order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     for name in inexact:
-        assert actual.sort_by(in_order)[name].to_pylist() == pytest.approx(
-            expected.sort_by(in_order)[name].to_pylist(), rel=1e-9
-        )
+        assert_allclose(actual.sort_by(in_order)[name], expected.sort_by(in_order)[name], rtol=1e-9)
     return actual.num_rows
 
 
@@ -53,7 +54,3 @@ def nulls_first(row: tuple) -> list[tuple]:
 
 def _typed_columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
-
-
-def _tuples(table: pa.Table, names: list[str]) -> list[tuple]:
-    return list(zip(*(table[name].to_pylist() for name in names), strict=True))
