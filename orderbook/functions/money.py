@@ -1,5 +1,7 @@
 """Exact arithmetic on money: cents coming in, six decimals once an amount has been shared out."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,11 +45,16 @@ def cents(amount: Column) -> Column:
 def prorate(amount: Column, weight: Column, total_weight: Column, parts: Column) -> Column:
     """The share of ``amount`` due to a weight in money; an equal part if the weights cancel out.
 
-    Weights become whole cents first, because a product with eight decimals would be rounded
-    before the division.
+    Weights become whole cents first, because a product with eight decimals would be rounded before
+    the division. Where that product would not fit, the part that divides evenly is taken out first.
     """
-    weighted = divide(amount * cents(weight), cents(total_weight))
-    return F.when((parts == 1) | (total_weight == 0), divide(amount, parts)).otherwise(weighted)
+    own, whole = cents(weight), cents(total_weight)
+    rest = amount % (whole * F.lit(Decimal("0.000001")))
+    return (
+        F.when((parts == 1) | (total_weight == 0), divide(amount, parts))
+        .when(F.abs(amount) < 10**14, divide(amount * own, whole))
+        .otherwise(divide(amount - rest, whole) * own + divide(rest * own, whole))
+    )
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbook.operators.sizing import catalogue
+from orderbook.operators.joins import catalogue
 from orderbook.sources.tables import Tables
 
 Kind = Literal["constant", "family", "site", "structure"]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from orderbook.functions.documents import third_party_flag
 from orderbook.functions.money import or_zero
 from orderbook.operators.codes import decode
-from orderbook.operators.sizing import catalogue
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.tables import Tables
 
 FAMILY_COLUMNS = ("family_code", "family_label", "subfamily_code", "subfamily_label")
@@ -28,8 +27,8 @@ PARTY_COLUMNS = (
 def products_by_family(tables: Tables) -> DataFrame:
     """One row per product and family link, repeats kept. The linked family is the subfamily."""
     rows = tables.products.withColumnRenamed("code", "product_code").join(tables.product_families, "product_id", "left")
-    rows = decode(tables, rows, "family", "family_id", subfamily_code="code", subfamily_label="label", parent="parent_id")
-    rows = decode(tables, rows, "family", "parent", family_code="code", family_label="label")
+    rows = decode(tables, rows, "family", "family_id", subfamily_code="code", subfamily_label="label", up="parent_id")
+    rows = decode(tables, rows, "family", "up", family_code="code", family_label="label")
     rows = decode(tables, rows, "constant", "theme_id", theme_code="code", theme_label="label")
     return rows.select("product_id", *FAMILY_COLUMNS, *PRODUCT_COLUMNS)
 
@@ -50,7 +49,8 @@ def first_actions(tables: Tables) -> DataFrame:
     actions = tables.training_actions.withColumnsRenamed({"ref": "action_ref", "label": "action_label"})
     actions = decode(tables, actions, "constant", "status_id", action_mode="label")
     actions = decode(tables, actions, "site", "site_id", site_code="code", site_label="label")
-    described = lookup(first, actions, "action_id", spread_by="order_id", sample_from=links)
+    hot = tables.hot_keys("action_links", "action_id")
+    described = lookup(first, actions, "action_id", spread_by="order_id", hot=hot)
     return described.select("order_id", "action_id", *ACTION_COLUMNS)
 
 
@@ -66,8 +66,8 @@ def resolved_parties(tables: Tables) -> DataFrame:
     A party without a registration number is in the unregistered category, even if it is a company.
     """
     parties = decode(tables, tables.parties, "constant", "category_id", code="code", label="label")
-    unregistered = F.col("registration_no").isNull()
-    category = F.when(unregistered, tables.codes.unregistered_category).otherwise(F.concat("code", F.lit(" - "), "label"))
+    recorded = F.concat("code", F.lit(" - "), "label")
+    category = F.when(F.col("registration_no").isNull(), tables.codes.unregistered_category).otherwise(recorded)
     return parties.select(
         "party_id",
         category.alias("category"),
@@ -81,9 +81,9 @@ def with_party(tables: Tables, headers: DataFrame, role: str, parties: DataFrame
 
     ``key`` is the id column of ``headers``.
     """
-    names = {name: f"{role}_{name}" for name in parties.columns} | {"party_id": f"{role}_id"}
-    in_role = parties.withColumnsRenamed(names)
-    return lookup(headers, in_role, f"{role}_id", how, spread_by=key, sample_from=tables.billing_docs)
+    link = f"{role}_id"
+    in_role = parties.withColumnsRenamed({name: f"{role}_{name}" for name in parties.columns} | {"party_id": link})
+    return lookup(headers, in_role, link, how, spread_by=key, hot=tables.hot_keys("billing_docs", link))
 
 
 def with_parties(tables: Tables, orders: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.functions.documents import can_bill, is_enabled, is_live
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.tables import Tables
 
 
@@ -54,4 +54,5 @@ def _lines_under(
     tables: Tables, headers: DataFrame, header_key: str, line_key: str, line_columns: tuple[Column | str, ...]
 ) -> DataFrame:
     keys = F.col("line_id").alias(line_key), F.col("doc_id").alias(header_key)
-    return lookup(tables.billing_lines.select(*keys, *line_columns), headers, header_key, "inner", spread_by=line_key)
+    lines, hot = tables.billing_lines.select(*keys, *line_columns), tables.hot_keys("billing_lines", "doc_id")
+    return lookup(lines, headers, header_key, "inner", spread_by=line_key, hot=hot)

@@ -5,11 +5,12 @@ Every pass is staged, so plans stay short and a lost executor costs at most the
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, staged
+from orderbook.sources.statistics import hot_keys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = staging.keep(_simple_edges(links))
         merges: list[DataFrame] = []
         while not merges or not edges.isEmpty():
-            merges.append(staging.keep(_lowest_neighbours(edges, seed=len(merges))))
+            # A hash serves two passes: the first gives a star's centre the lowest, the second collapses it.
+            merges.append(staging.keep(_lowest_neighbours(edges, seed=len(merges) // 2)))
             edges = staging.keep(_contract(edges, merges[-1]))
         return staged(reduce(_through_later_merges, reversed(merges)))
 
@@ -76,7 +78,7 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one of lowest hash among itself and its neighbours."""
 
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -87,7 +89,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges
     for end, other in (("a", "b"), ("b", "a")):
-        moved = lookup(moved, merge.toDF(end, f"new_{end}"), end, "inner", spread_by=other, sample_from=edges)
+        moved = lookup(moved, merge.toDF(end, f"new_{end}"), end, "inner", spread_by=other, hot=hot_keys(edges, end))
     return _simple_edges(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
 

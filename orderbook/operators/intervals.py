@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.functions.money import or_zero
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, staged
+from orderbook.sources.statistics import hot_keys
 
 
 def overlaps(periods: DataFrame, group_by: Sequence[str]) -> DataFrame:
@@ -30,7 +31,7 @@ def overlaps(periods: DataFrame, group_by: Sequence[str]) -> DataFrame:
         blocks = staging.keep(_blocks(crowded, span))
 
         found = _with_same_start(crowded, [*group_by, "first_day"])
-        found = lookup(found, _other_starts(blocks, group_by, span), span, spread_by="id", sample_from=crowded)
+        found = lookup(found, _other_starts(blocks, group_by, span), span, spread_by="id", hot=hot_keys(crowded, span))
         counted = found.select(
             "id",
             *group_by,
@@ -43,7 +44,8 @@ def overlaps(periods: DataFrame, group_by: Sequence[str]) -> DataFrame:
 def _in_shared_groups(days: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """The periods that are not alone in their group, with the highest level that the group needs."""
     longest_tail = F.max(F.col("last_day") - F.col("first_day"))
-    groups = days.groupBy(*group_by).agg(F.count("*").alias("n"), (F.length(F.bin(longest_tail)) - 1).alias("top_level"))
+    top_level = F.length(F.bin(longest_tail)) - 1
+    groups = days.groupBy(*group_by).agg(F.count("*").alias("n"), top_level.alias("top_level"))
     return lookup(days, groups.where(F.col("n") > 1).drop("n"), group_by, "inner", spread_by="id")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.functions.money import TOTAL, divide, or_zero
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.tables import Tables
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orderbook.functions.money import or_zero
 from orderbook.functions.text import distinct_words
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, staged
+from orderbook.sources.statistics import hot_keys
 
 HASHED_FEATURES = 2**12
 # The ridge penalty, as the precision of a normal prior on each weight.
@@ -50,8 +51,8 @@ def score_year(
 
         described = cases
         for column in track_records:
-            record = _track_record(cases, column, base_rate)
-            described = lookup(described, record, [column, "year"], spread_by=key, sample_from=cases)
+            record, on = _track_record(cases, column, base_rate), [column, "year"]
+            described = lookup(described, record, on, spread_by=key, hot=hot_keys(cases, on))
         columns = [*inputs, *(f"{column}_record" for column in track_records)]
         hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES)
         features = hasher.transform(staging.keep(described))

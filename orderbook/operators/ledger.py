@@ -22,8 +22,7 @@ from pyspark.sql.types import DecimalType, LongType
 from orderbook.functions.money import ALLOCATED, AMOUNTS, amount_sums, divide, or_zero
 from orderbook.operators.documents import billing_headers, invoice_lines, live_orders, of_structure
 from orderbook.operators.invoicing import credits_per_line, line_counts
-from orderbook.operators.schedule import is_unbilled, of_any_year, of_year, on_live_orders, with_order
-from orderbook.operators.skew import SkewedKey
+from orderbook.operators.schedule import instalment_link, is_unbilled, of_any_year, of_year, on_live_orders, with_order
 from orderbook.sources.tables import Tables
 
 LEDGER_KEY = ("order_id", "invoice_line_id")
@@ -38,14 +37,12 @@ def year_ledger(tables: Tables, year: int | None, structure: int | None = None)
     A structure's ledger holds what it invoiced, on anyone's orders, and the unbilled rows of its
     own orders.
     """
-    instalments = of_year(tables.instalments, year)
-    return allocate(tables, order_stakes(tables, instalments), sample_from=instalments, structure=structure)
+    return allocate(tables, order_stakes(tables, of_year(tables.instalments, year)), structure)
 
 
 def all_years_ledger(tables: Tables) -> DataFrame:
     """The ledgers of every fiscal year, built in one pass over the instalments."""
-    instalments = of_any_year(tables.instalments)
-    return allocate(tables, order_stakes(tables, instalments), sample_from=instalments)
+    return allocate(tables, order_stakes(tables, of_any_year(tables.instalments)))
 
 
 def unbilled_ledger(tables: Tables, year: int | None, structure: int | None = None) -> DataFrame:
@@ -77,14 +74,13 @@ def order_stakes(tables: Tables, instalments: DataFrame) -> DataFrame:
     )
 
 
-def allocate(tables: Tables, stakes: DataFrame, *, sample_from: DataFrame, structure: int | None = None) -> DataFrame:
+def allocate(tables: Tables, stakes: DataFrame, structure: int | None = None) -> DataFrame:
     """Turn ``order_stakes`` into ledger rows. All stakes of an invoice line must be present.
 
     Besides the three amounts, rows keep every term of the formulas, and the ``invoice_id``,
-    ``invoice_structure_id`` and ``product_id`` of their line. Spark prunes what a caller leaves
-    unused. ``sample_from`` shows which invoice lines are hot.
+    ``invoice_structure_id`` and ``product_id`` of their line. Spark prunes what is left unused.
     """
-    line = SkewedKey("invoice_line_id", spread_by="order_id", sample_from=sample_from)
+    line = instalment_link(tables, "invoice_line_id", spread_by="order_id")
     terms = line.with_totals(stakes, {"n_sharing": F.col("n_own")}, per=["fiscal_year"])
     terms = line.lookup(terms, _billing_lines(tables, structure))
     terms = line.lookup(terms, credits_per_line(tables.billing_lines, "invoice_line_id"))

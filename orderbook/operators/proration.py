@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from orderbook.functions.money import ALLOCATED, or_zero, prorate, total
 from orderbook.operators.documents import billing_headers, invoice_lines
 from orderbook.operators.invoicing import credits_per_line
-from orderbook.operators.schedule import is_unbilled, of_any_year, on_live_orders
-from orderbook.operators.skew import SkewedKey
+from orderbook.operators.schedule import instalment_link, is_unbilled, of_any_year, on_live_orders
 from orderbook.sources.tables import Tables
 
 
@@ -21,7 +20,7 @@ def prorated_instalments(tables: Tables) -> DataFrame:
     its payment, which are then split by amount over the line's instalments of all years.
     """
     billed = of_any_year(tables.instalments).where(~is_unbilled()).withColumn("amount", or_zero("amount"))
-    line = SkewedKey("invoice_line_id", spread_by="instalment_id", sample_from=billed)
+    line = instalment_link(tables, "invoice_line_id")
     terms = line.with_totals(on_live_orders(tables, billed), {"line_scheduled": F.col("amount"), "n_sharing": F.lit(1)})
     terms = line.lookup(terms, _lines_with_payment(tables), "inner")
     terms = line.lookup(terms, credits_per_line(tables.billing_lines, "invoice_line_id"))

@@ -7,7 +7,7 @@ from orderbook.functions.dates import fiscal_year, in_fiscal_year, month_start
 from orderbook.functions.documents import can_bill
 from orderbook.functions.money import total
 from orderbook.operators.documents import live_orders, of_structure, order_lines
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import SkewedKey, lookup
 from orderbook.sources.tables import Tables
 
 
@@ -32,38 +32,33 @@ def of_year(instalments: DataFrame, year: int | None) -> DataFrame:
     return selected.withColumn("fiscal_year", F.lit(year).cast("int"))
 
 
-def with_order(
-    tables: Tables,
-    instalments: DataFrame,
-    headers: DataFrame,
-    how: str = "inner",
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add to each instalment the columns of its order among ``headers``.
+def instalment_link(tables: Tables, link: str, spread_by: str = "instalment_id") -> SkewedKey:
+    """The key on which instalments, or sums of them, join their ``order_line_id`` or ``invoice_line_id``."""
+    return SkewedKey(link, spread_by=spread_by, hot=tables.hot_keys("instalments", link))
 
-    A stream cannot be sampled for hot order lines, so it needs ``sample_from``.
-    """
-    lines = order_lines(tables, headers)
-    return lookup(instalments, lines, "order_line_id", how, spread_by="instalment_id", sample_from=sample_from)
+
+def with_order(tables: Tables, instalments: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to each instalment, batch or stream, the columns of its order among ``headers``."""
+    return instalment_link(tables, "order_line_id").lookup(instalments, order_lines(tables, headers), how)
+
+
+def with_link_target(tables: Tables, instalments: DataFrame) -> DataFrame:
+    """Add to each instalment the columns of ``link_targets``, as far as its invoice link leads."""
+    return instalment_link(tables, "invoice_line_id").lookup(instalments, link_targets(tables))
 
 
-def on_live_orders(
-    tables: Tables, instalments: DataFrame, *order_columns: str, sample_from: DataFrame | None = None
-) -> DataFrame:
+def on_live_orders(tables: Tables, instalments: DataFrame, *order_columns: str) -> DataFrame:
     """The instalments of live orders, with ``order_id`` and the order's ``order_columns``.
 
     Every amendment copies the schedule together with its invoice links. Leaving out superseded
     orders is what keeps those links from counting twice.
     """
-    headers = live_orders(tables).select("order_id", *order_columns)
-    return with_order(tables, instalments, headers, sample_from=sample_from)
+    return with_order(tables, instalments, live_orders(tables).select("order_id", *order_columns))
 
 
 def lineage(tables: Tables, year: int | None, structure: int | None = None) -> DataFrame:
     """A year's instalments of live orders, each with the invoice line and invoice actually found."""
-    instalments = of_year(tables.instalments, year)
-    linked = on_live_orders(tables, instalments).select("instalment_id", "order_id", "invoice_line_id", "amount")
-    found = lookup(linked, link_targets(tables), "invoice_line_id", spread_by="instalment_id", sample_from=instalments)
+    found = with_link_target(tables, on_live_orders(tables, of_year(tables.instalments, year)))
     return _billable(tables, found, structure).select(
         "instalment_id", "order_id", "invoice_id", "invoice_line_id", "amount"
     )
@@ -89,7 +84,7 @@ def link_targets(tables: Tables) -> DataFrame:
     """Every line that an instalment could point at, with its header if that exists."""
     lines = tables.billing_lines.select(F.col("line_id").alias("invoice_line_id"), "line_id", "doc_id")
     headers = tables.billing_docs.select("doc_id", F.col("doc_id").alias("invoice_id"), "doc_type", "structure_id")
-    return lookup(lines, headers, "doc_id", spread_by="line_id")
+    return lookup(lines, headers, "doc_id", spread_by="line_id", hot=tables.hot_keys("billing_lines", "doc_id"))
 
 
 def _billable(tables: Tables, found: DataFrame, structure: int | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderbook.operators.custom_fields import period_touches, periods
 from orderbook.operators.documents import enabled_orders, of_structure
-from orderbook.operators.sizing import catalogue
+from orderbook.operators.joins import catalogue
 from orderbook.sources.tables import Tables
 
 

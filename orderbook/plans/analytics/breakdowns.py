@@ -9,9 +9,9 @@ from orderbook.operators import dimensions
 from orderbook.operators.codes import code_list
 from orderbook.operators.documents import live_orders
 from orderbook.operators.graph import ancestors
+from orderbook.operators.joins import catalogue
 from orderbook.operators.ledger import all_years_ledger, per_order, with_year_amounts, year_ledger
 from orderbook.operators.scope import active_in_year
-from orderbook.operators.sizing import catalogue
 from orderbook.plans.report.yearly import order_summary
 from orderbook.sources.tables import Source, open_tables
 
@@ -118,7 +118,9 @@ def user_scope_totals(spark: SparkSession, source: Source, *, year: int = DEFAUL
     return (
         grants.join(per_structure, "structure_id", "left")
         .groupBy("user_id")
-        .agg(F.count("structure_id").alias("n_structures"), or_zero(F.sum("n_orders")).alias("n_orders"), *amount_sums())
+        .agg(
+            F.count("structure_id").alias("n_structures"), or_zero(F.sum("n_orders")).alias("n_orders"), *amount_sums()
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderbook.functions.money import cents, or_zero
 from orderbook.operators.documents import invoices, live_orders
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.tables import Source, open_tables
 
 # HyperLogLog with 2**15 registers has a standard error of 0.6%.
@@ -27,7 +27,8 @@ def approx_distinct_reach(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     orders = live_orders(tables).select("order_id", "structure_id", "customer_id")
     links = tables.enrolment_links.dropna().withColumnRenamed("doc_id", "order_id")
-    enrolled = lookup(links, orders, "order_id", "inner", spread_by="enrolment_id")
+    hot = tables.hot_keys("enrolment_links", "doc_id")
+    enrolled = lookup(links, orders, "order_id", "inner", spread_by="enrolment_id", hot=hot)
     sketches = (
         orders.unionByName(enrolled.select("structure_id", "enrolment_id"), allowMissingColumns=True)
         .groupBy("structure_id")
@@ -57,9 +58,8 @@ def approx_invoice_quantiles(spark: SparkSession, source: Source) -> DataFrame:
             F.kll_sketch_agg_bigint(cents(F.col("total_amount")).cast("long"), KLL_SIZE).alias("sketch"),
         )
     )
-    in_cents = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
-    amounts = ((value.cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias(name) for name, value in in_cents.items())
-    return sketches.select("structure_id", "n_invoices", *amounts)
+    quantiles = (_quantile("sketch", rank).alias(name) for name, rank in QUANTILES.items())
+    return sketches.select("structure_id", "n_invoices", *quantiles)
 
 
 def approx_frequent_payers(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,5 +76,9 @@ def approx_frequent_payers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _quantile(sketch: str, rank: float) -> Column:
+    return (F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank)).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+
 def _distinct(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch, allowDifferentLgConfigK=True)).alias(sketch)

@@ -7,8 +7,8 @@ from orderbook.functions.documents import is_live
 from orderbook.functions.money import TOTAL, total
 from orderbook.operators.documents import billing_headers, invoice_lines, order_lines, orders
 from orderbook.operators.graph import connected_components, trace_roots
-from orderbook.operators.schedule import is_unbilled, on_live_orders
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
+from orderbook.operators.schedule import instalment_link, is_unbilled, on_live_orders
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -40,8 +40,8 @@ def amendment_chains(spark: SparkSession, source: Source) -> DataFrame:
     lines = order_lines(tables, headers.select("order_id"), "source_line_id")
     amending = lines.select("order_line_id", "source_line_id", F.col("order_id").alias("a")).dropna()
     amended = lines.select(F.col("order_line_id").alias("source_line_id"), F.col("order_id").alias("b"))
-    sources = tables.billing_lines.select("source_line_id").dropna()
-    links = lookup(amending, amended, "source_line_id", "inner", spread_by="order_line_id", sample_from=sources)
+    hot = tables.hot_keys("billing_lines", "source_line_id")
+    links = lookup(amending, amended, "source_line_id", "inner", spread_by="order_line_id", hot=hot)
 
     in_sequence = F.struct("version", "order_id", "total_amount")
     first, last = F.min(in_sequence), F.max(in_sequence)
@@ -63,11 +63,9 @@ def amendment_chains(spark: SparkSession, source: Source) -> DataFrame:
 def billing_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of live orders and invoices that can be reconciled only as a whole, named by their lowest order."""
     tables = open_tables(spark, source)
-    billed = tables.instalments.where(~is_unbilled())
+    billed = on_live_orders(tables, tables.instalments.where(~is_unbilled()))
     lines = invoice_lines(tables, billing_headers(tables).select("invoice_id"))
-    links = lookup(
-        on_live_orders(tables, billed), lines, "invoice_line_id", "inner", spread_by="instalment_id", sample_from=billed
-    )
+    links = instalment_link(tables, "invoice_line_id").lookup(billed, lines, "inner")
 
     is_order = F.col("doc_type").eqNullSafe(tables.codes.order_type)
     return (

@@ -8,7 +8,7 @@ from orderbook.operators.custom_fields import periods
 from orderbook.operators.documents import live_orders
 from orderbook.operators.graph import connected_components
 from orderbook.operators.intervals import overlaps
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging
 from orderbook.sources.tables import Source, open_tables
 
@@ -48,7 +48,8 @@ def _match_keys(parties: DataFrame) -> DataFrame:
     usable = number.rlike(r"\A\d{14}\z") & (number != "0" * 14)
     keys = F.array(F.when(usable, F.concat(F.lit("#"), number)), F.when(name != "", name))
     return (
-        parties.withColumns({"number": F.replace("registration_no", F.lit(" ")), "name": name_key(F.col("company_name"))})
+        parties.withColumn("number", F.replace("registration_no", F.lit(" ")))
+        .withColumn("name", name_key(F.col("company_name")))
         .select(F.col("party_id").alias("a"), F.explode(keys).alias("key"))
         .dropna()
     )

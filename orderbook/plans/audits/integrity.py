@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbook.functions.money import TOTAL, or_zero
@@ -35,13 +35,9 @@ LINKS = {
 def amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Headers whose total is not the sum of their lines, and live order lines that differ from their schedule."""
     tables = open_tables(spark, source)
-    documents = _mismatches(
-        "document", tables.billing_docs.select("doc_id", "total_amount"), tables.billing_lines.select("doc_id", "amount")
-    )
     lines = order_lines(tables, live_orders(tables).select("order_id"), "amount")
-    schedules = _mismatches(
-        "order_line", lines.select("order_line_id", "amount"), tables.instalments.select("order_line_id", "amount")
-    )
+    documents = _mismatches("document", tables.billing_docs, "total_amount", tables.billing_lines, on="doc_id")
+    schedules = _mismatches("order_line", lines, "amount", tables.instalments, on="order_line_id")
     return documents.unionByName(schedules)
 
 
@@ -70,19 +66,15 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _mismatches(check_name: str, stated: DataFrame, details: DataFrame) -> DataFrame:
-    """Compare ``(id, amount)`` records with the sums of their ``(id, amount)`` details."""
-    sums = (
-        details.toDF("record_id", "amount")
-        .groupBy("record_id")
-        .agg(F.count("*").alias("n_details"), F.sum("amount").alias("detail_sum"))
-    )
+def _mismatches(check_name: str, records: DataFrame, stated: str, details: DataFrame, *, on: str) -> DataFrame:
+    """The records whose ``stated`` column is null or is not the sum of their details' ``amount``."""
+    sums = details.groupBy(on).agg(F.count("*").alias("n_details"), F.sum("amount").alias("detail_sum"))
     return (
-        stated.toDF("record_id", "stated")
-        .join(sums, "record_id", "left")
+        records.withColumnRenamed(stated, "stated")
+        .join(sums, on, "left")
         .select(
             F.lit(check_name).alias("check_name"),
-            "record_id",
+            F.col(on).alias("record_id"),
             "stated",
             or_zero("n_details").alias("n_details"),
             or_zero("detail_sum").cast(TOTAL).alias("detail_sum"),
@@ -93,11 +85,13 @@ def _mismatches(check_name: str, stated: DataFrame, details: DataFrame) -> DataF
 
 
 def _link_values(tables: Tables, table: str) -> DataFrame:
-    links = (
-        F.struct(F.lit(f"{table}.{column}").alias("reference_name"), F.lit(target).alias("target"), F.col(column).alias("id"))
-        for column, target in LINKS[table].items()
-    )
-    return tables[table].select(F.inline(F.array(*links)))
+    """One row per row of ``table`` and linking column, from a single scan."""
+
+    def link(column: str, target: str) -> Column:
+        name = F.lit(f"{table}.{column}")
+        return F.struct(name.alias("reference_name"), F.lit(target).alias("target"), F.col(column).alias("id"))
+
+    return tables[table].select(F.inline(F.array(*(link(column, target) for column, target in LINKS[table].items()))))
 
 
 def _target_ids(tables: Tables) -> DataFrame:

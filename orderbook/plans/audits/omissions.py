@@ -10,19 +10,17 @@ from orderbook.operators.custom_fields import period_touches, periods
 from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import invoices, orders
 from orderbook.operators.invoicing import with_payment_share
+from orderbook.operators.joins import catalogue
 from orderbook.operators.ledger import year_ledger
-from orderbook.operators.schedule import is_unbilled, link_targets, with_fiscal_year, with_order
-from orderbook.operators.sizing import catalogue
-from orderbook.operators.skew import lookup
+from orderbook.operators.schedule import is_unbilled, with_fiscal_year, with_link_target, with_order
 from orderbook.sources.tables import Source, open_tables
 
 
 def instalment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every instalment counted under its fiscal year and outcome: billed, unbilled, or why it is left out."""
     tables = open_tables(spark, source)
-    instalments = with_fiscal_year(tables.instalments)
-    rows = with_order(tables, instalments, orders(tables).select("order_id", "status_id"), "left")
-    rows = lookup(rows, link_targets(tables), "invoice_line_id", spread_by="instalment_id", sample_from=instalments)
+    headers = orders(tables).select("order_id", "status_id")
+    rows = with_link_target(tables, with_order(tables, with_fiscal_year(tables.instalments), headers, "left"))
     outcome = (
         F.when(F.col("fiscal_year").isNull(), "no_due_date")
         .when(F.col("order_id").isNull(), "no_order")

@@ -7,10 +7,9 @@ from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.money import ALLOCATED, TOTAL
 from orderbook.operators.custom_fields import typed_fields
 from orderbook.operators.documents import billing_headers, enabled_orders, invoice_lines, live_orders
+from orderbook.operators.joins import catalogue, lookup
 from orderbook.operators.ledger import LEDGER_KEY, shared_amounts, with_year_amounts, year_ledger
 from orderbook.operators.schedule import is_unbilled, of_any_year, on_live_orders
-from orderbook.operators.sizing import catalogue
-from orderbook.operators.skew import lookup
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -42,8 +41,8 @@ def report_fanout_audit(spark: SparkSession, source: Source, *, year: int = DEFA
         .withColumn("times_counted", F.col("n_family_rows") * F.col("n_field_rows"))
         .where(F.col("times_counted") > 1)
     )
-    excess = (F.col("invoiced") * (F.col("times_counted") - 1)).cast(ALLOCATED)
-    return with_year_amounts(tables, repeated, year).select(*repeated.columns, "invoiced", excess.alias("invoiced_excess"))
+    excess = (F.col("invoiced") * (F.col("times_counted") - 1)).cast(ALLOCATED).alias("invoiced_excess")
+    return with_year_amounts(tables, repeated, year).select(*repeated.columns, "invoiced", excess)
 
 
 def repeated_credit_overcount(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -80,9 +79,9 @@ def cofunded_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     """The enrolments linked to several live orders, which the head counts include more than once."""
     tables = open_tables(spark, source)
     links = tables.enrolment_links.dropna().withColumnRenamed("doc_id", "order_id")
-    payers = live_orders(tables).select("order_id", "payer_id")
+    payers, hot = live_orders(tables).select("order_id", "payer_id"), tables.hot_keys("enrolment_links", "doc_id")
     return (
-        lookup(links.distinct(), payers, "order_id", "inner", spread_by="enrolment_id", sample_from=links)
+        lookup(links.distinct(), payers, "order_id", "inner", spread_by="enrolment_id", hot=hot)
         .groupBy("enrolment_id")
         .agg(
             F.count("*").alias("n_orders"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderbook.operators.custom_fields import split_malformed
 from orderbook.operators.documents import enabled_orders
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import output_folder
 from orderbook.sources.sinks import read_parquet, replacing
 from orderbook.sources.tables import Source, open_tables
@@ -23,8 +23,7 @@ def custom_field_quarantine(spark: SparkSession, source: Source, *, output_dir:
     replacing(refused).parquet(f"{folder}/quarantine")
 
     key = ["entity_id", "field_id", "value"]
-    quarantine = read_parquet(f"{folder}/quarantine", like=refused)
-    texts = quarantine.groupBy(*key).agg(F.count("*").alias("n_rows"))
+    texts = read_parquet(f"{folder}/quarantine", like=refused).groupBy(*key).agg(F.count("*").alias("n_rows"))
     live = enabled_orders(tables).select(F.col("order_id").alias("entity_id"), F.lit(True).alias("is_live"))
-    flagged = lookup(texts, live, "entity_id", spread_by="value", sample_from=quarantine)
+    flagged = lookup(texts, live, "entity_id", spread_by="value")
     return flagged.select(*key, "n_rows", F.col("is_live").isNotNull().alias("on_live_order"))

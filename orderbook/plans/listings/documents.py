@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderbook.config import DEFAULT_STRUCTURE
 from orderbook.operators.codes import code_list, decode
 from orderbook.operators.documents import of_structure
-from orderbook.operators.skew import lookup
+from orderbook.operators.joins import lookup
 from orderbook.sources.tables import Source, open_tables
 
 

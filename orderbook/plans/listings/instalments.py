@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderbook.config import DEFAULT_STRUCTURE, DEFAULT_YEAR
 from orderbook.functions.dates import month_start
 from orderbook.functions.money import ALLOCATED, total
+from orderbook.operators.joins import lookup
 from orderbook.operators.schedule import (
     instalments_per_line,
     is_unbilled,
@@ -15,7 +16,6 @@ from orderbook.operators.schedule import (
     on_live_orders,
     with_fiscal_year,
 )
-from orderbook.operators.skew import lookup
 from orderbook.sources.tables import Source, open_tables
 
 CENTRE_SCHEDULE = """

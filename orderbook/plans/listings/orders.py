@@ -8,9 +8,8 @@ from orderbook.functions.money import TOTAL, or_zero
 from orderbook.operators.codes import decode
 from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import live_orders, order_lines, orders
+from orderbook.operators.joins import catalogue, lookup
 from orderbook.operators.report import report_order
-from orderbook.operators.sizing import catalogue
-from orderbook.operators.skew import lookup
 from orderbook.sources.tables import Source, Tables, open_tables
 
 

@@ -7,11 +7,12 @@ from orderbook.functions.money import amount_sums, or_zero, ratio, total
 from orderbook.operators.custom_fields import contract_amounts
 from orderbook.operators.dimensions import with_enrolment_count
 from orderbook.operators.documents import live_orders
+from orderbook.operators.joins import lookup
 from orderbook.operators.proration import prorated_instalments
 from orderbook.operators.running import with_running_totals
 from orderbook.operators.schedule import on_live_orders
-from orderbook.operators.skew import lookup
 from orderbook.sources.scratch import Staging
+from orderbook.sources.statistics import hot_keys
 from orderbook.sources.tables import Source, Tables, open_tables
 
 # The least spread assumed for each measure. Most orders are scheduled and paid to the cent, and
@@ -36,10 +37,12 @@ def billing_anomalies(spark: SparkSession, source: Source, *, min_score: float =
         close = _quartiles(measured, ["product_id", "size_band"], "close").where(F.col("close.n") >= MIN_PEERS)
         rows = lookup(measured, close, ["product_id", "size_band"], spread_by="order_id")
         wide = _quartiles(measured, ["size_band"], "wide")
-        rows = lookup(rows, wide, "size_band", spread_by="order_id", sample_from=measured)
+        rows = lookup(rows, wide, "size_band", spread_by="order_id", hot=hot_keys(measured, "size_band"))
 
         deviations = {f"{name}_deviation": _deviation(name) for name in SPREAD_FLOORS}
-        sizes = (F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason")) for name in SPREAD_FLOORS)
+        sizes = (
+            F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason")) for name in SPREAD_FLOORS
+        )
         unusual = (
             rows.withColumn("peers", F.coalesce("close", "wide"))
             .withColumns({"n_peers": F.col("peers.n"), **deviations})

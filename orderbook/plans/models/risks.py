@@ -70,8 +70,8 @@ def order_abandon_risk(spark: SparkSession, source: Source, *, year: int = DEFAU
 
 def _party_kinds(tables: Tables) -> DataFrame:
     """Each party's ``kind``: a person, or a company of some category."""
-    company = F.concat_ws(" ", F.lit("company"), "category_id")
-    return tables.parties.select("party_id", F.when(F.col("company_name").isNull(), "person").otherwise(company).alias("kind"))
+    kind = F.when(F.col("company_name").isNull(), "person").otherwise(F.concat_ws(" ", F.lit("company"), "category_id"))
+    return tables.parties.select("party_id", kind.alias("kind"))
 
 
 def _log_size(size: Column) -> Column:

@@ -35,7 +35,8 @@ def customer_segments(spark: SparkSession, source: Source, *, segments: int = 6)
     coordinates = F.log1p(F.greatest("ordered", F.lit(0))), F.log1p("n_orders"), "funded_share"
     points = customers.withColumn("point", array_to_vector(F.array(*coordinates)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    model = Pipeline(stages=[scaler, KMeans(k=segments, seed=0, tol=0.01)]).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = Pipeline(stages=[scaler, KMeans(k=segments, seed=0, tol=0.01, solver="row")]).fit(points)
 
     centres = model.stages[-1].clusterCenters()
     by_amount = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

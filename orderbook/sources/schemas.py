@@ -26,10 +26,15 @@ MOMENT = TimestampNTZType()
 
 @dataclass(frozen=True)
 class Extract:
-    """The declared shape of one table; ``key`` is empty if its rows may repeat."""
+    """The declared shape of one table.
+
+    ``key`` is empty if rows may repeat. ``links`` are the columns that point into a table that
+    grows with the business, where a frequent value would unbalance a join.
+    """
 
     schema: StructType
     key: tuple[str, ...] = ()
+    links: tuple[str, ...] = ()
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -59,21 +64,24 @@ EXTRACTS = {
             external_ref=TEXT,
         ),
         key=("doc_id",),
+        links=("author_id", "customer_id", "payer_id"),
     ),
     # Lines of all documents; source_line_id names the line that one credits, corrects or amends.
     "billing_lines": Extract(
         schema_of(line_id=ID, doc_id=ID, amount=MONEY, source_line_id=ID, product_id=ID),
         key=("line_id",),
+        links=("doc_id", "source_line_id"),
     ),
     # Billing schedules, which link order lines to invoice lines many to many.
     "instalments": Extract(
         schema_of(instalment_id=ID, order_line_id=ID, invoice_line_id=ID, amount=MONEY, start_ts=MOMENT, due_ts=MOMENT),
         key=("instalment_id",),
+        links=("order_line_id", "invoice_line_id"),
     ),
     # Hand-typed values attached to documents.
-    "custom_fields": Extract(schema_of(entity_id=ID, field_id=ID, value=TEXT)),
-    "action_links": Extract(schema_of(doc_id=ID, action_id=ID)),
-    "enrolment_links": Extract(schema_of(doc_id=ID, enrolment_id=ID)),
+    "custom_fields": Extract(schema_of(entity_id=ID, field_id=ID, value=TEXT), links=("entity_id",)),
+    "action_links": Extract(schema_of(doc_id=ID, action_id=ID), links=("doc_id", "action_id")),
+    "enrolment_links": Extract(schema_of(doc_id=ID, enrolment_id=ID), links=("doc_id",)),
     # Customers, funders and staff: each a company, a person or both.
     "parties": Extract(
         schema_of(party_id=ID, company_name=TEXT, registration_no=TEXT, category_id=ID, person_name=TEXT),

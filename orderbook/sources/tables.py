@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderbook.config import Codes
 from orderbook.sources.schemas import EXTRACTS
+from orderbook.sources.statistics import HotKeys, hot_keys_of
 
 Opener = Callable[[str], DataFrame]
 
@@ -36,6 +37,7 @@ class Tables:
         """The openers give the DataFrame for a table's name, so any Spark source can serve."""
         self._open_table = cache(open_table)
         self._open_stream = open_stream
+        self._hot_keys: dict[str, list[HotKeys]] = {}
         self.codes = codes or Codes()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -73,6 +75,13 @@ class Tables:
             raise ValueError("these tables cannot be read as streams")
         return self._open_stream(name)
 
+    def hot_keys(self, name: str, link: str) -> HotKeys:
+        """The hot values of a table's linking column. A table is sampled once for all its links, if at all."""
+        links = EXTRACTS[name].links
+        if name not in self._hot_keys:
+            self._hot_keys[name] = hot_keys_of(self[name], links)
+        return self._hot_keys[name][links.index(link)]
+
     def replace(self, **frames: DataFrame) -> Tables:
         """A batch bundle with some tables swapped for other DataFrames."""
         unknown = frames.keys() - EXTRACTS.keys()

@@ -43,7 +43,8 @@ class AppendedTable:
         versions = self.versions() if versions is None else versions
         schema = StructType(list(self._schema)).add("version", "long")
         if not versions:
-            return self._spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).select(*nulls)
         folders = (f"{glob_literal(self._path)}/version={version}" for version in versions)
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderbook.config import DEFAULT_YEAR
+from orderbook.operators.joins import lookup
 from orderbook.operators.ledger import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_TYPES, STAKE_KEY, allocate, order_stakes
 from orderbook.operators.schedule import is_unbilled, of_year
-from orderbook.operators.skew import lookup
-from orderbook.sources.versioned import KeyedTable
 from orderbook.sources.schemas import ID, INT, schema_of
 from orderbook.sources.scratch import Staging, output_folder
 from orderbook.sources.tables import Source, open_tables
+from orderbook.sources.versioned import KeyedTable
 from orderbook.streaming.runner import catch_up, upserting
 
 # Each row also keeps the order's stake in the line, from which its shares can be worked out again.
@@ -24,17 +24,17 @@ def stream_order_ledger(
     """Upsert the ledger rows that new instalments affect, and return the stored ledger.
 
     A further instalment on an invoice line changes the share of every order on that line, so those
-    rows are revised and no others. Earlier instalments are never read again. Documents and lines
-    are taken as static.
+    rows are revised and no others. Earlier instalments count through the stakes stored with the
+    rows. Documents and lines are taken as static.
     """
     tables = open_tables(spark, source)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/streamed_ledger/{year}", STORED_SCHEMA, LEDGER_KEY)
 
     def revise(instalments: DataFrame, staging: Staging) -> DataFrame:
-        stakes = staging.keep(order_stakes(tables, of_year(instalments, year)))
+        stakes = order_stakes(tables, of_year(instalments, year))
         if table.latest_version() >= 0:
-            stakes = staging.keep(_with_stored_stakes(stakes, table.read().select(*stakes.columns)))
-        return allocate(tables, stakes, sample_from=stakes)
+            stakes = _with_stored_stakes(staging.keep(stakes), table.read().select(*stakes.columns))
+        return allocate(tables, stakes)
 
     catch_up(spark, upserting(tables.stream("instalments"), table, revise))
     return table.read().select(*LEDGER_COLUMNS)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from orderbook.operators.joins import lookup
 from orderbook.operators.schedule import is_unbilled
-from orderbook.operators.sizing import is_small
-from orderbook.operators.skew import lookup
 from orderbook.sources.schemas import ID, MOMENT, MONEY, schema_of
 from orderbook.sources.scratch import output_folder
+from orderbook.sources.statistics import is_small
 from orderbook.sources.tables import Source, Tables, open_tables
 from orderbook.sources.versioned import AppendedTable
 from orderbook.streaming.runner import catch_up

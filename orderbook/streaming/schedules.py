@@ -10,10 +10,10 @@ from pyspark.sql.types import DecimalType
 from orderbook.functions.money import total
 from orderbook.operators.documents import live_orders, order_lines
 from orderbook.operators.schedule import monthly_totals, on_live_orders
-from orderbook.sources.versioned import DELETED, KeyedTable
 from orderbook.sources.schemas import ID, MONEY, schema_of
 from orderbook.sources.scratch import Staging, output_folder
 from orderbook.sources.tables import Source, open_tables
+from orderbook.sources.versioned import DELETED, KeyedTable
 from orderbook.streaming.runner import catch_up, upserting
 
 ALERT_SCHEMA = schema_of(
@@ -25,7 +25,7 @@ def stream_monthly_schedule(spark: SparkSession, source: Source, *, output_dir:
     """Keep each centre's scheduled and unbilled amounts per due month, and return the stored totals."""
     tables = open_tables(spark, source)
     dated = tables.stream("instalments").where(F.col("due_ts").isNotNull())
-    totals = monthly_totals(on_live_orders(tables, dated, "structure_id", sample_from=tables.instalments))
+    totals = monthly_totals(on_live_orders(tables, dated, "structure_id"))
     folder = f"{output_folder(spark, output_dir)}/monthly_schedule"
     table = KeyedTable(spark, folder, totals.schema, key=["structure_id", "month_start"])
     catch_up(spark, upserting(totals, table))
@@ -39,7 +39,8 @@ def stream_overscheduled_lines(spark: SparkSession, source: Source, *, output_di
     """
     tables = open_tables(spark, source)
     lines = order_lines(tables, live_orders(tables).select("order_id"), F.col("amount").alias("line_amount"))
-    alerts = KeyedTable(spark, f"{output_folder(spark, output_dir)}/overscheduled_lines", ALERT_SCHEMA, ["order_line_id"])
+    folder = f"{output_folder(spark, output_dir)}/overscheduled_lines"
+    alerts = KeyedTable(spark, folder, ALERT_SCHEMA, key=["order_line_id"])
 
     def revise(changed_sums: DataFrame, staging: Staging) -> DataFrame:
         open_alerts = alerts.read().select("order_line_id", F.lit(True).alias("was_open"))

@@ -1,5 +1,7 @@
-"""Comparison of a job's result with its statement in DuckDB SQL."""
+"""Ways to look at a job's result: against its statement in DuckDB SQL, as rows, or as a plan."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -52,5 +54,12 @@ def nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
