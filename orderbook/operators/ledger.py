@@ -55,6 +55,11 @@ def unbilled_ledger(tables: Tables, year: int | None, structure: int | None = No
     )
 
 
+def is_own_row() -> Column:
+    """Whether a ledger row counts in the report of its order's structure: unbilled, or invoiced by it."""
+    return is_unbilled() | F.coalesce(F.col("invoice_structure_id") == F.col("structure_id"), F.lit(False))
+
+
 def per_order(ledger: DataFrame) -> DataFrame:
     """The three amounts of a ledger summed per ``order_id``."""
     return ledger.groupBy("order_id").agg(*amount_sums())

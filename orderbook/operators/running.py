@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderbook.functions.money import or_zero
 from orderbook.sources.scratch import staged
+from orderbook.sources.statistics import shuffle_partitions
 
 
 def with_running_totals(
@@ -22,19 +23,29 @@ def with_running_totals(
     ``order_by`` must leave no ties within a group, and ``totals`` must not be null. Null is a group
     like any other. The ranges are staged, so that both readings of them see the same boundaries.
     """
-    ranges = rows.repartitionByRange(*group_by, *order_by)
-    group = F.struct(F.lit(0).alias("all"), *group_by)
-    ranged = staged(ranges.withColumns({"_group": group, "_range": F.spark_partition_id()}))
-
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only one group can cross the start of a range, so there is at most one row per range.
-    carried = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select("_group", "_range", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
-        .dropna(subset=[f"_before_{name}" for name in totals])
+    ranged = staged(rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
+    piece = [*group_by, "_range"]
+    same_piece = [F.col(name).eqNullSafe(F.col(f"_piece.{name}")) for name in piece]
+    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    running = ((F.sum(value).over(so_far) + or_zero(f"_before.{name}")).alias(name) for name, value in totals.items())
+    return (
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+        .join(F.broadcast(_carried_over(ranged, totals, group_by)), same_piece, "left")
+        .select(*rows.columns, *running)
     )
 
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = ((F.sum(value).over(so_far) + or_zero(f"_before_{name}")).alias(name) for name, value in totals.items())
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").select(*rows.columns, *running)
+
+def _carried_over(ranged: DataFrame, totals: Mapping[str, Column], group_by: Sequence[str]) -> DataFrame:
+    """What a group brings into a range from earlier ones.
+
+    Only one group can cross the start of a range, so there is at most one row per range.
+    """
+    earlier = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
+    return (
+        ranged.groupBy(*group_by, "_range")
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .withColumns({"_before": before, "n_earlier": F.count("*").over(earlier)})
+        .where(F.col("n_earlier") > 0)
+        .select(F.struct(*group_by, "_range").alias("_piece"), "_before")
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.operators.custom_fields import period_touches, periods
+from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import enabled_orders, of_structure
 from orderbook.operators.joins import catalogue
 from orderbook.sources.tables import Tables
@@ -27,6 +28,14 @@ def in_scope(tables: Tables, orders: DataFrame, structure: int | None, user: int
     return orders.join(catalogue(granted_structures(tables, user)), "structure_id", "left_semi")
 
 
+def describable(tables: Tables, orders: DataFrame) -> DataFrame:
+    """The orders whose product, customer and payer all exist, as the report requires."""
+    kept = orders.join(catalogue(tables.products), "product_id", "left_semi")
+    for role in ("customer", "payer"):
+        kept = with_party(tables, kept, role, tables.parties, "left_semi", key="order_id")
+    return kept
+
+
 def active_in_year(tables: Tables, year: int | None) -> DataFrame:
     """The live, enabled orders whose period touches ``year``, each once, with ``start_ts`` and ``end_ts``."""
     return enabled_orders(tables).join(periods(tables).where(period_touches(year)), "order_id")

@@ -1,15 +1,13 @@
-"""Two small learners: the chance of an outcome from earlier years, and the class of a text."""
+"""The chance of an outcome in one year, learned from the years before it."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderbook.functions.money import or_zero
-from orderbook.functions.text import distinct_words
 from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, staged
 from orderbook.sources.statistics import hot_keys
@@ -20,11 +18,6 @@ WEIGHT_PRECISION = 5.0
 # A track record counts for as much as the overall rate once this many outcomes were to be expected.
 RECORD_PRIOR_EVENTS = 2.0
 
-# Each class is read as if it also had this many words drawn from all texts.
-SMOOTHING_WORDS = 200.0
-# A word that every text holds and no real word equals; it carries what does not depend on a word.
-_ANY_TEXT = ""
-
 
 def score_year(
     cases: DataFrame, year: int, *, key: str, outcome: str, inputs: Sequence[str], track_records: Sequence[str]
@@ -64,37 +57,6 @@ def score_year(
         return staged(scored.select(key, outcome, risk.alias("risk")))
 
 
-def classify_by_others(texts: DataFrame) -> DataFrame:
-    """Give each ``(id, text, label)`` row the ``suggestion`` that the other rows' labels support best.
-
-    Naive Bayes over distinct words needs only counts, so a row's own part is simply subtracted from
-    them, and one pass does what would take a model per row. Labels may be null and must come from a
-    short list. The suggestion is null only if no other row has a label. ``text`` is not returned.
-    """
-    rows = staged(texts.select("id", "label", distinct_words(F.col("text")).alias("words")))
-    word = F.explode(F.array_append("words", _ANY_TEXT)).alias("word")
-    uses = rows.select("id", "label", F.size("words").alias("n_words"), word)
-    counts = staged(_word_counts(uses))
-    n_all_words = counts.where(F.col("word") != _ANY_TEXT).agg(or_zero(F.sum("n_uses"))).first()[0]
-
-    own = F.col("label").eqNullSafe(F.col("candidate")).cast("long")
-    n_others, words_of_others = F.col("n_texts") - own, F.col("their_words") - own * F.col("n_words")
-    class_term = F.log(n_others) - F.col("n_words") * F.log1p(words_of_others / SMOOTHING_WORDS)
-    word_term = F.log1p(n_others / F.col("n_uses") * (n_all_words / SMOOTHING_WORDS))
-    return (
-        lookup(uses, counts, "word", "inner", spread_by="id")
-        .select("id", "label", "n_words", "word", "n_uses", F.inline_outer("classes"))
-        .groupBy("id", "label", "candidate")
-        .agg(
-            _exact_sum(F.when(F.col("word") == _ANY_TEXT, class_term)).alias("class_score"),
-            or_zero(_exact_sum(F.when(F.col("word") != _ANY_TEXT, word_term))).alias("word_score"),
-        )
-        .withColumn("cost", -(F.col("class_score") + F.col("word_score")))
-        .groupBy("id", "label")
-        .agg(F.min(F.when(F.col("cost").isNotNull(), F.struct("cost", "candidate")))["candidate"].alias("suggestion"))
-    )
-
-
 def _track_record(cases: DataFrame, column: str, base_rate: float) -> DataFrame:
     """Per id and year, the log of its outcomes in earlier years over those that the base rate predicts."""
     earlier = Window.partitionBy(column).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,17 +64,3 @@ def _track_record(cases: DataFrame, column: str, base_rate: float) -> DataFrame:
     record = F.log((observed + RECORD_PRIOR_EVENTS) / (expected + RECORD_PRIOR_EVENTS))
     yearly = cases.groupBy(column, "year").agg(F.count("*").alias("n_cases"), F.sum("label").alias("n_positive"))
     return yearly.select(column, "year", record.alias(f"{column}_record"))
-
-
-def _word_counts(uses: DataFrame) -> DataFrame:
-    """Per word, the number of texts that use it and, per label, their number and total length."""
-    per_class = uses.groupBy("word", F.col("label").alias("candidate")).agg(
-        F.count("*").alias("n_texts"), F.sum("n_words").alias("their_words")
-    )
-    labelled = F.when(F.col("candidate").isNotNull(), F.struct("candidate", "n_texts", "their_words"))
-    return per_class.groupBy("word").agg(F.sum("n_texts").alias("n_uses"), F.collect_list(labelled).alias("classes"))
-
-
-def _exact_sum(term: Column) -> Column:
-    """A sum in whole millionths, which does not depend on the order of its terms."""
-    return F.sum(F.floor(term * 1e6))

@@ -1,4 +1,4 @@
-"""Whether the extracts agree with themselves: totals with their details, and links with their targets."""
+"""Whether the extracts agree with themselves: totals with details, links with targets, fields with each other."""
 
 from functools import reduce
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbook.functions.money import TOTAL, or_zero
-from orderbook.operators.documents import live_orders, order_lines
+from orderbook.operators.custom_fields import typed_fields
+from orderbook.operators.documents import enabled_orders, live_orders, order_lines
 from orderbook.sources.schemas import EXTRACTS
 from orderbook.sources.tables import Source, Tables, open_tables
 
@@ -66,6 +67,23 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def custom_field_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """The fields of live, enabled orders that were typed with several texts, which can split a report row.
+
+    ``n_values`` counts the different values that the texts convert to. Where it is 1, the texts that
+    convert are only spellings of the same thing.
+    """
+    tables = open_tables(spark, source)
+    converted = F.coalesce(*(F.col(name).cast("string") for name in ("ts_value", "amount_value", "id_value")))
+    texts = typed_fields(tables.custom_fields.distinct(), tables.codes).withColumnRenamed("entity_id", "order_id")
+    return (
+        texts.groupBy("order_id", "field_id")
+        .agg(F.count("*").alias("n_texts"), F.count_distinct(converted).alias("n_values"))
+        .where(F.col("n_texts") > 1)
+        .join(enabled_orders(tables), "order_id", "left_semi")
+    )
+
+
 def _mismatches(check_name: str, records: DataFrame, stated: str, details: DataFrame, *, on: str) -> DataFrame:
     """The records whose ``stated`` column is null or is not the sum of their details' ``amount``."""
     sums = details.groupBy(on).agg(F.count("*").alias("n_details"), F.sum("amount").alias("detail_sum"))

@@ -11,7 +11,7 @@ from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import invoices, orders
 from orderbook.operators.invoicing import with_payment_share
 from orderbook.operators.joins import catalogue
-from orderbook.operators.ledger import year_ledger
+from orderbook.operators.ledger import is_own_row, year_ledger
 from orderbook.operators.schedule import is_unbilled, with_fiscal_year, with_link_target, with_order
 from orderbook.sources.tables import Source, open_tables
 
@@ -69,10 +69,9 @@ def unscheduled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def cross_structure_billing(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """What centres invoice on each other's orders, which appears in no single centre's report."""
-    same_centre = F.coalesce(F.col("structure_id") == F.col("invoice_structure_id"), F.lit(False))
     return (
         year_ledger(open_tables(spark, source), year)
-        .where(~is_unbilled() & ~same_centre)
+        .where(~is_own_row())
         .groupBy(F.col("structure_id").alias("order_structure_id"), "invoice_structure_id")
         .agg(
             F.count_distinct("order_id").alias("n_orders"),

@@ -5,42 +5,20 @@ from pyspark.sql import functions as F
 
 from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.money import ALLOCATED, TOTAL
-from orderbook.operators.custom_fields import typed_fields
-from orderbook.operators.documents import billing_headers, enabled_orders, invoice_lines, live_orders
-from orderbook.operators.joins import catalogue, lookup
+from orderbook.operators.documents import billing_headers, invoice_lines, live_orders
+from orderbook.operators.joins import lookup
 from orderbook.operators.ledger import LEDGER_KEY, shared_amounts, with_year_amounts, year_ledger
+from orderbook.operators.report import times_counted
 from orderbook.operators.schedule import is_unbilled, of_any_year, on_live_orders
+from orderbook.sources.scratch import staged
 from orderbook.sources.tables import Source, open_tables
 
 
 def report_fanout_audit(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The active orders that extra family links or repeated custom fields make the report count several times.
-
-    The combinations are counted by multiplication and never built.
-    """
+    """The active orders that extra family links or repeated custom fields make the report count several times."""
     tables = open_tables(spark, source)
-    codes, field = tables.codes, F.col("field_id")
-    n_field_rows = (
-        F.count_if((field == codes.start_field) & (F.year("ts_value") <= year))
-        * F.count_if((field == codes.end_field) & (F.year("ts_value") >= year))
-        * F.greatest(F.count_if(field == codes.contract_field), F.lit(1))
-        * F.greatest(F.count_if(field == codes.domain_field), F.lit(1))
-    )
-    field_rows = (
-        typed_fields(tables.custom_fields, codes)
-        .groupBy(F.col("entity_id").alias("order_id"))
-        .agg(n_field_rows.alias("n_field_rows"))
-    )
-    family_rows = tables.product_families.groupBy("product_id").agg(F.count("*").alias("n_links"))
-    # An order whose period misses the year has no combination, so it drops out here.
-    repeated = (
-        enabled_orders(tables)
-        .join(field_rows, "order_id")
-        .join(catalogue(family_rows), "product_id", "left")
-        .select("order_id", F.coalesce("n_links", F.lit(1)).alias("n_family_rows"), "n_field_rows")
-        .withColumn("times_counted", F.col("n_family_rows") * F.col("n_field_rows"))
-        .where(F.col("times_counted") > 1)
-    )
+    counted = times_counted(tables, year).select("order_id", "n_family_rows", "n_field_rows", "times_counted")
+    repeated = counted.where(F.col("times_counted") > 1)
     excess = (F.col("invoiced") * (F.col("times_counted") - 1)).cast(ALLOCATED).alias("invoiced_excess")
     return with_year_amounts(tables, repeated, year).select(*repeated.columns, "invoiced", excess)
 
@@ -75,6 +53,23 @@ def cross_year_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def double_counted_credits(spark: SparkSession, source: Source) -> DataFrame:
+    """The credit lines that the ledger deducts twice: from the line they credit, and through their own instalment."""
+    tables = open_tables(spark, source)
+    years = (
+        on_live_orders(tables, of_any_year(tables.instalments).where(~is_unbilled()))
+        .groupBy("invoice_line_id")
+        .agg(F.min("fiscal_year").alias("first_year"))
+    )
+    lines = invoice_lines(tables, billing_headers(tables).select("invoice_id"), "amount", "source_line_id")
+    in_ledger = staged(years.join(lines, "invoice_line_id").withColumnRenamed("invoice_line_id", "line_id"))
+    sources = in_ledger.select("line_id", "first_year").toDF("source_line_id", "source_first_year")
+    credit_lines = in_ledger.where(F.col("source_line_id").isNotNull())
+    return lookup(credit_lines, sources, "source_line_id", "inner", spread_by="line_id").select(
+        "line_id", "amount", "first_year", "source_line_id", "source_first_year"
+    )
+
+
 def cofunded_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     """The enrolments linked to several live orders, which the head counts include more than once."""
     tables = open_tables(spark, source)

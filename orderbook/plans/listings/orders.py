@@ -10,7 +10,8 @@ from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import live_orders, order_lines, orders
 from orderbook.operators.joins import catalogue, lookup
 from orderbook.operators.report import report_order
-from orderbook.sources.tables import Source, Tables, open_tables
+from orderbook.operators.scope import describable
+from orderbook.sources.tables import Source, open_tables
 
 
 def live_order_list(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,10 +22,8 @@ def live_order_list(spark: SparkSession, source: Source) -> DataFrame:
 def complete_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders whose product, customer and payer all exist, as the report requires."""
     tables = open_tables(spark, source)
-    rows = _with_product_code(tables, orders(tables), "inner")
-    for role in ("customer", "payer"):
-        rows = with_party(tables, rows, role, tables.parties.select("party_id"), "inner", key="order_id")
-    return rows.select("order_id", "product_code", "customer_id", "payer_id")
+    rows = describable(tables, orders(tables)).join(catalogue(tables.products), "product_id")
+    return rows.select("order_id", F.col("code").alias("product_code"), "customer_id", "payer_id")
 
 
 def order_contacts(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,8 +53,8 @@ def order_families(spark: SparkSession, source: Source) -> DataFrame:
 def orders_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """All orders in the report's sequence: by product code, then reference, nulls first."""
     tables = open_tables(spark, source)
-    rows = _with_product_code(tables, orders(tables), "left")
-    return rows.select("product_code", F.col("ref").alias("order_ref"), "order_id").orderBy(*report_order())
+    rows = orders(tables).join(catalogue(tables.products), "product_id", "left").select("code", "ref", "order_id")
+    return rows.toDF("product_code", "order_ref", "order_id").orderBy(*report_order())
 
 
 def shared_order_refs(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +76,3 @@ def order_line_schedules(spark: SparkSession, source: Source) -> DataFrame:
     sums = tables.instalments.groupBy("order_line_id").agg(F.sum("amount").alias("scheduled"))
     lines = order_lines(tables, orders(tables).select("order_id"), "amount").join(sums, "order_line_id", "left")
     return lines.select("order_line_id", "order_id", "amount", or_zero("scheduled").cast(TOTAL).alias("scheduled"))
-
-
-def _with_product_code(tables: Tables, rows: DataFrame, how: str) -> DataFrame:
-    return rows.join(catalogue(tables.products.withColumnRenamed("code", "product_code")), "product_id", how)

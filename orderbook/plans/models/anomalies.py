@@ -27,16 +27,17 @@ def billing_anomalies(spark: SparkSession, source: Source, *, min_score: float =
     """The live orders that stand out from their peers, most unusual first, with the main reason.
 
     Five measures are compared: the price per enrolment, the share of the total that is scheduled,
-    the share of the billed schedule that is left after credits, the share of that which is paid,
+    the share of the billed schedule that is left after credits, the share that is over- or underpaid,
     and the total against the contract amount. Each deviation is counted from the peers' median in
     robust standard deviations, and ``score`` is the largest. Peers have the same product and a
     similar number of enrolments, or only the latter where those are too few.
     """
     with Staging(spark) as staging:
         measured = staging.keep(_measures(open_tables(spark, source)))
-        close = _quartiles(measured, ["product_id", "size_band"], "close").where(F.col("close.n") >= MIN_PEERS)
+        # Estimated quartiles are staged too, so that a task that is retried sees the same ones.
+        close = staging.keep(_quartiles(measured, ["product_id", "size_band"], "close"))
+        wide = staging.keep(_quartiles(measured, ["size_band"], "wide"))
         rows = lookup(measured, close, ["product_id", "size_band"], spread_by="order_id")
-        wide = _quartiles(measured, ["size_band"], "wide")
         rows = lookup(rows, wide, "size_band", spread_by="order_id", hot=hot_keys(measured, "size_band"))
 
         deviations = {f"{name}_deviation": _deviation(name) for name in SPREAD_FLOORS}
@@ -44,7 +45,7 @@ def billing_anomalies(spark: SparkSession, source: Source, *, min_score: float =
             F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason")) for name in SPREAD_FLOORS
         )
         unusual = (
-            rows.withColumn("peers", F.coalesce("close", "wide"))
+            rows.withColumn("peers", F.when(F.col("close.n") >= MIN_PEERS, F.col("close")).otherwise(F.col("wide")))
             .withColumns({"n_peers": F.col("peers.n"), **deviations})
             .withColumn("largest", F.greatest(*sizes))
             .select("order_id", "structure_id", "product_id", "total_amount", "n_peers", *deviations, "largest.*")

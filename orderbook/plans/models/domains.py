@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderbook.operators.classification import classify_by_others
 from orderbook.operators.custom_fields import domain_entries
 from orderbook.operators.documents import orders
-from orderbook.operators.learning import classify_by_others
 from orderbook.sources.tables import Source, open_tables
 
 

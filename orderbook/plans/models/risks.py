@@ -9,7 +9,7 @@ from orderbook.operators.custom_fields import periods
 from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import invoices, orders
 from orderbook.operators.invoicing import due_dates
-from orderbook.operators.learning import score_year
+from orderbook.operators.scoring import score_year
 from orderbook.sources.tables import Source, Tables, open_tables
 
 # A longer period comes from a placeholder date and says nothing about the training.

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType
 from orderbook.operators.joins import lookup
 from orderbook.operators.schedule import is_unbilled
 from orderbook.sources.schemas import ID, MOMENT, MONEY, schema_of
-from orderbook.sources.scratch import output_folder
+from orderbook.sources.scratch import Staging, output_folder
 from orderbook.sources.statistics import is_small
 from orderbook.sources.tables import Source, Tables, open_tables
 from orderbook.sources.versioned import AppendedTable
@@ -37,8 +37,9 @@ def stream_invoice_matching(spark: SparkSession, source: Source, *, output_dir:
         # A line arrives once, so a waiting instalment is released once and need not be struck off.
         waiting = outcomes.read(outcomes.versions(batch_id - 1)).where(~F.col("matched"))
         released = _with_line(waiting, lines.read([batch_id])).where("matched")
-        fresh = _with_line(arrivals.where(~is_line), lines.read(lines.versions(batch_id)))
-        outcomes.append(released.unionByName(fresh), batch_id)
+        with Staging(spark) as staging:
+            fresh = _with_line(staging.keep(arrivals.where(~is_line)), lines.read(lines.versions(batch_id)))
+            outcomes.append(released.unionByName(fresh), batch_id)
 
     writer = _arrivals(open_tables(spark, source)).writeStream.foreachBatch(store)
     catch_up(spark, writer.option("checkpointLocation", f"{folder}/checkpoint"))

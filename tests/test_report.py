@@ -7,6 +7,7 @@ import pytest
 
 from orderbook import Tables
 from orderbook.operators.report import MalformedFieldError, yearly_report
+from orderbook.plans.audits.bridges import report_bridge
 from orderbook.plans.listings.orders import orders_by_product
 from orderbook.plans.report import parts, yearly
 from tests.builders import CONTRACT, DOMAIN, END, START, entry, field, order
@@ -229,6 +230,13 @@ def test_collated_report_merges_case_and_trailing_spaces_but_not_accents(spark,
     assert rows(exact.where("order_ref = 'C01'"), "scheduled") == [(100,)] * 6
 
 
+def test_bridge_ends_at_the_total_of_the_centres_report(spark, extracts, book):
+    set_field(book, 1, CONTRACT, "5", "5", "6")
+    reported = sum(row[2] or 0 for row in NORTH_2024) + 200
+    disabled_order = Decimal("33.333333")
+    assert rows(report_bridge(spark, extracts(**book))) == [(10, 2240, 70, disabled_order, 200, reported)]
+
+
 def test_summary_counts_an_order_once_whatever_is_repeated(spark, extracts, book):
     once = rows(yearly.order_summary(spark, extracts(**book)))
     for table in ("custom_fields", "product_families"):
