@@ -7,6 +7,7 @@ from orderbook.functions.documents import third_party_flag
 from orderbook.functions.money import or_zero
 from orderbook.operators.codes import decode
 from orderbook.operators.joins import lookup
+from orderbook.sources.statistics import or_null
 from orderbook.sources.tables import Tables
 
 FAMILY_COLUMNS = ("family_code", "family_label", "subfamily_code", "subfamily_label")
@@ -41,17 +42,20 @@ def main_families(tables: Tables) -> DataFrame:
 
 
 def first_actions(tables: Tables) -> DataFrame:
-    """Per ``order_id``, the linked action with the lowest id, described. A null link is the lowest."""
+    """Per ``order_id``, the lowest linked ``action_id``. A null link is the lowest of all."""
     links = tables.action_links.where(F.col("doc_id").isNotNull())
     lowest = F.when(F.count("action_id") == F.count("*"), F.min("action_id"))
-    first = links.groupBy(F.col("doc_id").alias("order_id")).agg(lowest.alias("action_id"))
+    return links.groupBy(F.col("doc_id").alias("order_id")).agg(lowest.alias("action_id"))
 
+
+def with_action(tables: Tables, orders: DataFrame) -> DataFrame:
+    """Add ``ACTION_COLUMNS`` for each order's ``action_id``; null if that action is missing."""
     actions = tables.training_actions.withColumnsRenamed({"ref": "action_ref", "label": "action_label"})
     actions = decode(tables, actions, "constant", "status_id", action_mode="label")
     actions = decode(tables, actions, "site", "site_id", site_code="code", site_label="label")
-    hot = tables.hot_keys("action_links", "action_id")
-    described = lookup(first, actions, "action_id", spread_by="order_id", hot=hot)
-    return described.select("order_id", "action_id", *ACTION_COLUMNS)
+    # Orders without any link have a null action too, which the links cannot show.
+    hot = or_null(tables.hot_keys("action_links", "action_id"))
+    return lookup(orders, actions.select("action_id", *ACTION_COLUMNS), "action_id", spread_by="order_id", hot=hot)
 
 
 def with_enrolment_count(tables: Tables, orders: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ side comes straight from an aggregation.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from orderbook.sources import statistics
 from orderbook.sources.statistics import HotKeys, Key, column_names
 
 CATALOGUE_LIMIT_BYTES = 8 * 2**20
-SALTS_PER_PARTITION = 8
 
 
 def catalogue(rows: DataFrame) -> DataFrame:
@@ -63,11 +63,11 @@ class SkewedKey:
             return rows.join(F.broadcast(table), self._on, how)
         if not self._hot():
             return rows.join(table, self._on, how)
-        salts = F.sequence(F.lit(0), F.when(self._is_hot(), _n_salts(rows) - 1).otherwise(0))
+        salts = F.sequence(F.lit(0), self._n_salts - 1)
         renamed = {name: f"_key_{name}" for name in self._on}
         repeated = table.withColumn("_salt", F.explode(salts)).withColumnsRenamed(renamed)
         same_key = [F.col(name) == F.col(alias) for name, alias in renamed.items()]
-        joined = rows.join(repeated, [*same_key, self._salt(rows) == F.col("_salt")], how)
+        joined = rows.join(repeated, [*same_key, self._salt == F.col("_salt")], how)
         return joined.drop("_salt", *renamed.values())
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +77,7 @@ class SkewedKey:
         Ordinary keys are summed by a window. Hot keys are aggregated apart, and their sums, which
         are as few as the hot keys, are broadcast.
         """
-        spread = [*self._on, self._salt(rows)] if self._hot() else self._on
+        spread = [*self._on, self._salt] if self._hot() else self._on
         window, has_key = Window.partitionBy(*spread, *per), ~statistics.has_null(self._on)
         sums = {name: F.when(has_key, F.sum(value).over(window)) for name, value in totals.items()}
         summed = rows.repartition(*spread).withColumns(sums)
@@ -85,17 +85,18 @@ class SkewedKey:
             return summed
 
         hot_sums = (F.sum(value).alias(f"_hot_{name}") for name, value in totals.items())
-        hot_groups = rows.where(has_key & self._is_hot()).groupBy(*self._on, *per).agg(*hot_sums)
+        hot_groups = rows.where(has_key & (self._n_salts > 1)).groupBy(*self._on, *per).agg(*hot_sums)
         return summed.join(F.broadcast(hot_groups), [*self._on, *per], "left").select(
             *rows.columns, *(F.coalesce(f"_hot_{name}", name).alias(name) for name in totals)
         )
 
-    def _is_hot(self) -> Column:
-        return statistics.fingerprint(self._on).isin(self._hot())
+    @cached_property
+    def _n_salts(self) -> Column:
+        """1 for an ordinary key. A set is tested first, because Spark searches a map from its start."""
+        hot, value = self._hot(), statistics.fingerprint(self._on)
+        pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+        return F.when(value.isin(list(hot)), pieces[value]).otherwise(1)
 
-    def _salt(self, rows: DataFrame) -> Column:
-        return F.when(self._is_hot(), F.pmod(F.hash(*self._spread_by), F.lit(_n_salts(rows)))).otherwise(0)
-
-
-def _n_salts(rows: DataFrame) -> int:
-    return statistics.shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
+    @cached_property
+    def _salt(self) -> Column:
+        return F.pmod(F.hash(*self._spread_by), self._n_salts)

@@ -74,7 +74,7 @@ def site_activity(spark: SparkSession, source: Source, *, year: int = DEFAULT_YE
     tables = open_tables(spark, source)
     orders = dimensions.with_enrolment_count(tables, with_year_amounts(tables, active_in_year(tables, year), year))
     return (
-        orders.join(dimensions.first_actions(tables), "order_id", "left")
+        dimensions.with_action(tables, orders.join(dimensions.first_actions(tables), "order_id", "left"))
         .groupBy("site_code", "action_mode")
         .agg(
             F.count("*").alias("n_orders"),

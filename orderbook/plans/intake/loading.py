@@ -18,14 +18,18 @@ PARALLEL_TABLES = 6
 
 
 def source_load(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, database: str = "billing_extracts"
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Store all extracts as tables of ``database``, and return control counts taken from the stored copies.
 
     Every schema and key is checked before any table is touched, and ``ExtractError`` says what is
     wrong. Repeated rows and dangling links are kept, because they bear on the report. A run
     replaces the tables, so after a failure it is enough to run it again.
+
+    The database is ``billing`` by default. Without ``output_dir`` the files last only as long as
+    the application, and the default is ``billing_trial``, which leaves the real tables alone.
     """
+    database = database or ("billing" if output_dir else "billing_trial")
     tables, folder = open_tables(spark, source), f"{output_folder(spark, output_dir)}/extracts"
 
     def check(name: str) -> None:

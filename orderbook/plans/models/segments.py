@@ -13,6 +13,9 @@ from orderbook.operators.documents import live_orders
 from orderbook.sources.scratch import staged
 from orderbook.sources.tables import Source, open_tables
 
+MIN_PARTITIONS = 8
+CUSTOMERS_PER_PARTITION = 1_000_000
+
 
 def customer_segments(spark: SparkSession, source: Source, *, segments: int = 6) -> DataFrame:
     """Customers of live orders in k-means segments of order count, amount and third-party funding.
@@ -29,14 +32,18 @@ def customer_segments(spark: SparkSession, source: Source, *, segments: int = 6)
             (F.count_if(is_funded()) / F.count("*")).alias("funded_share"),
         )
     )
-    if customers.isEmpty():
+    n_customers = customers.count()
+    if n_customers == 0:
         return customers.withColumn("segment", F.lit(0))
 
     coordinates = F.log1p(F.greatest("ordered", F.lit(0))), F.log1p("n_orders"), "funded_share"
     points = customers.withColumn("point", array_to_vector(F.array(*coordinates)))
+    # The first centres are drawn per partition, so a layout that only the data decides makes runs repeatable.
+    layout = points.repartition(max(MIN_PARTITIONS, n_customers // CUSTOMERS_PER_PARTITION), "customer_id")
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     # The block solver fails when there are fewer distinct points than segments.
-    model = Pipeline(stages=[scaler, KMeans(k=segments, seed=0, tol=0.01, solver="row")]).fit(points)
+    k_means = KMeans(k=segments, seed=0, tol=0.01, solver="row")
+    model = Pipeline(stages=[scaler, k_means]).fit(layout.sortWithinPartitions("customer_id"))
 
     centres = model.stages[-1].clusterCenters()
     by_amount = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

@@ -27,7 +27,9 @@ def product_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
 
 def first_action(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's first training action, the one with the lowest id, with its delivery mode and site."""
-    return dimensions.first_actions(open_tables(spark, source))
+    tables = open_tables(spark, source)
+    described = dimensions.with_action(tables, dimensions.first_actions(tables))
+    return described.select("order_id", "action_id", *dimensions.ACTION_COLUMNS)
 
 
 def enrolment_count(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,22 +2,26 @@
 
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
-# A key is hot if its rows alone would fill this much of a shuffle partition.
-HOT_PARTITION_SHARE = 0.1
+# A key is hot if its rows would fill more than this share of a shuffle partition, and it is then
+# split into pieces no larger than that. All hot keys together thus add ten pieces per partition.
+PIECE_SHARE = 0.1
 # Rarer keys than these hold under 0.1% of the rows each, and are joined like any other.
 MAX_HOT_KEYS = 1000
 
 NULL_KEY = 0
+# Null matches nothing, so splitting it costs nothing.
+NULL_KEY_PIECES = 2**20
 
 Key = str | Sequence[str]
-# Gives the fingerprints of a key's hot values. Nothing is scanned until it is first called.
-HotKeys = Callable[[], list[int]]
+# Gives the number of pieces for the fingerprint of each hot value. Nothing is scanned until it is called.
+HotKeys = Callable[[], dict[int, int]]
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
@@ -60,11 +64,16 @@ def hot_keys(rows: DataFrame, key: Key) -> HotKeys:
     return hot_keys_of(rows, [key])[0]
 
 
+def or_null(hot: HotKeys) -> HotKeys:
+    """The same hot values and null, for a key that an outer join may have left empty."""
+    return lambda: hot() | {NULL_KEY: NULL_KEY_PIECES}
+
+
 def hot_keys_of(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
     """The hot values of several keys, found together in one sample. A small table has none."""
 
     @cache
-    def found() -> list[tuple[int, int]]:
+    def found() -> list[tuple[int, int, int]]:
         if is_small(rows):
             return []
         # A constant extra key counts the sample itself, and so has the largest count.
@@ -72,10 +81,10 @@ def hot_keys_of(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
         counts = rows.sample(SAMPLE_FRACTION, seed=0).select(values).groupBy("position", "value").count()
         largest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys) + 1)
         sample_size = largest[0]["count"] if largest else 0
-        limit = max(HOT_PARTITION_SHARE * sample_size / shuffle_partitions(rows.sparkSession), 1)
-        return sorted((position, value) for position, value, count in largest if count > limit)
+        piece_size = max(PIECE_SHARE * sample_size / shuffle_partitions(rows.sparkSession), 1)
+        return [(position, value, ceil(count / piece_size)) for position, value, count in largest if count > piece_size]
 
     def of_key(wanted: int) -> HotKeys:
-        return lambda: [value for position, value in found() if position == wanted]
+        return lambda: {value: pieces for position, value, pieces in found() if position == wanted}
 
     return [of_key(position) for position in range(len(keys))]

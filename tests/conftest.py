@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import SparkSession
 from orderbook import build_session
 from tests.builders import write_extracts
 from tests.messy import messy_rows
+from tests.running import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -47,19 +47,5 @@ def messy(extracts: Callable[..., str]) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths meant for large ones: shuffled, salted and in many partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -9,7 +9,7 @@ from orderbook.operators.custom_fields import COPIES_PER_CHUNK
 from orderbook.plans.report.parts import custom_fields_typed, custom_fields_wide
 from tests.builders import CONTRACT, DOMAIN, END, START, field
 from tests.compare import rows
-from tests.conftest import configured
+from tests.running import configured
 
 DATES = {
     "2024-02-29": datetime(2024, 2, 29),

@@ -3,18 +3,20 @@
 import pytest
 
 from orderbook.jobs import all_jobs
+from tests.running import run_side_by_side
 
 # These return their fixed rows, with every count at zero.
 ROWS_OF_ZEROS = {"source_load": 12, "broken_references": 19, "approx_distinct_reach": 1}
 
 
 @pytest.fixture(scope="module")
-def empty(extracts):
-    return extracts()
+def on_empty_tables(request, spark, extracts):
+    empty = extracts()
+    return run_side_by_side(request, lambda name: all_jobs()[name](spark, empty).collect())
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_runs_on_empty_tables(spark, empty, name):
-    result = all_jobs()[name](spark, empty).collect()
+def test_job_runs_on_empty_tables(on_empty_tables, name):
+    result = on_empty_tables[name].result()
     assert len(result) == ROWS_OF_ZEROS.get(name, 0)
     assert all(value == 0 for row in result for value in row if type(value) is int)

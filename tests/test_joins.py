@@ -8,7 +8,7 @@ from orderbook.operators import joins
 from orderbook.operators.joins import SkewedKey, catalogue, lookup
 from orderbook.sources.statistics import NULL_KEY, hot_keys
 from tests.compare import physical_plan, rows
-from tests.conftest import configured
+from tests.running import configured
 
 N_ROWS = 30_000
 
@@ -49,6 +49,7 @@ def test_salted_lookup_on_a_composite_key(facts, table):
 def test_hot_and_null_keys_are_spread_over_the_tasks(facts, table):
     hot = hot_keys(facts, "key")()
     assert len(hot) == 2 and NULL_KEY in hot
+    assert all(20 <= pieces <= 35 for pieces in hot.values())
     assert largest_partition_share(facts.join(table, "key", "left")) > 1 / 3
     assert largest_partition_share(lookup(facts, table, "key", spread_by="id")) < 1 / 5
 

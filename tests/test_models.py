@@ -18,6 +18,7 @@ from orderbook.plans.models.risks import order_abandon_risk, unpaid_invoice_risk
 from orderbook.plans.models.segments import customer_segments
 from tests import builders as b
 from tests.compare import assert_matches_sql, rows
+from tests.running import configured
 
 
 def area_under_curve(outcomes: pd.Series, risks: pd.Series) -> float:
@@ -109,6 +110,13 @@ def test_segments_explain_most_of_the_spread(spark, data_dir):
     assert customers.groupby(["n_orders", "ordered", "funded_share"]).segment.nunique().max() == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_segments_do_not_depend_on_the_partitioning(spark, messy):
+    expected = rows(customer_segments(spark, messy))
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert rows(customer_segments(spark, messy)) == expected
+
+
 @pytest.mark.parametrize("n_customers", [1, 4])
 def test_identical_customers_share_one_segment(spark, extracts, n_customers):
     source = extracts(billing_docs=[b.order(n, customer_id=n) for n in range(n_customers)])
