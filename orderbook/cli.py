@@ -7,6 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import InvalidOperation
 from types import NoneType
 from typing import get_args
 
@@ -26,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session(args.master)
     source = args.source or Tables.from_catalog(spark, args.source_database)
-    result = args.job(spark, source, **{option.name: getattr(args, option.name) for option in _options(args.job)})
+    try:
+        result = args.job(spark, source, **{option.name: getattr(args, option.name) for option in _options(args.job)})
+    except ValueError as refusal:
+        raise SystemExit(f"orderbook: {refusal}") from refusal
     if args.save is None:
         result.show(PREVIEW_ROWS)
     else:
@@ -61,7 +65,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _add_common_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder of Parquet extracts")
-    source.add_argument("--source-database", help="database that source_load has filled")
+    source.add_argument("--source-database", help="database that source_load has filled, in a lasting catalog")
     command.add_argument("--master", help="Spark master; by default spark-submit decides")
     command.add_argument("--save", help="new folder for the whole result; without it the first rows are shown")
     command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
@@ -84,6 +88,9 @@ def _converter(annotation: type) -> Callable[[str], object]:
     def value(text: str) -> object:
         if text.lower() == "none" and NoneType in alternatives:
             return None
-        return date.fromisoformat(text) if value_type is date else value_type(text)
+        try:
+            return date.fromisoformat(text) if value_type is date else value_type(text)
+        except (ValueError, InvalidOperation):
+            raise argparse.ArgumentTypeError(f"not a valid {value_type.__name__}: {text!r}") from None
 
     return value

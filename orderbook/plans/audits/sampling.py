@@ -15,13 +15,15 @@ def invoice_audit_sample(
     source: Source,
     *,
     interval: Decimal = Decimal("50000.00"),
-    first_point: Decimal = Decimal("25000.00"),
+    first_point: Decimal | None = None,
 ) -> DataFrame:
     """A repeatable monetary-unit sample of each centre's invoices.
 
-    Positive totals are laid end to end in id order, with a point at ``first_point`` and at every
-    ``interval`` after it. An invoice is drawn with as many ``hits`` as it covers points.
+    Positive totals are laid end to end in id order, with a point at ``first_point``, by default half
+    an interval, and at every ``interval`` after it. An invoice is drawn with as many ``hits`` as it
+    covers points.
     """
+    first_point = interval / 2 if first_point is None else first_point
     if not 0 < first_point <= interval:
         raise ValueError("the first point must lie within the first interval")
 

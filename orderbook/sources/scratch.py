@@ -24,8 +24,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that a job writes under: the caller's, or else a scratch folder."""
-    return scratch_folder(spark, "output") if output_dir is None else output_dir
+    """The folder that a job writes under: the caller's, or else a scratch folder.
+
+    The path is made absolute, because the catalog would take a relative one from its warehouse.
+    """
+    if output_dir is None:
+        return scratch_folder(spark, "output")
+    file_system, location = locate(spark, output_dir)
+    return file_system.makeQualified(location).toString()
 
 
 class Staging:

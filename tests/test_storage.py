@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderbook.sources.schemas import ID, TEXT, schema_of
-from orderbook.sources.scratch import Staging, scratch_folder
+from orderbook.sources.scratch import Staging, output_folder, scratch_folder
 from orderbook.sources.sinks import read_csv, write_csv
 from orderbook.sources.versioned import AppendedTable, KeyedTable
 from tests.compare import rows
@@ -34,6 +34,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "staging")
 
 
+def test_a_relative_output_folder_is_taken_from_the_working_directory(spark):
+    assert output_folder(spark, "out") == f"file:{Path.cwd()}/out"
+
+
 def test_appending_a_version_again_changes_nothing(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path / "odd [name]"), SCHEMA)
     for version, value in ((0, "first"), (1, "second"), (1, "again")):
