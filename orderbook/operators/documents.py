@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.functions.documents import can_bill, is_enabled, is_live
-from orderbook.operators.joins import lookup
+from orderbook.operators.joins import SkewedKey
 from orderbook.sources.tables import Tables
 
 
@@ -42,17 +42,24 @@ def of_structure(rows: DataFrame, structure: int | None) -> DataFrame:
 
 def order_lines(tables: Tables, headers: DataFrame, *line_columns: Column | str) -> DataFrame:
     """The lines of the given orders: ``order_line_id``, ``line_columns`` and the columns of ``headers``."""
-    return _lines_under(tables, headers, "order_id", "order_line_id", line_columns)
+    lines = _lines(tables, "order_id", "order_line_id", line_columns)
+    return header_link(tables, "order_id", "order_line_id").lookup(lines, headers, "inner")
 
 
-def invoice_lines(tables: Tables, headers: DataFrame, *line_columns: Column | str) -> DataFrame:
-    """The lines of the given invoices: ``invoice_line_id``, ``line_columns`` and the columns of ``headers``."""
-    return _lines_under(tables, headers, "invoice_id", "invoice_line_id", line_columns)
+def invoice_lines(tables: Tables, headers: DataFrame, *line_columns: Column | str, **totals: Column) -> DataFrame:
+    """The lines of the given invoices: ``invoice_line_id``, ``line_columns`` and the columns of ``headers``.
 
+    ``totals`` are summed over all lines of the invoice, in the shuffle that the join needs anyway.
+    """
+    link = header_link(tables, "invoice_id", "invoice_line_id")
+    lines = link.lookup(_lines(tables, "invoice_id", "invoice_line_id", line_columns), headers, "inner")
+    return link.with_totals(lines, totals) if totals else lines
 
-def _lines_under(
-    tables: Tables, headers: DataFrame, header_key: str, line_key: str, line_columns: tuple[Column | str, ...]
-) -> DataFrame:
-    keys = F.col("line_id").alias(line_key), F.col("doc_id").alias(header_key)
-    lines, hot = tables.billing_lines.select(*keys, *line_columns), tables.hot_keys("billing_lines", "doc_id")
-    return lookup(lines, headers, header_key, "inner", spread_by=line_key, hot=hot)
+
+def header_link(tables: Tables, header_key: str = "doc_id", line_key: str = "line_id") -> SkewedKey:
+    """The key on which lines join their headers, under the names that their role gives the two ids."""
+    return SkewedKey(header_key, spread_by=line_key, hot=tables.hot_keys("billing_lines", "doc_id"))
+
+
+def _lines(tables: Tables, header_key: str, line_key: str, columns: tuple[Column | str, ...]) -> DataFrame:
+    return tables.billing_lines.select(F.col("line_id").alias(line_key), F.col("doc_id").alias(header_key), *columns)

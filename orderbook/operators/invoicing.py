@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.functions.money import TOTAL, divide, or_zero
-from orderbook.operators.joins import lookup
+from orderbook.operators.documents import header_link
 from orderbook.sources.tables import Tables
 
 
@@ -36,12 +36,11 @@ def net_of_credits(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_payment_share(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def with_payment_share(tables: Tables, headers: DataFrame) -> DataFrame:
     """The lines of ``headers``, each with an equal ``paid_share`` of its header's ``paid_amount``."""
-    shares = headers.join(line_counts(lines), "doc_id").withColumn(
-        "paid_share", divide(F.col("paid_amount"), F.col("n_lines"))
-    )
-    return lookup(lines, shares, "doc_id", "inner", spread_by="line_id")
+    link = header_link(tables)
+    lines = link.with_totals(link.lookup(tables.billing_lines, headers, "inner"), {"n_lines": F.lit(1)})
+    return lines.withColumn("paid_share", divide(F.col("paid_amount"), F.col("n_lines")))
 
 
 def due_dates(tables: Tables) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import DecimalType, LongType
 
 from orderbook.functions.money import ALLOCATED, AMOUNTS, amount_sums, divide, or_zero
 from orderbook.operators.documents import billing_headers, invoice_lines, live_orders, of_structure
-from orderbook.operators.invoicing import credits_per_line, line_counts
+from orderbook.operators.invoicing import credits_per_line
 from orderbook.operators.schedule import instalment_link, is_unbilled, of_any_year, of_year, on_live_orders, with_order
 from orderbook.sources.tables import Tables
 
@@ -109,9 +109,7 @@ def shared_amounts(repeats: Column, credit_amount: Column) -> dict[str, Column]:
 
 def _billing_lines(tables: Tables, structure: int | None) -> DataFrame:
     """The lines that can bill an instalment, with what the formulas need from their headers."""
-    headers = (
-        of_structure(billing_headers(tables), structure)
-        .select("invoice_id", F.col("structure_id").alias("invoice_structure_id"), "paid_amount")
-        .join(line_counts(tables.billing_lines, "invoice_id"), "invoice_id")
+    headers = of_structure(billing_headers(tables), structure).select(
+        "invoice_id", F.col("structure_id").alias("invoice_structure_id"), "paid_amount"
     )
-    return invoice_lines(tables, headers, F.col("amount").alias("line_amount"), "product_id")
+    return invoice_lines(tables, headers, F.col("amount").alias("line_amount"), "product_id", n_lines=F.lit(1))

@@ -6,7 +6,7 @@ Null amounts count as zero throughout, and every share is rounded to six decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbook.functions.money import ALLOCATED, or_zero, prorate, total
+from orderbook.functions.money import ALLOCATED, or_zero, prorate
 from orderbook.operators.documents import billing_headers, invoice_lines
 from orderbook.operators.invoicing import credits_per_line
 from orderbook.operators.schedule import instalment_link, is_unbilled, of_any_year, on_live_orders
@@ -39,10 +39,9 @@ def prorated_instalments(tables: Tables) -> DataFrame:
 
 
 def _lines_with_payment(tables: Tables) -> DataFrame:
-    line_sums = tables.billing_lines.groupBy(F.col("doc_id").alias("invoice_id")).agg(
-        F.count("*").alias("n_lines"), total("amount").alias("lines_amount")
+    headers = billing_headers(tables).select("invoice_id", "paid_amount")
+    lines = invoice_lines(
+        tables, headers, or_zero("amount").alias("line_amount"), n_lines=F.lit(1), lines_amount=F.col("line_amount")
     )
-    headers = billing_headers(tables).select("invoice_id", "paid_amount").join(line_sums, "invoice_id")
-    lines = invoice_lines(tables, headers, or_zero("amount").alias("line_amount"))
     payment = prorate(or_zero("paid_amount"), F.col("line_amount"), F.col("lines_amount"), F.col("n_lines"))
     return lines.select("invoice_line_id", "line_amount", payment.alias("line_payment"))

@@ -23,7 +23,9 @@ def with_running_totals(
     ``order_by`` must leave no ties within a group, and ``totals`` must not be null. Null is a group
     like any other. The ranges are staged, so that both readings of them see the same boundaries.
     """
-    ranged = staged(rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*group_by, *order_by)
+    ranged = staged(ranges.withColumns({"_range": F.spark_partition_id(), "_everything": F.lit(True)}))
+    group_by = group_by or ["_everything"]
     piece = [*group_by, "_range"]
     same_piece = [F.col(name).eqNullSafe(F.col(f"_piece.{name}")) for name in piece]
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderbook.functions.dates import fiscal_year, in_fiscal_year, month_start
 from orderbook.functions.documents import can_bill
 from orderbook.functions.money import total
-from orderbook.operators.documents import live_orders, of_structure, order_lines
-from orderbook.operators.joins import SkewedKey, lookup
+from orderbook.operators.documents import header_link, live_orders, of_structure, order_lines
+from orderbook.operators.joins import SkewedKey
 from orderbook.sources.tables import Tables
 
 
@@ -84,7 +84,7 @@ def link_targets(tables: Tables) -> DataFrame:
     """Every line that an instalment could point at, with its header if that exists."""
     lines = tables.billing_lines.select(F.col("line_id").alias("invoice_line_id"), "line_id", "doc_id")
     headers = tables.billing_docs.select("doc_id", F.col("doc_id").alias("invoice_id"), "doc_type", "structure_id")
-    return lookup(lines, headers, "doc_id", spread_by="line_id", hot=tables.hot_keys("billing_lines", "doc_id"))
+    return header_link(tables).lookup(lines, headers)
 
 
 def _billable(tables: Tables, found: DataFrame, structure: int | None) -> DataFrame:

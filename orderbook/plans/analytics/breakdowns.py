@@ -13,6 +13,7 @@ from orderbook.operators.joins import catalogue
 from orderbook.operators.ledger import all_years_ledger, per_order, with_year_amounts, year_ledger
 from orderbook.operators.scope import active_in_year
 from orderbook.plans.report.yearly import order_summary
+from orderbook.sources.scratch import staged
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -62,11 +63,12 @@ def funding_mix(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR
     """The active orders' amounts by who is trained and who pays, with each group's share of invoicing."""
     tables = open_tables(spark, source)
     orders = dimensions.with_parties(tables, with_year_amounts(tables, active_in_year(tables, year), year))
-    groups = orders.groupBy("customer_category", "payer_category", "third_party_payer").agg(
-        F.count("*").alias("n_orders"), F.count_distinct("payer_id").alias("n_payers"), *amount_sums()
+    groups = staged(
+        orders.groupBy("customer_category", "payer_category", "third_party_payer").agg(
+            F.count("*").alias("n_orders"), F.count_distinct("payer_id").alias("n_payers"), *amount_sums()
+        )
     )
-    # The window sees one row per pair of categories, which come from the code list.
-    return groups.withColumn("invoiced_share", ratio(F.col("invoiced"), F.sum("invoiced").over(Window.partitionBy())))
+    return groups.withColumn("invoiced_share", ratio(F.col("invoiced"), groups.agg(F.sum("invoiced")).scalar()))
 
 
 def site_activity(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR) -> DataFrame:

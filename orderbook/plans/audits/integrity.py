@@ -1,37 +1,44 @@
 """Whether the extracts agree with themselves: totals with details, links with targets, fields with each other."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbook.functions.money import TOTAL, or_zero
+from orderbook.operators.codes import code_list
 from orderbook.operators.custom_fields import typed_fields
 from orderbook.operators.documents import enabled_orders, live_orders, order_lines
 from orderbook.sources.schemas import EXTRACTS
 from orderbook.sources.tables import Source, Tables, open_tables
 
-# Per table, each linking column and its target: another table, or a kind of code-list entry.
+# Each target, a table or a kind of code-list entry, with the columns that point at it.
 LINKS = {
-    "billing_docs": {
-        "customer_id": "parties",
-        "payer_id": "parties",
-        "author_id": "parties",
-        "product_id": "products",
-        "status_id": "constant",
-        "structure_id": "structure",
-    },
-    "billing_lines": {"doc_id": "billing_docs", "source_line_id": "billing_lines"},
-    "instalments": {"order_line_id": "billing_lines", "invoice_line_id": "billing_lines"},
-    "custom_fields": {"entity_id": "billing_docs"},
-    "action_links": {"doc_id": "billing_docs", "action_id": "training_actions"},
-    "enrolment_links": {"doc_id": "billing_docs"},
-    "parties": {"category_id": "constant"},
-    "training_actions": {"status_id": "constant", "site_id": "site"},
-    "products": {"theme_id": "constant"},
-    "product_families": {"family_id": "family"},
+    "billing_docs": (
+        "billing_lines.doc_id",
+        "custom_fields.entity_id",
+        "action_links.doc_id",
+        "enrolment_links.doc_id",
+    ),
+    "billing_lines": ("billing_lines.source_line_id", "instalments.order_line_id", "instalments.invoice_line_id"),
+    "parties": ("billing_docs.customer_id", "billing_docs.payer_id", "billing_docs.author_id"),
+    "products": ("billing_docs.product_id",),
+    "training_actions": ("action_links.action_id",),
+    "constant": ("billing_docs.status_id", "parties.category_id", "products.theme_id", "training_actions.status_id"),
+    "structure": ("billing_docs.structure_id",),
+    "site": ("training_actions.site_id",),
+    "family": ("product_families.family_id",),
 }
 
+LINK_COUNTS = """struct(
+    '{link}' AS reference_name,
+    coalesce(sum({uses}), 0) AS n_rows,
+    coalesce(sum({uses}) FILTER (WHERE id IS NULL), 0) AS n_null,
+    coalesce(sum({uses}) FILTER (WHERE id IS NOT NULL AND NOT found), 0) AS n_dangling,
+    count_if(id IS NOT NULL AND NOT found AND {uses} > 0) AS n_missing_ids
+)"""
+
 
 def amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Headers whose total is not the sum of their lines, and live order lines that differ from their schedule."""
@@ -45,26 +52,10 @@ def amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """The null and dangling values of each linking column that the report follows.
 
-    Values are counted before they are looked up, so one join serves all links and no key is hot in it.
+    A target's ids and all uses of them are counted together, so there is no join and no key is hot.
     """
     tables = open_tables(spark, source)
-    uses = reduce(DataFrame.unionByName, (_link_values(tables, name) for name in LINKS))
-    counted = uses.groupBy("reference_name", "target", "id").count().join(_target_ids(tables), ["target", "id"], "left")
-    names = [f"{table}.{column}" for table, columns in LINKS.items() for column in columns]
-    even_if_empty = spark.range(1).select(F.explode(F.lit(names)).alias("reference_name"))
-
-    is_null, n_rows = F.col("id").isNull(), F.col("count")
-    dangling = ~is_null & F.col("exists").isNull()
-    return (
-        counted.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("reference_name")
-        .agg(
-            or_zero(F.sum(n_rows)).alias("n_rows"),
-            or_zero(F.sum(F.when(is_null, n_rows))).alias("n_null"),
-            or_zero(F.sum(F.when(dangling, n_rows))).alias("n_dangling"),
-            F.count_if(dangling).alias("n_missing_ids"),
-        )
-    )
+    return reduce(DataFrame.unionByName, (_link_counts(tables, target, links) for target, links in LINKS.items()))
 
 
 def custom_field_conflicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,18 +93,15 @@ def _mismatches(check_name: str, records: DataFrame, stated: str, details: DataF
     )
 
 
-def _link_values(tables: Tables, table: str) -> DataFrame:
-    """One row per row of ``table`` and linking column, from a single scan."""
-
-    def link(column: str, target: str) -> Column:
-        name = F.lit(f"{table}.{column}")
-        return F.struct(name.alias("reference_name"), F.lit(target).alias("target"), F.col(column).alias("id"))
-
-    return tables[table].select(F.inline(F.array(*(link(column, target) for column, target in LINKS[table].items()))))
-
+def _link_counts(tables: Tables, target: str, links: Sequence[str]) -> DataFrame:
+    """One row of counts per link into ``target``."""
+    existing = tables[target] if target in EXTRACTS else code_list(tables, target)
+    mentions = existing.select(existing.columns[0], F.lit(None).cast("int")).toDF("id", "link")
+    for number, link in enumerate(links):
+        table, column = link.split(".")
+        mentions = mentions.union(tables[table].select(column, F.lit(number)))
 
-def _target_ids(tables: Tables) -> DataFrame:
-    linked_tables = sorted({target for columns in LINKS.values() for target in columns.values()} & EXTRACTS.keys())
-    keys = (tables[name].select(F.lit(name), *EXTRACTS[name].key) for name in linked_tables)
-    ids = reduce(DataFrame.union, keys, tables.code_lists.select("kind", "entry_id"))
-    return ids.toDF("target", "id").withColumn("exists", F.lit(True))
+    uses = F.array(*(F.count_if(F.col("link") == number) for number in range(len(links))))
+    per_id = mentions.groupBy("id").agg(F.bool_or(F.col("link").isNull()).alias("found"), uses.alias("uses"))
+    counts = (F.expr(LINK_COUNTS.format(link=link, uses=f"uses[{number}]")) for number, link in enumerate(links))
+    return per_id.agg(F.array(*counts).alias("per_link")).select(F.inline("per_link"))

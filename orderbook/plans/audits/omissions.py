@@ -61,7 +61,7 @@ def unscheduled_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     headers = invoices(tables).select(F.col("invoice_id").alias("doc_id"), "structure_id", "paid_amount")
     scheduled = tables.instalments.where(~is_unbilled()).select(F.col("invoice_line_id").alias("line_id")).distinct()
     return (
-        with_payment_share(tables.billing_lines, headers)
+        with_payment_share(tables, headers)
         .join(scheduled, "line_id", "left_anti")
         .select("line_id", F.col("doc_id").alias("invoice_id"), "structure_id", "amount", "paid_share")
     )

@@ -50,5 +50,5 @@ def net_credit_notes(spark: SparkSession, source: Source) -> DataFrame:
 def allocate_payment(spark: SparkSession, source: Source) -> DataFrame:
     """Each header's paid amount split equally over its lines, whatever their amounts."""
     tables = open_tables(spark, source)
-    shares = invoicing.with_payment_share(tables.billing_lines, tables.billing_docs.select("doc_id", "paid_amount"))
+    shares = invoicing.with_payment_share(tables, tables.billing_docs.select("doc_id", "paid_amount"))
     return shares.select("line_id", "doc_id", "paid_share")

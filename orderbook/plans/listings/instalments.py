@@ -11,10 +11,10 @@ from orderbook.operators.schedule import (
     instalments_per_line,
     is_unbilled,
     lineage,
-    link_targets,
     of_year,
     on_live_orders,
     with_fiscal_year,
+    with_link_target,
 )
 from orderbook.sources.tables import Source, open_tables
 
@@ -109,7 +109,7 @@ def billing_terms(spark: SparkSession, source: Source) -> DataFrame:
 def instalment_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Every instalment with the line and the header that its invoice link leads to, as far as they exist."""
     tables = open_tables(spark, source)
-    found = lookup(tables.instalments, link_targets(tables), "invoice_line_id", spread_by="instalment_id")
+    found = with_link_target(tables, tables.instalments)
     return found.select("instalment_id", "line_id", F.col("invoice_id").alias("doc_id"), "doc_type")
 
 

@@ -7,8 +7,8 @@ from orderbook.functions.documents import third_party_flag
 from orderbook.functions.money import TOTAL, or_zero
 from orderbook.operators.codes import decode
 from orderbook.operators.dimensions import with_party
-from orderbook.operators.documents import live_orders, order_lines, orders
-from orderbook.operators.joins import catalogue, lookup
+from orderbook.operators.documents import header_link, live_orders, order_lines, orders
+from orderbook.operators.joins import catalogue
 from orderbook.operators.report import report_order
 from orderbook.operators.scope import describable
 from orderbook.sources.tables import Source, open_tables
@@ -67,7 +67,7 @@ def line_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with the reference of its header, if that header is an order."""
     tables = open_tables(spark, source)
     headers = orders(tables).select(F.col("order_id").alias("doc_id"), F.col("ref").alias("order_ref"))
-    return lookup(tables.billing_lines, headers, "doc_id", spread_by="line_id").select("line_id", "doc_id", "order_ref")
+    return header_link(tables).lookup(tables.billing_lines, headers).select("line_id", "doc_id", "order_ref")
 
 
 def order_line_schedules(spark: SparkSession, source: Source) -> DataFrame:

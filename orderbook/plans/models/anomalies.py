@@ -15,9 +15,9 @@ from orderbook.sources.scratch import Staging
 from orderbook.sources.statistics import hot_keys
 from orderbook.sources.tables import Source, Tables, open_tables
 
-# The least spread assumed for each measure. Most orders are scheduled and paid to the cent, and
-# without a floor any small difference would be infinitely unusual.
-SPREAD_FLOORS = {"price": 0.25, "schedule": 0.1, "credits": 0.2, "payments": 0.25, "contract": 0.25}
+# Each measure with the least spread assumed for it. Most orders are scheduled and paid to the cent,
+# and without a floor any small difference would be infinitely unusual.
+MEASURES = {"price": 0.25, "schedule": 0.1, "credits": 0.2, "payments": 0.25, "contract": 0.25}
 MIN_PEERS = 20
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -34,23 +34,15 @@ def billing_anomalies(spark: SparkSession, source: Source, *, min_score: float =
     """
     with Staging(spark) as staging:
         measured = staging.keep(_measures(open_tables(spark, source)))
-        # Estimated quartiles are staged too, so that a task that is retried sees the same ones.
-        close = staging.keep(_quartiles(measured, ["product_id", "size_band"], "close"))
-        wide = staging.keep(_quartiles(measured, ["size_band"], "wide"))
-        rows = lookup(measured, close, ["product_id", "size_band"], spread_by="order_id")
-        rows = lookup(rows, wide, "size_band", spread_by="order_id", hot=hot_keys(measured, "size_band"))
-
-        deviations = {f"{name}_deviation": _deviation(name) for name in SPREAD_FLOORS}
-        sizes = (
-            F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason")) for name in SPREAD_FLOORS
-        )
-        unusual = (
-            rows.withColumn("peers", F.when(F.col("close.n") >= MIN_PEERS, F.col("close")).otherwise(F.col("wide")))
-            .withColumns({"n_peers": F.col("peers.n"), **deviations})
-            .withColumn("largest", F.greatest(*sizes))
-            .select("order_id", "structure_id", "product_id", "total_amount", "n_peers", *deviations, "largest.*")
-            .where(F.col("score") >= min_score)
-        )
+        compared = measured
+        for name, group in {"close": ["product_id", "size_band"], "wide": ["size_band"]}.items():
+            # Estimates are staged, so that a task that is retried sees the same ones.
+            norms = staging.keep(_norms(measured, group, name))
+            compared = lookup(compared, norms, group, spread_by="order_id", hot=hot_keys(measured, group))
+        deviations = staging.keep(_deviations(compared))
+
+        sizes = (F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason")) for name in MEASURES)
+        unusual = deviations.select("*", F.inline(F.array(F.greatest(*sizes)))).where(F.col("score") >= min_score)
         return with_running_totals(unusual, {"anomaly_rank": F.lit(1)}, order_by=[F.desc("score"), F.asc("order_id")])
 
 
@@ -79,12 +71,23 @@ def _measures(tables: Tables) -> DataFrame:
     )
 
 
-def _quartiles(measured: DataFrame, peer_group: list[str], name: str) -> DataFrame:
-    quartiles = (F.percentile_approx(measure, [0.25, 0.5, 0.75]).alias(measure) for measure in SPREAD_FLOORS)
-    return measured.groupBy(*peer_group).agg(F.struct(F.count("*").alias("n"), *quartiles).alias(name))
+def _norms(measured: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Per peer group, a struct ``name`` with its size and each measure's median and spread."""
+
+    def norm(measure: str) -> Column:
+        low, median, high = (F.percentile_approx(measure, [0.25, 0.5, 0.75])[index] for index in range(3))
+        spread = F.greatest((high - low) / NORMAL_IQR, F.lit(MEASURES[measure]))
+        return F.struct(median.alias("median"), spread.alias("spread")).alias(measure)
 
+    return measured.groupBy(*group).agg(F.struct(F.count("*").alias("n_peers"), *map(norm, MEASURES)).alias(name))
 
-def _deviation(measure: str) -> Column:
-    low, median, high = (F.col(f"peers.{measure}")[index] for index in range(3))
-    spread = F.greatest((high - low) / NORMAL_IQR, F.lit(SPREAD_FLOORS[measure]))
-    return F.round((F.col(measure) - median) / spread, 3)
+
+def _deviations(compared: DataFrame) -> DataFrame:
+    def deviation(measure: str) -> Column:
+        distance = F.col(measure) - F.col(f"peers.{measure}.median")
+        return (distance / F.col(f"peers.{measure}.spread")).alias(f"{measure}_deviation")
+
+    peers = F.when(F.col("close.n_peers") >= MIN_PEERS, F.col("close")).otherwise(F.col("wide"))
+    return compared.withColumn("peers", peers).select(
+        "order_id", "structure_id", "product_id", "total_amount", "peers.n_peers", *map(deviation, MEASURES)
+    )
