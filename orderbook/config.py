@@ -8,10 +8,18 @@ DEFAULT_STRUCTURE = 28567
 DEFAULT_USER = 501
 DEFAULT_AS_OF = date(2025, 6, 30)
 
+# Spellings of a date from 1753 to 9999: a pattern, and its rewriting to year-month-day order.
+_YEAR = r"(175[3-9]|17[6-9]\d|1[89]\d\d|[2-9]\d{3})"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+DAY_FIRST = rf"(\d\d?)/(\d\d?)/{_YEAR}( {_TIME})?", "$3-$2-$1$4"
+MONTH_FIRST = rf"(\d\d?)/(\d\d?)/{_YEAR}( {_TIME})?", "$3-$1-$2$4"
+ISO = rf"{_YEAR}-\d\d-\d\d([ T]{_TIME})?", "$0"
+COMPACT = rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"
+
 
 @dataclass(frozen=True)
 class Codes:
-    """The ids and labels that one installation of the billing system gives a meaning to."""
+    """The ids, spellings and labels that one installation of the billing system gives a meaning to."""
 
     # Document types.
     order_type: int = 1400002
@@ -27,6 +35,7 @@ class Codes:
     start_field: int = 34
     end_field: int = 35
     contract_field: int = 43
+    date_spellings: tuple[tuple[str, str], ...] = (DAY_FIRST, ISO, COMPACT)
 
     # Texts printed in the report.
     unregistered_category: str = "5"

@@ -4,31 +4,21 @@ Spark's casts accept more than the billing system does (``1e4``, ``2024-3``, tab
 admits each text before it is cast. Outer spaces are ignored, and text that is refused gives null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(175[3-9]|17[6-9]\d|1[89]\d\d|[2-9]\d{3})"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-
-# Accepted spellings of a date from 1753 to 9999, each with its rewriting to ISO order.
-DATE_SPELLINGS = {
-    rf"(\d\d?)/(\d\d?)/{_YEAR}( {_TIME})?": "$3-$2-$1$4",
-    rf"{_YEAR}-\d\d-\d\d([ T]{_TIME})?": "$0",
-    rf"{_YEAR}(\d\d)(\d\d)": "$1-$2-$3",
-}
-
 # What the billing system reads a blank text as.
 BLANK_DATE = "1900-01-01"
 BLANK_ID = 0
 
 
-def parse_timestamp(text: Column, spellings: Mapping[str, str] = DATE_SPELLINGS) -> Column:
-    """A date with an optional time, written in one of ``spellings``; blank means 1900-01-01."""
+def parse_timestamp(text: Column, spellings: Sequence[tuple[str, str]]) -> Column:
+    """A date with an optional time, in one of ``spellings`` as ``config`` lists them; blank means 1900-01-01."""
     trimmed = F.trim(text)
     iso = F.when(trimmed == "", BLANK_DATE)
-    for pattern, rewriting in spellings.items():
+    for pattern, rewriting in spellings:
         iso = iso.when(trimmed.rlike(_whole(pattern)), F.regexp_replace(trimmed, _whole(pattern), rewriting))
     return iso.try_cast("timestamp_ntz")
 

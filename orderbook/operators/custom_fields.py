@@ -23,7 +23,7 @@ def typed_fields(fields: DataFrame, codes: Codes) -> DataFrame:
         "entity_id",
         "field_id",
         "value",
-        F.when(field.isin(*codes.date_fields), parse_timestamp(value)).alias("ts_value"),
+        F.when(field.isin(*codes.date_fields), parse_timestamp(value, codes.date_spellings)).alias("ts_value"),
         F.when(field == codes.contract_field, parse_amount(value)).alias("amount_value"),
         F.when(field == codes.domain_field, parse_id(value)).alias("id_value"),
     )
@@ -50,14 +50,16 @@ def field_values(tables: Tables, *field_ids: int) -> DataFrame:
     return tables.custom_fields.where(wanted).withColumnRenamed("entity_id", "order_id")
 
 
+def date_values(tables: Tables) -> DataFrame:
+    """Every row of the start and end fields, with the ``moment`` that it is read as."""
+    moment = parse_timestamp(F.col("value"), tables.codes.date_spellings)
+    return field_values(tables, *tables.codes.date_fields).withColumn("moment", moment)
+
+
 def periods(tables: Tables) -> DataFrame:
     """Per ``order_id``, the earliest ``start_ts`` and the latest ``end_ts`` recorded."""
-    codes, field = tables.codes, F.col("field_id")
-    dates = field_values(tables, *codes.date_fields).withColumn("moment", parse_timestamp(F.col("value")))
-    return dates.groupBy("order_id").agg(
-        F.min(F.when(field == codes.start_field, F.col("moment"))).alias("start_ts"),
-        F.max(F.when(field == codes.end_field, F.col("moment"))).alias("end_ts"),
-    )
+    start, end = (F.when(F.col("field_id") == field, F.col("moment")) for field in tables.codes.date_fields)
+    return date_values(tables).groupBy("order_id").agg(F.min(start).alias("start_ts"), F.max(end).alias("end_ts"))
 
 
 def period_touches(year: int | None) -> Column:
@@ -86,9 +88,10 @@ def field_combinations(tables: Tables, orders: DataFrame, collation: str | None
     ``collation`` if given; domains when their decoded names are.
     """
     codes, value = tables.codes, F.col("value")
+    moment = parse_timestamp(value, codes.date_spellings)
     fields = {
-        "start_ts": (field_values(tables, codes.start_field), value, parse_timestamp(value)),
-        "end_ts": (field_values(tables, codes.end_field), value, parse_timestamp(value)),
+        "start_ts": (field_values(tables, codes.start_field), value, moment),
+        "end_ts": (field_values(tables, codes.end_field), value, moment),
         "contract_amount": (field_values(tables, codes.contract_field), value, parse_amount(value)),
         "activity_domain": (domain_entries(tables), F.col("activity_domain"), F.col("activity_domain")),
     }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderbook.config import DEFAULT_STRUCTURE
 from orderbook.operators.codes import code_list, decode
 from orderbook.operators.documents import of_structure
-from orderbook.operators.joins import lookup
+from orderbook.operators.joins import catalogue, lookup
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -25,7 +25,7 @@ def document_statuses(spark: SparkSession, source: Source) -> DataFrame:
 def document_centres(spark: SparkSession, source: Source) -> DataFrame:
     """The code of each document's centre. A centre listed twice is an error and not a second row."""
     tables = open_tables(spark, source)
-    entry = code_list(tables, "structure").where(F.col("entry_id") == F.col("structure_id").outer())
+    entry = catalogue(code_list(tables, "structure")).where(F.col("entry_id") == F.col("structure_id").outer())
     return tables.billing_docs.select("doc_id", entry.select("code").scalar().alias("structure_code"))
 
 

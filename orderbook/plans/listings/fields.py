@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbook.config import DEFAULT_YEAR
-from orderbook.functions.parsing import parse_amount, parse_timestamp, with_decimal_point
-from orderbook.operators.custom_fields import domain_entries, field_values, period_touches, periods
+from orderbook.functions.parsing import parse_amount, with_decimal_point
+from orderbook.operators.custom_fields import date_values, domain_entries, field_values, period_touches, periods
 from orderbook.sources.tables import Source, open_tables
 
 
 def date_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Every start and end date as typed, beside the moment that it is read as."""
-    tables = open_tables(spark, source)
-    return field_values(tables, *tables.codes.date_fields).withColumn("moment", parse_timestamp(F.col("value")))
+    return date_values(open_tables(spark, source))
 
 
 def amount_entries(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from orderbook import Codes, Tables
+from orderbook.config import MONTH_FIRST
 from orderbook.operators.custom_fields import COPIES_PER_CHUNK
 from orderbook.plans.report.parts import custom_fields_typed, custom_fields_wide
 from tests.builders import CONTRACT, DOMAIN, END, START, field
@@ -66,6 +68,12 @@ def test_accepted_and_refused_texts(spark, extracts, ansi, field_id, column, acc
     assert outcomes == expected | {None: (None, False)}
 
 
+def test_another_installation_may_put_the_month_first(spark, extracts):
+    source = extracts(custom_fields=[field(1, START, "12/25/2024"), field(2, START, "25/12/2024")])
+    typed = custom_fields_typed(spark, Tables.from_folder(spark, source, Codes(date_spellings=(MONTH_FIRST,))))
+    assert rows(typed, "entity_id", "ts_value") == [(1, datetime(2024, 12, 25)), (2, None)]
+
+
 def test_wide_rows_multiply_across_chunks(spark, extracts):
     n_starts = COPIES_PER_CHUNK // 100 + 1
     fields = [field(1, START, "1/1/2024")] * n_starts + [field(1, END, None)] * 200 + [field(2, CONTRACT, "5")]
