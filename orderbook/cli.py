@@ -72,7 +72,8 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_job_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    flag, convert = f"--{option.name.replace('_', '-')}", _converter(option.annotation)
+    flag = f"--{option.name.replace('_', '-')}"
+    convert = _converter(option.annotation)
     if option.annotation is bool:
         command.add_argument(flag, action="store_true")
     elif option.default is option.empty:

@@ -87,7 +87,8 @@ def field_combinations(tables: Tables, orders: DataFrame, collation: str | None
     combinations a row stands for. Dates and amounts are equal when their texts are, under
     ``collation`` if given; domains when their decoded names are.
     """
-    codes, value = tables.codes, F.col("value")
+    codes = tables.codes
+    value = F.col("value")
     moment = parse_timestamp(value, codes.date_spellings)
     fields = {
         "start_ts": (field_values(tables, codes.start_field), value, moment),
@@ -95,7 +96,8 @@ def field_combinations(tables: Tables, orders: DataFrame, collation: str | None
         "contract_amount": (field_values(tables, codes.contract_field), value, parse_amount(value)),
         "activity_domain": (domain_entries(tables), F.col("activity_domain"), F.col("activity_domain")),
     }
-    combined, n_combinations = orders, F.lit(1)
+    combined = orders
+    n_combinations = F.lit(1)
     for name, (rows, text, converted) in fields.items():
         counted = rows.groupBy("order_id", collated(text, collation).alias("text")).agg(
             F.min(converted).alias(name), F.count("*").alias(f"n_{name}")

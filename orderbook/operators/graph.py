@@ -61,12 +61,14 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     itself = nodes.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"))
     parents = nodes.where(F.col("parent") != F.col("node")).select("node", "parent", F.lit(1))
     with Staging(nodes.sparkSession) as staging:
-        pairs, reach = staging.keep(itself.union(parents)), 1
+        pairs = staging.keep(itself.union(parents))
+        reach = 1
         while not (farthest := pairs.where(F.col("steps") == reach)).isEmpty():
             onward = pairs.select(F.col("node").alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
             farther = farthest.select("node", F.col("ancestor").alias("via")).join(onward, "via").drop("via")
             shortest = pairs.unionByName(farther).groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
-            pairs, reach = staging.keep(shortest), reach * 2
+            pairs = staging.keep(shortest)
+            reach *= 2
         return staged(pairs.drop("steps"))
 
 

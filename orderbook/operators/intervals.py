@@ -67,7 +67,8 @@ def _blocks(periods: DataFrame, span: Sequence[str]) -> DataFrame:
     holding_start = F.expr("shiftright(first_day, level)")
     # Whole blocks of the tail run from `first` to before `end`. All but the unpaired ones at
     # either edge merge into blocks of the next level.
-    first, end = holding_start + 1, F.expr("shiftright(last_day + 1, level)")
+    first = holding_start + 1
+    end = F.expr("shiftright(last_day + 1, level)")
     candidates = F.array(
         _block(holding_start, is_tail=False),
         _block(F.when((first < end) & (first.bitwiseAND(1) == 1), first), is_tail=True),

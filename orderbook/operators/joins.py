@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderbook.sources import statistics
 from orderbook.sources.statistics import HotKeys, Key, column_names
 
-CATALOGUE_LIMIT_BYTES = 8 * 2**20
+CATALOGUE_LIMIT_BYTES = 2 * 2**20
 
 
 def catalogue(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ class SkewedKey:
         are as few as the hot keys, are broadcast.
         """
         spread = [*self._on, self._salt] if self._hot() else self._on
-        window, has_key = Window.partitionBy(*spread, *per), ~statistics.has_null(self._on)
+        window = Window.partitionBy(*spread, *per)
+        has_key = ~statistics.has_null(self._on)
         sums = {name: F.when(has_key, F.sum(value).over(window)) for name, value in totals.items()}
         summed = rows.repartition(*spread).withColumns(sums)
         if set(self._hot()) <= {statistics.NULL_KEY}:
@@ -93,7 +94,8 @@ class SkewedKey:
     @cached_property
     def _n_salts(self) -> Column:
         """1 for an ordinary key. A set is tested first, because Spark searches a map from its start."""
-        hot, value = self._hot(), statistics.fingerprint(self._on)
+        hot = self._hot()
+        value = statistics.fingerprint(self._on)
         pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
         return F.when(value.isin(list(hot)), pieces[value]).otherwise(1)
 

@@ -8,11 +8,15 @@ by their number of instalments on it in the year::
     invoiced  = (repeats * line_amount + credit_amount) * n_own / n_sharing
     paid      = (repeats * paid_amount + credit_amount) * n_own / (n_sharing * n_lines)
 
+The order has ``n_own`` instalments worth ``own_amount`` on the line, out of ``n_sharing`` from all
+live orders. The line is worth ``line_amount`` and its credits ``credit_amount``. Its invoice has
+``n_lines`` lines and was paid ``paid_amount``.
+
 An order's unbilled instalments form one more row, with a null line and nothing invoiced or paid.
 
-These are the figures that the centres have always reported, two oddities included. A line counts
-once per credit line on it (``repeats``), and in full in every year in which it has an instalment.
-The audits measure both, and ``proration`` allocates without them.
+Two oddities are kept so that figures stay comparable with earlier reports. A line counts once per
+credit line on it (``repeats``), and in full in every year in which it has an instalment. The audits
+measure both, and ``proration`` allocates without them.
 """
 
 from pyspark.sql import Column, DataFrame

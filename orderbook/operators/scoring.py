@@ -44,7 +44,8 @@ def score_year(
 
         described = cases
         for column in track_records:
-            record, on = _track_record(cases, column, base_rate), [column, "year"]
+            record = _track_record(cases, column, base_rate)
+            on = [column, "year"]
             described = lookup(described, record, on, spread_by=key, hot=hot_keys(cases, on))
         columns = [*inputs, *(f"{column}_record" for column in track_records)]
         hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES)
@@ -60,7 +61,8 @@ def score_year(
 def _track_record(cases: DataFrame, column: str, base_rate: float) -> DataFrame:
     """Per id and year, the log of its outcomes in earlier years over those that the base rate predicts."""
     earlier = Window.partitionBy(column).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    observed, expected = F.sum("n_positive").over(earlier), F.sum("n_cases").over(earlier) * base_rate
+    observed = F.sum("n_positive").over(earlier)
+    expected = F.sum("n_cases").over(earlier) * base_rate
     record = F.log((observed + RECORD_PRIOR_EVENTS) / (expected + RECORD_PRIOR_EVENTS))
     yearly = cases.groupBy(column, "year").agg(F.count("*").alias("n_cases"), F.sum("label").alias("n_positive"))
     return yearly.select(column, "year", record.alias(f"{column}_record"))

@@ -44,7 +44,8 @@ def amendment_chains(spark: SparkSession, source: Source) -> DataFrame:
     links = lookup(amending, amended, "source_line_id", "inner", spread_by="order_line_id", hot=hot)
 
     in_sequence = F.struct("version", "order_id", "total_amount")
-    first, last = F.min(in_sequence), F.max(in_sequence)
+    first = F.min(in_sequence)
+    last = F.max(in_sequence)
     return (
         connected_components(links)
         .join(headers, F.col("node") == F.col("order_id"))

@@ -72,7 +72,9 @@ def contract_consumption(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_accrual(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """What each centre earns per month when order totals are spread over their training days."""
-    first_day, last_day, month = F.to_date("start_ts"), F.to_date("end_ts"), F.col("month_start")
+    first_day = F.to_date("start_ts")
+    last_day = F.to_date("end_ts")
+    month = F.col("month_start")
     days_in_month = day_count(F.greatest(first_day, month), F.least(last_day, F.last_day(month)))
     share = F.round(or_zero("total_amount") * days_in_month / day_count(first_day, last_day), 2)
     return (

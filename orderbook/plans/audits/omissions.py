@@ -84,7 +84,8 @@ def cross_structure_billing(spark: SparkSession, source: Source, *, year: int =
 def amendment_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The invoice lines billed on superseded orders; ``stranded`` if no live order took the link over."""
     tables = open_tables(spark, source)
-    superseded, live = F.col("status_id") == tables.codes.superseded_status, is_live(tables.codes)
+    superseded = F.col("status_id") == tables.codes.superseded_status
+    live = is_live(tables.codes)
     headers = orders(tables).where(superseded | live).select("order_id", "status_id")
     return (
         with_order(tables, tables.instalments.where(~is_unbilled()), headers)

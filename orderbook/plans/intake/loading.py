@@ -30,7 +30,8 @@ def source_load(
     the application, and the default is ``billing_trial``, which leaves the real tables alone.
     """
     database = database or ("billing" if output_dir else "billing_trial")
-    tables, folder = open_tables(spark, source), f"{output_folder(spark, output_dir)}/extracts"
+    tables = open_tables(spark, source)
+    folder = f"{output_folder(spark, output_dir)}/extracts"
 
     def check(name: str) -> None:
         as_delivered = spark.read.parquet(extract_path(source, name)) if isinstance(source, str) else source[name]

@@ -17,7 +17,8 @@ def custom_field_quarantine(spark: SparkSession, source: Source, *, output_dir:
     The tables are ``checked_fields/typed`` and ``checked_fields/quarantine``. ``on_live_order``
     marks the texts of live, enabled orders, which are those that can stop a strict report.
     """
-    tables, folder = open_tables(spark, source), f"{output_folder(spark, output_dir)}/checked_fields"
+    tables = open_tables(spark, source)
+    folder = f"{output_folder(spark, output_dir)}/checked_fields"
     usable, refused = split_malformed(tables.custom_fields, tables.codes)
     replacing(usable).parquet(f"{folder}/typed")
     replacing(refused).parquet(f"{folder}/quarantine")

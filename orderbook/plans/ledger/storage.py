@@ -19,7 +19,8 @@ def ledger_backfill(
     With ``only_year``, that year's folder alone is rebuilt. A run replaces what it covers, so
     after a failure it is enough to run it again.
     """
-    tables, table = open_tables(spark, source), f"{output_folder(spark, output_dir)}/ledger"
+    tables = open_tables(spark, source)
+    table = f"{output_folder(spark, output_dir)}/ledger"
     ledger = all_years_ledger(tables) if only_year is None else year_ledger(tables, only_year)
     rows = ledger.select("fiscal_year", *LEDGER_COLUMNS)
     if only_year is None:

@@ -8,6 +8,7 @@ from orderbook.functions.dates import month_start
 from orderbook.functions.money import ALLOCATED, total
 from orderbook.operators.joins import lookup
 from orderbook.operators.schedule import (
+    instalment_link,
     instalments_per_line,
     is_unbilled,
     lineage,
@@ -116,11 +117,13 @@ def instalment_documents(spark: SparkSession, source: Source) -> DataFrame:
 def pooled_instalments(spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The year's billed instalments that share their invoice line, with the number that do."""
     tables = open_tables(spark, source)
-    pooled_lines = instalments_per_line(tables, year).where(F.col("n_instalments") > 1)
-    key = ["invoice_id", "invoice_line_id"]
-    # The sample cannot see invoice ids, so hot keys are taken from the rows themselves.
-    pooled = lookup(lineage(tables, year), pooled_lines, key, "inner", spread_by="instalment_id")
-    return pooled.select("instalment_id", "order_id", *key, "n_instalments")
+    lines = instalments_per_line(tables, year).withColumnRenamed("invoice_id", "line_invoice_id")
+    return (
+        instalment_link(tables, "invoice_line_id")
+        .lookup(lineage(tables, year), lines.where(F.col("n_instalments") > 1), "inner")
+        .where(F.col("invoice_id") == F.col("line_invoice_id"))
+        .select("instalment_id", "order_id", "invoice_id", "invoice_line_id", "n_instalments")
+    )
 
 
 def schedule_months(spark: SparkSession, source: Source) -> DataFrame:

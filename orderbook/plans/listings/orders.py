@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from orderbook.functions.documents import third_party_flag
 from orderbook.functions.money import TOTAL, or_zero
 from orderbook.operators.codes import decode
-from orderbook.operators.dimensions import with_party
+from orderbook.operators.dimensions import with_parties, with_party
 from orderbook.operators.documents import header_link, live_orders, order_lines, orders
 from orderbook.operators.joins import catalogue
 from orderbook.operators.report import report_order
-from orderbook.operators.scope import describable
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -22,14 +21,16 @@ def live_order_list(spark: SparkSession, source: Source) -> DataFrame:
 def complete_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders whose product, customer and payer all exist, as the report requires."""
     tables = open_tables(spark, source)
-    rows = describable(tables, orders(tables)).join(catalogue(tables.products), "product_id")
+    rows = with_parties(tables, orders(tables).join(catalogue(tables.products), "product_id"))
     return rows.select("order_id", F.col("code").alias("product_code"), "customer_id", "payer_id")
 
 
 def order_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """The persons behind each order's author, customer and payer."""
-    tables, roles = open_tables(spark, source), ("author", "customer", "payer")
-    rows, persons = orders(tables), tables.parties.select("party_id", F.col("person_name").alias("person"))
+    tables = open_tables(spark, source)
+    roles = ("author", "customer", "payer")
+    rows = orders(tables)
+    persons = tables.parties.select("party_id", F.col("person_name").alias("person"))
     for role in roles:
         rows = with_party(tables, rows, role, persons, "left", key="order_id")
     return rows.select("order_id", *(f"{role}_person" for role in roles))

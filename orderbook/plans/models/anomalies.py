@@ -50,7 +50,8 @@ def _measures(tables: Tables) -> DataFrame:
     """One row per live order with its size band and five measures, each null where it does not apply."""
     schedules = on_live_orders(tables, tables.instalments).groupBy("order_id").agg(total("amount").alias("planned"))
     billed = prorated_instalments(tables).groupBy("order_id").agg(*amount_sums())
-    heads, order_total = F.greatest("enrolment_count", F.lit(1)), F.col("total_amount")
+    heads = F.greatest("enrolment_count", F.lit(1))
+    order_total = F.col("total_amount")
     return (
         with_enrolment_count(tables, live_orders(tables))
         .join(schedules, "order_id", "left")

@@ -16,7 +16,8 @@ def activity_domain_suggestion(spark: SparkSession, source: Source) -> DataFrame
     fill a missing one.
     """
     tables = open_tables(spark, source)
-    lowest, highest = F.min("activity_domain"), F.max("activity_domain")
+    lowest = F.min("activity_domain")
+    highest = F.max("activity_domain")
     recorded = domain_entries(tables).groupBy("order_id").agg(F.when(lowest == highest, lowest).alias("domain"))
     texts = orders(tables).join(recorded, "order_id", "left").select("order_id", "subject", "domain")
     return classify_by_others(texts.toDF("id", "text", "label")).toDF("order_id", "recorded_domain", "suggested_domain")

@@ -42,7 +42,8 @@ def order_abandon_risk(spark: SparkSession, source: Source, *, year: int = DEFAU
     It rests on the length and price of the training, and on who is trained and who pays.
     """
     tables = open_tables(spark, source)
-    codes, status = tables.codes, F.col("status_id")
+    codes = tables.codes
+    status = F.col("status_id")
     rows = orders(tables).where(status != codes.superseded_status).join(periods(tables), "order_id")
     for role in ("customer", "payer"):
         rows = with_party(tables, rows, role, _party_kinds(tables), "left", key="order_id")

@@ -15,11 +15,13 @@ def stream_custom_field_checks(spark: SparkSession, source: Source, *, output_di
 
     Each table has a stream and a checkpoint of its own, so neither depends on how far the other got.
     """
-    tables, folder = open_tables(spark, source), f"{output_folder(spark, output_dir)}/field_checks"
+    tables = open_tables(spark, source)
+    folder = f"{output_folder(spark, output_dir)}/field_checks"
     usable, refused = split_malformed(tables.stream("custom_fields"), tables.codes)
     catch_up(spark, appending(usable, folder, "typed"), appending(refused, folder, "quarantine"))
 
-    typed, quarantine = read_parquet(f"{folder}/typed", like=usable), read_parquet(f"{folder}/quarantine", like=refused)
+    typed = read_parquet(f"{folder}/typed", like=usable)
+    quarantine = read_parquet(f"{folder}/quarantine", like=refused)
     return (
         typed.unionByName(quarantine, allowMissingColumns=True)
         .groupBy("field_id")
