@@ -18,6 +18,5 @@ def code_list(tables: Tables, kind: Kind) -> DataFrame:
 
 def decode(tables: Tables, rows: DataFrame, kind: Kind, id_column: str, **columns: str) -> DataFrame:
     """Add ``new_name="entry column"`` for the entry that ``id_column`` names; null if there is none."""
-    wanted = (F.col(source).alias(name) for name, source in columns.items())
-    entries = code_list(tables, kind).select(F.col("entry_id").alias(id_column), *wanted)
+    entries = code_list(tables, kind).selectExpr("entry_id", *columns.values()).toDF(id_column, *columns)
     return rows.join(catalogue(entries), id_column, "left")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from orderbook.functions.money import or_zero
 from orderbook.sources.schemas import EXTRACTS
 from orderbook.sources.scratch import output_folder
-from orderbook.sources.tables import Source, Tables, extract_path, open_tables
-from orderbook.sources.validation import check_keys, check_schema
+from orderbook.sources.tables import Source, Tables, open_tables
+from orderbook.sources.validation import check_keys, check_schema, stored_schema
 
 PARALLEL_TABLES = 6
 
@@ -34,8 +34,7 @@ def source_load(
     folder = f"{output_folder(spark, output_dir)}/extracts"
 
     def check(name: str) -> None:
-        as_delivered = spark.read.parquet(extract_path(source, name)) if isinstance(source, str) else source[name]
-        check_schema(name, as_delivered.schema)
+        check_schema(name, source[name].schema if isinstance(source, Tables) else stored_schema(spark, source, name))
 
     def store(name: str) -> None:
         rows = tables[name].select(*EXTRACTS[name].schema.names)
@@ -58,7 +57,7 @@ def _for_each_table(spark: SparkSession, action: Callable[[str], None]) -> None:
 
 
 def _control_counts(name: str, rows: DataFrame) -> DataFrame:
-    """Where the extract's key has been checked, a repeated key can only be a repeated row."""
+    """Count rows, null ids and repeats. Where the key has been checked, only a repeated row can repeat it."""
     copies = rows.groupBy(*(EXTRACTS[name].key or rows.columns)).count()
     return copies.agg(
         F.lit(name).alias("table_name"),

@@ -2,7 +2,8 @@
 
 Rows are range-partitioned in the report's order, so a large centre is written by many tasks and its
 files, taken in name order, hold its rows in order. A run replaces its own year's folder only, and
-that folder gets a ``_SUCCESS`` file once it is complete.
+that folder gets a ``_SUCCESS`` file once it is complete. With ``strict``, malformed custom-field text
+stops the run before the earlier delivery is touched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,19 @@ from orderbook.sources.tables import Source, open_tables
 
 
 def order_report_every_structure(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    strict: bool = False,
 ) -> DataFrame:
     """Write every centre's own report to ``reports/report_year=<year>/structure_id=<id>``; returns the rows stored."""
-    root = f"{output_folder(spark, output_dir)}/reports"
-    report = every_structure_report(open_tables(spark, source), year)
+    folder = f"{output_folder(spark, output_dir)}/reports/report_year={year}"
+    report = every_structure_report(open_tables(spark, source), year, strict=strict)
     ordered = report.drop("report_year").orderBy("structure_id", *report_order())
-    replacing(ordered).partitionBy("structure_id").parquet(f"{root}/report_year={year}")
-    stored = read_parquet(f"{root}/report_year={year}", like=ordered)
+    replacing(ordered).partitionBy("structure_id").parquet(folder)
+    stored = read_parquet(folder, like=ordered)
     return stored.withColumn("report_year", F.lit(str(year))).select(*report.columns)
 
 
@@ -37,13 +43,14 @@ def order_report_export(
     year: int = DEFAULT_YEAR,
     structure: int | None = None,
     user: int | None = DEFAULT_USER,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the report as CSV to ``export/year=<year>/structure=<code>``; returns control totals of the files.
 
     The files hold all of the report's columns. Null and empty codes share one folder.
     """
     folder = f"{output_folder(spark, output_dir)}/export/year={year}"
-    rows = report_rows(open_tables(spark, source), year, structure, user)
+    rows = report_rows(open_tables(spark, source), year, structure, user, strict=strict)
     by_folder = rows.withColumn("structure", F.nullif("structure_code", F.lit("")))
     write_csv(by_folder.orderBy("structure", *report_order()).drop("order_id"), folder, "structure")
     return control_totals(read_csv(folder, like=rows.drop("order_id")))

@@ -3,18 +3,28 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderbook.sources.schemas import EXTRACTS
-from orderbook.sources.tables import Tables
+from orderbook.sources.tables import Tables, extract_path
 
 
 class ExtractError(ValueError):
     """An extract does not have its declared shape."""
 
 
+def stored_schema(spark: SparkSession, folder: str, name: str) -> StructType:
+    """The schema that an extract's files really have. Fails if there are none or their types disagree."""
+    try:
+        return spark.read.parquet(extract_path(folder, name), mergeSchema=True).schema
+    except (PySparkException, Py4JJavaError) as cause:
+        raise ExtractError(f"{name}: its files are missing, unreadable or of conflicting types") from cause
+
+
 def check_schema(name: str, found: StructType) -> None:
     """Fail on a declared column that is missing or of another type. Extra columns are allowed."""
     types = {field.name.lower(): field.dataType for field in found}

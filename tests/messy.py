@@ -13,16 +13,16 @@ from orderbook.config import DEFAULT_STRUCTURE, DEFAULT_USER
 from tests import builders as b
 
 TEXTS = [
-    *("", " ", "NULL", "N/A", "a,b", 'say "hi"', "back\\slash\\"),
-    *("two\nlines", "cr\r\nlf", " padded ", "é", "e\u0301", "😀"),
+    "", " ", "NULL", "N/A", "a,b", 'say "hi"', "back\\slash\\",
+    "two\nlines", "cr\r\nlf", " padded ", "é", "e\u0301", "😀",
 ]
 DATES = [
-    *("2024-02-29", "1/3/2024", "01/03/2024", "31/12/2024 23:59:59", "20250630", "2023-06-15T08:00:00", " 2022-01-01 "),
-    *("2024-03-31 02:30:00", "9999-12-31", "1753-01-01", "", " ", "30/02/2024", "1752-12-31", "2024-3-1", "soon"),
+    "2024-02-29", "1/3/2024", "01/03/2024", "31/12/2024 23:59:59", "20250630", "2023-06-15T08:00:00", " 2022-01-01 ",
+    "2024-03-31 02:30:00", "9999-12-31", "1753-01-01", "", " ", "30/02/2024", "1752-12-31", "2024-3-1", "soon",
 ]
 AMOUNTS = [
-    *("1234,5", "1234,50", "+20.005", "-0,005", "0", " 300 ", "9999999999,99"),
-    *("9999999999,995", "1e4", "", "1 000"),
+    "1234,5", "1234,50", "+20.005", "-0,005", "0", " 300 ", "9999999999,99",
+    "9999999999,995", "1e4", "", "1 000",
 ]
 DOMAIN_IDS = ["1", "01", " 2 ", "+3", "4", "", "-1", "77", "1.0", "9223372036854775808"]
 COMPANIES = ["Étoile SA", "ETOILE s.a.", "E\u0301toile-SA", "Cœur", "Coeur", "", "--"]

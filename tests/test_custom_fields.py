@@ -26,10 +26,10 @@ DATES = {
     "   ": datetime(1900, 1, 1),
 }
 NOT_DATES = [
-    *("2023-02-29", "31/04/2024", "00/00/0000", "0/1/2024", "1/13/2024", "20241301", "1752-12-31", "1/1/24", "2024"),
-    *("2024-3-1", "2024-03", "2024-03-01 24:00:00", "2024-03-01 10:60:00", "2024-03-01 23:59:60", "2024-03-01 8:00:00"),
-    *("2024-03-01 08:00", "2024-03-01 08:00:00.5", "2024-03-01T08:00:00Z", "01/03/2024T08:00:00", "20240301 08:00:00"),
-    *("2024-03-01  08:00:00", "2024-03-01\n", "\t2024-03-01", "\u00a0", "+2024-03-01", "２０２４-03-01", "today", "epoch"),
+    "2023-02-29", "31/04/2024", "00/00/0000", "0/1/2024", "1/13/2024", "20241301", "1752-12-31", "1/1/24", "2024",
+    "2024-3-1", "2024-03", "2024-03-01 24:00:00", "2024-03-01 10:60:00", "2024-03-01 23:59:60", "2024-03-01 8:00:00",
+    "2024-03-01 08:00", "2024-03-01 08:00:00.5", "2024-03-01T08:00:00Z", "01/03/2024T08:00:00", "20240301 08:00:00",
+    "2024-03-01  08:00:00", "2024-03-01\n", "\t2024-03-01", "\u00a0", "+2024-03-01", "２０２４-03-01", "today", "epoch",
 ]
 AMOUNTS = {
     "1234,5": Decimal("1234.50"),
@@ -44,8 +44,8 @@ AMOUNTS = {
     "0." + "0" * 60 + "1": Decimal(0),
 }
 NOT_AMOUNTS = [
-    *("", " ", ".", "-", "1e4", "1 000", "12.500,00", "5 €", "5\n", "--5", "NaN", "٥"),
-    *("9999999999,995", "9" * 60),
+    "", " ", ".", "-", "1e4", "1 000", "12.500,00", "5 €", "5\n", "--5", "NaN", "٥",
+    "9999999999,995", "9" * 60,
 ]
 IDS = {"301": 301, " 0301 ": 301, "+3": 3, "": 0, "  ": 0, str(-(2**63)): -(2**63), "0" * 40 + "7": 7}
 NOT_IDS = [str(2**63), "302.0", "301;304", "+", "3 0", "7\t", "٣", "0x10"]

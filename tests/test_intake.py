@@ -27,15 +27,16 @@ def test_loaded_tables_equal_the_extracts_also_after_a_rerun(spark, messy, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("columns", "message"),
+    ("file", "columns", "message"),
     [
-        ({"doc_id": [1]}, "action_links: column action_id is missing"),
-        ({"doc_id": ["1"], "action_id": [2]}, "action_links: column doc_id is string, not bigint"),
+        ("part-0", {"doc_id": [1]}, "action_links: column action_id is missing"),
+        ("part-0", {"doc_id": ["1"], "action_id": [2]}, "action_links: column doc_id is string, not bigint"),
+        ("part-1", {"doc_id": ["1"], "action_id": [2]}, "action_links: its files .* conflicting types"),
     ],
 )
-def test_a_wrong_shape_is_named(spark, extracts, columns, message):
+def test_a_wrong_shape_is_named(spark, extracts, file, columns, message):
     source = extracts()
-    pq.write_table(pa.table(columns), Path(source, "action_links.parquet", "part-0.parquet"))
+    pq.write_table(pa.table(columns), Path(source, "action_links.parquet", f"{file}.parquet"))
     with pytest.raises(ExtractError, match=message):
         source_load(spark, source)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from orderbook.operators.report import REPORT_COLUMNS
+from orderbook.operators.report import REPORT_COLUMNS, MalformedFieldError
 from orderbook.plans.ledger.amounts import order_year_ledger
 from orderbook.plans.ledger.storage import ledger_backfill, merge_ledger, merged_ledger_table
 from orderbook.plans.report.delivery import order_report_every_structure, order_report_export
@@ -100,6 +100,13 @@ def test_a_delivery_replaces_its_own_year_only(spark, extracts, tmp_path):
     assert rows(delivered) == [(2023, 10, 1), (2024, 20, 13)]
 
 
+@pytest.mark.parametrize("job", [order_report_every_structure, order_report_export])
+def test_a_strict_delivery_stops_before_writing(spark, messy, tmp_path, job):
+    with pytest.raises(MalformedFieldError):
+        job(spark, messy, output_dir=str(tmp_path), strict=True)
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_exported_files_hold_the_whole_report_in_order_also_after_a_stop(spark, messy, tmp_path):
     year_folder = tmp_path / "export/year=2024"
