@@ -8,6 +8,7 @@ SELECT
     coalesce(sum(amount) FILTER (quarter(due_ts) = 4), 0) AS q4,
     coalesce(sum(amount), 0) AS scheduled
 FROM live_instalments
-LEFT JOIN (SELECT order_id, min(activity_domain) AS activity_domain FROM custom_fields_wide GROUP BY ALL) USING (order_id)
+LEFT JOIN (SELECT order_id, min(activity_domain) AS activity_domain FROM custom_fields_wide GROUP BY ALL)
+    USING (order_id)
 WHERE year(due_ts) = 2024
 GROUP BY ALL

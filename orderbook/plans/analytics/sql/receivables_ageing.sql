@@ -10,7 +10,10 @@ SELECT
     coalesce(sum(balance) FILTER (age > 90), 0) AS days_over_90,
     coalesce(sum(balance) FILTER (age IS NULL), 0) AS undated
 FROM (
-    SELECT payer_id, coalesce(total_amount, 0) - coalesce(paid_amount, 0) AS balance, DATE '2025-06-30' - due_ts::DATE AS age
+    SELECT
+        payer_id,
+        coalesce(total_amount, 0) - coalesce(paid_amount, 0) AS balance,
+        DATE '2025-06-30' - due_ts::DATE AS age
     FROM billing_docs
     LEFT JOIN invoice_due_dates USING (doc_id)
     WHERE doc_type = 1400004

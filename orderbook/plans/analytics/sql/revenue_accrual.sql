@@ -17,6 +17,7 @@ SELECT
     structure_id,
     month_start,
     count(*) AS n_orders,
-    sum(sign(cents) * ((2 * abs(cents) * month_days + period_days) // (2 * period_days)))::DECIMAL(36, 0) * 0.01 AS accrued
+    sum(sign(cents) * ((2 * abs(cents) * month_days + period_days) // (2 * period_days)))::DECIMAL(36, 0) * 0.01
+        AS accrued
 FROM order_months
 GROUP BY ALL

@@ -1,6 +1,10 @@
 -- uses: ledger_rows
 WITH sold AS (
-    SELECT r.structure_id, l.product_id, count(DISTINCT r.order_id) AS n_orders, coalesce(sum(r.invoiced), 0) AS invoiced
+    SELECT
+        r.structure_id,
+        l.product_id,
+        count(DISTINCT r.order_id) AS n_orders,
+        coalesce(sum(r.invoiced), 0) AS invoiced
     FROM ledger_rows r
     JOIN billing_lines l ON l.line_id = r.invoice_line_id
     WHERE r.fiscal_year = 2024 AND l.product_id IS NOT NULL

@@ -1,5 +1,9 @@
 WITH stretches AS (
-    SELECT doc_id, structure_id, total_amount, sum(total_amount) OVER (PARTITION BY structure_id ORDER BY doc_id) AS reach
+    SELECT
+        doc_id,
+        structure_id,
+        total_amount,
+        sum(total_amount) OVER (PARTITION BY structure_id ORDER BY doc_id) AS reach
     FROM billing_docs
     WHERE doc_type = 1400004 AND total_amount > 0
 ),

@@ -11,7 +11,11 @@ WITH counted AS (
     FROM active_orders o
     JOIN billing_docs d ON d.doc_id = o.order_id
 )
-SELECT c.*, n_family_rows * n_field_rows AS times_counted, a.invoiced, a.invoiced * (times_counted - 1) AS invoiced_excess
+SELECT
+    c.*,
+    n_family_rows * n_field_rows AS times_counted,
+    a.invoiced,
+    a.invoiced * (times_counted - 1) AS invoiced_excess
 FROM counted c
 LEFT JOIN order_year_amounts a ON a.order_id = c.order_id
 WHERE times_counted > 1

@@ -7,7 +7,8 @@ line_fractions AS (
     SELECT
         l.line_id,
         l.cents,
-        (coalesce(d.paid_amount, 0)::DECIMAL(30, 2) * 1000000)::HUGEINT * if(sum(l.cents) OVER doc = 0, 1, l.cents) AS cash,
+        (coalesce(d.paid_amount, 0)::DECIMAL(30, 2) * 1000000)::HUGEINT * if(sum(l.cents) OVER doc = 0, 1, l.cents)
+            AS cash,
         if(sum(l.cents) OVER doc = 0, count(*) OVER doc, sum(l.cents) OVER doc) AS whole
     FROM line_cents l
     JOIN billing_docs d USING (doc_id)
@@ -43,7 +44,9 @@ SELECT
     order_id,
     fiscal_year,
     coalesce(sum(amount), 0)::DECIMAL(38, 6) AS scheduled,
-    sum(sign(net) * sign(whole) * ((2 * abs(net) + abs(whole)) // (2 * abs(whole))))::DECIMAL(32, 0) * 0.000001 AS invoiced,
-    sum(sign(cash) * sign(whole) * ((2 * abs(cash) + abs(whole)) // (2 * abs(whole))))::DECIMAL(32, 0) * 0.000001 AS paid
+    sum(sign(net) * sign(whole) * ((2 * abs(net) + abs(whole)) // (2 * abs(whole))))::DECIMAL(32, 0) * 0.000001
+        AS invoiced,
+    sum(sign(cash) * sign(whole) * ((2 * abs(cash) + abs(whole)) // (2 * abs(whole))))::DECIMAL(32, 0) * 0.000001
+        AS paid
 FROM fractions
 GROUP BY order_id, fiscal_year

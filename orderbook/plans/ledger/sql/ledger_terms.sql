@@ -1,7 +1,14 @@
 -- uses: billed_instalments, net_credit_notes, lines_per_document
 -- The terms of the ledger's formulas for every billed row of every year, with money in cents.
 WITH stakes AS (
-    SELECT fiscal_year, order_id, structure_id, invoice_id, invoice_line_id, count(*) AS n_own, sum(amount) AS own_amount
+    SELECT
+        fiscal_year,
+        order_id,
+        structure_id,
+        invoice_id,
+        invoice_line_id,
+        count(*) AS n_own,
+        sum(amount) AS own_amount
     FROM billed_instalments
     WHERE fiscal_year IS NOT NULL
     GROUP BY ALL

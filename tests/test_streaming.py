@@ -17,6 +17,7 @@ from orderbook.streaming.schedules import stream_overscheduled_lines
 from tests.builders import add_file, instalment, invoice, line, numbered, order
 from tests.compare import assert_matches_sql, rows
 from tests.messy import messy_rows
+from tests.running import configured
 
 STREAMED_TABLES = {
     "stream_order_ledger": ["instalments"],
@@ -79,6 +80,16 @@ def test_matching_resumes_after_failing_between_its_two_tables(spark, extracts,
     assert rows(matches, "instalment_id", "invoice_line_id", "invoice_id", "line_amount") == [(1, 5, None, None)]
 
 
+def test_a_small_batch_is_matched_against_a_long_history_of_lines(spark, extracts):
+    source = extracts(
+        billing_lines=[line(n, n // 2, n) for n in range(20_000)],
+        instalments=numbered([instalment(1, 15, 1), instalment(1, 15, 2), instalment(1, -1, 3)]),
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        matches = stream_invoice_matching(spark, source)
+    assert rows(matches, "instalment_id", "invoice_id", "line_amount") == [(1, 7, 15), (2, 7, 15)]
+
+
 def test_a_further_instalment_revises_only_the_rows_of_its_line(spark, extracts, tmp_path):
     source = extracts(
         billing_docs=[order(1), order(2), invoice(3, paid_amount=60)],
