@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderbook.functions.money import or_zero
 from orderbook.sources.schemas import EXTRACTS
 from orderbook.sources.scratch import output_folder
+from orderbook.sources.sinks import write_table
 from orderbook.sources.tables import Source, Tables, open_tables
 from orderbook.sources.validation import check_keys, check_schema, stored_schema
 
@@ -37,8 +38,7 @@ def source_load(
         check_schema(name, source[name].schema if isinstance(source, Tables) else stored_schema(spark, source, name))
 
     def store(name: str) -> None:
-        rows = tables[name].select(*EXTRACTS[name].schema.names)
-        rows.write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=f"{folder}/{name}")
+        write_table(tables[name].select(*EXTRACTS[name].schema.names), f"{folder}/{name}", f"{database}.{name}")
 
     _for_each_table(spark, check)
     check_keys(tables)

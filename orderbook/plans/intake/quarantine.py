@@ -7,7 +7,7 @@ from orderbook.operators.custom_fields import split_malformed
 from orderbook.operators.documents import enabled_orders
 from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import output_folder
-from orderbook.sources.sinks import read_parquet, replacing
+from orderbook.sources.sinks import read_parquet, write_parquet
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -20,8 +20,8 @@ def custom_field_quarantine(spark: SparkSession, source: Source, *, output_dir:
     tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output_dir)}/checked_fields"
     usable, refused = split_malformed(tables.custom_fields, tables.codes)
-    replacing(usable).parquet(f"{folder}/typed")
-    replacing(refused).parquet(f"{folder}/quarantine")
+    write_parquet(usable, f"{folder}/typed")
+    write_parquet(refused, f"{folder}/quarantine")
 
     key = ["entity_id", "field_id", "value"]
     texts = read_parquet(f"{folder}/quarantine", like=refused).groupBy(*key).agg(F.count("*").alias("n_rows"))

@@ -6,7 +6,7 @@ from orderbook.config import DEFAULT_YEAR
 from orderbook.operators.ledger import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_TYPES, all_years_ledger, year_ledger
 from orderbook.sources.schemas import schema_of
 from orderbook.sources.scratch import output_folder
-from orderbook.sources.sinks import read_parquet, replacing
+from orderbook.sources.sinks import read_parquet, write_parquet
 from orderbook.sources.tables import Source, open_tables
 from orderbook.sources.versioned import KeyedTable
 
@@ -25,9 +25,9 @@ def ledger_backfill(
     rows = ledger.select("fiscal_year", *LEDGER_COLUMNS)
     if only_year is None:
         # Rebalancing splits the large years over tasks and keeps the small ones in few files.
-        replacing(rows.hint("rebalance", "fiscal_year")).partitionBy("fiscal_year").parquet(table)
+        write_parquet(rows.hint("rebalance", "fiscal_year"), table, "fiscal_year")
     else:
-        replacing(rows.drop("fiscal_year")).parquet(f"{table}/fiscal_year={only_year}")
+        write_parquet(rows.drop("fiscal_year"), f"{table}/fiscal_year={only_year}")
     return read_parquet(table, like=rows)
 
 

@@ -14,7 +14,7 @@ from orderbook.functions.money import amount_sums, or_zero
 from orderbook.operators.report import every_structure_report, report_order, report_rows
 from orderbook.plans.report.yearly import order_summary
 from orderbook.sources.scratch import output_folder
-from orderbook.sources.sinks import read_csv, read_parquet, replacing, write_csv
+from orderbook.sources.sinks import read_csv, read_parquet, write_csv, write_parquet
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -30,7 +30,7 @@ def order_report_every_structure(
     folder = f"{output_folder(spark, output_dir)}/reports/report_year={year}"
     report = every_structure_report(open_tables(spark, source), year, strict=strict)
     ordered = report.drop("report_year").orderBy("structure_id", *report_order())
-    replacing(ordered).partitionBy("structure_id").parquet(folder)
+    write_parquet(ordered, folder, "structure_id")
     stored = read_parquet(folder, like=ordered)
     return stored.withColumn("report_year", F.lit(str(year))).select(*report.columns)
 
@@ -62,7 +62,7 @@ def stored_order_summary(
     """Write the order summary to ``summary/year=<year>/structure_id=<id>`` for dashboards; returns the rows stored."""
     folder = f"{output_folder(spark, output_dir)}/summary/year={year}"
     summary = order_summary(spark, source, year=year)
-    replacing(summary.orderBy("structure_id", "order_id")).partitionBy("structure_id").parquet(folder)
+    write_parquet(summary.orderBy("structure_id", "order_id"), folder, "structure_id")
     return read_parquet(folder, like=summary)
 
 

@@ -17,6 +17,13 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under a folder, or a file's own name; none if ``path`` does not exist."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent`` that Spark has marked as fully written."""
     file_system, markers = locate(spark, f"{glob_literal(parent)}/*/_SUCCESS")

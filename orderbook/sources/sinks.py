@@ -1,10 +1,14 @@
 """Writing results as Parquet or CSV, and reading them back unchanged."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from orderbook.sources.files import glob_literal
+from orderbook.sources.files import entry_names, glob_literal
+
+# Part files, partition folders, and Spark's markers, checksums and unfinished writes.
+WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging.*|\..*\.crc", re.DOTALL)
 
 # RFC 4180 in UTF-8: quotes are doubled and backslashes mean nothing. Outer spaces are kept.
 CSV_DIALECT = {
@@ -18,9 +22,14 @@ CSV_DIALECT = {
 }
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target folder, so that no partition of an earlier run lingers."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet in place of any earlier result at ``path``."""
+    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, name: str) -> None:
+    """Like ``write_parquet``, and enter the result in the catalog as ``name``."""
+    _replacing(rows, path).saveAsTable(name, format="parquet", path=path)
 
 
 def read_parquet(path: str, *, like: DataFrame) -> DataFrame:
@@ -29,8 +38,8 @@ def read_parquet(path: str, *, like: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write CSV in which null is an empty field and empty text is ``""``."""
-    replacing(rows).options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
+    """Write CSV in place of any earlier result at ``path``. Null is an empty field and empty text is ``""``."""
+    _replacing(rows, path).options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(path: str, *, like: DataFrame) -> DataFrame:
@@ -42,3 +51,15 @@ def read_csv(path: str, *, like: DataFrame) -> DataFrame:
         .option("nullValue", uuid4().hex)
         .csv(glob_literal(path))
     )
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a whole earlier result, so that no old partition lingers, and nothing else."""
+    foreign = [name for name in entry_names(rows.sparkSession, path) if not WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise ValueError(f"{path} is not an earlier result and will not be replaced: it holds {foreign[0]}")
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderbook.sources.files import finished_folders, glob_literal
-from orderbook.sources.sinks import replacing
+from orderbook.sources.sinks import write_parquet
 
 DELETED = "is_deleted"
 
@@ -35,8 +35,7 @@ class AppendedTable:
         if version in self.versions():
             return
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        writer = replacing(typed).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partition_by).parquet(f"{self._path}/version={version}")
+        write_parquet(typed, f"{self._path}/version={version}", *self._partition_by)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``versions``, by default all, each with its ``version``."""

@@ -44,6 +44,15 @@ def test_backfill_completes_after_a_stop(spark, extracts, tmp_path):
     assert rows(ledger_backfill(spark, source, output_dir=str(tmp_path))) == complete
 
 
+def test_a_folder_that_holds_anything_else_is_never_replaced(spark, extracts, tmp_path):
+    notes = tmp_path / "ledger" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("kept")
+    with pytest.raises(ValueError, match="holds notes.txt"):
+        ledger_backfill(spark, extracts(), output_dir=str(tmp_path))
+    assert notes.read_text() == "kept"
+
+
 def test_merge_stores_only_what_changed_and_can_be_repeated(spark, extracts, tmp_path):
     book, output = worked_example(), str(tmp_path)
     merge_ledger(spark, extracts(**book), output_dir=output)
