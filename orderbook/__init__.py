@@ -2,6 +2,7 @@
 
 from orderbook.config import Codes
 from orderbook.session import build_session
+from orderbook.sources.scratch import scratch_scope
 from orderbook.sources.tables import Tables
 
-__all__ = ["Codes", "Tables", "build_session"]
+__all__ = ["Codes", "Tables", "build_session", "scratch_scope"]

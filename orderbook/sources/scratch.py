@@ -7,12 +7,19 @@ computed it, and gives the next plan its true size. Only folders created here ar
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderbook.sources.files import locate
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_scope: ContextVar[Staging | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder of our own under ``spark.checkpoint.dir``; it goes when the application ends."""
@@ -57,8 +64,38 @@ class Staging:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them until the application ends, for a lazy result to read."""
-    return Staging(rows.sparkSession).keep(rows)
+    """Compute ``rows`` now, for a lazy result to read.
+
+    They are kept until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    return (_open_scope.get() or Staging(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, on leaving, what the jobs called in this block have staged. Read or save their results inside it."""
+    with Staging(spark) as staging:
+        token = _open_scope.set(staging)
+        try:
+            yield
+        finally:
+            _open_scope.reset(token)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
+
+    This is for staging a small result of a large shuffle, which nothing will read again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        # If it was on already, whoever switched it on decides when it ends.
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def _shared_root(spark: SparkSession) -> str:
