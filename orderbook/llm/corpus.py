@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, staged
+from orderbook.sources.statistics import HotKeys, hot_keys
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,10 +58,18 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def join_by_text(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``packed`` documents to ``facts``, which have one row per ``digest``. A text with many copies is salted."""
+def join_by_text(docs: DataFrame, facts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Left-join ``packed`` documents to ``facts``, which have one row per ``digest``.
+
+    A text with many copies is salted. Pass ``hot`` if ``docs`` are too costly to compute again for a sample.
+    """
     keyed = packed(docs, text_digest().alias("digest"), F.col("doc_id").alias("spread"))
-    return lookup(keyed, facts, "digest", how, spread_by="spread").drop("spread")
+    return lookup(keyed, facts, "digest", spread_by="spread", hot=hot or hot_texts(docs)).drop("spread")
+
+
+def hot_texts(docs: DataFrame) -> HotKeys:
+    """The digests of the texts with enough copies to overload a task."""
+    return hot_keys(docs.select(text_digest().alias("digest")), "digest")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

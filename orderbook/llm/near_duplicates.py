@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.llm.batches import ship_package, with_text_columns
-from orderbook.llm.corpus import join_by_text, text_digest, unpacked, whole_text
+from orderbook.llm.corpus import hot_texts, join_by_text, text_digest, unpacked, whole_text
 from orderbook.llm.partenum import Similarity, candidate_links, shingle_sets
 from orderbook.operators.graph import connected_components
 from orderbook.operators.joins import lookup
@@ -43,7 +43,7 @@ def duplicate_components(
     """
     sized = with_text_columns(docs, lambda texts: shingle_sets(texts, similarity.shingle_words)[1:], "n_shingles long")
     return unpacked(
-        join_by_text(sized, _groups(docs, similarity, block_texts)),
+        join_by_text(sized, _groups(docs, similarity, block_texts), hot_texts(docs)),
         component_id=F.coalesce("keeper.doc_id", "row.doc_id"),
         component_size=F.coalesce("n_rows", F.lit(1)),
     )
