@@ -1,16 +1,20 @@
 """Each operator applied, with its production settings, to the whole tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderbook.llm.corpus import read_table
+from orderbook.llm.decontamination import find_contamination
+from orderbook.llm.mentions import IDENTIFIER, KINDS
 from orderbook.llm.near_duplicates import duplicate_components
+from orderbook.llm.packing import packing_layout
+from orderbook.llm.pii import find_personal_data
 from orderbook.llm.quality import judge_documents
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles, and the group of near copies that it belongs to."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return duplicate_components(docs).select("doc_id", "n_shingles", "component_id", "component_size")
+    return duplicate_components(_texts(spark, folder)).select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +22,43 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = ["base_failed", "kept", "host", "host_failure_rate", "host_rejected"]
     return judge_documents(read_table(spark, folder, "documents")).select("doc_id", *measures, *verdicts)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that their form gives away."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    checked_kinds = [kind for kind in KINDS if kind != IDENTIFIER]
+    return find_personal_data(_texts(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in checked_kinds),
+        F.sha2(listed(of_kinds(*checked_kinds)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is verbatim benchmark text, and from which items."""
+    return find_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences."""
+    return packing_layout(_texts(spark, folder))
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
