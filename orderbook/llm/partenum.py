@@ -12,7 +12,7 @@ the bands above, where its larger partners are.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderbook.llm.batches import ship_package, text_slices
 from orderbook.llm.corpus import whole_text
 from orderbook.llm.words import ODD_MULTIPLIER, bounds_of, mix, places_within, split_words
+from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
 from orderbook.sources.statistics import PIECE_SHARE, SAMPLE_FRACTION, shuffle_partitions
 
 PARTS = 3
@@ -33,6 +34,8 @@ SPARE_FACTOR = 1.15
 SPARE_PARTITIONS = 3
 # A signature that occurs less often than this in the sample is never salted.
 HOT_SAMPLE_COUNT = 20
+# Signatures outweigh their texts. They are counted in this many passes, each of which shuffles its share only.
+COUNTING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -82,28 +85,32 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return mix(shingles[is_new]), np.diff(bounds_of(is_new)[bounds])
 
 
-def candidate_links(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def candidate_links(docs: DataFrame, similarity: Similarity, n_passes: int = COUNTING_PASSES) -> DataFrame:
     """Edges ``(a, b)`` that connect the ``xxhash64`` of any two linked texts, and of few others.
 
     Each text is tied to the leader of its rarest signatures: the lowest text that has the signature.
     So a signature makes as many edges as it has texts, and never their pairs.
     """
-    shared = _shared_signatures(signatures(docs, similarity), hot=_hot_signatures(docs, similarity))
-    return _rarest(shared).select(F.col("owner").alias("a"), F.col("leader").alias("b")).distinct()
+    with Staging(docs.sparkSession) as staging, short_lived_shuffles(docs.sparkSession):
+        hot = staging.keep(_hot_signatures(docs, similarity))
+        passes = (signatures(docs, similarity, number, n_passes) for number in range(n_passes))
+        shared = reduce(DataFrame.union, [staging.keep(_shared_signatures(signed, hot)) for signed in passes])
+        return staged(_rarest(shared).select(F.col("owner").alias("a"), F.col("leader").alias("b")).distinct())
 
 
-def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def signatures(docs: DataFrame, similarity: Similarity, share: int = 0, n_shares: int = 1) -> DataFrame:
     """One row per ``signature`` of each text, whose ``xxhash64`` is the ``owner``.
 
     ``n_partitions`` identifies the band, and a signature's remainder by it is its partition. Spoiling
     all signatures would take two differences a partition; ``surplus`` is by how many that exceeds
-    what a linked text may have.
+    what a linked text may have. ``share`` picks one of ``n_shares`` parts of the signatures by value.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield from _sign_slice(batch["text"][part], batch["owner"][part].to_numpy(), similarity)
+                for signed in _sign_slice(batch["text"][part], batch["owner"][part].to_numpy(), similarity):
+                    yield signed.filter((signed["signature"].to_numpy() >> 32) % n_shares == share)
 
     ship_package(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"), F.xxhash64(whole_text()).alias("owner"))
@@ -169,9 +176,9 @@ def _shared_signatures(signed: DataFrame, hot: DataFrame) -> DataFrame:
             "last_owner": F.max("owner").over(sharers),
         }
     )
-    return counted.where(F.col("leader") != F.col("last_owner")).select(
-        "owner", "n_partitions", "surplus", F.coalesce("hot_signature", "bucket").alias("signature"), "frequency", "leader"
-    )
+    shared = counted.where(F.col("leader") != F.col("last_owner"))
+    signature = F.coalesce("hot_signature", "bucket").alias("signature")
+    return shared.select("owner", "n_partitions", "surplus", signature, "frequency", "leader").distinct()
 
 
 def _rarest(shared: DataFrame) -> DataFrame:
@@ -187,8 +194,7 @@ def _rarest(shared: DataFrame) -> DataFrame:
     protection = F.row_number().over(in_partition).isin(1, PARTS).cast("int")
     given_up = F.sum("protection").over(Window.partitionBy(*one_set).orderBy(*commonest_first))
     return (
-        shared.distinct()
-        .repartition("owner")
+        shared.repartition("owner")
         .withColumn("protection", protection)
         .withColumn("given_up", given_up)
         .where(F.col("given_up") >= F.col("surplus"))
