@@ -1,7 +1,7 @@
 """Column expressions and small steps that the text operators share."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
 
 
-def in_fold(n_folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, as text, leaves ``fold`` modulo ``n_folds``. A null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+def in_fold(n_folds: int, fold: int, key: str = "doc_id") -> Column:
+    """Whether the CRC-32 of the id, as text, leaves ``fold`` modulo ``n_folds``. A null id is in no fold."""
+    return (F.crc32(F.col(key).cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -77,7 +77,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal, sent to the JVM in one piece however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.llm.corpus import read_table
+from orderbook.llm.corpus import in_fold, read_table, whole_text
 from orderbook.llm.decontamination import find_contamination
+from orderbook.llm.language_id import identify_language, learn_languages
+from orderbook.llm.language_model import score_documents
 from orderbook.llm.mentions import IDENTIFIER, KINDS
 from orderbook.llm.near_duplicates import duplicate_components
+from orderbook.llm.ngram_counts import count_ngrams
 from orderbook.llm.packing import packing_layout
 from orderbook.llm.pii import find_personal_data
 from orderbook.llm.quality import judge_documents
+from orderbook.llm.sharding import as_records, assign_shards
+from orderbook.llm.toxicity import learn_lexicon, score_toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,5 +65,36 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(_texts(spark, folder))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from the labels of four fifths of the documents."""
+    docs, held_out = _texts(spark, folder), in_fold(5, 0)
+    lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by profiles learned from four fifths of the documents."""
+    held_out = in_fold(5, 0)
+    profiles = learn_languages(read_table(spark, folder, "documents").where(~held_out))
+    identified = identify_language(_texts(spark, folder), profiles)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and slot. The ``law`` is equal bytes, under which adding a shard may move any row."""
+    records = as_records(_texts(spark, folder)).withColumn("text_crc32", F.crc32(whole_text())).drop("text")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(records).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under the n-gram counts of six sevenths of the documents."""
+    docs, held_out = _texts(spark, folder), in_fold(7, 2)
+    model = count_ngrams(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
