@@ -50,11 +50,12 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     n_tasks = shuffle_partitions(records.sparkSession)
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = staged(packed(records, "doc_id", "size", F.col("shard_key").alias("key"), serial))
     with Staging(records.sparkSession) as staging:
-        serial = F.monotonically_increasing_id().alias("serial")
-        rows = staging.keep(packed(records, "doc_id", "size", F.col("shard_key").alias("key"), serial))
-        total = rows.agg(F.sum("size")).first()[0] or 1
-        rows = staging.keep(_with_positions(rows, min(total / n_shards * MAX_GROUP_SHARE, MAX_GROUP_BYTES), staging))
+        total = numbered.agg(F.sum("size")).first()[0] or 1
+        max_group_bytes = min(total / n_shards * MAX_GROUP_SHARE, MAX_GROUP_BYTES)
+        rows = staging.keep(_with_positions(numbered.drop("row"), max_group_bytes, staging))
         splitters, loads = choose_splitters(rows, total / max(n_shards, n_tasks))
 
         # Rows of one position are peers in this window, so they get the same middle.
@@ -64,15 +65,16 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
         middle = end - F.sum("size").over(in_range.rangeBetween(Window.currentRow, Window.currentRow)) / 2
         number = _before_range(loads, "n_rows") + F.row_number().over(in_range.orderBy("position", "doc_id", "serial"))
         shard = F.floor(middle / total * n_shards).cast("int")
-        placed = staged(ranged.select("row", shard.alias("shard"), number.alias("number")))
+        placed = staged(ranged.select("serial", shard.alias("shard"), number.alias("number")))
     firsts = F.broadcast(placed.groupBy("shard").agg(F.min("number").alias("first")))
-    return unpacked(placed.join(firsts, "shard"), shard=F.col("shard"), slot=F.col("number") - F.col("first"))
+    sharded = numbered.join(placed.join(firsts, "shard"), "serial")
+    return unpacked(sharded, shard=F.col("shard"), slot=F.col("number") - F.col("first"))
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS) -> None:
-    """Write the documents as Parquet under ``path/shard=N``, each file in order of ``slot``. The path must be new."""
+    """Write the documents as Parquet under ``path/shard=N``, a new path. Files in name order give the slots in order."""
     sharded = assign_shards(as_records(docs), n_shards).drop("shard_key")
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def choose_splitters(rows: DataFrame, range_bytes: float) -> tuple[list[Position], list[Row]]:
@@ -96,8 +98,10 @@ def choose_splitters(rows: DataFrame, range_bytes: float) -> tuple[list[Position
         sample = sorted(drawn.select("range", "position", F.greatest("size", F.lit(step)).alias("weight")).collect())
         by_range = {number: list(drawn_rows) for number, drawn_rows in groupby(sample, key=lambda row: row.range)}
         for number, load in overfull.items():
-            cuts = _quantiles(by_range.get(number, []), ceil(load.n_bytes / range_bytes)) - {tuple(load.first)}
-            splitters += cuts or [tuple(load.last)]
+            # A cut at the range's very start would part nothing, so it moves to just behind it.
+            second = (*load.first[:-1], load.first[-1] + 1)
+            cuts = _quantiles(by_range.get(number, []), ceil(load.n_bytes / range_bytes))
+            splitters += {max(cut, second) for cut in cuts or [second]}
         splitters.sort()
 
 
