@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-PARTS = OPENS, CONTINUES, PAUSES = range(3)
+PARTS = PAUSES, OPENS, CONTINUES = range(3)
 
 _NAME = r"([^\W\d_]\w{0,23}(?: \w{1,24})?)"
 MARKER_FORMS = (
@@ -27,16 +27,18 @@ MARKER = re.compile(rf"\s*+(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?(?:{'|'.join(MARKER_F
 ENDINGS = ".?!:,"
 # The number of values of each feature: the marker's form, a hash of its name, the length and the ending.
 FEATURE_SIZES = (len(MARKER_FORMS) + 2, 1021, 12, len(ENDINGS) + 1)
+BLANK, UNMARKED = 0, 1
 UNOBSERVED = -1
 
 
 def line_features(line: str) -> tuple[int, int, int, int]:
-    """What the model sees of a line. Form 0 is a blank line, and form 1 a line without a marker."""
+    """What the model sees of a line."""
     if not line.strip():
-        return 0, UNOBSERVED, UNOBSERVED, UNOBSERVED
-    form, name = 1, UNOBSERVED
+        return BLANK, UNOBSERVED, UNOBSERVED, UNOBSERVED
+    form, name = UNMARKED, UNOBSERVED
     if marker := MARKER.match(line):
-        form, name = 1 + marker.lastindex, zlib.crc32(marker[marker.lastindex].lower().encode()) % FEATURE_SIZES[1]
+        form = UNMARKED + marker.lastindex
+        name = zlib.crc32(marker[marker.lastindex].lower().encode()) % FEATURE_SIZES[1]
     body = without_marker(line).rstrip()
     return form, name, min(len(body).bit_length(), FEATURE_SIZES[2] - 1), ENDINGS.find(body[-1:] or " ") + 1
 
@@ -49,7 +51,7 @@ def without_marker(line: str) -> str:
 
 @dataclass(frozen=True)
 class SpeakerModel:
-    """Log probabilities. State ``3 * role + part`` is a line's; the state after those precedes the first line."""
+    """Log probabilities. A state is ``3 * role + part``, and the last is the pause before anyone has spoken."""
 
     roles: tuple[str, ...]
     transitions: np.ndarray
@@ -60,8 +62,8 @@ class SpeakerModel:
         """Smooth the counts. Anything may happen, except that a role goes on without having opened a turn."""
         before, after = np.indices(transitions.shape)
         possible = (after % len(PARTS) == OPENS) | (after // len(PARTS) == before // len(PARTS))
-        smoothed = (transitions + 0.1) * possible
-        log_transitions = np.log(smoothed / smoothed.sum(axis=1, keepdims=True), np.full(smoothed.shape, -np.inf), where=possible)
+        totals = ((transitions + 0.1) * possible).sum(axis=1, keepdims=True)
+        log_transitions = np.where(possible, np.log((transitions + 0.1) / totals), -np.inf)
 
         def log_emissions(counts: np.ndarray) -> np.ndarray:
             log_shares = np.log((counts + 1 / len(counts)) / (counts.sum(axis=0) + 1))
@@ -72,17 +74,19 @@ class SpeakerModel:
 
     @property
     def start(self) -> int:
-        """The state before a transcript's first line."""
+        """The state before a transcript's first turn."""
         return len(self.transitions) - 1
 
     def viterbi(self, lines: Sequence[str], entries: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """For each state before the first line and each state of the last: the best score, and its path."""
         features = np.array(list(map(line_features, lines)))
         evidence = sum(table[values] for table, values in zip(self.emissions, features.T, strict=True))
+        # Every blank line is a pause, and no other is.
+        evidence[(features[:, :1] == BLANK) != (np.arange(len(self.transitions)) % len(PARTS) == PAUSES)] = -np.inf
         scores = self.transitions[entries] + evidence[0]
         came_from = np.zeros((len(lines), *scores.shape), np.int16)
         for number in range(1, len(lines)):
-            options = scores[:, :, None] + self.transitions[: self.start]
+            options = scores[:, :, None] + self.transitions
             came_from[number], scores = options.argmax(axis=1), options.max(axis=1) + evidence[number]
 
         entry, state = np.indices(scores.shape)

@@ -37,12 +37,12 @@ def parse_transcripts(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     """One row per turn: ``conv_id``, ``turn`` from 0, ``role``, the ``text`` without its marker, and it ``rendered``.
 
     Pages are read in order of ``page``, null first and ties by a digest of the text. A repeated row
-    counts once, and all rows with a null ``conv_id`` are one transcript. Null and blank pages are
-    skipped, so a transcript without text has no turns. Blank lines at the start of a page and white
-    space around a turn are dropped. Other columns are ignored.
+    counts once, and all rows with a null ``conv_id`` are one transcript. A page with a null text is
+    skipped, and a transcript of blank lines has no turns. White space around a turn is dropped.
+    Other columns are ignored.
     """
-    text = F.regexp_replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), r"\A\s*\n", "").alias("text")
-    worded = pages.select("conv_id", "page", text).where(F.col("text").rlike(r"\S"))
+    text = F.replace("text", F.lit("\r\n"), F.lit("\n")).alias("text")
+    worded = pages.select("conv_id", "page", text).dropna(subset="text")
     page_key = F.sha2(F.to_json(F.struct("conv_id", "page", text_digest())), 256)
     keyed = worded.withColumn("page_key", page_key).distinct()
 
@@ -65,7 +65,7 @@ def learn_speakers(examples: DataFrame, roles: Sequence[str] = ROLES) -> Speaker
     ``starts_transcript``. A turn with a null text or a role not in ``roles`` is skipped. Without
     examples, all states are alike.
     """
-    n_states = len(PARTS) * len(roles)
+    n_states = len(PARTS) * len(roles) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         events = Counter(event for batch in batches for row in batch.to_pylist() for event in _events(roles=roles, **row))
@@ -74,7 +74,7 @@ def learn_speakers(examples: DataFrame, roles: Sequence[str] = ROLES) -> Speaker
 
     ship_package(examples.sparkSession)
     counted = examples.select("turns", "starts_transcript").mapInArrow(count, "table long, value long, state long, count long")
-    tables = [np.zeros((size, n_states)) for size in (n_states + 1, *FEATURE_SIZES)]
+    tables = [np.zeros((size, n_states)) for size in (n_states, *FEATURE_SIZES)]
     for table, value, state, total in counted.groupBy("table", "value", "state").sum("count").collect():
         tables[table][value, state] = total
     return SpeakerModel.from_counts(roles, tables[0], tables[1:])
@@ -88,7 +88,7 @@ def _events(turns: list[dict] | None, starts_transcript: bool, roles: Sequence[s
             before = UNOBSERVED
             continue
         for number, line in enumerate(turn["text"].split("\n")):
-            part = OPENS if number == 0 else CONTINUES if line.strip() else PAUSES
+            part = PAUSES if not line.strip() else CONTINUES if number else OPENS
             state = len(PARTS) * roles.index(turn["role"]) + part
             observed = enumerate([before, *line_features(line)])
             yield from ((table, value, state) for table, value in observed if value != UNOBSERVED)
@@ -109,7 +109,7 @@ def _page_ends(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     def stitch(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by([("page", "ascending"), ("page_key", "ascending")], null_placement="at_start")
         scores, openings = (
-            summaries[name].combine_chunks().flatten().to_numpy().reshape(-1, model.start + 1, model.start)
+            summaries[name].combine_chunks().flatten().to_numpy().reshape(-1, *model.transitions.shape)
             for name in ("scores", "openings")
         )
         states, place = _best_boundaries(scores), np.arange(len(scores))
@@ -124,10 +124,10 @@ def _page_ends(pages: DataFrame, model: SpeakerModel) -> DataFrame:
 
 def _best_boundaries(scores: np.ndarray) -> np.ndarray:
     """Viterbi with pages for steps: the state before the first page, and that after each."""
-    start = scores.shape[2]
+    start = scores.shape[1] - 1
     best, came_from = scores[0, start], []
     for page in scores[1:]:
-        options = best[:, None] + page[:start]
+        options = best[:, None] + page
         best = options.max(axis=0)
         came_from.append(options.argmax(axis=0))
     states = [best.argmax()]
@@ -145,7 +145,8 @@ def _decode(pages: DataFrame, model: SpeakerModel) -> DataFrame:
         for line, state in zip(lines, model.viterbi(lines, [entry])[1][0, exit_state].tolist(), strict=True):
             role, part = divmod(state, len(PARTS))
             turn += part == OPENS
-            spoken.setdefault((turn, model.roles[role]), []).append(without_marker(line) if part == OPENS else line)
+            if state != model.start:
+                spoken.setdefault((turn, model.roles[role]), []).append(without_marker(line) if part == OPENS else line)
         return [{"turn": turn, "role": role, "text": "\n".join(own)} for (turn, role), own in spoken.items()]
 
     @F.arrow_udf("array<struct<turn long, role string, text string>>")
