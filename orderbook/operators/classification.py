@@ -1,61 +1,71 @@
 """Classifying texts by the labels of the other texts.
 
 Naive Bayes over distinct words needs only counts. A row's own part is simply subtracted from them,
-so one pass does what would otherwise take a model per row.
+so one pass does what would otherwise take a model per row. Counts are rows per word and label, so
+there may be any number of either.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbook.functions.money import or_zero
 from orderbook.functions.text import distinct_words
 from orderbook.operators.joins import lookup
-from orderbook.sources.scratch import staged
+from orderbook.sources.scratch import Staging, staged
+from orderbook.sources.statistics import hot_keys
 
 # Each class is read as if it also had this many words drawn from all texts.
 SMOOTHING_WORDS = 200.0
-MAX_CLASSES = 1000
 
 
 def classify_by_others(texts: DataFrame) -> DataFrame:
     """Turn ``(id, text, label)`` into ``(id, label, suggestion)``, the label that the other rows support best.
 
-    Labels may be null. The suggestion is null only if no other row has a label.
+    The labels in the running are those of other rows that share a word with the text. Without any,
+    the suggestion is the commonest label of the other rows, and null only if they have none.
     """
-    rows = staged(texts.select("id", "label", distinct_words(F.col("text")).alias("words")))
-    classes, n_all_words = _class_sizes(rows)
-    if not classes:
-        return rows.select("id", "label", F.col("label").alias("suggestion"))
-
-    uses = rows.select("id", "label", F.size("words").alias("n_words"), F.explode_outer("words").alias("word"))
-    per_class = F.array(*(F.count_if(F.col("label") == sizes.label) for sizes in classes))
-    counts = staged(uses.groupBy("word").agg(F.count("*").alias("n_uses"), per_class.alias("uses_per_class")))
-    candidates = (_candidate(position, sizes, n_all_words) for position, sizes in enumerate(classes))
-    return (
-        lookup(uses, counts, "word", spread_by="id")
-        .groupBy("id", "label", "n_words")
-        .agg(F.array_max(F.array(*candidates))["label"].alias("suggestion"))
-        .drop("n_words")
-    )
+    with Staging(texts.sparkSession) as staging:
+        rows = staging.keep(texts.select("id", "label", distinct_words(F.col("text")).alias("words")))
+        sizes = [F.count("*").alias("class_texts"), F.sum(F.size("words")).alias("class_words")]
+        classes = staging.keep(rows.groupBy(F.col("label").alias("candidate")).agg(*sizes))
+        n_all_words = classes.agg(F.sum("class_words")).first()[0] or 0
+        classes = classes.dropna()
+
+        uses = rows.select("id", "label", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+        counts = staging.keep(_word_counts(uses, classes, staging))
+        best = _best_labels(lookup(uses, counts, "word", "inner", spread_by="id"), n_all_words)
 
+        fallback = F.lit(None)
+        for label, n_texts, _ in classes.orderBy(F.desc("class_texts"), F.desc("candidate")).take(2):
+            n_others = n_texts - F.col("label").eqNullSafe(label).cast("long")
+            option = F.struct(n_others.alias("n_others"), F.lit(label).alias("candidate"))
+            fallback = F.greatest(fallback, F.when(n_others > 0, option))
+        suggestion = F.col("best") if classes.isEmpty() else F.coalesce("best", fallback["candidate"])
+        return staged(rows.join(best, "id", "left").select("id", "label", suggestion.alias("suggestion")))
 
-def _class_sizes(rows: DataFrame) -> tuple[list[Row], int]:
-    """Each ``label`` with its ``n_texts`` and ``n_words``, and the number of words of all texts."""
-    sizes = rows.groupBy("label").agg(F.count("*").alias("n_texts"), F.sum(F.size("words")).alias("n_words"))
-    groups = sizes.take(MAX_CLASSES + 1)
-    if len(groups) > MAX_CLASSES:
-        raise ValueError(f"labels must come from a list of fewer than {MAX_CLASSES}")
-    return [group for group in groups if group.label is not None], sum(group.n_words for group in groups)
 
+def _word_counts(uses: DataFrame, classes: DataFrame, staging: Staging) -> DataFrame:
+    """Per ``word`` and ``candidate`` label: the word's ``class_uses`` and ``all_uses``, and the class's sizes."""
+    per_class = uses.groupBy("word", F.col("label").alias("candidate")).agg(F.count("*").alias("class_uses"))
+    per_class = staging.keep(per_class)
+    totals = per_class.groupBy("word").agg(F.sum("class_uses").alias("all_uses"))
+    sized = lookup(per_class, classes, "candidate", "inner", spread_by="word")
+    return lookup(sized, totals, "word", "inner", spread_by="candidate", hot=hot_keys(per_class, "word"))
 
-def _candidate(position: int, sizes: Row, n_all_words: int) -> Column:
-    """Aggregate over a text's words: one class's label and score, or null if no other text has it.
+
+def _best_labels(evidence: DataFrame, n_all_words: int) -> DataFrame:
+    """From one row per text, word and candidate, the ``best`` candidate of each text.
 
     Word terms are added in whole millionths, so that the order of addition cannot decide a tie.
     """
-    own, n_words = F.col("label").eqNullSafe(sizes.label).cast("long"), F.col("n_words")
-    uses_by_others = F.col("uses_per_class")[position] - own
-    word_term = F.log1p(uses_by_others / F.col("n_uses") * (n_all_words / SMOOTHING_WORDS))
-    class_term = F.log(sizes.n_texts - own) - n_words * F.log1p((sizes.n_words - own * n_words) / SMOOTHING_WORDS)
-    score = class_term + or_zero(F.sum(F.floor(word_term * 1e6))) / 1e6
-    return F.when(own < sizes.n_texts, F.struct(score.alias("score"), F.lit(sizes.label).alias("label")))
+    own, n_words = F.col("label").eqNullSafe(F.col("candidate")).cast("long"), F.col("n_words")
+    uses_by_others = F.col("class_uses") - own
+    word_term = F.log1p(uses_by_others / F.col("all_uses") * (n_all_words / SMOOTHING_WORDS))
+    words_of_others = F.col("class_words") - own * n_words
+    class_term = F.log(F.col("class_texts") - own) - n_words * F.log1p(words_of_others / SMOOTHING_WORDS)
+    return (
+        evidence.where(uses_by_others > 0)
+        .groupBy("id", "candidate")
+        .agg((F.max(class_term) + F.sum(F.floor(word_term * 1e6)) / 1e6).alias("score"))
+        .groupBy("id")
+        .agg(F.max_by("candidate", F.struct("score", "candidate")).alias("best"))
+    )

@@ -18,7 +18,10 @@ from orderbook.sources.tables import Source, Tables, open_tables
 # Each measure with the least spread assumed for it. Most orders are scheduled and paid to the cent,
 # and without a floor any small difference would be infinitely unusual.
 MEASURES = {"price": 0.25, "schedule": 0.1, "credits": 0.2, "payments": 0.25, "contract": 0.25}
-MIN_PEERS = 20
+# What a measure is on an order where all went to plan. It is the norm where peers have nothing to say.
+PAR = {"schedule": 1.0, "credits": 1.0, "payments": 0.0, "contract": 1.0}
+# With this many other orders that have a measure, a group's norm counts as much as the wider one.
+HALF_WEIGHT_PEERS = 10
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
@@ -30,7 +33,8 @@ def billing_anomalies(spark: SparkSession, source: Source, *, min_score: float =
     the share of the billed schedule that is left after credits, the share that is over- or underpaid,
     and the total against the contract amount. Each deviation is counted from the peers' median in
     robust standard deviations, and ``score`` is the largest. Peers have the same product and a
-    similar number of enrolments, or only the latter where those are too few.
+    similar number of enrolments. The fewer of them have a measure, the more its norm leans on all
+    orders of that size, and beyond them on what the measure is when all goes to plan.
     """
     with Staging(spark) as staging:
         measured = staging.keep(_measures(open_tables(spark, source)))
@@ -73,22 +77,28 @@ def _measures(tables: Tables) -> DataFrame:
 
 
 def _norms(measured: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Per peer group, a struct ``name`` with its size and each measure's median and spread."""
+    """Per peer group, a struct ``name`` with its size and each measure's count, median and spread."""
 
     def norm(measure: str) -> Column:
         low, median, high = (F.percentile_approx(measure, [0.25, 0.5, 0.75])[index] for index in range(3))
         spread = F.greatest((high - low) / NORMAL_IQR, F.lit(MEASURES[measure]))
-        return F.struct(median.alias("median"), spread.alias("spread")).alias(measure)
+        return F.struct(F.count(measure).alias("count"), median.alias("median"), spread.alias("spread")).alias(measure)
 
     return measured.groupBy(*group).agg(F.struct(F.count("*").alias("n_peers"), *map(norm, MEASURES)).alias(name))
 
 
 def _deviations(compared: DataFrame) -> DataFrame:
+    def norm(measure: str, statistic: str, default: Column) -> Column:
+        blended = default
+        for peers in (F.col("wide")[measure], F.col("close")[measure]):
+            n_others = peers["count"] - 1
+            blended += or_zero((peers[statistic] - blended) * n_others / (n_others + HALF_WEIGHT_PEERS))
+        return blended
+
     def deviation(measure: str) -> Column:
-        distance = F.col(measure) - F.col(f"peers.{measure}.median")
-        return (distance / F.col(f"peers.{measure}.spread")).alias(f"{measure}_deviation")
+        par = F.lit(PAR[measure]) if measure in PAR else F.col(f"wide.{measure}.median")
+        distance = F.col(measure) - norm(measure, "median", par)
+        return (distance / norm(measure, "spread", F.lit(MEASURES[measure]))).alias(f"{measure}_deviation")
 
-    peers = F.when(F.col("close.n_peers") >= MIN_PEERS, F.col("close")).otherwise(F.col("wide"))
-    return compared.withColumn("peers", peers).select(
-        "order_id", "structure_id", "product_id", "total_amount", "peers.n_peers", *map(deviation, MEASURES)
-    )
+    n_peers = F.coalesce("close.n_peers", "wide.n_peers").alias("n_peers")
+    return compared.select("order_id", "structure_id", "product_id", "total_amount", n_peers, *map(deviation, MEASURES))

@@ -156,3 +156,23 @@ def test_planted_anomalies_are_found_with_their_reasons(spark, extracts):
     assert {row[2]: row[3] for row in found} == {0: "price", 1: "payments", 2: "contract", 3: "schedule", 4: "credits"}
     assert [row[0] for row in found] == [1, 2, 3, 4, 5]
     assert [row[1] for row in found] == sorted((row[1] for row in found), reverse=True)
+
+
+@pytest.mark.parametrize("n_orders", [19, 20, 200])
+def test_a_lone_extreme_contract_is_found_in_a_group_of_any_size(spark, extracts, n_orders):
+    docs = [b.order(n, product_id=1, total_amount=1000) for n in range(n_orders)]
+    source = extracts(billing_docs=docs, custom_fields=[b.field(0, b.CONTRACT, "1")])
+    found = billing_anomalies(spark, source).where("reason = 'contract'")
+    assert rows(found, "order_id", "anomaly_rank", "score") == [(0, 1, 3996)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_suggestions_choose_among_any_number_of_domains(spark, extracts):
+    orders = range(3 * 1500)
+    source = extracts(
+        billing_docs=[b.order(n, subject=f"cours de matière{n // 3}") for n in orders],
+        custom_fields=[b.field(n, b.DOMAIN, str(n // 3)) for n in orders if n % 3],
+        code_lists=[b.entry("constant", n, text1=f"domain {n}") for n in range(1500)],
+    )
+    suggested = rows(activity_domain_suggestion(spark, source), "order_id", "suggested_domain")
+    assert suggested == [(n, f"domain {n // 3}") for n in orders]
