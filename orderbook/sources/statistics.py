@@ -12,8 +12,6 @@ SAMPLE_FRACTION = 0.01
 # A key is hot if its rows would fill more than this share of a shuffle partition, and it is then
 # split into pieces no larger than that. All hot keys together thus add ten pieces per partition.
 PIECE_SHARE = 0.1
-# Rarer keys than these hold under 0.1% of the rows each, and are joined like any other.
-MAX_HOT_KEYS = 1000
 
 NULL_KEY = 0
 # Null matches nothing, so splitting it costs nothing.
@@ -79,9 +77,11 @@ def hot_keys_of(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
         # A constant extra key counts the sample itself, and so has the largest count.
         values = F.posexplode(F.array(*map(fingerprint, keys), F.lit(NULL_KEY))).alias("position", "value")
         counts = rows.sample(SAMPLE_FRACTION, seed=0).select(values).groupBy("position", "value").count()
-        largest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys) + 1)
+        # No more values of a key can exceed a piece than there are pieces, so this leaves out none that is hot.
+        n_pieces = ceil(shuffle_partitions(rows.sparkSession) / PIECE_SHARE)
+        largest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(n_pieces * len(keys) + 1)
         sample_size = largest[0]["count"] if largest else 0
-        piece_size = max(PIECE_SHARE * sample_size / shuffle_partitions(rows.sparkSession), 1)
+        piece_size = max(sample_size / n_pieces, 1)
         return [(position, value, ceil(count / piece_size)) for position, value, count in largest if count > piece_size]
 
     def of_key(wanted: int) -> HotKeys:

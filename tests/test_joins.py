@@ -54,6 +54,13 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(facts, table):
     assert largest_partition_share(lookup(facts, table, "key", spread_by="id")) < 1 / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_key_beyond_a_piece_is_hot_however_many_there_are(spark):
+    thousands_of_keys = spark.range(30_000_000).select((F.col("id") % 3000).alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(hot_keys(thousands_of_keys, "key")()) == 3000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_totals_equal_a_window_without_gathering_the_hot_key(facts):
     key = SkewedKey("key", spread_by="id", hot=hot_keys(facts, "key"))
