@@ -28,3 +28,11 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent`` that Spark has marked as fully written."""
     file_system, markers = locate(spark, f"{glob_literal(parent)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path on the same file system, where nothing is yet."""
+    (file_system, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {path} to {new_path}")

@@ -1,14 +1,21 @@
-"""Writing results as Parquet or CSV, and reading them back unchanged."""
+"""Writing results as Parquet or CSV, and reading them back unchanged.
+
+A result takes the place of an earlier one only when it is complete, and the earlier one is kept.
+"""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from orderbook.sources.files import entry_names, glob_literal
+from orderbook.sources.files import entry_names, glob_literal, locate, move
 
 # Part files, partition folders, and Spark's markers, checksums and unfinished writes.
 WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging.*|\..*\.crc", re.DOTALL)
+OUR_OWN = re.compile(r"_pending-.*|_replaced")
 
 # RFC 4180 in UTF-8: quotes are doubled and backslashes mean nothing. Outer spaces are kept.
 CSV_DIALECT = {
@@ -24,12 +31,19 @@ CSV_DIALECT = {
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write Parquet in place of any earlier result at ``path``."""
-    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
+    with replacing(rows.sparkSession, path) as folder:
+        _marking_success(rows).partitionBy(*partition_by).parquet(folder)
 
 
 def write_table(rows: DataFrame, path: str, name: str) -> None:
     """Like ``write_parquet``, and enter the result in the catalog as ``name``."""
-    _replacing(rows, path).saveAsTable(name, format="parquet", path=path)
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an earlier result and will not be replaced: the catalog manages its files")
+    write_parquet(rows, path)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    spark.catalog.createTable(name, path, "parquet", rows.schema)
+    spark.catalog.refreshTable(name)
 
 
 def read_parquet(path: str, *, like: DataFrame) -> DataFrame:
@@ -39,7 +53,8 @@ def read_parquet(path: str, *, like: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write CSV in place of any earlier result at ``path``. Null is an empty field and empty text is ``""``."""
-    _replacing(rows, path).options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
+    with replacing(rows.sparkSession, path) as folder:
+        _marking_success(rows).options(**CSV_DIALECT).partitionBy(*partition_by).csv(folder)
 
 
 def read_csv(path: str, *, like: DataFrame) -> DataFrame:
@@ -53,13 +68,35 @@ def read_csv(path: str, *, like: DataFrame) -> DataFrame:
     )
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces a whole earlier result, so that no old partition lingers, and nothing else."""
-    foreign = [name for name in entry_names(rows.sparkSession, path) if not WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the folder in which to write the result for ``path``.
+
+    If there is an earlier result, that is a hidden folder beside it. Once the block has succeeded,
+    the earlier result moves to ``_replaced``, which Spark's readers skip, and the new one takes its
+    place whole, so that no old partition lingers. After a failure, ``path`` is as it was.
+    """
+    names = entry_names(spark, path)
+    if foreign := [name for name in names if not WRITTEN_BY_SPARK.fullmatch(name) and not OUR_OWN.fullmatch(name)]:
         raise ValueError(f"{path} is not an earlier result and will not be replaced: it holds {foreign[0]}")
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    if not names:
+        yield path
+        return
+
+    parent, _, name = path.rpartition("/")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    pending = f"{parent}/_pending-{run}"
+    try:
+        yield pending
+    except BaseException:
+        file_system, location = locate(spark, pending)
+        file_system.delete(location, True)
+        raise
+    move(spark, path, f"{parent}/_replaced/{run}/{name}")
+    move(spark, pending, path)
+    spark.catalog.refreshByPath(path)
+
+
+def _marking_success(rows: DataFrame) -> DataFrameWriter:
+    """A writer into a folder that is new or empty."""
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
