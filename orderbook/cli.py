@@ -6,6 +6,7 @@ Each job is a command, and its keyword parameters are that command's options.
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from decimal import InvalidOperation
 from types import NoneType
@@ -13,6 +14,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderbook.config import Codes
 from orderbook.jobs import Job, all_jobs
 from orderbook.session import build_session
 from orderbook.sources.sinks import CSV_DIALECT
@@ -20,15 +22,16 @@ from orderbook.sources.tables import Source, Tables, open_tables
 from orderbook.sources.views import register_views
 
 PREVIEW_ROWS = 20
+CODE_TYPES = {code.name: code.type for code in fields(Codes) if code.type in (int, str)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     args = build_parser().parse_args(argv)
     spark = build_session(args.master)
-    source = args.source or Tables.from_catalog(spark, args.source_database)
+    options = {option.name: getattr(args, option.name) for option in _options(args.job)}
     try:
-        result = args.job(spark, source, **{option.name: getattr(args, option.name) for option in _options(args.job)})
+        result = args.job(spark, _source(spark, args), **options)
     except ValueError as refusal:
         raise SystemExit(f"orderbook: {refusal}") from refusal
     if args.save is None:
@@ -58,6 +61,21 @@ def run_sql(spark: SparkSession, source: Source, *, statement: str) -> DataFrame
     return spark.sql(statement)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    codes = Codes(**dict(args.code))
+    if args.source is None:
+        return Tables.from_catalog(spark, args.source_database, codes)
+    return Tables.from_folder(spark, args.source, codes)
+
+
+def _code(setting: str) -> tuple[str, int | str]:
+    name, _, value = setting.partition("=")
+    try:
+        return name, CODE_TYPES[name](value)
+    except (KeyError, ValueError):
+        raise argparse.ArgumentTypeError(f"not NAME=VALUE for one of the codes: {setting!r}") from None
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
@@ -66,6 +84,8 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder of Parquet extracts")
     source.add_argument("--source-database", help="database that source_load has filled, in a lasting catalog")
+    about_codes = f"this installation's value for one of: {', '.join(CODE_TYPES)}"
+    command.add_argument("--code", type=_code, action="append", default=[], metavar="NAME=VALUE", help=about_codes)
     command.add_argument("--master", help="Spark master; by default spark-submit decides")
     command.add_argument("--save", help="new folder for the whole result; without it the first rows are shown")
     command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")

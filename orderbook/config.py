@@ -1,12 +1,8 @@
-"""Codes of the billing system, and the parameters that jobs use unless told otherwise."""
+"""Codes of the billing system, and the fiscal year that jobs report on unless told otherwise."""
 
 from dataclasses import dataclass
-from datetime import date
 
 DEFAULT_YEAR = 2024
-DEFAULT_STRUCTURE = 28567
-DEFAULT_USER = 501
-DEFAULT_AS_OF = date(2025, 6, 30)
 
 # Spellings of a date from 1753 to 9999: a pattern, and its rewriting to year-month-day order.
 _YEAR = r"(175[3-9]|17[6-9]\d|1[89]\d\d|[2-9]\d{3})"

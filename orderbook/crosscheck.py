@@ -1,6 +1,6 @@
 """Independent statements of the jobs' results in DuckDB SQL, for checking them on small extracts.
 
-Each lies in a ``sql`` folder beside its job and assumes the job's default parameters. They are
+Each lies in a ``sql`` folder beside its job and assumes the parameters of ``trials``. They are
 written for plainness, with self-joins and recursion that would not scale. A line ``-- uses: a, b``
 makes the results of other files available under their names.
 """

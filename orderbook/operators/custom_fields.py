@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from orderbook.config import Codes
 from orderbook.functions.parsing import parse_amount, parse_id, parse_timestamp
-from orderbook.functions.text import collated
 from orderbook.operators.codes import decode
 from orderbook.sources.tables import Tables
 
-WIDE_COLUMNS = ("start_ts", "end_ts", "contract_amount", "activity_domain")
-COPIES_PER_CHUNK = 10_000
-
 
 def typed_fields(fields: DataFrame, codes: Codes) -> DataFrame:
     """The rows of the four report fields, batch or stream, converted and flagged if ``malformed``."""
@@ -78,46 +74,3 @@ def domain_entries(tables: Tables) -> DataFrame:
     """Every row of the domain field, with its ``domain_id`` and the ``activity_domain`` that it names."""
     entries = field_values(tables, tables.codes.domain_field).withColumn("domain_id", parse_id(F.col("value")))
     return decode(tables, entries, "constant", "domain_id", activity_domain="text1")
-
-
-def field_combinations(tables: Tables, orders: DataFrame, collation: str | None = None) -> DataFrame:
-    """Combine each of ``orders`` with one value from each of its four fields; a missing field gives null.
-
-    Equal rows are counted first and not multiplied out, so ``n_combinations`` tells how many
-    combinations a row stands for. Dates and amounts are equal when their texts are, under
-    ``collation`` if given; domains when their decoded names are.
-    """
-    codes = tables.codes
-    value = F.col("value")
-    moment = parse_timestamp(value, codes.date_spellings)
-    fields = {
-        "start_ts": (field_values(tables, codes.start_field), value, moment),
-        "end_ts": (field_values(tables, codes.end_field), value, moment),
-        "contract_amount": (field_values(tables, codes.contract_field), value, parse_amount(value)),
-        "activity_domain": (domain_entries(tables), F.col("activity_domain"), F.col("activity_domain")),
-    }
-    combined = orders
-    n_combinations = F.lit(1)
-    for name, (rows, text, converted) in fields.items():
-        counted = rows.groupBy("order_id", collated(text, collation).alias("text")).agg(
-            F.min(converted).alias(name), F.count("*").alias(f"n_{name}")
-        )
-        combined = combined.join(counted.drop("text"), "order_id", "left")
-        n_combinations *= F.coalesce(f"n_{name}", F.lit(1))
-    return combined.select(*orders.columns, *fields, n_combinations.alias("n_combinations"))
-
-
-def wide_fields(tables: Tables) -> DataFrame:
-    """One row per combination of field rows, for every id that has any of the four fields.
-
-    Copies are made in chunks spread over tasks, since a few repeated rows can ask for very many.
-    """
-    ids = field_values(tables, *tables.codes.report_fields).select("order_id").distinct()
-    n_copies, first_copy = F.col("n_combinations"), F.col("first_copy")
-    return (
-        field_combinations(tables, ids)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), n_copies, F.lit(COPIES_PER_CHUNK))))
-        .repartition("order_id", "first_copy", *WIDE_COLUMNS)
-        .withColumn("copy", F.explode(F.sequence(first_copy, F.least(first_copy + COPIES_PER_CHUNK - 1, n_copies))))
-        .select("order_id", *WIDE_COLUMNS)
-    )

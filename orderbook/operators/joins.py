@@ -18,6 +18,8 @@ from orderbook.sources import statistics
 from orderbook.sources.statistics import HotKeys, Key, column_names
 
 CATALOGUE_LIMIT_BYTES = 2 * 2**20
+# Words of 64 bits in a sieve. With ten million ids in it, it still stops nine rows in ten of the others.
+SIEVE_WORDS = 2**20
 
 
 def catalogue(rows: DataFrame) -> DataFrame:
@@ -35,6 +37,24 @@ def lookup(
     return SkewedKey(on, spread_by=spread_by, hot=hot or statistics.hot_keys(rows, on)).lookup(rows, table, how)
 
 
+def sieve(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
+    """Without a shuffle, keep all rows whose ``on`` is among ``ids``, and few others.
+
+    The ids are broadcast as a Bloom filter, which has at most ``SIEVE_WORDS`` rows however many they are.
+    """
+
+    def word(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(SIEVE_WORDS))
+
+    def bits(name: str) -> Column:
+        return F.expr(f"shiftleft(1L, hash({name})) | shiftleft(1L, shiftright(hash({name}), 6))")
+
+    (key,) = ids.columns
+    words = ids.groupBy(word(key).alias("_word")).agg(F.bit_or(bits(key)).alias("_bits"))
+    is_set = F.col("_bits").bitwiseAND(bits(on)) == bits(on)
+    return rows.join(F.broadcast(words), (word(on) == F.col("_word")) & is_set, "left_semi")
+
+
 class SkewedKey:
     """A join or grouping key whose hot values are spread over many tasks.
 

@@ -21,7 +21,8 @@ def prorated_instalments(tables: Tables) -> DataFrame:
     """
     billed = of_any_year(tables.instalments).where(~is_unbilled()).withColumn("amount", or_zero("amount"))
     line = instalment_link(tables, "invoice_line_id")
-    terms = line.with_totals(on_live_orders(tables, billed), {"line_scheduled": F.col("amount"), "n_sharing": F.lit(1)})
+    terms = on_live_orders(tables, billed, "structure_id")
+    terms = line.with_totals(terms, {"line_scheduled": F.col("amount"), "n_sharing": F.lit(1)})
     terms = line.lookup(terms, _lines_with_payment(tables), "inner")
     terms = line.lookup(terms, credits_per_line(tables.billing_lines, "invoice_line_id"))
 
@@ -30,6 +31,7 @@ def prorated_instalments(tables: Tables) -> DataFrame:
     return terms.select(
         "instalment_id",
         "order_id",
+        "structure_id",
         "invoice_line_id",
         "fiscal_year",
         F.col("amount").cast(ALLOCATED).alias("scheduled"),

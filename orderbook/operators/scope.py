@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderbook.operators.custom_fields import period_touches, periods
 from orderbook.operators.dimensions import with_party
 from orderbook.operators.documents import enabled_orders, of_structure
-from orderbook.operators.joins import catalogue
+from orderbook.operators.joins import catalogue, sieve
+from orderbook.sources.statistics import is_small
 from orderbook.sources.tables import Tables
 
 
@@ -28,6 +29,16 @@ def in_scope(tables: Tables, orders: DataFrame, structure: int | None, user: int
     return orders.join(catalogue(granted_structures(tables, user)), "structure_id", "left_semi")
 
 
+def narrowed_to(tables: Tables, orders: DataFrame) -> Tables:
+    """The same tables, with most fields and links of other orders dropped before they reach a shuffle.
+
+    Instalments and lines stay whole, because the orders' shares of an invoice line depend on all its orders.
+    """
+    links = {"custom_fields": "entity_id", "action_links": "doc_id", "enrolment_links": "doc_id"}
+    large = {name: link for name, link in links.items() if not is_small(tables[name])}
+    return tables.subset(**{name: sieve(tables[name], link, orders.select("order_id")) for name, link in large.items()})
+
+
 def describable(tables: Tables, orders: DataFrame) -> DataFrame:
     """The orders whose product, customer and payer all exist, as the report requires."""
     kept = orders.join(catalogue(tables.products), "product_id", "left_semi")

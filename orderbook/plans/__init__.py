@@ -1,6 +1,6 @@
 """The batch jobs.
 
 Each takes a session and a ``source``, which is a folder of Parquet extracts or an open ``Tables``
-bundle, and returns a DataFrame. Further parameters are keywords with defaults from ``config``.
-Jobs that store something take an ``output_dir`` and own the named folders that they make under it.
+bundle, and returns a DataFrame. Further parameters are keywords; the year defaults to that in ``config``.
+Jobs that store something need an ``output_dir`` and own the named folders that they make under it.
 """

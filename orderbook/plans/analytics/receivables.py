@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_AS_OF
 from orderbook.functions.money import or_zero, total
 from orderbook.operators.documents import invoices
 from orderbook.operators.invoicing import due_dates
@@ -14,7 +13,7 @@ from orderbook.operators.schedule import is_unbilled, on_live_orders
 from orderbook.sources.tables import Source, open_tables
 
 
-def receivables_ageing(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def receivables_ageing(spark: SparkSession, source: Source, *, as_of: date) -> DataFrame:
     """What each payer still owes on invoices, by the days since each invoice's last instalment fell due."""
     tables = open_tables(spark, source)
     age = F.datediff(F.lit(as_of), F.to_date("due_ts"))
@@ -40,7 +39,7 @@ def receivables_ageing(spark: SparkSession, source: Source, *, as_of: date = DEF
     )
 
 
-def unbilled_backlog(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def unbilled_backlog(spark: SparkSession, source: Source, *, as_of: date) -> DataFrame:
     """Each centre's work list: its orders with instalments due but not invoiced, largest backlog first."""
     tables = open_tables(spark, source)
     overdue = tables.instalments.where(is_unbilled() & (F.to_date("due_ts") <= F.lit(as_of)))

@@ -1,14 +1,16 @@
 """Why two figures that ought to agree do not, step by step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbook.config import DEFAULT_YEAR
-from orderbook.functions.money import or_zero
-from orderbook.operators.documents import live_orders
+from orderbook.functions.money import ALLOCATED, or_zero
+from orderbook.operators.documents import billing_headers
+from orderbook.operators.invoicing import with_payment_share
 from orderbook.operators.ledger import all_years_ledger, is_own_row, year_ledger
 from orderbook.operators.proration import prorated_instalments
 from orderbook.operators.report import times_counted
+from orderbook.operators.schedule import is_unbilled
 from orderbook.operators.scope import describable
 from orderbook.sources.tables import Source, open_tables
 
@@ -45,16 +47,52 @@ def allocation_gap(spark: SparkSession, source: Source) -> DataFrame:
     """What each centre's invoiced amount per year would become if money were allocated by amount, not by count."""
     tables = open_tables(spark, source)
     by_count = all_years_ledger(tables).select("structure_id", "fiscal_year", F.col("invoiced").alias("by_count"))
-    by_amount = (
-        prorated_instalments(tables)
-        .groupBy("order_id", "fiscal_year")
-        .agg(F.sum("invoiced").alias("by_amount"))
-        .join(live_orders(tables), "order_id")
-        .select("structure_id", "fiscal_year", "by_amount")
-    )
+    by_amount = prorated_instalments(tables).select("structure_id", "fiscal_year", F.col("invoiced").alias("by_amount"))
     return (
         by_count.unionByName(by_amount, allowMissingColumns=True)
         .groupBy("structure_id", "fiscal_year")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("by_count", "by_amount")))
         .withColumn("gap", F.col("by_count") - F.col("by_amount"))
     )
+
+
+def invoice_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The way from what each centre's invoices and credit notes say was invoiced and paid to the ledgers of all years.
+
+    ``booked`` is on the headers. ``header_gap`` leads to the sum of their lines, ``unlinked`` takes
+    out the lines that reach no ledger, ``credit_effect`` is how a line's first year differs from the
+    line itself, and ``later_years`` is what other years count again. The five add up to ``ledger_total``.
+    """
+    tables = open_tables(spark, source)
+    measures = {"invoiced": ("total_amount", "amount"), "paid": ("paid_amount", "paid_share")}
+    headers = billing_headers(tables).withColumnRenamed("invoice_id", "doc_id")
+    headers = headers.select("doc_id", "structure_id", "total_amount", "paid_amount")
+    in_ledger = (
+        all_years_ledger(tables)
+        .where(~is_unbilled())
+        .groupBy(F.col("invoice_line_id").alias("line_id"), "fiscal_year")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
+        .groupBy("line_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in measures),
+            F.min_by(F.struct(*measures), "fiscal_year").alias("first"),
+        )
+    )
+    lines = with_payment_share(tables, headers).drop("total_amount", "paid_amount").join(in_ledger, "line_id", "left")
+
+    def steps(measure: str, on_header: str, on_line: str) -> Column:
+        line, first_year = or_zero(on_line), F.col("first")[measure]
+        parts = {
+            "booked": F.col(on_header),
+            "header_gap": line - or_zero(on_header),
+            "unlinked": F.when(first_year.isNull(), -line),
+            "credit_effect": first_year - line,
+            "later_years": F.col(measure) - first_year,
+            "ledger_total": F.col(measure),
+        }
+        sums = (or_zero(F.sum(part)).cast(ALLOCATED).alias(name) for name, part in parts.items())
+        return F.struct(F.lit(measure).alias("measure"), *sums)
+
+    both = F.array(*(steps(measure, *columns) for measure, columns in measures.items()))
+    per_centre = headers.unionByName(lines, allowMissingColumns=True).groupBy("structure_id").agg(both.alias("steps"))
+    return per_centre.select("structure_id", F.inline("steps"))

@@ -13,29 +13,27 @@ from orderbook.sources.schemas import EXTRACTS
 from orderbook.sources.scratch import output_folder
 from orderbook.sources.sinks import write_table
 from orderbook.sources.tables import Source, Tables, open_tables
-from orderbook.sources.validation import check_keys, check_schema, stored_schema
+from orderbook.sources.validation import check_every_file, check_keys, check_schema, stored_schema
 
 PARALLEL_TABLES = 6
 
 
-def source_load(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, database: str | None = None
-) -> DataFrame:
+def source_load(spark: SparkSession, source: Source, *, output_dir: str, database: str = "billing") -> DataFrame:
     """Store all extracts as tables of ``database``, and return control counts taken from the stored copies.
 
-    Every schema and key is checked before any table is touched, and ``ExtractError`` says what is
+    Every file and key is checked before any table is touched, and ``ExtractError`` says what is
     wrong. Repeated rows and dangling links are kept, because they bear on the report. A run
     replaces the tables, so after a failure it is enough to run it again.
-
-    The database is ``billing`` by default. Without ``output_dir`` the files last only as long as
-    the application, and the default is ``billing_trial``, which leaves the real tables alone.
     """
-    database = database or ("billing" if output_dir else "billing_trial")
     tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output_dir)}/extracts"
 
     def check(name: str) -> None:
-        check_schema(name, source[name].schema if isinstance(source, Tables) else stored_schema(spark, source, name))
+        if tables.folder is None:
+            check_schema(name, tables[name].schema)
+        else:
+            check_schema(name, stored_schema(spark, tables.folder, name))
+            check_every_file(spark, tables.folder, name)
 
     def store(name: str) -> None:
         write_table(tables[name].select(*EXTRACTS[name].schema.names), f"{folder}/{name}", f"{database}.{name}")

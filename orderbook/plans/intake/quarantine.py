@@ -11,7 +11,7 @@ from orderbook.sources.sinks import read_parquet, write_parquet
 from orderbook.sources.tables import Source, open_tables
 
 
-def custom_field_quarantine(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def custom_field_quarantine(spark: SparkSession, source: Source, *, output_dir: str) -> DataFrame:
     """Split the report's custom fields into a typed table and a quarantine, and list the texts to correct.
 
     The tables are ``checked_fields/typed`` and ``checked_fields/quarantine``. ``on_live_order``

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_STRUCTURE, DEFAULT_YEAR
+from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.money import amount_sums
 from orderbook.operators.ledger import LEDGER_COLUMNS, unbilled_ledger, year_ledger
 from orderbook.operators.proration import prorated_instalments
@@ -19,7 +19,7 @@ def order_year_ledger(
 
 
 def order_year_ledger_structure(
-    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, structure: int = DEFAULT_STRUCTURE
+    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, structure: int = None
 ) -> DataFrame:
     """One centre's ledger: what it invoiced, and what its own orders have not been billed yet."""
     return order_year_ledger(spark, source, year=year, structure=structure)

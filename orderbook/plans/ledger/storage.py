@@ -12,7 +12,7 @@ from orderbook.sources.versioned import KeyedTable
 
 
 def ledger_backfill(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, only_year: int | None = None
+    spark: SparkSession, source: Source, *, output_dir: str, only_year: int | None = None
 ) -> DataFrame:
     """Store the ledger of every fiscal year under ``ledger/fiscal_year=<year>``, and return the table.
 
@@ -32,7 +32,7 @@ def ledger_backfill(
 
 
 def merge_ledger(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession, source: Source, *, output_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Bring a year's stored ledger up to date, and list each row as an insert, update, delete or keep.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_STRUCTURE
 from orderbook.operators.codes import code_list, decode
 from orderbook.operators.documents import of_structure
 from orderbook.operators.joins import catalogue, lookup
@@ -29,7 +28,7 @@ def document_centres(spark: SparkSession, source: Source) -> DataFrame:
     return tables.billing_docs.select("doc_id", entry.select("code").scalar().alias("structure_code"))
 
 
-def credit_notes(spark: SparkSession, source: Source, *, structure: int | None = DEFAULT_STRUCTURE) -> DataFrame:
+def credit_notes(spark: SparkSession, source: Source, *, structure: int | None = None) -> DataFrame:
     """The credit notes of one centre or, without one, of the whole network."""
     tables = open_tables(spark, source)
     notes = tables.billing_docs.where(F.col("doc_type") == tables.codes.credit_note_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_STRUCTURE, DEFAULT_YEAR
+from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.dates import month_start
 from orderbook.functions.money import ALLOCATED, total
 from orderbook.operators.joins import lookup
@@ -32,11 +32,11 @@ def year_instalments(spark: SparkSession, source: Source, *, year: int = DEFAULT
 
 
 def centre_schedule(
-    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, structure: int | None = DEFAULT_STRUCTURE
+    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, structure: int | None = None
 ) -> DataFrame:
     """A fiscal year's instalments on the live orders of one centre or, without one, of all."""
     tables = open_tables(spark, source)
-    schedule = on_live_orders(tables, with_fiscal_year(tables.instalments), "structure_id")
+    schedule = on_live_orders(tables, of_year(tables.instalments, year), "structure_id")
     return spark.sql(CENTRE_SCHEDULE, {"year": year, "structure": structure}, schedule=schedule)
 
 
@@ -102,8 +102,8 @@ def double_entered_instalments(spark: SparkSession, source: Source) -> DataFrame
 
 
 def billing_terms(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each instalment falls due after its period has started, in arrears, or else in advance."""
-    terms = F.when(F.col("start_ts") < F.col("due_ts"), "in arrears").otherwise("in advance")
+    """Whether each instalment falls due after its period has started, in arrears, or is not known to."""
+    terms = F.when(F.col("start_ts") < F.col("due_ts"), "in arrears").otherwise("in advance or undated")
     return open_tables(spark, source).instalments.select("instalment_id", terms.alias("terms"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_USER, DEFAULT_YEAR
+from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.documents import can_bill
 from orderbook.functions.money import TOTAL, divide, or_zero
 from orderbook.operators.documents import invoice_lines, invoices
@@ -48,7 +48,7 @@ def payments_per_centre(spark: SparkSession, source: Source) -> DataFrame:
     return invoices(open_tables(spark, source)).groupBy("structure_id").agg(*sums)
 
 
-def visible_invoices(spark: SparkSession, source: Source, *, user: int = DEFAULT_USER) -> DataFrame:
+def visible_invoices(spark: SparkSession, source: Source, *, user: int) -> DataFrame:
     """The invoices of the centres that a user may see."""
     tables = open_tables(spark, source)
     return in_scope(tables, invoices(tables), None, user).select("invoice_id", "structure_id", "total_amount")

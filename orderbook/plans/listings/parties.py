@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_USER
 from orderbook.operators.codes import decode
 from orderbook.operators.scope import granted_structures
 from orderbook.sources.tables import Source, open_tables
@@ -34,7 +33,7 @@ def centre_parties(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.union, by_role).toDF("structure_id", "party_id").dropna(subset="party_id").distinct()
 
 
-def user_centres(spark: SparkSession, source: Source, *, user: int = DEFAULT_USER) -> DataFrame:
+def user_centres(spark: SparkSession, source: Source, *, user: int) -> DataFrame:
     """The centres that a user may see, each with its number of documents."""
     tables = open_tables(spark, source)
     counts = tables.billing_docs.groupBy("structure_id").agg(F.count("*").alias("n_documents"))

@@ -9,7 +9,7 @@ stops the run before the earlier delivery is touched.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_USER, DEFAULT_YEAR
+from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.money import amount_sums, or_zero
 from orderbook.operators.report import every_structure_report, report_order, report_rows
 from orderbook.plans.report.yearly import order_summary
@@ -22,7 +22,7 @@ def order_report_every_structure(
     spark: SparkSession,
     source: Source,
     *,
-    output_dir: str | None = None,
+    output_dir: str,
     year: int = DEFAULT_YEAR,
     strict: bool = False,
 ) -> DataFrame:
@@ -39,10 +39,10 @@ def order_report_export(
     spark: SparkSession,
     source: Source,
     *,
-    output_dir: str | None = None,
+    output_dir: str,
     year: int = DEFAULT_YEAR,
     structure: int | None = None,
-    user: int | None = DEFAULT_USER,
+    user: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Write the report as CSV to ``export/year=<year>/structure=<code>``; returns control totals of the files.
@@ -57,7 +57,7 @@ def order_report_export(
 
 
 def stored_order_summary(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession, source: Source, *, output_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Write the order summary to ``summary/year=<year>/structure_id=<id>`` for dashboards; returns the rows stored."""
     folder = f"{output_folder(spark, output_dir)}/summary/year={year}"

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.config import DEFAULT_USER, DEFAULT_YEAR
+from orderbook.config import DEFAULT_YEAR
 from orderbook.operators import custom_fields, dimensions, scope
 from orderbook.operators.documents import orders
+from orderbook.operators.field_combinations import wide_fields
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -17,7 +18,7 @@ def custom_fields_typed(spark: SparkSession, source: Source) -> DataFrame:
 
 def custom_fields_wide(spark: SparkSession, source: Source) -> DataFrame:
     """The four custom fields as typed columns, one row per combination of an order's field rows."""
-    return custom_fields.wide_fields(open_tables(spark, source))
+    return wide_fields(open_tables(spark, source))
 
 
 def product_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +58,7 @@ def order_headers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def scope_structures(
-    spark: SparkSession, source: Source, *, structure: int | None = None, user: int | None = DEFAULT_USER
+    spark: SparkSession, source: Source, *, structure: int | None = None, user: int | None = None
 ) -> DataFrame:
     """The orders of a centre or, without one, of the centres that a user may see."""
     tables = open_tables(spark, source)

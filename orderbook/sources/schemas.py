@@ -79,8 +79,8 @@ EXTRACTS = {
         links=("order_line_id", "invoice_line_id"),
     ),
     # Hand-typed values attached to documents.
-    "custom_fields": Extract(schema_of(entity_id=ID, field_id=ID, value=TEXT)),
-    "action_links": Extract(schema_of(doc_id=ID, action_id=ID), links=("action_id",)),
+    "custom_fields": Extract(schema_of(entity_id=ID, field_id=ID, value=TEXT), links=("entity_id",)),
+    "action_links": Extract(schema_of(doc_id=ID, action_id=ID), links=("action_id", "doc_id")),
     "enrolment_links": Extract(schema_of(doc_id=ID, enrolment_id=ID), links=("doc_id",)),
     # Customers, funders and staff: each a company, a person or both.
     "parties": Extract(

@@ -30,13 +30,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that a job writes under: the caller's, or else a scratch folder.
-
-    The path is made absolute, because the catalog would take a relative one from its warehouse.
-    """
-    if output_dir is None:
-        return scratch_folder(spark, "output")
+def output_folder(spark: SparkSession, output_dir: str) -> str:
+    """The folder that a job writes under, made absolute: the catalog would take a relative one from its warehouse."""
+    if not output_dir:
+        raise ValueError("an output folder is required")
     file_system, location = locate(spark, output_dir)
     return file_system.makeQualified(location).toString()
 

@@ -37,8 +37,9 @@ class Tables:
         """The openers give the DataFrame for a table's name, so any Spark source can serve."""
         self._open_table = cache(open_table)
         self._open_stream = open_stream
-        self._hot_keys: dict[str, list[HotKeys]] = {}
+        self._sample = cache(self._find_hot_keys)
         self.codes = codes or Codes()
+        self.folder: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -57,7 +58,9 @@ class Tables:
             # A stream accepts a single file only through a pattern, and by default skips old files.
             return reader.option("maxFileAge", "36500d").parquet(extract_path(folder, f"{{{name}}}"))
 
-        return cls(open_table, codes, open_stream)
+        tables = cls(open_table, codes, open_stream)
+        tables.folder = folder
+        return tables
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None, codes: Codes | None = None) -> Tables:
@@ -77,17 +80,25 @@ class Tables:
 
     def hot_keys(self, name: str, link: str) -> HotKeys:
         """The hot values of a table's linking column. A table is sampled once for all its links, if at all."""
-        links = EXTRACTS[name].links
-        if name not in self._hot_keys:
-            self._hot_keys[name] = hot_keys_of(self[name], links)
-        return self._hot_keys[name][links.index(link)]
+        return self._sample(name)[EXTRACTS[name].links.index(link)]
 
     def replace(self, **frames: DataFrame) -> Tables:
-        """A batch bundle with some tables swapped for other DataFrames."""
+        """A batch bundle with some tables swapped for other DataFrames. The others are not sampled again."""
+        swapped = self.subset(**frames)
+        swapped._sample = cache(lambda name: swapped._find_hot_keys(name) if name in frames else self._sample(name))
+        return swapped
+
+    def subset(self, **frames: DataFrame) -> Tables:
+        """Like ``replace``, for DataFrames that hold some of a table's rows, and so have no other hot keys."""
         unknown = frames.keys() - EXTRACTS.keys()
         if unknown:
             raise ValueError(f"not billing tables: {', '.join(sorted(unknown))}")
-        return Tables(lambda name: frames[name] if name in frames else self[name], self.codes)
+        narrowed = Tables(lambda name: frames[name] if name in frames else self[name], self.codes)
+        narrowed._sample = self._sample
+        return narrowed
+
+    def _find_hot_keys(self, name: str) -> list[HotKeys]:
+        return hot_keys_of(self[name], EXTRACTS[name].links)
 
 
 Source = str | Tables

@@ -1,5 +1,6 @@
 """Checks that an extract has the columns, types and key that the jobs rely on."""
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -7,9 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from orderbook.sources.schemas import EXTRACTS
+from orderbook.sources.schemas import EXTRACTS, ID, INT, MOMENT, MONEY, TEXT
 from orderbook.sources.tables import Tables, extract_path
 
 
@@ -40,6 +41,30 @@ def check_schema(name: str, found: StructType) -> None:
         raise ExtractError(f"{name}: {'; '.join(problems)}")
 
 
+def check_every_file(spark: SparkSession, folder: str, name: str) -> None:
+    """Fail if any file with rows lacks a declared column, which would otherwise be read as nulls.
+
+    Spark is told to fill in a missing column with a random value far outside those of real data.
+    Executors then look for that value, and Parquet's statistics spare them most of each sound file.
+    """
+    number = secrets.randbelow(2**30)
+    markers = {
+        ID: f"{number - 2**63}L",
+        INT: f"{number - 2**31}",
+        MONEY: f"-999999{number:010}.99",
+        MOMENT: f"TIMESTAMP_NTZ '9999-12-30 01:02:{number % 60:02}.{number % 10**6:06}'",
+        TEXT: f"'\U0010ffff{number}'",
+    }
+    declared = EXTRACTS[name].schema
+    marked = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": markers[f.dataType]}) for f in declared]
+    is_missing = {field.name: F.col(field.name) == F.expr(markers[field.dataType]) for field in declared}
+    column = F.coalesce(*map(F.when, is_missing.values(), is_missing))
+    rows = spark.read.schema(StructType(marked)).parquet(extract_path(folder, name))
+    example = rows.where(reduce(or_, is_missing.values())).select(column, "_metadata.file_path").first()
+    if example:
+        raise ExtractError(f"{name}: column {example[0]} is missing from {example[1]}")
+
+
 def check_keys(tables: Tables) -> None:
     """Fail if any table's key is null or repeated, with one example per table."""
     offending = (_bad_keys(name, tables[name], extract.key) for name, extract in EXTRACTS.items() if extract.key)

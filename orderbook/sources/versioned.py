@@ -4,16 +4,26 @@ A version counts once Spark has marked its folder as finished, so a job that sto
 the table as it was. Finished versions are never rewritten or removed. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderbook.operators.joins import lookup
 from orderbook.sources.files import finished_folders, glob_literal
 from orderbook.sources.sinks import write_parquet
 
 DELETED = "is_deleted"
+# Ids are summed up in this many equal stretches, which are joined across their narrowest gaps into this many ranges.
+ID_STRETCHES = 4096
+ID_RANGES = 32
+
+Restriction = Callable[[DataFrame], DataFrame]
 
 
 class AppendedTable:
@@ -51,44 +61,47 @@ class AppendedTable:
 class KeyedTable:
     """A table with one row per ``key``, where a version holds only the rows that it changes.
 
-    A null key matches a null key. After ``snapshot_every`` versions the whole table is stored
-    again, so that reading it never has to go through a long history.
+    A null key matches a null key. Every ``fan_in`` versions are stored again as one, and so are every
+    ``fan_in`` of those, and so on. A read thus opens, and a row is rewritten, a logarithmic number of
+    times. Files are sorted by key, so that a read of some keys can skip most of the others.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], snapshot_every: int = 25
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fan_in: int = 8) -> None:
         self.path = path
         self._columns = schema.names
         self._key = list(key)
         self._values = [name for name in schema.names if name not in key]
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
         flagged = StructType(list(schema)).add(DELETED, "boolean")
         self._changes = AppendedTable(spark, f"{path}/changes", flagged)
-        self._snapshots = AppendedTable(spark, f"{path}/snapshots", flagged)
+        self._combined = AppendedTable(spark, f"{path}/combined_by_{fan_in}", flagged)
 
     def latest_version(self) -> int:
         """The number of the last finished version; -1 for a table that has none."""
         return max(self._changes.versions(), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest. Later commits do not affect the result."""
-        snapshot, changes = self._history(version)
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if len(snapshot + changes) > 1:
-            newest = F.max_by(F.struct(*self._values, DELETED), "version")
-            rows = rows.groupBy(*self._key).agg(newest.alias("newest")).select(*self._key, "newest.*")
-        return rows.where(~F.col(DELETED)).select(*self._columns)
+    def read(self, version: int | None = None, only: Restriction | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest. Later commits do not affect the result.
+
+        ``only`` picks rows by their key columns, before their versions are compared.
+        """
+        newest = self._newest(0, self.latest_version() if version is None else version, only)
+        return newest.where(~F.col(DELETED)).select(*self._columns)
 
     def commit(self, changes: DataFrame, version: int) -> None:
         """Upsert ``changes``, one row per key, as a new ``version``; rows flagged ``DELETED`` remove their key."""
         if version <= self.latest_version():
             raise ValueError(f"{self.path} is already at version {version} or later")
-        self._changes.append(_with_deleted_flag(changes), version)
-        if len(self._history(version)[1]) >= self._snapshot_every:
-            self._snapshots.append(_with_deleted_flag(self.read(version)), version)
+        self._changes.append(_with_deleted_flag(changes).sortWithinPartitions(*self._key), version)
+        if (first := self._first_combined_with(version)) < version:
+            # A deletion is needed only while there are older versions for it to hide a row of.
+            rows = self._newest(first, version).where(~F.col(DELETED) | F.lit(first > 0))
+            self._combined.append(rows.orderBy(*self._key), version)
+
+    def commit_once(self, changes: DataFrame, version: int) -> None:
+        """Like ``commit``, but do nothing if an earlier attempt has stored ``version``."""
+        if version > self.latest_version():
+            self.commit(changes, version)
 
     def merge(self, wanted: DataFrame) -> DataFrame:
         """Make the table equal to ``wanted`` by storing only the differences.
@@ -113,10 +126,44 @@ class KeyedTable:
         )
         return paired.select("key.*", change_type.alias("change_type"), "new.*")
 
-    def _history(self, up_to: int | None) -> tuple[list[int], list[int]]:
-        """The version of the last snapshot, if there is one, and those of the changes since."""
-        snapshot = self._snapshots.versions(up_to)[-1:]
-        return snapshot, [version for version in self._changes.versions(up_to) if version > max(snapshot, default=-1)]
+    def _newest(self, first: int, last: int, only: Restriction | None = None) -> DataFrame:
+        """The last change of each key in the versions from ``first`` to ``last``, from as few folders as can be."""
+        available, combined, single = set(self._combined.versions(last)), [], []
+        for version in reversed(self._changes.versions(last)):
+            if first <= version <= last and version in available:
+                combined.append(version)
+                last = self._first_combined_with(version) - 1
+            elif first <= version <= last:
+                single.append(version)
+        rows = self._changes.read(single).unionByName(self._combined.read(combined))
+        rows = rows if only is None else only(rows)
+        if len(single + combined) <= 1:
+            return rows
+        newest = F.max_by(F.struct(*self._values, DELETED), "version")
+        return rows.groupBy(*self._key).agg(newest.alias("newest")).select(*self._key, "newest.*")
+
+    def _first_combined_with(self, version: int) -> int:
+        span = 1
+        while (version + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return version + 1 - span
+
+
+def among(ids: DataFrame, *, spread_by: str) -> Restriction:
+    """Pick the rows that have one of ``ids``, a single column that is cheap to read, in the column of that name.
+
+    Beside the exact join, a few ranges that cover the ids are pushed to the scan.
+    """
+    (name,) = ids.columns
+    low, high = ids.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return lambda rows: rows.limit(0)
+    stretch = F.floor((F.col(name).cast("double") - low) * (ID_STRETCHES / (high - low + 1)))
+    stretches = sorted(row[1:] for row in ids.dropna().groupBy(stretch).agg(F.min(name), F.max(name)).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(stretches)]
+    ends = [low, *chain(*sorted(nlargest(ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))), high]
+    in_range = reduce(or_, map(F.col(name).between, ends[::2], ends[1::2]))
+    return lambda rows: lookup(rows.where(in_range), ids.distinct(), name, "left_semi", spread_by=spread_by)
 
 
 def _with_deleted_flag(rows: DataFrame) -> DataFrame:

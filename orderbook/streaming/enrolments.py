@@ -1,41 +1,44 @@
 """Head counts per order, kept current from enrolment links that arrive with repeats."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.sources.scratch import output_folder
+from orderbook.functions.money import or_zero
+from orderbook.sources.schemas import ID, schema_of
+from orderbook.sources.scratch import Staging, output_folder
 from orderbook.sources.tables import Source, open_tables
-from orderbook.sources.versioned import KeyedTable
+from orderbook.sources.versioned import KeyedTable, among
 from orderbook.streaming.runner import catch_up, upserting
 
+PAIR = ["doc_id", "enrolment_id"]
+COUNTS = ("n_links", "n_enrolments")
+
 
-def stream_enrolment_counts(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def stream_enrolment_counts(spark: SparkSession, source: Source, *, output_dir: str) -> DataFrame:
     """Keep each document's numbers of links and of distinct enrolments, and return the stored counts.
 
     Seen enrolments are remembered per document and enrolment, not as one set per document, so a
-    framework order's state is spread over all tasks.
+    framework order's state is spread over all tasks. Repeats are counted before they are shuffled.
     """
+    folder = output_folder(spark, output_dir)
+    seen = KeyedTable(spark, f"{folder}/seen_enrolments", schema_of(doc_id=ID, enrolment_id=ID), PAIR[::-1])
+    counts_schema = schema_of(doc_id=ID, **dict.fromkeys(COUNTS, ID))
+    counts = KeyedTable(spark, f"{folder}/enrolment_counts", counts_schema, ["doc_id"])
+
+    def revise(links: DataFrame, staging: Staging) -> DataFrame:
+        before = counts.latest_version()
+        pairs = staging.keep(links.groupBy(*PAIR).agg(F.count("*").alias("n_links")))
+        known = seen.read(before, among(pairs.select("enrolment_id"), spread_by="doc_id"))
+        first_sightings = staging.keep(pairs.select(*PAIR).dropna().join(known, PAIR, "left_anti"))
+        seen.commit_once(first_sightings, before + 1)
+        return (
+            counts.read(before, among(pairs.select("doc_id"), spread_by="version"))
+            .unionByName(pairs, allowMissingColumns=True)
+            .unionByName(first_sightings.withColumn("n_enrolments", F.lit(1)), allowMissingColumns=True)
+            .groupBy("doc_id")
+            .agg(*(or_zero(F.sum(name)).alias(name) for name in COUNTS))
+        )
+
     links = open_tables(spark, source).stream("enrolment_links").where(F.col("doc_id").isNotNull())
-    first_sightings = _thinned(links.dropna()).dropDuplicates(["doc_id", "enrolment_id"])
-    counts = (
-        links.select("doc_id", F.lit(True).alias("is_link"))
-        .unionByName(first_sightings.select("doc_id", F.lit(False).alias("is_link")))
-        .groupBy("doc_id")
-        .agg(F.count_if("is_link").alias("n_links"), F.count_if(~F.col("is_link")).alias("n_enrolments"))
-    )
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/enrolment_counts", counts.schema, key=["doc_id"])
-    catch_up(spark, upserting(counts, table))
-    return table.read()
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, since a stream's ``dropDuplicates`` shuffles every copy to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    catch_up(spark, upserting(links, counts, revise))
+    return counts.read()

@@ -10,7 +10,7 @@ from orderbook.sources.tables import Source, open_tables
 from orderbook.streaming.runner import appending, catch_up
 
 
-def stream_custom_field_checks(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def stream_custom_field_checks(spark: SparkSession, source: Source, *, output_dir: str) -> DataFrame:
     """Append new entries to ``field_checks/typed`` or ``field_checks/quarantine``; returns counts per field.
 
     Each table has a stream and a checkpoint of its own, so neither depends on how far the other got.

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderbook.config import DEFAULT_YEAR
-from orderbook.operators.joins import lookup
-from orderbook.operators.ledger import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_TYPES, STAKE_KEY, allocate, order_stakes
+from orderbook.operators.ledger import LEDGER_COLUMNS, LEDGER_TYPES, STAKE_KEY, allocate, order_stakes
 from orderbook.operators.schedule import is_unbilled, of_year
 from orderbook.sources.schemas import ID, INT, schema_of
 from orderbook.sources.scratch import Staging, output_folder
 from orderbook.sources.tables import Source, open_tables
-from orderbook.sources.versioned import KeyedTable
+from orderbook.sources.versioned import KeyedTable, among
 from orderbook.streaming.runner import catch_up, upserting
 
 # Each row also keeps the order's stake in the line, from which its shares can be worked out again.
@@ -19,7 +18,7 @@ STORED_SCHEMA = schema_of(**LEDGER_TYPES, fiscal_year=INT, structure_id=ID, n_ow
 
 
 def stream_order_ledger(
-    spark: SparkSession, source: Source, *, output_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession, source: Source, *, output_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Upsert the ledger rows that new instalments affect, and return the stored ledger.
 
@@ -28,23 +27,27 @@ def stream_order_ledger(
     rows. Documents and lines are taken as static.
     """
     tables = open_tables(spark, source)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/streamed_ledger/{year}", STORED_SCHEMA, LEDGER_KEY)
+    folder = f"{output_folder(spark, output_dir)}/streamed_ledger/{year}"
+    table = KeyedTable(spark, folder, STORED_SCHEMA, ["invoice_line_id", "order_id"])
 
     def revise(instalments: DataFrame, staging: Staging) -> DataFrame:
-        stakes = order_stakes(tables, of_year(instalments, year))
+        # Hot keys are taken from the batch, and not from all instalments that ever came.
+        current = tables.replace(instalments=staging.keep(of_year(instalments, year)))
+        stakes = order_stakes(current, current.instalments)
         if table.latest_version() >= 0:
-            stakes = _with_stored_stakes(staging.keep(stakes), table.read().select(*stakes.columns))
-        return allocate(tables, stakes)
+            stakes = _with_stored_stakes(staging.keep(stakes), table)
+        return allocate(current, stakes)
 
     catch_up(spark, upserting(tables.stream("instalments"), table, revise))
     return table.read().select(*LEDGER_COLUMNS)
 
 
-def _with_stored_stakes(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add up the new stakes and the stored ones of the same invoice lines or unbilled rows."""
-    lines = new.where(~is_unbilled()).select("invoice_line_id").distinct()
-    on_same_lines = lookup(stored.where(~is_unbilled()), lines, "invoice_line_id", "left_semi", spread_by="order_id")
-    same_unbilled = stored.where(is_unbilled()).join(new.where(is_unbilled()), "order_id", "left_semi")
+def _with_stored_stakes(new: DataFrame, table: KeyedTable) -> DataFrame:
+    """Add up the new stakes and the stored ones of the same invoice lines or unbilled rows, reading no others."""
+    same_lines = among(new.select("invoice_line_id"), spread_by="order_id")
+    same_orders = among(new.where(is_unbilled()).select("order_id"), spread_by="version")
+    on_same_lines = table.read(only=same_lines).select(*new.columns)
+    same_unbilled = table.read(only=lambda rows: same_orders(rows.where(is_unbilled()))).select(*new.columns)
     return (
         new.unionByName(on_same_lines)
         .unionByName(same_unbilled)

@@ -1,22 +1,20 @@
 """Instalments matched with their invoice lines while both arrive as streams.
 
 A stream-to-stream join would hold every row of both streams in its state for ever, with all the
-instalments of a hot line in one task. Here the lines seen so far are a Parquet table, only the
-instalments that come before their line are kept waiting, and each batch is an ordinary salted join.
-A batch scans the lines seen, so the job suits few large batches better than many small ones.
+instalments of a hot line in one task. Here the lines seen so far are a Parquet table, an instalment
+that comes before its line waits in another until the line does, and each batch is an ordinary salted
+join. Both tables are sorted by line, and a batch reads only the ranges of ids that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from orderbook.operators.joins import lookup
 from orderbook.operators.schedule import is_unbilled
 from orderbook.sources.schemas import ID, MOMENT, MONEY, schema_of
 from orderbook.sources.scratch import Staging, output_folder
-from orderbook.sources.statistics import is_small
 from orderbook.sources.tables import Source, Tables, open_tables
-from orderbook.sources.versioned import AppendedTable
+from orderbook.sources.versioned import DELETED, AppendedTable, KeyedTable, among
 from orderbook.streaming.runner import catch_up
 
 LINE_TYPES = {"invoice_line_id": ID, "invoice_id": ID, "line_amount": MONEY}
@@ -24,26 +22,42 @@ INSTALMENT_TYPES = {"instalment_id": ID, "invoice_line_id": ID, "due_ts": MOMENT
 MATCH_COLUMNS = ("instalment_id", "invoice_line_id", "invoice_id", "due_ts", "instalment_amount", "line_amount")
 
 
-def stream_invoice_matching(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def stream_invoice_matching(spark: SparkSession, source: Source, *, output_dir: str) -> DataFrame:
     """Append each instalment once, as soon as both it and its invoice line have arrived; returns all matches."""
     folder = f"{output_folder(spark, output_dir)}/invoice_matching"
-    lines = AppendedTable(spark, f"{folder}/lines", schema_of(**LINE_TYPES))
-    outcome_schema = schema_of(**INSTALMENT_TYPES | LINE_TYPES, matched=BooleanType())
-    outcomes = AppendedTable(spark, f"{folder}/instalments", outcome_schema, partition_by=["matched"])
-
-    def store(arrivals: DataFrame, batch_id: int) -> None:
-        is_line = F.col("instalment_id").isNull()
-        lines.append(arrivals.where(is_line), batch_id)
-        # A line arrives once, so a waiting instalment is released once and need not be struck off.
-        waiting = outcomes.read(outcomes.versions(batch_id - 1)).where(~F.col("matched"))
-        released = _with_line(waiting, lines.read([batch_id])).where("matched")
+    lines = KeyedTable(spark, f"{folder}/lines", schema_of(**LINE_TYPES), ["invoice_line_id"])
+    waiting = waiting_instalments(spark, output_dir)
+    matches = AppendedTable(spark, f"{folder}/matches", schema_of(**INSTALMENT_TYPES | LINE_TYPES))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Everything is read as of the batch before, so a repeated attempt comes to the same changes.
+        def stored(table: KeyedTable, arrived: DataFrame, spread_by: str) -> DataFrame:
+            only = among(arrived.select("invoice_line_id"), spread_by=spread_by) if batch_id else None
+            return table.read(batch_id - 1, only)
+
         with Staging(spark) as staging:
-            fresh = _with_line(staging.keep(arrivals.where(~is_line)), lines.read(lines.versions(batch_id)))
-            outcomes.append(released.unionByName(fresh), batch_id)
+            arrivals, is_line = staging.keep(batch), F.col("instalment_id").isNull()
+            new_lines = arrivals.where(is_line).select(*LINE_TYPES)
+            new_instalments = arrivals.where(~is_line).select(*INSTALMENT_TYPES)
+            released = stored(waiting, new_lines, "instalment_id").withColumn(DELETED, F.lit(True))
+            asking = released.unionByName(new_instalments.withColumn(DELETED, F.lit(False)))
+            known = new_lines.unionByName(stored(lines, new_instalments, "version")).withColumn("found", F.lit(True))
+            outcomes = staging.keep(lookup(asking, known, "invoice_line_id", spread_by="instalment_id"))
+
+            lines.commit_once(new_lines, batch_id)
+            waiting.commit_once(outcomes.where(F.col(DELETED) | F.col("found").isNull()), batch_id)
+            matches.append(outcomes.where("found"), batch_id)
 
     writer = _arrivals(open_tables(spark, source)).writeStream.foreachBatch(store)
     catch_up(spark, writer.option("checkpointLocation", f"{folder}/checkpoint"))
-    return outcomes.read().where("matched").select(*MATCH_COLUMNS)
+    return matches.read().select(*MATCH_COLUMNS)
+
+
+def waiting_instalments(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The instalments whose invoice line ``stream_invoice_matching`` has not seen yet."""
+    folder = f"{output_folder(spark, output_dir)}/invoice_matching/waiting"
+    # Combined often, so that released instalments soon leave the files too.
+    return KeyedTable(spark, folder, schema_of(**INSTALMENT_TYPES), ["invoice_line_id", "instalment_id"], fan_in=2)
 
 
 def _arrivals(tables: Tables) -> DataFrame:
@@ -51,12 +65,3 @@ def _arrivals(tables: Tables) -> DataFrame:
     instalments = tables.stream("instalments").where(~is_unbilled()).withColumnRenamed("amount", "instalment_amount")
     lines = tables.stream("billing_lines").select("line_id", "doc_id", "amount").toDF(*LINE_TYPES)
     return instalments.select(*INSTALMENT_TYPES).unionByName(lines, allowMissingColumns=True)
-
-
-def _with_line(instalments: DataFrame, lines: DataFrame) -> DataFrame:
-    """The instalments with the columns of their line, and whether it was ``matched`` among ``lines``."""
-    instalments = instalments.select(*INSTALMENT_TYPES)
-    candidates = lines.select(*LINE_TYPES, F.lit(True).alias("matched"))
-    if is_small(instalments) and not is_small(lines):
-        candidates = candidates.join(F.broadcast(instalments), "invoice_line_id", "left_semi")
-    return lookup(instalments, candidates, "invoice_line_id", spread_by="instalment_id").fillna({"matched": False})

@@ -21,7 +21,7 @@ ALERT_SCHEMA = schema_of(
 )
 
 
-def stream_monthly_schedule(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_schedule(spark: SparkSession, source: Source, *, output_dir: str) -> DataFrame:
     """Keep each centre's scheduled and unbilled amounts per due month, and return the stored totals."""
     tables = open_tables(spark, source)
     dated = tables.stream("instalments").where(F.col("due_ts").isNotNull())
@@ -32,7 +32,7 @@ def stream_monthly_schedule(spark: SparkSession, source: Source, *, output_dir:
     return table.read()
 
 
-def stream_overscheduled_lines(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def stream_overscheduled_lines(spark: SparkSession, source: Source, *, output_dir: str) -> DataFrame:
     """Keep an alert open for each live order line whose instalments exceed it, and return the open alerts.
 
     A negative instalment that brings the sum back withdraws the alert.

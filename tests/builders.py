@@ -46,6 +46,10 @@ def field(entity_id: int | None, field_id: int | None, value: str | None) -> dic
     return {"entity_id": entity_id, "field_id": field_id, "value": value}
 
 
+def period(order_id: int, start: str, end: str) -> list[dict]:
+    return [field(order_id, START, start), field(order_id, END, end)]
+
+
 def entry(kind: str, entry_id: int, code: str | None = None, label: str | None = None, **columns: object) -> dict:
     return {"kind": kind, "entry_id": entry_id, "code": code, "label": label, **columns}
 

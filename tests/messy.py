@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from orderbook.config import DEFAULT_STRUCTURE, DEFAULT_USER
+from orderbook.trials import SAMPLE_STRUCTURE, SAMPLE_USER
 from tests import builders as b
 
 TEXTS = [
@@ -57,7 +57,7 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
     order_ids, bill_ids = ids(150), list(range(5000, 5300))
     order_line_ids, bill_line_ids = ids(400), list(range(9000, 9800))
     party_ids, action_ids, product_ids, family_ids = ids(120), ids(20), ids(12), ids(14)
-    structure_ids, constant_ids = [DEFAULT_STRUCTURE, 1, 2, 3, 4], [1, 0, 2, 3, 4, b.SIGNED]
+    structure_ids, constant_ids = [SAMPLE_STRUCTURE, 1, 2, 3, 4], [1, 0, 2, 3, 4, b.SIGNED]
 
     def header(doc_id: int, doc_type: object) -> dict:
         return {
@@ -87,8 +87,8 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
 
     docs = [header(n, b.ORDER) for n in order_ids]
     docs += [header(n, pick([*[b.INVOICE] * 6, b.CREDIT_NOTE, b.QUOTE])) for n in bill_ids]
-    docs[0] |= b.order(order_ids[0], structure_id=DEFAULT_STRUCTURE)
-    docs[len(order_ids)] |= b.invoice(bill_ids[0], structure_id=DEFAULT_STRUCTURE)
+    docs[0] |= b.order(order_ids[0], structure_id=SAMPLE_STRUCTURE)
+    docs[len(order_ids)] |= b.invoice(bill_ids[0], structure_id=SAMPLE_STRUCTURE)
     billed_by = [link(bill_line_ids) if rng.random() < 0.75 else None for _ in range(3000)]
     values = {b.DOMAIN: DOMAIN_IDS, b.START: DATES, b.END: DATES, b.CONTRACT: AMOUNTS, 12: TEXTS, None: TEXTS}
     return {
@@ -136,6 +136,6 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
             *entries("structure", structure_ids),
         ],
         "user_structures": [
-            {"user_id": link([DEFAULT_USER, 1, 2]), "structure_id": link(structure_ids)} for _ in range(20)
+            {"user_id": link([SAMPLE_USER, 1, 2]), "structure_id": link(structure_ids)} for _ in range(20)
         ],
     }

@@ -7,21 +7,32 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from orderbook import trials
+from orderbook.jobs import Job, all_jobs
+
 # Makes small tables take the paths meant for large ones: shuffled, salted and in many partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def trial_of(name: str) -> Job:
+    """A job by name, with sample values for any parameters that it needs."""
+    return getattr(trials, name, all_jobs()[name])
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:

@@ -3,7 +3,7 @@
 import pytest
 
 from orderbook.jobs import all_jobs
-from tests.running import run_side_by_side
+from tests.running import run_side_by_side, trial_of
 
 # These return their fixed rows, with every count at zero.
 ROWS_OF_ZEROS = {"source_load": 12, "broken_references": 19, "approx_distinct_reach": 1}
@@ -12,7 +12,7 @@ ROWS_OF_ZEROS = {"source_load": 12, "broken_references": 19, "approx_distinct_re
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, extracts):
     empty = extracts()
-    return run_side_by_side(request, lambda name: all_jobs()[name](spark, empty).collect())
+    return run_side_by_side(request, lambda name: trial_of(name)(spark, empty).collect())
 
 
 @pytest.mark.parametrize("name", all_jobs())

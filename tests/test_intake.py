@@ -13,7 +13,7 @@ from orderbook.plans.ledger.amounts import order_year_ledger
 from orderbook.plans.report.parts import custom_fields_typed
 from orderbook.sources.schemas import EXTRACTS
 from orderbook.sources.validation import ExtractError
-from tests.builders import entry, line
+from tests.builders import add_file, entry, line
 from tests.compare import rows
 
 
@@ -34,11 +34,32 @@ def test_loaded_tables_equal_the_extracts_also_after_a_rerun(spark, messy, tmp_p
         ("part-1", {"doc_id": ["1"], "action_id": [2]}, "action_links: its files .* conflicting types"),
     ],
 )
-def test_a_wrong_shape_is_named(spark, extracts, file, columns, message):
+def test_a_wrong_shape_is_named(spark, extracts, tmp_path, file, columns, message):
     source = extracts()
     pq.write_table(pa.table(columns), Path(source, "action_links.parquet", f"{file}.parquet"))
     with pytest.raises(ExtractError, match=message):
-        source_load(spark, source)
+        source_load(spark, source, output_dir=str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("instalments", "invoice_line_id"),
+        ("instalments", "amount"),
+        ("instalments", "due_ts"),
+        ("billing_docs", "disabled"),
+        ("custom_fields", "value"),
+    ],
+)
+def test_a_column_missing_from_one_file_is_named_before_anything_is_written(spark, extracts, tmp_path, table, column):
+    key = EXTRACTS[table].schema.names[0]
+    source = extracts(**{table: [{key: 1}]})
+    add_file(source, table, [{key: 2}])
+    second = Path(source, f"{table}.parquet", "part-1.parquet")
+    pq.write_table(pq.read_table(second).drop_columns(column), second)
+    with pytest.raises(ExtractError, match=f"{table}: column {column} is missing from .*/part-1.parquet"):
+        source_load(spark, source, output_dir=str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
 
 
 @pytest.mark.parametrize(

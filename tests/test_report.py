@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderbook import Tables
+from orderbook import Tables, trials
 from orderbook.operators.report import MalformedFieldError, yearly_report
 from orderbook.plans.audits.bridges import report_bridge
 from orderbook.plans.listings.orders import orders_by_product
@@ -70,9 +70,12 @@ def test_a_structure_replaces_the_users_grants(report):
 
 
 def test_neither_structure_nor_user_is_rejected(spark, messy):
-    for job in (yearly.order_report_user, parts.scope_structures):
-        with pytest.raises(ValueError, match="structure or a user"):
-            job(spark, messy, user=None)
+    for job in (
+        yearly.order_report_structure, yearly.order_report_user, yearly.order_report_collated, parts.scope_structures
+    ):
+        for scope in ({}, {"user": None}):
+            with pytest.raises(ValueError, match="structure or a user"):
+                job(spark, messy, **scope)
 
 
 def test_null_year_gives_no_rows(report):
@@ -203,7 +206,7 @@ def test_strict_report_ignores_orders_that_are_left_out_anyway(book, report):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", [yearly.order_report_user, orders_by_product])
+@pytest.mark.parametrize("job", [trials.order_report_user, orders_by_product])
 def test_rows_are_sorted_by_code_point_with_nulls_first(spark, messy, job):
     keys = [(row.product_code, row.order_ref) for row in job(spark, messy).collect()]
     assert len(set(keys)) > 10
@@ -230,6 +233,12 @@ def test_collated_report_merges_case_and_trailing_spaces_but_not_accents(spark,
     assert rows(exact.where("order_ref = 'C01'"), "scheduled") == [(100,)] * 6
 
 
+def test_collated_report_can_be_strict(spark, extracts, book):
+    set_field(book, 1, CONTRACT, "see the agreement")
+    with pytest.raises(MalformedFieldError):
+        yearly.order_report_collated(spark, extracts(**book), user=1, strict=True)
+
+
 def test_bridge_ends_at_the_total_of_the_centres_report(spark, extracts, book):
     set_field(book, 1, CONTRACT, "5", "5", "6")
     reported = sum(row[2] or 0 for row in NORTH_2024) + 200

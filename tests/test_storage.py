@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderbook.plans.analytics.linkage import billing_clusters
+from orderbook.plans.models.domains import activity_domain_suggestion
 from orderbook.sources.schemas import ID, TEXT, schema_of
-from orderbook.sources.scratch import Staging, output_folder, scratch_folder
+from orderbook.sources.scratch import Staging, output_folder, scratch_folder, scratch_scope
 from orderbook.sources.sinks import read_csv, write_csv
 from orderbook.sources.versioned import AppendedTable, KeyedTable
 from tests.compare import rows
@@ -28,6 +30,15 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own(spark):
     assert set(shared.iterdir()) == before
 
 
+@pytest.mark.parametrize("job", [activity_domain_suggestion, billing_clusters])
+def test_nothing_is_left_once_a_jobs_result_is_released(spark, messy, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        assert job(spark, messy).count() > 0
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -45,8 +56,8 @@ def test_appending_a_version_again_changes_nothing(spark, tmp_path):
     assert rows(table.read()) == [(1, "first", 0), (1, "second", 1)]
 
 
-def test_keyed_table_replays_its_changes_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+def test_keyed_table_replays_its_changes_across_combined_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=2)
     states = [
         [(None, "a"), (1, "b"), (2, None)],
         [(None, "A"), (2, None)],

@@ -1,18 +1,24 @@
 """Stored ledgers and delivered reports: layout, order, reruns and restarts."""
 
 import csv
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from orderbook.operators.report import REPORT_COLUMNS, MalformedFieldError
+from orderbook.plans.intake.splitting import centre_extracts, open_centre_extract
 from orderbook.plans.ledger.amounts import order_year_ledger
+from orderbook.plans.ledger.closing import year_end_cutoff
 from orderbook.plans.ledger.storage import ledger_backfill, merge_ledger, merged_ledger_table
 from orderbook.plans.report.delivery import order_report_every_structure, order_report_export
 from orderbook.plans.report.yearly import order_report_structure, order_report_user
-from orderbook.sources.sinks import read_csv
-from tests.builders import instalment, invoice, line
+from orderbook.sources.sinks import read_csv, write_parquet
+from orderbook.trials import SAMPLE_STRUCTURE, SAMPLE_USER
+from tests.builders import END, START, field, instalment, invoice, line, numbered, order
 from tests.compare import nulls_first, rows
 from tests.worked_example import worked_example
 
@@ -44,6 +50,29 @@ def test_backfill_completes_after_a_stop(spark, extracts, tmp_path):
     assert rows(ledger_backfill(spark, source, output_dir=str(tmp_path))) == complete
 
 
+@pytest.mark.parametrize("only_year", [None, 2024])
+def test_a_failure_while_writing_leaves_the_earlier_ledger(spark, extracts, tmp_path, monkeypatch, only_year):
+    source = extracts(**worked_example())
+    complete = ledger_backfill(spark, source, output_dir=str(tmp_path))
+    expected = rows(complete)
+
+    def fail_in_the_last_stage(ledger, *where):
+        write_parquet(ledger.repartition(2).where("assert_true(rand() > 1, 'disk is full') is null"), *where)
+
+    monkeypatch.setattr("orderbook.plans.ledger.storage.write_parquet", fail_in_the_last_stage)
+    with pytest.raises(PySparkException, match="disk is full"):
+        ledger_backfill(spark, source, output_dir=str(tmp_path), only_year=only_year)
+    assert rows(spark.read.parquet(f"{tmp_path}/ledger"), *complete.columns) == expected
+    assert list(tmp_path.rglob("_pending*")) == []
+
+
+def test_a_replaced_result_is_kept(spark, extracts, tmp_path):
+    n_rows = ledger_backfill(spark, extracts(**worked_example()), output_dir=str(tmp_path)).count()
+    assert ledger_backfill(spark, extracts(), output_dir=str(tmp_path)).count() == 0
+    (earlier,) = tmp_path.glob("_replaced/*/ledger")
+    assert spark.read.parquet(str(earlier)).count() == n_rows
+
+
 def test_a_folder_that_holds_anything_else_is_never_replaced(spark, extracts, tmp_path):
     notes = tmp_path / "ledger" / "notes.txt"
     notes.parent.mkdir()
@@ -109,7 +138,7 @@ def test_a_delivery_replaces_its_own_year_only(spark, extracts, tmp_path):
     assert rows(delivered) == [(2023, 10, 1), (2024, 20, 13)]
 
 
-@pytest.mark.parametrize("job", [order_report_every_structure, order_report_export])
+@pytest.mark.parametrize("job", [order_report_every_structure, partial(order_report_export, user=SAMPLE_USER)])
 def test_a_strict_delivery_stops_before_writing(spark, messy, tmp_path, job):
     with pytest.raises(MalformedFieldError):
         job(spark, messy, output_dir=str(tmp_path), strict=True)
@@ -119,11 +148,11 @@ def test_a_strict_delivery_stops_before_writing(spark, messy, tmp_path, job):
 @pytest.mark.usefixtures("as_if_large")
 def test_exported_files_hold_the_whole_report_in_order_also_after_a_stop(spark, messy, tmp_path):
     year_folder = tmp_path / "export/year=2024"
-    totals = rows(order_report_export(spark, messy, output_dir=str(tmp_path)))
+    totals = rows(order_report_export(spark, messy, output_dir=str(tmp_path), user=SAMPLE_USER))
     as_if_stopped_halfway(year_folder)
-    assert rows(order_report_export(spark, messy, output_dir=str(tmp_path))) == totals
+    assert rows(order_report_export(spark, messy, output_dir=str(tmp_path), user=SAMPLE_USER)) == totals
 
-    report = order_report_user(spark, messy)
+    report = order_report_user(spark, messy, user=SAMPLE_USER)
     assert rows(read_csv(str(year_folder), like=report)) == rows(report)
     folders = list(year_folder.glob("structure=*"))
     assert len(folders) == len(totals)
@@ -135,3 +164,39 @@ def test_exported_files_hold_the_whole_report_in_order_also_after_a_stop(spark,
                 assert tuple(reader.fieldnames) == REPORT_COLUMNS
                 codes += [row["product_code"] for row in reader]
         assert codes == sorted(codes)
+
+
+def test_a_centres_extract_reproduces_its_reports_also_after_a_rerun(spark, extracts, messy, tmp_path):
+    centre_extracts(spark, extracts(**worked_example()), output_dir=str(tmp_path))
+    counts = centre_extracts(spark, messy, output_dir=str(tmp_path))
+    assert counts.where("structure_id = 10").isEmpty()
+    for structure, year in ((SAMPLE_STRUCTURE, 2024), (2, 2023)):
+        own_extract = open_centre_extract(spark, str(tmp_path), structure)
+        from_extract, from_all = (
+            rows(order_report_structure(spark, source, year=year, structure=structure))
+            for source in (own_extract, messy)
+        )
+        assert from_extract == from_all != []
+
+
+def test_closing_sets_days_passed_against_invoices_and_replaces_its_own_year(spark, extracts, tmp_path):
+    periods = {1: ("30/12/2024", "6/1/2025"), 2: ("1/1/2025", "2/1/2025"), 3: ("2/6/2024", "1/6/2024")}
+    source = extracts(
+        billing_docs=[*(order(n, total_amount="100.02") for n in periods), order(4, disabled=1), invoice(9)],
+        billing_lines=[*(line(n, n) for n in periods), *(line(90 + n, 9, 10) for n in periods)],
+        instalments=numbered([*(instalment(n, 90 + n, 1) for n in periods), instalment(1, 91, 2, "2025-01-01")]),
+        custom_fields=[
+            field(n, *value) for n, dates in periods.items() for value in zip((START, END), dates, strict=True)
+        ],
+    )
+    close = partial(year_end_cutoff, spark, source, output_dir=str(tmp_path))
+    assert rows(close(year=2025), "earned", "invoiced") == [
+        (None, 10), (Decimal("100.02"), 10), (Decimal("100.02"), 10)
+    ]
+    for _ in range(2):
+        assert rows(close(year=2024)) == [
+            (1, 10, Decimal("25.01"), Decimal("3.33"), Decimal("21.68"), 0),
+            (2, 10, 0, 10, 0, 10),
+            (3, 10, None, 10, None, None),
+        ]
+    assert rows(spark.read.parquet(f"{tmp_path}/closing").groupBy("fiscal_year").count()) == [(2024, 3), (2025, 3)]

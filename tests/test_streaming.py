@@ -11,7 +11,7 @@ from orderbook.crosscheck import sql_for
 from orderbook.jobs import all_jobs
 from orderbook.sources.versioned import AppendedTable
 from orderbook.streaming.ledger import stream_order_ledger
-from orderbook.streaming.matching import stream_invoice_matching
+from orderbook.streaming.matching import stream_invoice_matching, waiting_instalments
 from orderbook.streaming.runner import STATE_SETTINGS
 from orderbook.streaming.schedules import stream_overscheduled_lines
 from tests.builders import add_file, instalment, invoice, line, numbered, order
@@ -61,35 +61,67 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, extracts, tmp_path, name,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_matching_resumes_after_failing_between_its_two_tables(spark, extracts, tmp_path, monkeypatch):
+def test_matching_resumes_after_failing_between_its_tables(spark, extracts, tmp_path, monkeypatch):
     source = extracts(instalments=numbered([instalment(1, 5, 10), instalment(1, 6, 20)]))
     assert stream_invoice_matching(spark, source, output_dir=str(tmp_path)).count() == 0
     add_file(source, "billing_lines", [line(5, None)])
 
     append = AppendedTable.append
 
-    def append_only_lines(table, new_rows, version):
-        if "matched" in new_rows.columns:
+    def append_no_matches(table, new_rows, version):
+        if table._path.endswith("matches"):
             raise OSError("storage is away")
         append(table, new_rows, version)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
-        patch.setattr(AppendedTable, "append", append_only_lines)
+        patch.setattr(AppendedTable, "append", append_no_matches)
         stream_invoice_matching(spark, source, output_dir=str(tmp_path))
     matches = stream_invoice_matching(spark, source, output_dir=str(tmp_path))
     assert rows(matches, "instalment_id", "invoice_line_id", "invoice_id", "line_amount") == [(1, 5, None, None)]
 
 
-def test_a_small_batch_is_matched_against_a_long_history_of_lines(spark, extracts):
+def test_a_small_batch_is_matched_against_a_long_history_of_lines(spark, extracts, tmp_path):
     source = extracts(
         billing_lines=[line(n, n // 2, n) for n in range(20_000)],
         instalments=numbered([instalment(1, 15, 1), instalment(1, 15, 2), instalment(1, -1, 3)]),
     )
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        matches = stream_invoice_matching(spark, source)
+        matches = stream_invoice_matching(spark, source, output_dir=str(tmp_path))
     assert rows(matches, "instalment_id", "invoice_id", "line_amount") == [(1, 7, 15), (2, 7, 15)]
 
 
+def test_over_many_batches_the_waiting_set_shrinks_and_a_late_batch_reads_little(spark, extracts, tmp_path):
+    rng, output, n_batches, size = random.Random(0), str(tmp_path), 32, 20_000
+    source = extracts()
+    add_file(source, "instalments", numbered([instalment(1, batch * size, batch) for batch in range(n_batches)]))
+    for batch in range(1, n_batches):
+        ids = range(batch * size, (batch + 1) * size)
+        add_file(source, "billing_lines", [line(line_id, rng.getrandbits(62)) for line_id in ids])
+
+    def run():
+        return stream_invoice_matching(spark, Tables.from_folder(spark, source, files_per_batch=1), output_dir=output)
+
+    assert run().count() == n_batches - 1
+    waiting = waiting_instalments(spark, output)
+    assert [waiting.read(version).count() for version in (1, 10, 20, 31)] == [31, 22, 12, 1]
+    assert spark.read.parquet(*waiting.read().inputFiles()).count() == 1
+
+    def bytes_read():
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    add_file(
+        source, "instalments", numbered([instalment(1, 2 * size + 5, 1), instalment(1, 30 * size, 2)], first_id=100)
+    )
+    # Vectored reads go uncounted.
+    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = bytes_read()
+        matches = run()
+        n_bytes = bytes_read() - before
+    stored_lines = tmp_path.glob("invoice_matching/lines/changes/*/*.parquet")
+    assert size < n_bytes < sum(file.stat().st_size for file in stored_lines) / 4
+    assert matches.count() == n_batches + 1
+
+
 def test_a_further_instalment_revises_only_the_rows_of_its_line(spark, extracts, tmp_path):
     source = extracts(
         billing_docs=[order(1), order(2), invoice(3, paid_amount=60)],
