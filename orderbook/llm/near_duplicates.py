@@ -25,7 +25,7 @@ from orderbook.sources.statistics import shuffle_partitions
 
 NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 # A block holds about this many texts or this many bytes, whichever comes first.
-BLOCK_TEXTS = 128
+BLOCK_TEXTS = 64
 BLOCK_BYTES = 2**20
 # How many shingles enter one matrix product.
 PRODUCT_WIDTH = 2**13

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderbook.llm.batches import ship_package, text_slices
 from orderbook.llm.corpus import whole_text
 from orderbook.llm.words import ODD_MULTIPLIER, bounds_of, mix, places_within, split_words
+from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
 from orderbook.sources.statistics import PIECE_SHARE, SAMPLE_FRACTION, shuffle_partitions
 
@@ -29,12 +30,13 @@ PARTS = 3
 # Bands of this width need the fewest signatures at a similarity of 0.8. They affect no result.
 FIRST_BAND_TOP = 16
 BAND_GROWTH = 1.6
+N_BANDS = 64
 # Partitions beyond the minimum, as a factor and a number. They let a set pass over its most common signatures.
 SPARE_FACTOR = 1.15
 SPARE_PARTITIONS = 3
 # A signature that occurs less often than this in the sample is never salted.
 HOT_SAMPLE_COUNT = 20
-# Signatures outweigh their texts. They are counted in this many passes, each of which shuffles its share only.
+# Signatures outweigh their texts. The bands take turns in this many passes, so that only a part is on disk at a time.
 COUNTING_PASSES = 2
 
 
@@ -56,7 +58,7 @@ class Similarity:
     @cached_property
     def band_tops(self) -> np.ndarray:
         """The largest set size of each band, up to beyond any text that a row can hold."""
-        return (FIRST_BAND_TOP * BAND_GROWTH ** np.arange(50)).astype(np.int64)
+        return (FIRST_BAND_TOP * BAND_GROWTH ** np.arange(N_BANDS)).astype(np.int64)
 
     def largest_partner(self, size: np.ndarray) -> np.ndarray:
         """The size of the largest set that one of this size can be linked to."""
@@ -88,49 +90,62 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def candidate_links(docs: DataFrame, similarity: Similarity, n_passes: int = COUNTING_PASSES) -> DataFrame:
     """Edges ``(a, b)`` that connect the ``xxhash64`` of any two linked texts, and of few others.
 
-    Each text is tied to the leader of its rarest signatures: the lowest text that has the signature.
-    So a signature makes as many edges as it has texts, and never their pairs.
+    Each text follows the leaders of its rarest signatures, and the followers of a leader are tied to
+    the lowest of them. So a signature makes as many edges as it has texts, and never their pairs.
     """
     with Staging(docs.sparkSession) as staging, short_lived_shuffles(docs.sparkSession):
         hot = staging.keep(_hot_signatures(docs, similarity))
-        passes = (signatures(docs, similarity, number, n_passes) for number in range(n_passes))
-        shared = reduce(DataFrame.union, [staging.keep(_shared_signatures(signed, hot)) for signed in passes])
-        return staged(_rarest(shared).select(F.col("owner").alias("a"), F.col("leader").alias("b")).distinct())
 
+        def followers_in(bands: range) -> DataFrame:
+            rarest = _rarest(_shared_signatures(signatures(docs, similarity, bands), hot))
+            return staging.keep(rarest.select("owner", "leader").distinct())
 
-def signatures(docs: DataFrame, similarity: Similarity, share: int = 0, n_shares: int = 1) -> DataFrame:
-    """One row per ``signature`` of each text, whose ``xxhash64`` is the ``owner``.
+        passes = [followers_in(range(first, N_BANDS, n_passes)) for first in range(n_passes)]
+        followers = reduce(DataFrame.union, passes)
+        lowest = followers.groupBy("leader").agg(F.min("owner").alias("b"))
+        tied = lookup(followers, lowest, "leader", "inner", spread_by="owner").select(F.col("owner").alias("a"), "b")
+        return staged(tied.where(F.col("a") != F.col("b")))
 
-    ``n_partitions`` identifies the band, and a signature's remainder by it is its partition. Spoiling
-    all signatures would take two differences a partition; ``surplus`` is by how many that exceeds
-    what a linked text may have. ``share`` picks one of ``n_shares`` parts of the signatures by value.
+
+def signatures(docs: DataFrame, similarity: Similarity, bands: range = range(N_BANDS)) -> DataFrame:
+    """One row per ``signature`` of each ``signing``, which is a row's text in one of ``bands``.
+
+    To keep these rows small, what they have in common is on one more row with a ``header``: the text's
+    ``xxhash64`` as ``owner``; ``n_partitions``, by which a signature's remainder is its partition; and
+    the ``surplus`` of the differences that would spoil all signatures over those that a link allows.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                for signed in _sign_slice(batch["text"][part], batch["owner"][part].to_numpy(), similarity):
-                    yield signed.filter((signed["signature"].to_numpy() >> 32) % n_shares == share)
+                yield from _sign_slice(batch[part], similarity, bands)
 
     ship_package(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"), F.xxhash64(whole_text()).alias("owner"))
-    return texts.mapInArrow(sign, "signature long, owner long, n_partitions long, surplus long")
+    # Sorted first, so that a task that is run again gives each text the same number.
+    numbered = texts.sortWithinPartitions("owner").withColumn("serial", F.monotonically_increasing_id())
+    header = "struct<owner long, n_partitions int, surplus int>"
+    return numbered.mapInArrow(sign, f"signature long, signing long, header {header}")
 
 
-def _sign_slice(texts: pa.Array, owners: np.ndarray, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    shingles, sizes = shingle_sets(texts, similarity.shingle_words)
+def _sign_slice(rows: pa.RecordBatch, similarity: Similarity, bands: range) -> Iterator[pa.RecordBatch]:
+    shingles, sizes = shingle_sets(rows["text"], similarity.shingle_words)
     largest_partner = similarity.largest_partner(sizes)
-    band = np.searchsorted(similarity.band_tops, sizes)
-    last_band = np.searchsorted(similarity.band_tops, largest_partner)
-    while (signed := (sizes > 0) & (band <= last_band)).any():
+    first_band, last_band = np.searchsorted(similarity.band_tops, [sizes, largest_partner])
+    for step in range((last_band - first_band).max() + 1):
+        band = first_band + step
+        signed = (sizes > 0) & (band <= last_band) & np.isin(band, bands)
         top = similarity.band_tops[band[signed]]
         n_partitions = (similarity.max_differences(top, top) * SPARE_FACTOR / 2).astype(np.int64) + 1 + SPARE_PARTITIONS
-        allowed = similarity.max_differences(sizes[signed], np.minimum(largest_partner[signed], top))
+        surplus = 2 * n_partitions - similarity.max_differences(sizes[signed], np.minimum(largest_partner[signed], top))
+        signing = (rows["serial"].to_numpy() * N_BANDS + band)[signed]
+
+        facts = [rows["owner"].filter(signed), n_partitions.astype(np.int32), surplus.astype(np.int32)]
+        header = pa.StructArray.from_arrays(facts, ["owner", "n_partitions", "surplus"])
+        yield pa.record_batch({"signature": pa.nulls(len(header), pa.int64()), "signing": signing, "header": header})
         values = _subset_hashes(shingles[np.repeat(signed, sizes)], sizes[signed], n_partitions)
-        per_set = {"owner": owners[signed], "n_partitions": n_partitions, "surplus": 2 * n_partitions - allowed}
-        repeated = {name: np.repeat(column, PARTS * n_partitions) for name, column in per_set.items()}
-        yield pa.record_batch({"signature": values, **repeated})
-        band = band + 1
+        signing = np.repeat(signing, PARTS * n_partitions)
+        yield pa.record_batch({"signature": values, "signing": signing, "header": pa.nulls(len(values), header.type)})
 
 
 def _subset_hashes(shingles: np.ndarray, sizes: np.ndarray, n_partitions: np.ndarray) -> np.ndarray:
@@ -152,33 +167,30 @@ def _hot_signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     Any signature beyond those fills under a tenth of a partition. No link depends on the sample.
     """
-    counts = signatures(docs.sample(SAMPLE_FRACTION, seed=0), similarity).groupBy("signature").count()
+    counts = signatures(docs.sample(SAMPLE_FRACTION, seed=0), similarity).groupBy("signature").count().dropna()
     most = round(shuffle_partitions(docs.sparkSession) / PIECE_SHARE)
     frequent = counts.where(F.col("count") >= HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "signature").limit(most)
     return frequent.select(F.col("signature").alias("hot_signature"))
 
 
 def _shared_signatures(signed: DataFrame, hot: DataFrame) -> DataFrame:
-    """The signatures that different texts have in common, with their ``frequency`` and ``leader``.
+    """The headers, and the signatures that occur more than once, with their ``frequency`` and a ``leader``.
 
-    A hot signature is spread by its owners. It is not counted but ranked last, and is its own leader.
+    The leader is the signature's lowest signing. A hot signature is spread over all tasks instead:
+    it is not counted but ranked last, and is its own leader.
     """
-    is_hot = F.col("hot_signature").isNotNull()
-    bucket = F.when(is_hot, F.xxhash64("signature", "owner", F.spark_partition_id())).otherwise(F.col("signature"))
-    bucketed = signed.join(F.broadcast(hot), F.col("signature") == F.col("hot_signature"), "left").select(
-        "owner", "n_partitions", "surplus", "hot_signature", bucket.alias("bucket")
-    )
+    goes_alone = F.col("hot_signature").isNotNull() | F.col("header").isNotNull()
+    bucket = F.when(goes_alone, F.xxhash64("signature", "signing")).otherwise(F.col("signature"))
+    marked = signed.join(F.broadcast(hot), F.col("signature") == F.col("hot_signature"), "left")
     sharers = Window.partitionBy("bucket")
-    counted = bucketed.withColumns(
-        {
-            "frequency": F.when(is_hot, 2**62).otherwise(F.count("*").over(sharers)),
-            "leader": F.coalesce("hot_signature", F.min("owner").over(sharers)),
-            "last_owner": F.max("owner").over(sharers),
-        }
+    counted = marked.select("header", "hot_signature", bucket.alias("bucket"), "signing").select(
+        "header",
+        "signing",
+        F.coalesce("hot_signature", "bucket").alias("signature"),
+        F.when(goes_alone, 2**62).otherwise(F.count("*").over(sharers)).alias("frequency"),
+        F.coalesce("hot_signature", F.min("signing").over(sharers)).alias("leader"),
     )
-    shared = counted.where(F.col("leader") != F.col("last_owner"))
-    signature = F.coalesce("hot_signature", "bucket").alias("signature")
-    return shared.select("owner", "n_partitions", "surplus", signature, "frequency", "leader").distinct()
+    return counted.where(F.col("frequency") > 1)
 
 
 def _rarest(shared: DataFrame) -> DataFrame:
@@ -187,15 +199,14 @@ def _rarest(shared: DataFrame) -> DataFrame:
     All texts rank signatures alike, so the rarest one that two linked texts share is kept by both.
     Signatures of boilerplate fall away, and a text that shares too little keeps none.
     """
-    one_set = ["owner", "n_partitions", "surplus"]
+    own = Window.partitionBy("signing")
+    headed = shared.withColumn("own", F.first("header", ignorenulls=True).over(own)).where(F.col("header").isNull())
     commonest_first = [F.desc("frequency"), F.desc("signature")]
-    in_partition = Window.partitionBy(*one_set, F.col("signature") % F.col("n_partitions")).orderBy(*commonest_first)
+    in_partition = Window.partitionBy("signing", F.col("signature") % F.col("n_partitions")).orderBy(*commonest_first)
     # A partition is one difference easier to spoil without its first signature, and again without its last.
-    protection = F.row_number().over(in_partition).isin(1, PARTS).cast("int")
-    given_up = F.sum("protection").over(Window.partitionBy(*one_set).orderBy(*commonest_first))
     return (
-        shared.repartition("owner")
-        .withColumn("protection", protection)
-        .withColumn("given_up", given_up)
+        headed.select("signing", "signature", "frequency", "leader", "own.*")
+        .withColumn("protection", F.row_number().over(in_partition).isin(1, PARTS).cast("int"))
+        .withColumn("given_up", F.sum("protection").over(own.orderBy(*commonest_first)))
         .where(F.col("given_up") >= F.col("surplus"))
     )
