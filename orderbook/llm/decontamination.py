@@ -107,7 +107,8 @@ def _search_shard(benchmark: Broadcast, window_words: int, texts: pa.Array) -> t
     found = maximal_matches(symbols, block.symbols, suffixes, np.repeat(shortest, n_suffixes))
 
     in_shard, in_block, lengths = found[np.argsort(found[:, 0])].T
-    item, text = np.searchsorted(item_starts, in_block, "right") - 1, np.searchsorted(text_starts, in_shard, "right") - 1
+    item = np.searchsorted(item_starts, in_block, "right") - 1
+    text = np.searchsorted(text_starts, in_shard, "right") - 1
     fields = [block.item_ids.take(item), in_block - item_starts[item], in_shard - text_starts[text], lengths]
     matches = pa.StructArray.from_arrays(fields, MATCH_FIELDS)
     return words.counts, as_lists(matches, np.searchsorted(in_shard, text_starts))

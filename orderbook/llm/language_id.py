@@ -52,7 +52,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     Repeated rows get the same answer. Input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    return with_text_columns(docs, lambda texts: _identify(shared.value, texts), "lang_pred string, score double", SLICE_BYTES)
+    schema = "lang_pred string, score double"
+    return with_text_columns(docs, lambda texts: _identify(shared.value, texts), schema, SLICE_BYTES)
 
 
 def learn_languages(

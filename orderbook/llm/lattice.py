@@ -1,6 +1,7 @@
 """All ways to cut words into the pieces of a vocabulary, and sums over them."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 
@@ -43,7 +44,7 @@ class Lattice:
             begins, piece = start[piece >= 0], piece[piece >= 0]
             cuts = np.flatnonzero(np.diff(place[begins], prepend=-1, append=-1)).tolist()
             sources = node[begins]
-            groups += [(place[begins[a]], length, sources[a:b], piece[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+            groups += [(place[begins[low]], length, sources[low:high], piece[low:high]) for low, high in pairwise(cuts)]
 
             has_room = room[start] > length
             start, step = start[has_room], state[has_room] * 256 + data[start[has_room] + length]

@@ -75,7 +75,8 @@ def _located(matches: DataFrame) -> DataFrame:
 def _patterns() -> Column:
     """The lexical contexts of a mention, such as ``"at _"``, ``"me at _"`` and ``"at _ today"``."""
     before, after = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after"))
-    second_last, last, following = F.try_element_at(before, F.lit(-2)), F.try_element_at(before, F.lit(-1)), F.get(after, 0)
+    second_last, last = (F.try_element_at(before, F.lit(from_end)) for from_end in (-2, -1))
+    following = F.get(after, 0)
     slot, space = F.lit(" _"), F.lit(" ")
     patterns = [F.concat(last, slot), F.concat(second_last, space, last, slot), F.concat(last, slot, space, following)]
     return F.array_compact(F.array(*patterns))

@@ -65,7 +65,8 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
             for part in text_slices(batch["text"], COUNTING_SLICE_BYTES):
                 keys, counts = np.unique(ngram_keys(batch["text"][part], order)[0], return_counts=True)
                 shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
-                lists = (as_lists(values, bounds_of(sizes)) for values in (keys.view(np.int64), counts.astype(np.int32)))
+                bounds = bounds_of(sizes)
+                lists = as_lists(keys.view(np.int64), bounds), as_lists(counts.astype(np.int32), bounds)
                 yield pa.record_batch([shards.astype(np.int32), *lists], ["shard", "keys", "counts"])
 
     ship_package(docs.sparkSession)
@@ -74,7 +75,8 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramCounts:
     )
     by_shard = partial_counts.repartitionById(shuffle_partitions(docs.sparkSession), "shard").groupBy("shard")
     with short_lived_shuffles(docs.sparkSession):
-        shards = staged(by_shard.applyInArrow(_fill_shard, "shard int, bits binary, tokens array<long>, counts array<long>"))
+        schema = "shard int, bits binary, tokens array<long>, counts array<long>"
+        shards = staged(by_shard.applyInArrow(_fill_shard, schema))
     tokens_in_shard = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = shards.agg(F.sum(tokens_in_shard), F.sum(F.size("counts")), F.sum(F.length("bits"))).first()
     return NgramCounts(shards, n_shards, order, n_documents, *(total or 0 for total in totals))
@@ -108,4 +110,5 @@ def _fill_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     keys, counts = (column.to_numpy() for column in merged(parts).select(["key", "count"]).columns)
     is_token = keys % 2 == 0
     bits = build_shard(keys.view(np.uint64), counts)
-    yield pa.record_batch({"shard": pa.array(shard), "bits": [bits], "tokens": [keys[is_token]], "counts": [counts[is_token]]})
+    token_counts = {"tokens": [keys[is_token]], "counts": [counts[is_token]]}
+    yield pa.record_batch({"shard": pa.array(shard), "bits": [bits], **token_counts})

@@ -74,7 +74,8 @@ def discover_values(mentions: DataFrame, bootstrap: Bootstrap, staging: Staging)
         trusted = staging.keep(_trusted_patterns(rated, bootstrap))
         if n_trusted == (n_trusted := trusted.count()):
             break
-        vouched = lookup(edges.where(~F.col("is_seed")), trusted, "pattern", "inner", spread_by="value", hot=hot_patterns)
+        unknown = edges.where(~F.col("is_seed"))
+        vouched = lookup(unknown, trusted, "pattern", "inner", spread_by="value", hot=hot_patterns)
         all_wrong = F.exp(_exact_sum(F.log1p(-F.col("reliability"))))
         values = staging.keep(vouched.groupBy("value").agg((bootstrap.decay * (1 - all_wrong)).alias("confidence")))
     return values
@@ -102,7 +103,8 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         mentions = staging.keep(find_mentions(docs))
         seeds = mentions.where(_is_seed(bootstrap)).withColumn("confidence", F.lit(1.0))
         values = discover_values(mentions, bootstrap, staging)
-        discovered = lookup(mentions.where(~_is_seed(bootstrap)), values, "value", "inner", spread_by=["digest", "start"])
+        candidates = mentions.where(~_is_seed(bootstrap))
+        discovered = lookup(candidates, values, "value", "inner", spread_by=["digest", "start"])
         rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         ranked = F.struct(rank, F.struct("kind", "start", "end", "confidence").alias("span"))
         spans = F.sort_array(F.collect_list(ranked))["span"].alias("spans")
@@ -125,7 +127,8 @@ def _masked(text: Column, spans: Column, spans_per_cut: int = 256) -> Column:
 
             def up_to_tag(stretch: Column, at: Column) -> Column:
                 length = tags[at]["start"] - ends[at]
-                return F.when(length >= 0, F.concat(stretch.substr(ends[at] - ends[first] + 1, length), tags[at]["tag"]))
+                uncovered = stretch.substr(ends[at] - ends[first] + 1, length)
+                return F.when(length >= 0, F.concat(uncovered, tags[at]["tag"]))
 
             return let(
                 text.substr(ends[first] + 1, tags[last]["start"] - ends[first]),
@@ -136,4 +139,6 @@ def _masked(text: Column, spans: Column, spans_per_cut: int = 256) -> Column:
         return F.concat(F.array_join(pieces, ""), F.substr(text, ends[F.size(tags)] + 1))
 
     sorted_ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    return let(F.sort_array(F.transform(spans, tagged)), lambda tags: let(sorted_ends, lambda ends: rebuild(tags, ends)))
+    return let(
+        F.sort_array(F.transform(spans, tagged)), lambda tags: let(sorted_ends, lambda ends: rebuild(tags, ends))
+    )

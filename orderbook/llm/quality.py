@@ -162,10 +162,10 @@ def _repeated_words(words: Column) -> Column:
 
     def recurring(items: Column, key: Callable[[Column], Column]) -> Column:
         def beside_an_equal(ordered: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-            )
+            def has_twin(item: Column, at: Column) -> Column:
+                return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+            return F.filter(ordered, has_twin)
 
         return let(F.sort_array(items), beside_an_equal)
 

@@ -93,7 +93,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = count_ngrams(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    labelled = scores.withColumn("held_out", held_out)
+    return labelled.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS) -> None:
-    """Write the documents as Parquet under ``path/shard=N``, a new path. Files in name order give the slots in order."""
+    """Write the documents as Parquet under ``path/shard=N``, a new path, with files and rows in order of slot."""
     sharded = assign_shards(as_records(docs), n_shards).drop("shard_key")
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -88,7 +88,8 @@ def choose_splitters(rows: DataFrame, range_bytes: float) -> tuple[list[Position
     while True:
         ranged = rows.withColumn("range", range_of(splitters))
         extent = [F.min("position").alias("first"), F.max("position").alias("last")]
-        loads = ranged.groupBy("range").agg(F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows"), *extent).collect()
+        sizes = [F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows")]
+        loads = ranged.groupBy("range").agg(*sizes, *extent).collect()
         overfull = {r.range: r for r in loads if r.n_bytes > OVERFULL * range_bytes and r.first != r.last}
         if not overfull:
             return splitters, loads
@@ -125,7 +126,8 @@ def _with_positions(rows: DataFrame, max_group_bytes: float, staging: Staging) -
     def tie_breaker(name: str) -> Column:
         return F.coalesce(F.when(F.col("too_many").isNotNull(), F.col(name).cast("long")), F.lit(-(2**63))).alias(name)
 
-    return marked.withColumn("position", F.struct("key", *map(tie_breaker, POSITION_FIELDS[1:]))).drop("key", "too_many")
+    position = F.struct("key", *map(tie_breaker, POSITION_FIELDS[1:]))
+    return marked.select("doc_id", "serial", "size", position.alias("position"))
 
 
 def _quantiles(sample: Sequence[Row], n_parts: int) -> set[Position]:

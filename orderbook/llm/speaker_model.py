@@ -58,7 +58,9 @@ class SpeakerModel:
     emissions: Sequence[np.ndarray]  # For each feature, a row per value and a last row of zeros for none.
 
     @classmethod
-    def from_counts(cls, roles: Sequence[str], transitions: np.ndarray, emissions: Sequence[np.ndarray]) -> "SpeakerModel":
+    def from_counts(
+        cls, roles: Sequence[str], transitions: np.ndarray, emissions: Sequence[np.ndarray]
+    ) -> "SpeakerModel":
         """Smooth the counts. Anything may happen, except that a role goes on without having opened a turn."""
         before, after = np.indices(transitions.shape)
         possible = (after % len(PARTS) == OPENS) | (after // len(PARTS) == before // len(PARTS))

@@ -37,7 +37,9 @@ def maximal_matches(symbols: np.ndarray, query: np.ndarray, starts: np.ndarray,
     return np.concatenate([np.empty((0, 3), np.int64), *_search(symbols, query, starts, min_lengths)])
 
 
-def _search(symbols: np.ndarray, query: np.ndarray, starts: np.ndarray, min_lengths: np.ndarray) -> Iterator[np.ndarray]:
+def _search(
+    symbols: np.ndarray, query: np.ndarray, starts: np.ndarray, min_lengths: np.ndarray
+) -> Iterator[np.ndarray]:
     order = suffix_array(symbols)
     low, high = np.zeros_like(starts), np.full_like(starts, len(order))
     depth = 0

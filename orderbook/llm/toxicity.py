@@ -104,7 +104,8 @@ def learn_lexicon(
         find_hits = partial(_find_hits, docs.sparkSession.sparkContext.broadcast(Matcher(terms, exceptions)))
         found = with_text_columns(examples, find_hits, "terms array<long>, densities array<double>")
         bias, weights = _fit_weights(found.drop("text").toArrow(), len(terms))
-    return Lexicon({term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}, bias, exceptions)
+    weighted = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}
+    return Lexicon(weighted, bias, exceptions)
 
 
 class Matcher:
@@ -139,14 +140,16 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Rank words and stems by the log-likelihood ratio of their counts in toxic and other texts."""
     words = examples.select("label", F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    counts = staged(words.groupBy("word").agg(F.count_if("label").alias("toxic"), F.count_if(~words.label).alias("clean")))
+    by_label = [F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")]
+    counts = staged(words.groupBy("word").agg(*by_label))
     sums = [F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")]
     all_toxic, all_clean = counts.agg(*sums).first()
     if not all_toxic or not all_clean:
         return []
 
     def surprise(count: Column, total: int) -> Column:
-        return F.when(count > 0, count * F.log(count / (toxic + clean) * ((all_toxic + all_clean) / total))).otherwise(0)
+        expected = (toxic + clean) * (total / (all_toxic + all_clean))
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS)
     terms = counts.withColumn("term", F.explode(F.array("word", *stems))).where(F.col("term") != "").groupBy("term")

@@ -68,12 +68,14 @@ def learn_speakers(examples: DataFrame, roles: Sequence[str] = ROLES) -> Speaker
     n_states = len(PARTS) * len(roles) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        events = Counter(event for batch in batches for row in batch.to_pylist() for event in _events(roles=roles, **row))
+        stretches = (row for batch in batches for row in batch.to_pylist())
+        events = Counter(event for stretch in stretches for event in _events(roles=roles, **stretch))
         columns = np.array([(*event, count) for event, count in events.items()], np.int64).reshape(-1, 4).T
         yield pa.record_batch(list(columns), ["table", "value", "state", "count"])
 
     ship_package(examples.sparkSession)
-    counted = examples.select("turns", "starts_transcript").mapInArrow(count, "table long, value long, state long, count long")
+    schema = "table long, value long, state long, count long"
+    counted = examples.select("turns", "starts_transcript").mapInArrow(count, schema)
     tables = [np.zeros((size, n_states)) for size in (n_states, *FEATURE_SIZES)]
     for table, value, state, total in counted.groupBy("table", "value", "state").sum("count").collect():
         tables[table][value, state] = total
