@@ -43,8 +43,10 @@ NARROWER_SHARE = 0.7
 # A term is a candidate if it is in this many toxic texts, and this many times as dense there as in others.
 MIN_TOXIC_TEXTS = 3
 MIN_ENRICHMENT = 3
-# What each unit of weight costs the fit, in log likelihood. It leaves most candidates without any.
-WEIGHT_PENALTY = 0.5
+# What a weight and half its square cost the fit, in log likelihood. The first leaves most candidates
+# without any weight, and the second spreads it over all the terms that the examples bear out.
+WEIGHT_PENALTY = 0.1
+SQUARE_PENALTY = 0.1
 FITTING_SWEEPS = 25
 
 
@@ -192,7 +194,8 @@ def _fit_weights(examples: pa.Table, n_terms: int) -> tuple[float, np.ndarray]:
     for _ in range(FITTING_SWEEPS):
         for number, hits in enumerate(columns[:n_terms]):
             slope, curvature = slope_and_curvature(example[hits], density[hits])
-            step = max(min(-(slope + WEIGHT_PENALTY) / (curvature + WEIGHT_PENALTY), 2.0), -2.0, -weights[number])
+            slope += WEIGHT_PENALTY + SQUARE_PENALTY * weights[number]
+            step = max(min(-slope / (curvature + SQUARE_PENALTY), 2.0), -2.0, -weights[number])
             weights[number] += step
             evidence[example[hits]] += step * density[hits]
         slope, curvature = slope_and_curvature(slice(None), 1.0)
