@@ -20,7 +20,7 @@ from orderbook.llm.packing_plan import Recipe, plan_packing
 from orderbook.llm.tokens import load_encoder, vocabulary_path
 from orderbook.llm.words import bounds_of, places_within
 from orderbook.operators.running import with_running_totals
-from orderbook.sources.scratch import Staging
+from orderbook.sources.scratch import staged
 
 MAX_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -35,10 +35,13 @@ def pack_documents(docs: DataFrame, max_tokens: int = MAX_TOKENS, tokenizer_path
     return assemble_sequences(place_pieces(pieces, max_tokens))
 
 
-def packing_layout(docs: DataFrame, max_tokens: int = MAX_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
-    """The placed pieces with a checksum ``ids_crc32`` in place of their ids, which then need no shuffle."""
-    pieces = cut_into_pieces(docs, max_tokens, tokenizer_path=tokenizer_path)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
+def packing_layout(
+    docs: DataFrame, max_tokens: int = MAX_TOKENS, tokenizer_path: str | None = None, *, with_ids: bool = False
+) -> DataFrame:
+    """The placed pieces with a checksum ``ids_crc32``. Without their ``ids``, only small rows are shuffled."""
+    pieces = cut_into_pieces(docs, max_tokens, tokenizer_path=tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
+    placed = place_pieces(pieces if with_ids else pieces.drop("ids"), max_tokens)
+    return placed.select(*placed.drop("ids").columns, "ids") if with_ids else placed
 
 
 def cut_into_pieces(
@@ -48,7 +51,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids``
     as little-endian unsigned 32-bit numbers. A null or empty text is one piece of ``end_id`` alone.
-    Each row is a document, whatever its id; other columns are ignored.
+    A very long one is encoded whole before it is cut. Each row is a document, even with a null or
+    repeated id. Other columns are ignored, and an empty table gives no pieces.
     """
     definition = vocabulary_path(tokenizer_path, TOKENIZER_FILE).read_text(encoding="utf-8")
     cut = partial(_cut_slice, docs.sparkSession.sparkContext.broadcast(definition), max_tokens, end_id)
@@ -61,26 +65,29 @@ def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
     Sequences are numbered from 0. Other columns ride along, so leave out ``ids`` to get the layout
     alone. Ties are broken by a hash of the row, and repeated rows each get a place. A length that is
-    null or out of range raises ``ValueError``. Input columns with the two new names are replaced.
+    null or out of range raises ``ValueError``. Input columns with the two new names are replaced,
+    and no pieces give no rows.
     """
     unit = ceil(max_tokens / MAX_LENGTH_CLASSES)
     capacity, length = max_tokens // unit, F.col("length")
     size = F.when(length.between(1, max_tokens), F.least(F.ceil(length / unit), F.lit(capacity))).otherwise(0)
-    with Staging(pieces.sparkSession) as staging:
-        sized = staging.keep(packed(pieces, "length", size.alias("size"), F.xxhash64("*").alias("draw")))
-        histogram = np.zeros(capacity + 1, np.int64)
-        for size_class, count in sized.groupBy("size").count().collect():
-            histogram[size_class] = count
-        if histogram[0]:
-            raise ValueError(f"{histogram[0]} pieces have no length from 1 to {max_tokens}")
-        ranked = with_running_totals(sized, {"rank": F.lit(1)}, group_by=["size"], order_by=[F.col("draw")])
-
+    tie_breaker, serial = F.xxhash64("*").alias("draw"), F.monotonically_increasing_id().alias("serial")
+    numbered = staged(packed(pieces, "length", size.alias("size"), tie_breaker, serial))
+    histogram = np.zeros(capacity + 1, np.int64)
+    for size_class, count in numbered.groupBy("size").count().collect():
+        histogram[size_class] = count
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {max_tokens}")
+
+    in_turn = [F.col("draw"), F.col("serial")]
+    ranked = with_running_totals(numbered.drop("row"), {"rank": F.lit(1)}, group_by=["size"], order_by=in_turn)
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram))))
     turn = F.col("rank") - 1 - F.col("n_earlier")
     placed = ranked.join(slots, "size").where((turn >= 0) & (turn < F.col("n_pieces")))
     placed = placed.withColumn("sequence_id", F.col("first_sequence") + turn % F.col("n_sequences"))
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return unpacked(placed, sequence_id=F.col("sequence_id"), offset=F.sum(length).over(so_far) - length)
+    places = placed.select("serial", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
+    return unpacked(numbered.join(places, "serial"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
