@@ -50,8 +50,9 @@ def find_contamination(
     ``longest_match``, the sorted distinct ``item_ids`` and whether it is ``contaminated``.
 
     A null or wordless text matches nothing, on either side, and an empty benchmark contaminates
-    nothing. Repeated documents are each reported, and repeated items count once. An item with a
-    null id contaminates but is not listed in ``item_ids``. Input columns with these names are replaced.
+    nothing. Very long texts are searched whole, and no documents give no rows. Repeated documents
+    are each reported, and repeated items count once. An item with a null id contaminates but is not
+    listed in ``item_ids``. Input columns with these names are replaced.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
@@ -80,8 +81,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``find_contamination`` finds no match, with all their columns unchanged."""
-    judged = find_contamination(packed(docs, "text"), benchmark, window_words)
-    return unpacked(judged.where(~F.col("contaminated")))
+    searched = find_contamination(packed(docs, "text"), benchmark, window_words)
+    return unpacked(searched.where(~F.col("contaminated")))
 
 
 def _encode(items: pa.Table) -> BenchmarkBlock:

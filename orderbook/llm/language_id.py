@@ -49,7 +49,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
     Only the text is looked at. A text that is null or has no letter is ``und`` with a score of 0, as
     is every text if no language was learned. A tie goes to the first language in the alphabet.
-    Repeated rows get the same answer. Input columns with these names are replaced.
+    Every word of a very long text counts, and repeated rows get the same answer. Input columns with
+    these names are replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     schema = "lang_pred string, score double"

@@ -39,7 +39,8 @@ def score_documents(
 
     ``n_known`` counts the tokens that occur in training. A null or empty text is one end token.
     Rows with null or repeated ids are each scored, and other columns are ignored. A model trained
-    on nothing gives scores of 0. The two limits decide where data goes, and never the result.
+    on nothing gives scores of 0. Very long texts are scored whole, and an empty table gives no rows.
+    The two limits decide where data goes, and never the result.
     """
     context, order, smoothing = docs.sparkSession.sparkContext, model.order, Smoothing(model)
     common = context.broadcast(_common_tokens(model, max_common_tokens))

@@ -46,21 +46,25 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = CAUTIOUS) -> Data
 
     The kinds are email, ip, card, phone, and identifier for what contexts reveal. Spans of the first
     four may overlap each other. A null or empty text has an empty list. Repeated rows get the same
-    spans and add no evidence, as only distinct values count. No other column is looked at.
+    spans and add no evidence, as only distinct values count. Very long texts are searched whole, and
+    an empty table gives no rows. No other column matters, and one named ``pii_spans`` is replaced.
     """
     found = join_by_text(docs, _spans_by_text(docs, bootstrap))
     return unpacked(found, pii_spans=F.coalesce("spans", F.array()))
 
 
-def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = CAUTIOUS) -> DataFrame:
+def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = CAUTIOUS, length_column: str = "n_chars") -> DataFrame:
     """Replace each span in ``text`` by a tag such as ``[EMAIL]``. Overlapping spans become one tag, the first's.
 
-    Every row stays, and texts without personal data, null ones included, are unchanged.
+    Every row stays, and texts without personal data, null ones included, are unchanged. If there is
+    a ``length_column``, it gets the new length of each text that was changed.
     """
     found = join_by_text(docs, _spans_by_text(docs, bootstrap))
-    text, spans = F.col("row.text"), F.col("spans")
-    masked = F.when(spans.isNull(), text).otherwise(_masked(text, spans))
-    return unpacked(found.withColumn("row", F.col("row").withField("text", masked)))
+    found = found.withColumn("masked", F.when(F.col("spans").isNotNull(), _masked(F.col("row.text"), F.col("spans"))))
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    if length_column in docs.columns:
+        row = row.withField(length_column, F.coalesce(F.length("masked"), F.col("row")[length_column]))
+    return unpacked(found.withColumn("row", row))
 
 
 def discover_values(mentions: DataFrame, bootstrap: Bootstrap, staging: Staging) -> DataFrame:

@@ -43,28 +43,29 @@ class QualityRules:
 WEB_TEXT = QualityRules()
 
 
-def judge_documents(docs: DataFrame, rules: QualityRules = WEB_TEXT) -> DataFrame:
+def assess_documents(docs: DataFrame, rules: QualityRules = WEB_TEXT) -> DataFrame:
     """Report on each ``(doc_id, text, source)`` row: its measures, its failures, its host's rate and ``kept``.
 
     A document is kept if it fails no rule and its host is not rejected. ``source`` is a URL or a host
     name. Without one, a document stands on its own rules and has a null ``host_failure_rate``. A null
-    or empty text has no words and fails. Repeated rows are each reported and each counted. Other
-    columns are ignored, and an empty table gives an empty report.
+    or empty text has no words and fails, and a very long one is measured whole. Rows with null or
+    repeated ids are each reported and each counted. Other columns are ignored, and an empty table
+    gives an empty report.
     """
     measured = docs.select("doc_id", "text", _host().alias("host"), text_digest().alias("digest"))
     measured = staged(with_rule_failures(with_text_measures(measured), rules).drop("text"))
     hosts = host_verdicts(measured, rules).select("host", "host_failure_rate", "host_rejected")
-    judged = lookup(measured, hosts, "host", spread_by=["doc_id", "digest"]).fillna({"host_rejected": False})
-    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
+    assessed = lookup(measured, hosts, "host", spread_by=["doc_id", "digest"]).fillna({"host_rejected": False})
+    return assessed.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = WEB_TEXT) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns unchanged."""
+    """The rows that ``assess_documents`` keeps, with all their columns unchanged."""
 
     def identity(host: Column, digest: Column) -> Column:
         return F.concat(digest, F.coalesce(host, F.lit("")).cast("binary")).alias("identity")
 
-    rejected = judge_documents(docs, rules).where(~F.col("kept")).select(identity(F.col("host"), F.col("digest")))
+    rejected = assess_documents(docs, rules).where(~F.col("kept")).select(identity(F.col("host"), F.col("digest")))
     keyed = packed(docs, "doc_id", identity(_host(), text_digest()))
     return unpacked(lookup(keyed, staged(rejected.distinct()), "identity", "left_anti", spread_by="doc_id"))
 

@@ -12,7 +12,7 @@ from orderbook.llm.near_duplicates import duplicate_components
 from orderbook.llm.ngram_counts import count_ngrams
 from orderbook.llm.packing import packing_layout
 from orderbook.llm.pii import find_personal_data
-from orderbook.llm.quality import judge_documents
+from orderbook.llm.quality import assess_documents
 from orderbook.llm.sharding import as_records, assign_shards
 from orderbook.llm.toxicity import learn_lexicon, score_toxicity
 
@@ -26,7 +26,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it and its host pass the rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = ["base_failed", "kept", "host", "host_failure_rate", "host_rejected"]
-    return judge_documents(read_table(spark, folder, "documents")).select("doc_id", *measures, *verdicts)
+    return assess_documents(read_table(spark, folder, "documents")).select("doc_id", *measures, *verdicts)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,7 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     is kept whole. With very few rows, shards may be empty. Null and empty texts are copies of each
     other. Copies go in order of ``doc_id``, null first, and repeated rows get successive slots. Other
     columns ride along, so leave out the text to get the layout alone; ``shard`` and ``slot`` are replaced.
+    A very long text is never cut, even if it outweighs a shard. An empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -67,7 +67,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add a ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5) and the distinct ``toxic_terms`` found.
 
     Only the text is looked at. A null, empty or wordless text has no hits, and so the score of the
-    bias. Repeated rows score alike. Input columns with these names are replaced.
+    bias. Very long texts are read whole, and repeated rows score alike. Input columns with these
+    names are replaced, and an empty table gives no rows.
     """
     terms, weights, bias = list(lexicon.weights), np.array(list(lexicon.weights.values()), float), lexicon.bias
     matcher = docs.sparkSession.sparkContext.broadcast(Matcher(terms, lexicon.exceptions))

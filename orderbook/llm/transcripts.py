@@ -39,7 +39,7 @@ def parse_transcripts(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     Pages are read in order of ``page``, null first and ties by a digest of the text. A repeated row
     counts once, and all rows with a null ``conv_id`` are one transcript. A page with a null text is
     skipped, and a transcript of blank lines has no turns. White space around a turn is dropped.
-    Other columns are ignored.
+    Pages and turns may be of any length. Other columns are ignored, and an empty table gives no turns.
     """
     text = F.replace("text", F.lit("\r\n"), F.lit("\n")).alias("text")
     worded = pages.select("conv_id", "page", text).dropna(subset="text")

@@ -34,12 +34,13 @@ def test_every_stages_decision_reaches_the_sequences(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     with scratch_scope(spark):
-        packed = rows(corpus_pipeline.run(spark, folder), "doc_id", "ids_crc32")
+        packed = rows(corpus_pipeline.run(spark, folder), "doc_id", "ids", "ids_crc32")
     assert set(shared.iterdir()) == before
 
     tokenizer = Tokenizer.from_file(str(vocabulary_path(None, TOKENIZER_FILE)))
     kept = {0: clean, 2: copied, 6: f"{personal} [EMAIL]"}
-    assert packed == [(n, zlib.crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4"))) for n, text in kept.items()]
+    ids = {doc_id: np.array([*tokenizer.encode(text).ids, 2], "<u4").tobytes() for doc_id, text in kept.items()}
+    assert packed == [(doc_id, own, zlib.crc32(own)) for doc_id, own in ids.items()]
 
 
 @pytest.mark.parametrize(

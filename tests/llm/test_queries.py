@@ -55,10 +55,10 @@ def test_digests_of_personal_data_equal_those_of_the_plain_patterns(spark, corpu
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, corpus):
-    judged = queries.quality_verdicts(spark, corpus).toPandas().merge(table(corpus, "labels"))
-    assert not judged[judged.base_failed].kept.any()
-    assert judged[(judged.quality == 1) & ~judged.base_failed].kept.all()
-    assert judged[judged.quality == 0].kept.mean() < 0.05
+    assessed = queries.quality_verdicts(spark, corpus).toPandas().merge(table(corpus, "labels"))
+    assert not assessed[assessed.base_failed].kept.any()
+    assert assessed[(assessed.quality == 1) & ~assessed.base_failed].kept.all()
+    assert assessed[assessed.quality == 0].kept.mean() < 0.05
 
 
 def test_held_out_toxicity(spark, data_dir):
