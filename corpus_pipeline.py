@@ -1,12 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the documents' own columns, extra ones included. Empty input gives empty
-output. The operators in ``orderbook.llm`` say more on nulls, ties and repeated rows.
+All but the last return the documents' own columns, extra ones of any name included. Texts of any
+length are read whole, and empty input gives empty output. The operators in ``orderbook.llm`` say
+more on nulls, ties and repeated rows. ``assemble_sequences`` turns the result into one row per sequence.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderbook.llm.corpus import read_table
 from orderbook.llm.decontamination import drop_contaminated
@@ -33,13 +33,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, keeping every row. ``n_chars`` is counted anew, and is null for a null text."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags and correct ``n_chars``. Every row stays, and those without any are unchanged."""
+    return mask_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its sequence and offset. A null or empty text is one end token."""
-    return packing_layout(docs)
+    """Give each piece of each row its sequence, offset and token ``ids``. A null or empty text is one end token."""
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
