@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.llm.batches import ship_package, with_text_columns
+from orderbook.llm.candidates import candidate_links
 from orderbook.llm.corpus import hot_texts, join_by_text, text_digest, unpacked, whole_text
-from orderbook.llm.partenum import Similarity, candidate_links, shingle_sets
+from orderbook.llm.partenum import Similarity, shingle_sets
 from orderbook.operators.graph import connected_components
 from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
@@ -39,7 +40,9 @@ def duplicate_components(
     A component is the rows that links lead to, directly or not, and its id their smallest ``doc_id``.
     A null, empty or blank text has no shingles and is a component of its own. Repeated rows are
     copies of each other. A row with a null id links like any other but never names a component,
-    whose id is null only if all its rows' are. Input columns with the result's names are replaced.
+    whose id is null only if all its rows' are. Very long texts are compared whole, and a similarity
+    exactly at the threshold links. Input columns with the result's names are replaced, and an empty
+    table gives no rows.
     """
     sized = with_text_columns(docs, lambda texts: shingle_sets(texts, similarity.shingle_words)[1:], "n_shingles long")
     return unpacked(

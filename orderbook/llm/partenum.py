@@ -12,19 +12,13 @@ the bands above, where its larger partners are.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from orderbook.llm.batches import ship_package, text_slices
-from orderbook.llm.corpus import whole_text
 from orderbook.llm.words import ODD_MULTIPLIER, bounds_of, mix, places_within, split_words
-from orderbook.operators.joins import lookup
-from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
-from orderbook.sources.statistics import PIECE_SHARE, SAMPLE_FRACTION, shuffle_partitions
 
 PARTS = 3
 # Bands of this width need the fewest signatures at a similarity of 0.8. They affect no result.
@@ -34,10 +28,6 @@ N_BANDS = 64
 # Partitions beyond the minimum, as a factor and a number. They let a set pass over its most common signatures.
 SPARE_FACTOR = 1.15
 SPARE_PARTITIONS = 3
-# A signature that occurs less often than this in the sample is never salted.
-HOT_SAMPLE_COUNT = 20
-# Signatures outweigh their texts. The bands take turns in this many passes, so that only a part is on disk at a time.
-COUNTING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -87,49 +77,21 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return mix(shingles[is_new]), np.diff(bounds_of(is_new)[bounds])
 
 
-def candidate_links(docs: DataFrame, similarity: Similarity, n_passes: int = COUNTING_PASSES) -> DataFrame:
-    """Edges ``(a, b)`` that connect the ``xxhash64`` of any two linked texts, and of few others.
+class Signing(NamedTuple):
+    """Some texts' signatures, each text in one band. All but ``signatures`` have one value per text."""
 
-    Each text follows the leaders of its rarest signatures, and the followers of a leader are tied to
-    the lowest of them. So a signature makes as many edges as it has texts, and never their pairs.
-    """
-    with Staging(docs.sparkSession) as staging, short_lived_shuffles(docs.sparkSession):
-        hot = staging.keep(_hot_signatures(docs, similarity))
-
-        def followers_in(bands: range) -> DataFrame:
-            rarest = _rarest(_shared_signatures(signatures(docs, similarity, bands), hot))
-            return staging.keep(rarest.select("owner", "leader").distinct())
-
-        passes = [followers_in(range(first, N_BANDS, n_passes)) for first in range(n_passes)]
-        followers = reduce(DataFrame.union, passes)
-        lowest = followers.groupBy("leader").agg(F.min("owner").alias("b"))
-        tied = lookup(followers, lowest, "leader", "inner", spread_by="owner").select(F.col("owner").alias("a"), "b")
-        return staged(tied.where(F.col("a") != F.col("b")))
-
-
-def signatures(docs: DataFrame, similarity: Similarity, bands: range = range(N_BANDS)) -> DataFrame:
-    """One row per ``signature`` of each ``signing``, which is a row's text in one of ``bands``.
+    text: np.ndarray
+    band: np.ndarray
+    n_partitions: np.ndarray
+    # By how many the differences that would spoil all signatures exceed those that a link allows.
+    surplus: np.ndarray
+    # ``PARTS * n_partitions`` for each text, end to end. The remainder by ``n_partitions`` is the partition.
+    signatures: np.ndarray
 
-    To keep these rows small, what they have in common is on one more row with a ``header``: the text's
-    ``xxhash64`` as ``owner``; ``n_partitions``, by which a signature's remainder is its partition; and
-    the ``surplus`` of the differences that would spoil all signatures over those that a link allows.
-    """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                yield from _sign_slice(batch[part], similarity, bands)
-
-    ship_package(docs.sparkSession)
-    texts = docs.select(whole_text().alias("text"), F.xxhash64(whole_text()).alias("owner"))
-    # Sorted first, so that a task that is run again gives each text the same number.
-    numbered = texts.sortWithinPartitions("owner").withColumn("serial", F.monotonically_increasing_id())
-    header = "struct<owner long, n_partitions int, surplus int>"
-    return numbered.mapInArrow(sign, f"signature long, signing long, header {header}")
 
-
-def _sign_slice(rows: pa.RecordBatch, similarity: Similarity, bands: range) -> Iterator[pa.RecordBatch]:
-    shingles, sizes = shingle_sets(rows["text"], similarity.shingle_words)
+def sign(texts: pa.Array, similarity: Similarity, bands: range = range(N_BANDS)) -> Iterator[Signing]:
+    """Sign each text for its own band and then for those above it, as far as they are among ``bands``."""
+    shingles, sizes = shingle_sets(texts, similarity.shingle_words)
     largest_partner = similarity.largest_partner(sizes)
     first_band, last_band = np.searchsorted(similarity.band_tops, [sizes, largest_partner])
     for step in range((last_band - first_band).max() + 1):
@@ -137,15 +99,9 @@ def _sign_slice(rows: pa.RecordBatch, similarity: Similarity, bands: range) -> I
         signed = (sizes > 0) & (band <= last_band) & np.isin(band, bands)
         top = similarity.band_tops[band[signed]]
         n_partitions = (similarity.max_differences(top, top) * SPARE_FACTOR / 2).astype(np.int64) + 1 + SPARE_PARTITIONS
-        surplus = 2 * n_partitions - similarity.max_differences(sizes[signed], np.minimum(largest_partner[signed], top))
-        signing = (rows["serial"].to_numpy() * N_BANDS + band)[signed]
-
-        facts = [rows["owner"].filter(signed), n_partitions.astype(np.int32), surplus.astype(np.int32)]
-        header = pa.StructArray.from_arrays(facts, ["owner", "n_partitions", "surplus"])
-        yield pa.record_batch({"signature": pa.nulls(len(header), pa.int64()), "signing": signing, "header": header})
-        values = _subset_hashes(shingles[np.repeat(signed, sizes)], sizes[signed], n_partitions)
-        signing = np.repeat(signing, PARTS * n_partitions)
-        yield pa.record_batch({"signature": values, "signing": signing, "header": pa.nulls(len(values), header.type)})
+        allowed = similarity.max_differences(sizes[signed], np.minimum(largest_partner[signed], top))
+        signatures = _subset_hashes(shingles[np.repeat(signed, sizes)], sizes[signed], n_partitions)
+        yield Signing(np.flatnonzero(signed), band[signed], n_partitions, 2 * n_partitions - allowed, signatures)
 
 
 def _subset_hashes(shingles: np.ndarray, sizes: np.ndarray, n_partitions: np.ndarray) -> np.ndarray:
@@ -160,53 +116,3 @@ def _subset_hashes(shingles: np.ndarray, sizes: np.ndarray, n_partitions: np.nda
     modulus = np.repeat(n_partitions, PARTS * n_partitions)
     hashed = (mix(subset_sums + ((modulus << 32) + subset).view(np.uint64)) >> 2).view(np.int64)
     return hashed - hashed % modulus + subset // PARTS
-
-
-def _hot_signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The signatures that could overload a task, from a sample: at most ten per shuffle partition.
-
-    Any signature beyond those fills under a tenth of a partition. No link depends on the sample.
-    """
-    counts = signatures(docs.sample(SAMPLE_FRACTION, seed=0), similarity).groupBy("signature").count().dropna()
-    most = round(shuffle_partitions(docs.sparkSession) / PIECE_SHARE)
-    frequent = counts.where(F.col("count") >= HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "signature").limit(most)
-    return frequent.select(F.col("signature").alias("hot_signature"))
-
-
-def _shared_signatures(signed: DataFrame, hot: DataFrame) -> DataFrame:
-    """The headers, and the signatures that occur more than once, with their ``frequency`` and a ``leader``.
-
-    The leader is the signature's lowest signing. A hot signature is spread over all tasks instead:
-    it is not counted but ranked last, and is its own leader.
-    """
-    goes_alone = F.col("hot_signature").isNotNull() | F.col("header").isNotNull()
-    bucket = F.when(goes_alone, F.xxhash64("signature", "signing")).otherwise(F.col("signature"))
-    marked = signed.join(F.broadcast(hot), F.col("signature") == F.col("hot_signature"), "left")
-    sharers = Window.partitionBy("bucket")
-    counted = marked.select("header", "hot_signature", bucket.alias("bucket"), "signing").select(
-        "header",
-        "signing",
-        F.coalesce("hot_signature", "bucket").alias("signature"),
-        F.when(goes_alone, 2**62).otherwise(F.count("*").over(sharers)).alias("frequency"),
-        F.coalesce("hot_signature", F.min("signing").over(sharers)).alias("leader"),
-    )
-    return counted.where(F.col("frequency") > 1)
-
-
-def _rarest(shared: DataFrame) -> DataFrame:
-    """Drop each text's most common signatures, as long as the others cannot all be spoiled.
-
-    All texts rank signatures alike, so the rarest one that two linked texts share is kept by both.
-    Signatures of boilerplate fall away, and a text that shares too little keeps none.
-    """
-    own = Window.partitionBy("signing")
-    headed = shared.withColumn("own", F.first("header", ignorenulls=True).over(own)).where(F.col("header").isNull())
-    commonest_first = [F.desc("frequency"), F.desc("signature")]
-    in_partition = Window.partitionBy("signing", F.col("signature") % F.col("n_partitions")).orderBy(*commonest_first)
-    # A partition is one difference easier to spoil without its first signature, and again without its last.
-    return (
-        headed.select("signing", "signature", "frequency", "leader", "own.*")
-        .withColumn("protection", F.row_number().over(in_partition).isin(1, PARTS).cast("int"))
-        .withColumn("given_up", F.sum("protection").over(own.orderBy(*commonest_first)))
-        .where(F.col("given_up") >= F.col("surplus"))
-    )

@@ -4,15 +4,16 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from orderbook.llm import near_duplicates, partenum
+from orderbook.llm import candidates, near_duplicates
+from orderbook.llm.candidates import candidate_links
 from orderbook.llm.near_duplicates import drop_near_duplicates, duplicate_components
-from orderbook.llm.partenum import Similarity, candidate_links, shingle_sets, signatures
+from orderbook.llm.partenum import PARTS, Similarity, shingle_sets, sign
 from tests.compare import rows
 from tests.llm.samples import documents, edited, lower_words, odd_rows, prose, with_clashing_columns, with_ids
 
@@ -55,17 +56,14 @@ def test_shingle_counts_equal_brute_force(texts):
     assert shingle_sets(pa.array(texts), 5)[1].tolist() == [len(shingles(text)) for text in texts]
 
 
-def test_linked_texts_always_share_a_signature(spark):
-    texts, similarity = families(0), Similarity()
-    docs = documents(spark, texts)
-    signed = defaultdict(set)
-    found = signatures(docs, similarity).collect()
-    headers = {row.signing: row.header for row in found if row.header}
-    for signature, signing, header in found:
-        if header is None:
-            signed[headers[signing].owner].add(signature)
-    owners = dict(rows(docs.select("doc_id", F.xxhash64("text"))))
-    assert all(signed[owners[i]] & signed[owners[j]] for i, j in linked_pairs(texts, similarity))
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_linked_texts_always_share_a_signature(percent):
+    texts, similarity = families(0), Similarity(percent=percent)
+    signatures = defaultdict(set)
+    for signed in sign(pa.array(texts), similarity):
+        for text, signature in zip(np.repeat(signed.text, PARTS * signed.n_partitions), signed.signatures, strict=True):
+            signatures[text].add(signature)
+    assert all(signatures[i] & signatures[j] for i, j in linked_pairs(texts, similarity))
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=50)])
@@ -87,7 +85,7 @@ def test_exactly_eighty_percent_links_and_one_shingle_less_does_not(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowd_of_near_copies_in_many_blocks_and_with_hot_signatures(spark, monkeypatch):
-    monkeypatch.setattr(partenum, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(candidates, "SAMPLE_FRACTION", 1.0)
     rng = random.Random(3)
     original, chain = prose(rng, 120), [prose(rng, 120)]
     for _ in range(40):
