@@ -150,7 +150,7 @@ def _rarest(shared: DataFrame) -> DataFrame:
     in_partition = Window.partitionBy("signing", F.col("signature") % F.col("n_partitions")).orderBy(*commonest_first)
     # A partition is one difference easier to spoil without its first signature, and again without its last.
     return (
-        headed.select("signature", "frequency", "leader", "own.*")
+        headed.select("*", "own.owner", "own.n_partitions", "own.surplus")
         .withColumn("protection", F.row_number().over(in_partition).isin(1, PARTS).cast("int"))
         .withColumn("given_up", F.sum("protection").over(own.orderBy(*commonest_first)))
         .where(F.col("given_up") >= F.col("surplus"))
