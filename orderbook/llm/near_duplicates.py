@@ -28,6 +28,8 @@ NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 # A block holds about this many texts or this many bytes, whichever comes first.
 BLOCK_TEXTS = 64
 BLOCK_BYTES = 2**20
+# A text is copied to this many meetings by one task.
+MEETINGS_PER_COPYING = 1024
 # How many shingles enter one matrix product.
 PRODUCT_WIDTH = 2**13
 
@@ -59,8 +61,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     """
     grouped = join_by_text(docs, _groups(docs, similarity, BLOCK_TEXTS))
     is_keeper = (F.col("digest") == F.col("keeper.digest")) & F.col("row.doc_id").eqNullSafe(F.col("keeper.doc_id"))
-    keepers = grouped.where(is_keeper).dropDuplicates(["digest"])
-    return unpacked(grouped.where(F.col("n_rows").isNull()).unionByName(keepers))
+    is_alone = F.col("n_rows").isNull()
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return unpacked(grouped.where(is_alone | is_keeper))
+    # Rows that repeat both id and text all look like the keeper, and take a second pass to thin out.
+    return unpacked(grouped.where(is_alone).unionByName(grouped.where(is_keeper).dropDuplicates(["digest"])))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
@@ -123,12 +128,15 @@ def _in_blocks(members: DataFrame, block_texts: int) -> DataFrame:
 def _compare_blocks(blocked: DataFrame, n_leading: Column, similarity: Similarity) -> DataFrame:
     """Compare each of a cluster's first ``n_leading`` blocks with itself and with every later block."""
     block, n_blocks = F.col("block"), F.col("n_blocks")
-    partners = F.sequence(F.lit(0), F.when(block < n_leading, n_blocks).otherwise(n_leading) - 1)
+    last_partner = F.when(block < n_leading, n_blocks).otherwise(n_leading) - 1
+    first_partners = F.explode(F.sequence(F.lit(0), last_partner, F.lit(MEETINGS_PER_COPYING)))
+    spread = blocked.where(n_leading > 0).withColumn("first", first_partners).repartition("digest", "first")
+    partners = F.sequence("first", F.least(F.col("first") + MEETINGS_PER_COPYING - 1, last_partner))
     # Two blocks that meet are also compared within themselves, so only a lone block meets itself.
     partner = F.explode(F.filter(partners, lambda other: (other != block) | (n_blocks == 1)))
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     meeting = F.shiftright(high * (high + 1), 1) + low
-    meetings = blocked.where(n_leading > 0).withColumn("partner", partner)
+    meetings = spread.withColumn("partner", partner)
     meetings = meetings.select("cluster", meeting.alias("meeting"), "block", "digest", "text")
 
     # The meetings of a cluster go to the tasks in turn, which spreads them more evenly than a hash.

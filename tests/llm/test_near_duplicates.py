@@ -86,6 +86,7 @@ def test_exactly_eighty_percent_links_and_one_shingle_less_does_not(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowd_of_near_copies_in_many_blocks_and_with_hot_signatures(spark, monkeypatch):
     monkeypatch.setattr(candidates, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(near_duplicates, "MEETINGS_PER_COPYING", 5)
     rng = random.Random(3)
     original, chain = prose(rng, 120), [prose(rng, 120)]
     for _ in range(40):
