@@ -5,7 +5,7 @@ so one pass does what would otherwise take a model per row. Counts are rows per
 there may be any number of either.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.functions.text import distinct_words
@@ -33,16 +33,22 @@ def classify_by_others(texts: DataFrame) -> DataFrame:
         uses = rows.select("id", "label", F.size("words").alias("n_words"), F.explode("words").alias("word"))
         counts = staging.keep(_word_counts(uses, classes, staging))
         best = _best_labels(lookup(uses, counts, "word", "inner", spread_by="id"), n_all_words)
-
-        fallback = F.lit(None)
-        for label, n_texts, _ in classes.orderBy(F.desc("class_texts"), F.desc("candidate")).take(2):
-            n_others = n_texts - F.col("label").eqNullSafe(label).cast("long")
-            option = F.struct(n_others.alias("n_others"), F.lit(label).alias("candidate"))
-            fallback = F.greatest(fallback, F.when(n_others > 0, option))
-        suggestion = F.col("best") if classes.isEmpty() else F.coalesce("best", fallback["candidate"])
+        suggestion = F.coalesce("best", _commonest_other_label(classes))
         return staged(rows.join(best, "id", "left").select("id", "label", suggestion.alias("suggestion")))
 
 
+def _commonest_other_label(classes: DataFrame) -> Column:
+    """Leaving out one row can change the lead only between the two largest classes."""
+
+    def option(label: str, n_texts: int) -> Column:
+        n_others = n_texts - F.col("label").eqNullSafe(label).cast("long")
+        return F.when(n_others > 0, F.struct(n_others.alias("n_others"), F.lit(label).alias("label")))
+
+    largest = classes.orderBy(F.desc("class_texts"), F.desc("candidate")).take(2)
+    options = [option(row.candidate, row.class_texts) for row in largest]
+    return F.array_max(F.array(*options))["label"] if options else F.lit(None)
+
+
 def _word_counts(uses: DataFrame, classes: DataFrame, staging: Staging) -> DataFrame:
     """Per ``word`` and ``candidate`` label: the word's ``class_uses`` and ``all_uses``, and the class's sizes."""
     per_class = uses.groupBy("word", F.col("label").alias("candidate")).agg(F.count("*").alias("class_uses"))

@@ -57,3 +57,9 @@ def test_words_come_from_the_whole_text(spark):
     texts = [(" Préparation\n\tPRE\u0301PARATION  d'hôtel " + "suite " * 5000 + "fin",), (None,)]
     words = spark.createDataFrame(texts, "text string").select(distinct_words(F.col("text"))).collect()
     assert [row[0] for row in words] == [["preparation", "d", "hotel", "suite", "fin"], []]
+
+
+def test_ascii_text_is_not_sent_through_the_normaliser(spark, monkeypatch):
+    monkeypatch.setattr(F, "java_method", lambda *_: F.lit("normalised"))
+    names = spark.createDataFrame([("Plain Name",), ("Étoile",), (None,)], "name string")
+    assert [row[0] for row in names.select(name_key(F.col("name"))).collect()] == ["plainname", "normalised", ""]
