@@ -37,8 +37,19 @@ def lookup(
     return SkewedKey(on, spread_by=spread_by, hot=hot or statistics.hot_keys(rows, on)).lookup(rows, table, how)
 
 
-def sieve(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
-    """Without a shuffle, keep all rows whose ``on`` is among ``ids``, and few others.
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left", *, spread_by: Key) -> DataFrame:
+    """A ``lookup`` for wide rows of which most have no match: those go around the shuffle, at the cost of a scan."""
+    if statistics.is_small(table):
+        return lookup(rows, table, on, how, spread_by=spread_by)
+    keys = table.select(on)
+    joined = lookup(sieve(rows, on, keys), table, on, how, spread_by=spread_by, hot=statistics.hot_keys(rows, on))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieve(rows, on, keys, "left_anti"), allowMissingColumns=True)
+
+
+def sieve(rows: DataFrame, on: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Without a shuffle, keep all rows whose ``on`` is among ``ids`` and few others, or with ``left_anti`` the rest.
 
     The ids are broadcast as a Bloom filter, which has at most ``SIEVE_WORDS`` rows however many they are.
     """
@@ -52,7 +63,7 @@ def sieve(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
     (key,) = ids.columns
     words = ids.groupBy(word(key).alias("_word")).agg(F.bit_or(bits(key)).alias("_bits"))
     is_set = F.col("_bits").bitwiseAND(bits(on)) == bits(on)
-    return rows.join(F.broadcast(words), (word(on) == F.col("_word")) & is_set, "left_semi")
+    return rows.join(F.broadcast(words), (word(on) == F.col("_word")) & is_set, how)
 
 
 class SkewedKey:

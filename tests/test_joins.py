@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderbook.operators import joins
-from orderbook.operators.joins import SkewedKey, catalogue, lookup
+from orderbook.operators.joins import SkewedKey, catalogue, lookup, sparse_lookup
 from orderbook.sources.statistics import NULL_KEY, hot_keys
 from tests.compare import physical_plan, rows
 from tests.running import configured
@@ -33,9 +33,10 @@ def largest_partition_share(frame):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(facts, table, how):
+@pytest.mark.parametrize("join", [lookup, sparse_lookup])
+def test_salted_lookup_equals_a_plain_join(facts, table, join, how):
     plain = facts.join(table, "key", how)
-    assert rows(lookup(facts, table, "key", how, spread_by="id"), *plain.columns) == rows(plain)
+    assert rows(join(facts, table, "key", how, spread_by="id"), *plain.columns) == rows(plain)
 
 
 @pytest.mark.usefixtures("as_if_large")
