@@ -19,7 +19,7 @@ def order_year_ledger(
 
 
 def order_year_ledger_structure(
-    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, structure: int = None
+    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, structure: int
 ) -> DataFrame:
     """One centre's ledger: what it invoiced, and what its own orders have not been billed yet."""
     return order_year_ledger(spark, source, year=year, structure=structure)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderbook.config import DEFAULT_YEAR
 from orderbook.plans.analytics import receivables
 from orderbook.plans.intake import loading, quarantine, splitting
-from orderbook.plans.ledger import closing, storage
+from orderbook.plans.ledger import amounts, closing, storage
 from orderbook.plans.listings import documents, instalments, invoices, parties
 from orderbook.plans.report import delivery, parts, yearly
 from orderbook.sources.scratch import scratch_folder
@@ -40,6 +40,10 @@ def scope_structures(spark: SparkSession, source: Source) -> DataFrame:
     return parts.scope_structures(spark, source, user=SAMPLE_USER)
 
 
+def order_year_ledger_structure(spark: SparkSession, source: Source) -> DataFrame:
+    return amounts.order_year_ledger_structure(spark, source, structure=SAMPLE_STRUCTURE)
+
+
 def centre_schedule(spark: SparkSession, source: Source) -> DataFrame:
     return instalments.centre_schedule(spark, source, structure=SAMPLE_STRUCTURE)
 
