@@ -6,9 +6,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.operators.joins import lookup
+from orderbook.operators.joins import lookup, sparse_lookup
 from orderbook.sources.scratch import Staging, staged
-from orderbook.sources.statistics import HotKeys, hot_keys
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,18 +57,17 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def join_by_text(docs: DataFrame, facts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Left-join ``packed`` documents to ``facts``, which have one row per ``digest``.
+def keyed_by_text(docs: DataFrame) -> DataFrame:
+    """The documents ``packed``, beside their ``digest`` and ``doc_id``."""
+    return packed(docs, text_digest().alias("digest"), "doc_id")
 
-    A text with many copies is salted. Pass ``hot`` if ``docs`` are too costly to compute again for a sample.
-    """
-    keyed = packed(docs, text_digest().alias("digest"), F.col("doc_id").alias("spread"))
-    return lookup(keyed, facts, "digest", spread_by="spread", hot=hot or hot_texts(docs)).drop("spread")
 
+def join_by_text(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left-join ``packed`` documents to ``facts`` about a minority of texts, one row per ``digest``.
 
-def hot_texts(docs: DataFrame) -> HotKeys:
-    """The digests of the texts with enough copies to overload a task."""
-    return hot_keys(docs.select(text_digest().alias("digest")), "digest")
+    Most other texts are not shuffled, and a text with many copies is salted.
+    """
+    return sparse_lookup(keyed_by_text(docs), facts, "digest", spread_by="doc_id")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

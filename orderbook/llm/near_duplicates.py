@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from orderbook.llm.batches import ship_package, with_text_columns
 from orderbook.llm.candidates import candidate_links
-from orderbook.llm.corpus import hot_texts, join_by_text, text_digest, unpacked, whole_text
+from orderbook.llm.corpus import join_by_text, keyed_by_text, text_digest, unpacked, whole_text
 from orderbook.llm.partenum import Similarity, shingle_sets
 from orderbook.operators.graph import connected_components
-from orderbook.operators.joins import lookup
+from orderbook.operators.joins import lookup, sparse_lookup
 from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
-from orderbook.sources.statistics import shuffle_partitions
+from orderbook.sources.statistics import hot_keys, shuffle_partitions
 
 NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 # A block holds about this many texts or this many bytes, whichever comes first.
@@ -47,8 +47,10 @@ def duplicate_components(
     table gives no rows.
     """
     sized = with_text_columns(docs, lambda texts: shingle_sets(texts, similarity.shingle_words)[1:], "n_shingles long")
+    # Shingling is too costly to repeat, for a sample or for a second scan.
+    hot = hot_keys(keyed_by_text(docs), "digest")
     return unpacked(
-        join_by_text(sized, _groups(docs, similarity, block_texts), hot_texts(docs)),
+        lookup(keyed_by_text(sized), _groups(docs, similarity, block_texts), "digest", spread_by="doc_id", hot=hot),
         component_id=F.coalesce("keeper.doc_id", "row.doc_id"),
         component_size=F.coalesce("n_rows", F.lit(1)),
     )
@@ -89,7 +91,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFr
 def _cluster_members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     """The distinct texts of each cluster."""
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("owner"))
-    distinct = lookup(texts, clusters, "owner", "inner", spread_by="doc_id").select("cluster", "text").distinct()
+    members = sparse_lookup(texts, clusters, "owner", "inner", spread_by="doc_id")
+    distinct = members.select("cluster", "text").distinct()
     return distinct.withColumns({"digest": text_digest(), "n_bytes": F.octet_length("text")})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.llm.corpus import let, packed, text_digest, unpacked, whole_text, with_fields
-from orderbook.operators.joins import lookup
+from orderbook.operators.joins import lookup, sparse_lookup
 from orderbook.sources.scratch import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,7 +67,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = WEB_TEXT) -> Data
 
     rejected = assess_documents(docs, rules).where(~F.col("kept")).select(identity(F.col("host"), F.col("digest")))
     keyed = packed(docs, "doc_id", identity(_host(), text_digest()))
-    return unpacked(lookup(keyed, staged(rejected.distinct()), "identity", "left_anti", spread_by="doc_id"))
+    return unpacked(sparse_lookup(keyed, staged(rejected.distinct()), "identity", "left_anti", spread_by="doc_id"))
 
 
 def host_verdicts(measured: DataFrame, rules: QualityRules = WEB_TEXT) -> DataFrame:
