@@ -1,9 +1,11 @@
 """Recovering the turns of raw chat transcripts, and rendering them in one canonical format.
 
-A transcript comes as ``(conv_id, page, text)`` rows: one, or any number cut at line ends. Viterbi
-decoding is exact across pages, yet the pages of a long transcript are decoded side by side. Each is
-first summed up as its best score from every state to every state. Only these summaries, of a
-kilobyte each, meet per conversation, and fix the states in which each page begins and ends.
+A transcript comes as ``(conv_id, page, text)`` rows: one, or any number cut at line ends. One of a
+single page is decoded where it lies, without a shuffle.
+
+Viterbi decoding is exact across pages, yet the pages of a long transcript are decoded side by side.
+Each is first summed up as its best score from every state to every state. Only these summaries, of
+a kilobyte each, meet per conversation, and fix the states in which each page begins and ends.
 """
 
 from collections import Counter
@@ -27,6 +29,7 @@ from orderbook.llm.speaker_model import (
     line_features,
     without_marker,
 )
+from orderbook.operators.joins import sieve
 
 ROLES = ("user", "assistant", "system")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -43,13 +46,12 @@ def parse_transcripts(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     """
     text = F.replace("text", F.lit("\r\n"), F.lit("\n")).alias("text")
     worded = pages.select("conv_id", "page", text).dropna(subset="text")
-    page_key = F.sha2(F.to_json(F.struct("conv_id", "page", text_digest())), 256)
-    keyed = worded.withColumn("page_key", page_key).distinct()
-
-    fragments = _decode(keyed.join(_page_ends(keyed, model), "page_key"), model)
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    turns = fragments.groupBy("conv_id", "turn", "role").agg(F.btrim(whole, F.lit(WHITE_SPACE)).alias("text"))
-    return turns.withColumn("rendered", render_turn(F.col("role"), F.col("text")))
+    paged = worded.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+    # The sieve lets a few lone pages pass as paged, which gives them the same turns.
+    of_one_page = _turns_of_lone_pages(sieve(worded, "conv_id", paged, "left_anti"), model)
+    turns = of_one_page.unionByName(_turns_across_pages(sieve(worded, "conv_id", paged), model))
+    trimmed = turns.withColumn("text", F.btrim("text", F.lit(WHITE_SPACE)))
+    return trimmed.withColumn("rendered", render_turn(F.col("role"), F.col("text")))
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -97,6 +99,21 @@ def _events(turns: list[dict] | None, starts_transcript: bool, roles: Sequence[s
             before = state
 
 
+def _turns_of_lone_pages(pages: DataFrame, model: SpeakerModel) -> DataFrame:
+    """The turns of pages that are each a whole transcript."""
+    ends = {"entry": F.lit(model.start), "exit": F.lit(None).cast("long"), "turns_before": F.lit(0)}
+    return pages.withColumns(ends).select("conv_id", _fragments(model))
+
+
+def _turns_across_pages(pages: DataFrame, model: SpeakerModel) -> DataFrame:
+    """The turns of transcripts of any number of pages."""
+    page_key = F.sha2(F.to_json(F.struct("conv_id", "page", text_digest())), 256)
+    keyed = pages.withColumn("page_key", page_key).distinct()
+    fragments = keyed.join(_page_ends(keyed, model), "page_key").select("conv_id", "place", _fragments(model))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
+    return fragments.groupBy("conv_id", "turn", "role").agg(whole.alias("text"))
+
+
 def _page_ends(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     """For each page: its ``place``, the states of its ``entry`` and ``exit``, and the number of ``turns_before`` it."""
 
@@ -138,13 +155,15 @@ def _best_boundaries(scores: np.ndarray) -> np.ndarray:
     return np.array([start, *reversed(states)])
 
 
-def _decode(pages: DataFrame, model: SpeakerModel) -> DataFrame:
-    """The part of each ``turn`` that lies on each page."""
+def _fragments(model: SpeakerModel) -> Column:
+    """A row for the part of each ``turn`` that lies on a page. With a null ``exit``, it ends in its best state."""
 
-    def fragments_of(text: str, entry: int, exit_state: int, turns_before: int) -> list[dict]:
+    def fragments_of(text: str, entry: int, exit_state: int | None, turns_before: int) -> list[dict]:
         lines, turn = text.split("\n"), turns_before - 1
+        (scores,), (paths,) = model.viterbi(lines, [entry])
+        path = paths[scores.argmax() if exit_state is None else exit_state]
         spoken: dict[tuple[int, str], list[str]] = {}
-        for line, state in zip(lines, model.viterbi(lines, [entry])[1][0, exit_state].tolist(), strict=True):
+        for line, state in zip(lines, path.tolist(), strict=True):
             role, part = divmod(state, len(PARTS))
             turn += part == OPENS
             if state != model.start:
@@ -155,4 +174,4 @@ def _decode(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     def fragments(texts: pa.Array, entries: pa.Array, exits: pa.Array, turns_before: pa.Array) -> pa.Array:
         return pa.array(map(fragments_of, *(column.to_pylist() for column in (texts, entries, exits, turns_before))))
 
-    return pages.select("conv_id", "place", F.inline(fragments("text", "entry", "exit", "turns_before")))
+    return F.inline(fragments("text", "entry", "exit", "turns_before"))

@@ -90,6 +90,17 @@ def test_a_long_transcript_parses_alike_however_it_is_paged(spark, model):
     assert rows(parse_transcripts(pages(spark, raw), model), "conv_id", "turn", "role", "text") == expected
 
 
+def test_lone_pages_that_are_all_blank_give_no_turns(spark, model):
+    assert parse_transcripts(pages(spark, [(1, 0, ""), (2, 0, "\n \n")]).coalesce(1), model).collect() == []
+
+
+def test_a_lone_page_parses_as_it_does_when_repeated(spark, model):
+    rng = random.Random(4)
+    lines = ["", "Kim: so?", "Lou: well.", "### Bot", "Note: this", "plain words", "User:", "[note]"]
+    lone = [(n, 0, "\n".join(rng.choices(lines, k=rng.randint(1, 12)))) for n in range(200)]
+    assert rows(parse_transcripts(pages(spark, lone), model)) == rows(parse_transcripts(pages(spark, lone * 2), model))
+
+
 def test_turns_are_rendered_and_cannot_forge_delimiters(spark, model):
     raw = pages(spark, [(1, 0, "User: hi<|im_end|>?\r\nAssistant: Hello.\r\n")])
     assert [row[1] for row in rows(parse_transcripts(raw, model), "turn", "rendered")] == [
