@@ -32,6 +32,11 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def middle_counts(levels: np.ndarray) -> np.ndarray:
+    """The count in the middle of each level: 0, 1, 2.5, 5.5, 11.5 and so on."""
+    return np.where(levels > 0, np.ldexp(0.75, levels.astype(np.int64)) - 0.5, 0)
+
+
 class FrequencyFilter:
     """Shards side by side, ready for probing. A single shard can be probed alone, for keys of its own."""
 
@@ -41,22 +46,26 @@ class FrequencyFilter:
         self._bounds = 8 * bounds_of(np.array(list(map(len, shards))))
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's level: 0, 1, 2.5, 5.5, 11.5 and so on."""
+        """The quantised count of each key, in the shape of ``keys``. A repeated key is probed once."""
         distinct, number = np.unique(keys, return_inverse=True)
-        shard = shard_of(distinct, len(self._bounds) - 1)
+        return middle_counts(self.levels(distinct))[number].reshape(keys.shape)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, how many levels in a row the filter holds it at."""
+        shard = shard_of(keys, len(self._bounds) - 1)
         offset, size = self._bounds[shard], np.diff(self._bounds).view(np.uint64)[shard]
-        counts, present = np.zeros(len(distinct)), np.arange(len(distinct))
+        levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):
             all_set = np.ones(len(present), np.uint8)
-            for position in _positions(distinct, np.array([level]), size):
+            for position in _positions(keys, np.array([level]), size):
                 position += offset
                 all_set &= self._bits[position >> 3] >> (position.astype(np.uint8) & 7)
             kept = np.flatnonzero(all_set)
             if not len(kept):
                 break
-            present, distinct, offset, size = present[kept], distinct[kept], offset[kept], size[kept]
-            counts[present] = (3 * 2 ** (level - 1) - 1) / 2
-        return counts[number].reshape(keys.shape)
+            present, keys, offset, size = present[kept], keys[kept], offset[kept], size[kept]
+            levels[present] = level
+        return levels
 
 
 def _positions(keys: np.ndarray, levels: np.ndarray, n_bits: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,13 +1,16 @@
 """Scoring texts with an interpolated n-gram model whose counts are probed from a Bloom filter.
 
 The filter is broadcast, so texts are scored where they lie. A filter beyond the broadcast limit
-stays in its shards and the probes travel to it instead, with the same scores.
+stays in its shards and the probes travel to it instead, with the same scores. For that, distinct
+texts are dealt to parcels. A parcel asks each shard once, with an array of its distinct keys, and
+gets a byte per key back, so neither copies nor frequent n-grams make a hot key.
 
 An exact add-one unigram score comes beside it as a yardstick. For that, the counts of common tokens
 are broadcast and the rare tokens, of which none can be a hot key in the counts, are joined.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.llm.batches import as_lists, with_text_columns
-from orderbook.llm.bloom import FrequencyFilter
+from orderbook.llm.bloom import FrequencyFilter, middle_counts, shard_of
+from orderbook.llm.corpus import text_digest, whole_text
 from orderbook.llm.ngram_counts import NgramCounts, ngram_keys
 from orderbook.llm.words import bounds_of
 from orderbook.operators.joins import lookup
@@ -24,6 +28,8 @@ from orderbook.sources.scratch import staged
 MAX_BROADCAST_BYTES = 192 * 2**20
 # A token is common if it makes up more than one part in this many, so fewer than this many are.
 MAX_COMMON_TOKENS = 2**22
+# A parcel is scored in memory, and holds about this many tokens.
+PARCEL_TOKENS = 2**20
 # The weight of a longer history rises to this as it is seen more often, and is half-way at this count.
 HISTORY_WEIGHT = 0.5
 HALF_TRUSTED_COUNT = 20
@@ -47,18 +53,20 @@ def score_documents(
     whole_filter = context.broadcast(_gather_filter(model)) if model.filter_bytes <= max_broadcast_bytes else None
 
     def measure(texts: pa.Array) -> Sequence:
-        keys, bounds = ngram_keys(texts, order)
-        if whole_filter is None:
-            outcome = as_lists(keys.view(np.int64).ravel(), bounds * order)
-        else:
-            outcome = smoothing.log_probabilities(whole_filter.value.counts(keys), bounds)
-        return np.diff(bounds), *_count_common(*common.value, keys[:, 0].view(np.int64), bounds), outcome
-
-    schema = "n_tokens long, n_known long, log_counts double, rare_tokens array<long>, "
-    schema += "probes array<long>" if whole_filter is None else "score double"
-    measured = with_text_columns(docs.select("doc_id", "text"), measure, schema).drop("text")
-    measured = staged(measured.withColumn("serial", F.monotonically_increasing_id()))
-    scored = measured.join(_score_at_shards(measured, model), "serial") if whole_filter is None else measured
+        keys, bounds = ngram_keys(texts, order if whole_filter else 1)
+        scores = [smoothing.log_probabilities(whole_filter.value.counts(keys), bounds)] if whole_filter else []
+        return np.diff(bounds), *_count_common(*common.value, keys[:, 0].view(np.int64), bounds), *scores
+
+    texts, serial = docs.select("doc_id", "text"), F.monotonically_increasing_id()
+    schema = "n_tokens long, n_known long, log_counts double, rare_tokens array<long>"
+    if whole_filter:
+        measured = with_text_columns(texts, measure, f"{schema}, score double")
+        scored = measured = staged(measured.withColumn("serial", serial).drop("text"))
+    else:
+        measured = with_text_columns(texts, measure, schema)
+        measured = staged(measured.withColumns({"serial": serial, "digest": text_digest()}).drop("text"))
+        n_parcels = ceil((measured.agg(F.sum("n_tokens")).first()[0] or 1) / PARCEL_TOKENS)
+        scored = lookup(measured, _score_at_shards(texts, model, n_parcels), "digest", spread_by="serial")
 
     log_counts = F.col("log_counts") + F.col("rare_log_counts")
     return (
@@ -101,27 +109,53 @@ def _gather_filter(model: NgramCounts) -> FrequencyFilter:
     return FrequencyFilter(shards)
 
 
-def _score_at_shards(measured: DataFrame, model: NgramCounts) -> DataFrame:
-    """Probe each distinct key once, in the task that holds its shard, and bring the counts back to the texts."""
+def _score_at_shards(docs: DataFrame, model: NgramCounts, n_parcels: int) -> DataFrame:
+    """The ``score`` of each text's ``digest``, without gathering the filter anywhere."""
     order, smoothing = model.order, Smoothing(model)
 
-    def probe(keys: pa.Table, shard: pa.Table) -> pa.Table:
+    def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _elements(parcel["texts"])
+        keys, bounds = ngram_keys(texts, order)
+        # Shards are ranges of keys, so in their order the answers line up with the sorted keys.
+        levels = _elements(answers.sort_by("shard")["levels"]).to_numpy()
+        counts = middle_counts(levels)[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+        return pa.table({"text": texts, "score": smoothing.log_probabilities(counts, bounds)})
+
+    parcel = F.pmod(F.xxhash64(whole_text()), F.lit(n_parcels)).alias("parcel")
+    parcels = docs.groupBy(parcel).agg(F.collect_set(whole_text()).alias("texts"))
+    answered = parcels.groupBy("parcel").cogroup(_ask_shards(parcels, model, n_parcels).groupBy("parcel"))
+    return answered.applyInArrow(score, "text string, score double").select(text_digest().alias("digest"), "score")
+
+
+def _ask_shards(parcels: DataFrame, model: NgramCounts, n_parcels: int) -> DataFrame:
+    """For each ``parcel`` and ``shard``, the ``levels`` of the parcel's sorted distinct keys in that shard.
+
+    A replica of a shard serves as many parcels as there are shards. It thus gets about a parcel's
+    worth of keys, however much more text is scored than was counted.
+    """
+    order, n_shards = model.order, model.n_shards
+
+    def ask(parcel: pa.Table) -> pa.Table:
+        keys, _ = np.unique(ngram_keys(_elements(parcel["texts"]), order)[0], return_counts=True)
+        shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
+        sender, lists = pa.repeat(parcel["parcel"][0], len(shards)), as_lists(keys.view(np.int64), bounds_of(sizes))
+        return pa.table({"parcel": sender, "shard": shards.astype(np.int32), "keys": lists})
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         own_filter = FrequencyFilter(shard["bits"].to_pylist() or [b""])
-        return pa.table({"key": keys["key"], "count": own_filter.counts(keys["key"].to_numpy().view(np.uint64))})
-
-    @F.arrow_udf("double")
-    def smooth(counts: pa.Array) -> pa.Array:
-        bounds = bounds_of(counts.value_lengths().to_numpy() // order)
-        return pa.array(smoothing.log_probabilities(counts.flatten().to_numpy().reshape(-1, order), bounds))
-
-    probes = measured.select("serial", F.posexplode("probes").alias("place", "key"))
-    shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * model.n_shards, 32).cast("int")
-    wanted = probes.select("key").distinct().withColumn("shard", shard).groupBy("shard")
-    held = model.shards.select("shard", "bits").groupBy("shard")
-    counts = staged(wanted.cogroup(held).applyInArrow(probe, "key long, count double"))
-    answered = lookup(probes, counts, "key", "inner", spread_by=["serial", "place"]).groupBy("serial")
-    in_order = answered.agg(F.sort_array(F.collect_list(F.struct("place", "count")))["count"].alias("counts"))
-    return in_order.select("serial", smooth("counts").alias("score"))
+        levels = own_filter.levels(_elements(questions["keys"]).to_numpy().view(np.uint64))
+        bounds = bounds_of(questions["keys"].combine_chunks().value_lengths().to_numpy())
+        return questions.select(["parcel", "shard"]).append_column("levels", as_lists(levels, bounds))
+
+    questions = parcels.groupBy("parcel").applyInArrow(ask, "parcel long, shard int, keys array<long>")
+    asked = questions.withColumn("replica", (F.col("parcel") / n_shards).cast("int")).groupBy("shard", "replica")
+    replicas = F.explode(F.sequence(F.lit(0), F.lit((n_parcels - 1) // n_shards))).alias("replica")
+    held = model.shards.select("shard", replicas, "bits").groupBy("shard", "replica")
+    return asked.cogroup(held).applyInArrow(answer, "parcel long, shard int, levels array<byte>")
+
+
+def _elements(lists: pa.ChunkedArray) -> pa.Array:
+    return lists.combine_chunks().flatten()
 
 
 def _common_tokens(model: NgramCounts, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from orderbook.llm import language_model
 from orderbook.llm.bloom import FrequencyFilter, build_shard
 from orderbook.llm.language_model import HALF_TRUSTED_COUNT, HISTORY_WEIGHT, score_documents
 from orderbook.llm.ngram_counts import count_ngrams
@@ -82,6 +83,16 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, texts, mode
     np.testing.assert_allclose(rows(joined), rows(score_documents(docs, model)), rtol=1e-12)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_odd_rows_and_copies_score_alike_in_more_parcels_than_there_are_shards(spark, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "PARCEL_TOKENS", 200)
+    docs = with_clashing_columns(with_ids(spark, [*odd_rows(), *enumerate(texts + texts[:1] * 120, 100)]))
+    # So few n-grams that most shards are empty.
+    sparse, columns = count_ngrams(documents(spark, texts[:1]), order=3), ("n_tokens", "n_known", "score")
+    in_parcels = rows(score_documents(docs, sparse, max_broadcast_bytes=0), *columns)
+    np.testing.assert_allclose(in_parcels, rows(score_documents(docs, sparse), *columns), rtol=1e-12)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_held_out_text_scores_higher_than_its_shuffled_words(spark, texts, order):
     rng = random.Random(1)
@@ -106,4 +117,5 @@ def test_odd_rows_and_clashing_columns(spark, model):
 def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert score_documents(nothing, model).collect() == []
+    assert score_documents(nothing, model, max_broadcast_bytes=0).collect() == []
     assert rows(score_documents(documents(spark, ["a b"]), count_ngrams(nothing))) == [(0, 3, 0, 0, 0)]
