@@ -101,6 +101,13 @@ class SkewedKey:
         joined = rows.join(repeated, [*same_key, self._salt == F.col("_salt")], how)
         return joined.drop("_salt", *renamed.values())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Partition by the key, so that a finer grouping and ``with_totals`` after it share one shuffle.
+
+        If any value is hot, the rows stay where they are, and the grouping combines them before it shuffles.
+        """
+        return rows if self._hot() else rows.repartition(*self._on)
+
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
         """Add to each row the sums of ``totals`` over all rows of its key; null for a null key.
 
