@@ -46,7 +46,7 @@ def parse_transcripts(pages: DataFrame, model: SpeakerModel) -> DataFrame:
     """
     text = F.replace("text", F.lit("\r\n"), F.lit("\n")).alias("text")
     worded = pages.select("conv_id", "page", text).dropna(subset="text")
-    paged = worded.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+    paged = pages.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
     # The sieve lets a few lone pages pass as paged, which gives them the same turns.
     of_one_page = _turns_of_lone_pages(sieve(worded, "conv_id", paged, "left_anti"), model)
     turns = of_one_page.unionByName(_turns_across_pages(sieve(worded, "conv_id", paged), model))
