@@ -101,12 +101,14 @@ class SkewedKey:
         joined = rows.join(repeated, [*same_key, self._salt == F.col("_salt")], how)
         return joined.drop("_salt", *renamed.values())
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Partition by the key, so that a finer grouping and ``with_totals`` after it share one shuffle.
-
-        If any value is hot, the rows stay where they are, and the grouping combines them before it shuffles.
-        """
-        return rows if self._hot() else rows.repartition(*self._on)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Of rows without null keys: those that can safely be gathered by key, and those of hot keys if any is."""
+        if set(self._hot()) <= {statistics.NULL_KEY}:
+            return rows, None
+        # Spark would copy a filter to every table later joined on this key, and the parts could not share their scans.
+        hot = F.broadcast(rows.sparkSession.range(1).select(F.explode(F.lit(list(self._hot()))).alias("_hot")))
+        is_hot = statistics.fingerprint(self._on) == F.col("_hot")
+        return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
         """Add to each row the sums of ``totals`` over all rows of its key; null for a null key.

@@ -61,5 +61,18 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles(result: DataFrame) -> list[tuple[str, set[str], int]]:
+    """Run a small result that is planned without adaptation; gives each shuffle's keys, columns and number of rows."""
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.outputPartitioning().toString(), set(node.schema().fieldNames()), n_rows))
+    return found
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]

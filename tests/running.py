@@ -12,6 +12,7 @@ from orderbook.jobs import Job, all_jobs
 
 # Makes small tables take the paths meant for large ones: shuffled, salted and in many partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
 
 
 def trial_of(name: str) -> Job:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderbook import Codes, Tables
 from orderbook.config import MONTH_FIRST
-from orderbook.operators.field_combinations import COPIES_PER_CHUNK, field_cells, multiplied_out
+from orderbook.operators.field_combinations import COPIES_PER_CHUNK, OrderFields, spread_blocks
 from orderbook.plans.report.parts import custom_fields_typed, custom_fields_wide
 from tests.builders import CONTRACT, DOMAIN, END, START, field
 from tests.compare import rows
@@ -89,10 +89,12 @@ def test_wide_rows_multiply_across_chunks(spark, extracts):
 def test_an_order_with_hundreds_of_texts_per_field_is_combined_over_all_tasks(spark, extracts):
     fields = [field(1, date_field, f"1/1/{1800 + n}") for date_field in (START, END) for n in range(200)]
     fields += [field(1, CONTRACT, str(n)) for n in range(100)] + [field(1, CONTRACT, "0")]
-    cells = field_cells(Tables.from_folder(spark, extracts(custom_fields=fields)))
+    combined = OrderFields(Tables.from_folder(spark, extracts(custom_fields=fields)))
     number = ((F.year("start_ts") - 1800) * 200 + F.year("end_ts") - 1800) * 100 + F.col("contract_amount").cast("long")
     sums = F.count("*"), F.sum("n_combinations"), F.sum((number * number).cast("decimal(38,0)"))
-    _, n_rows, n_combinations, squares = zip(*rows(multiplied_out(cells).groupBy(F.spark_partition_id()).agg(*sums)))
+    _, n_rows, n_combinations, squares = zip(*rows(combined.combinations().groupBy(F.spark_partition_id()).agg(*sums)))
     assert (sum(n_rows), sum(n_combinations)) == (200 * 200 * 100, 200 * 200 * 101)
     assert sum(squares) == sum(n * n for n in range(200 * 200 * 100))
     assert max(n_rows) < sum(n_rows) / 5
+    _, n_dealt = zip(*rows(spread_blocks(combined.crowded_texts()).groupBy(F.spark_partition_id()).sum("n_others")))
+    assert max(n_dealt) < sum(n_dealt) / 3
