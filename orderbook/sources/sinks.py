@@ -4,9 +4,10 @@ A result takes the place of an earlier one only when it is complete, and the ear
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -69,17 +70,18 @@ def read_csv(path: str, *, like: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, *, hide_first: bool = False) -> Iterator[str]:
     """Give the folder in which to write the result for ``path``.
 
     If there is an earlier result, that is a hidden folder beside it. Once the block has succeeded,
     the earlier result moves to ``_replaced``, which Spark's readers skip, and the new one takes its
-    place whole, so that no old partition lingers. After a failure, ``path`` is as it was.
+    place whole, so that no old partition lingers. After a failure, ``path`` is as it was. With
+    ``hide_first``, a first result is hidden too until it is complete.
     """
     names = entry_names(spark, path)
     if foreign := [name for name in names if not WRITTEN_BY_SPARK.fullmatch(name) and not OUR_OWN.fullmatch(name)]:
         raise ValueError(f"{path} is not an earlier result and will not be replaced: it holds {foreign[0]}")
-    if not names:
+    if not names and not hide_first:
         yield path
         return
 
@@ -92,11 +94,22 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         file_system, location = locate(spark, pending)
         file_system.delete(location, True)
         raise
-    move(spark, path, f"{parent}/_replaced/{run}/{name}")
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        move(spark, path, f"{parent}/_replaced/{run}/{name}")
     move(spark, pending, path)
     spark.catalog.refreshByPath(path)
 
 
+def require_apart(path: str, inputs: Iterable[DataFrame]) -> None:
+    """Refuse to replace the absolute ``path`` if any of ``inputs`` is read from under it."""
+    folder = urlsplit(path, allow_fragments=False)
+    for rows in inputs:
+        for file in map(urlsplit, rows.inputFiles()):
+            if file.netloc == folder.netloc and unquote(file.path).startswith(f"{folder.path}/"):
+                raise ValueError(f"{path} holds this run's input and will not be replaced: give another output folder")
+
+
 def _marking_success(rows: DataFrame) -> DataFrameWriter:
     """A writer into a folder that is new or empty."""
     return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
