@@ -1,9 +1,12 @@
 """Each operator applied, with its production settings, to the whole tables of a corpus folder."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbook.llm.corpus import in_fold, read_table, whole_text
+from orderbook.llm.clustering import cluster_vectors, with_inertia
+from orderbook.llm.corpus import constant_array, in_fold, read_table, whole_text
 from orderbook.llm.decontamination import find_contamination
 from orderbook.llm.language_id import identify_language, learn_languages
 from orderbook.llm.language_model import score_documents
@@ -13,8 +16,11 @@ from orderbook.llm.ngram_counts import count_ngrams
 from orderbook.llm.packing import packing_layout
 from orderbook.llm.pii import find_personal_data
 from orderbook.llm.quality import assess_documents
+from orderbook.llm.quality_model import learn_quality, measure_texts, score_quality
+from orderbook.llm.resampling import resample
 from orderbook.llm.sharding import as_records, assign_shards
 from orderbook.llm.toxicity import learn_lexicon, score_toxicity
+from orderbook.sources.scratch import staged
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,5 +103,26 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the tenth that is drawn."""
+    ranked = resample(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned from all texts and from those known to be good in three quarters of them."""
+    measured, held_out = staged(measure_texts(_texts(spark, folder)).drop("text")), in_fold(4, 2)
+    trusted = read_table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1))
+    scored = score_quality(measured, learn_quality(measured, trusted))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster and distance, with the summed distances and a digest of its centroid."""
+    assignments, centroids = cluster_vectors(read_table(spark, folder, "embeddings"))
+    digests = (sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist())
+    return with_inertia(assignments).withColumn("centroid_sha256", constant_array(digests, "string")[F.col("cluster")])
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -12,6 +12,7 @@ CLASHING_NAMES = (
     *("row", "digest", "spread", "owner", "cluster", "keeper", "n_rows", "component_id", "n_shingles", "identity"),
     *("host", "kept", "n_words", "matches", "found", "Contaminated", "spans", "pii_spans", "SCORE", "predicted"),
     *("lang_pred", "label", "size", "key", "serial", "position", "range", "shard", "slot", "length", "ids", "a.b"),
+    *("weight", "Rank", "buckets", "counts", "eligible", "features", "trusted", "point", "upper", "distance"),
 )
 
 

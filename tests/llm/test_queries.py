@@ -9,7 +9,10 @@ import pytest
 
 from orderbook.crosscheck import sql_for
 from orderbook.llm import queries
+from tests.compare import rows
+from tests.llm.test_clustering import plain_k_means
 from tests.llm.test_pii import plain_spans
+from tests.llm.test_resampling import plainly_resampled
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +90,38 @@ def test_what_is_known_of_held_out_documents_changes_no_prediction(spark, data_d
     pd.testing.assert_frame_equal(*(by_id(query(spark, path).toPandas()) for path in (folder, str(tmp_path))))
 
 
+def test_held_out_quality(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    scored = queries.quality_scores(spark, folder).toPandas().merge(table(folder, "labels"))
+    assert scored.held_out.equals(fold_of(scored.doc_id, 4) == 2)
+    assert (scored.predicted == scored.quality)[scored.held_out].groupby(scored.quality).mean().min() > 0.97
+
+
+def test_only_the_good_labels_outside_the_held_out_fold_shape_quality_scores(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    labels = table(folder, "labels")
+    labels.loc[fold_of(labels.doc_id, 4) == 2, "quality"] = 1
+    labels[labels.quality == 1].to_parquet(tmp_path / "labels.parquet", index=False)
+    table(folder, "documents").assign(lang="xx", source="elsewhere").to_parquet(tmp_path / "documents.parquet")
+    scores = (by_id(queries.quality_scores(spark, path).toPandas()) for path in (folder, str(tmp_path)))
+    pd.testing.assert_frame_equal(*scores)
+
+
+def test_the_importance_sample_equals_brute_force(spark, corpus):
+    documents = table(corpus, "documents")
+    expected = plainly_resampled(list(zip(documents.doc_id, documents.text)), table(corpus, "benchmark").text)
+    assert rows(queries.importance_sample(spark, corpus)) == expected
+
+
+def test_embedding_clusters_equal_those_of_plain_rounds(spark, corpus):
+    vectors = table(corpus, "embeddings")
+    assigned, centroids = plain_k_means(list(zip(vectors.vec_id, vectors.embedding.map(lambda array: array.tolist()))))
+    sums = [sum(distance for _, own, distance in assigned if own == cluster) for cluster in range(40)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(*row, sums[row[1]], sum(sums), digests[row[1]]) for row in assigned]
+    assert rows(queries.embedding_clusters(spark, corpus)) == expected
+
+
 def test_the_shard_layout_describes_each_document(spark, corpus):
     layout = by_id(queries.shard_layout(spark, corpus).toPandas())
     texts = by_id(table(corpus, "documents")).text.str.encode("utf-8")
