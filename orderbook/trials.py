@@ -15,6 +15,7 @@ from orderbook.plans.intake import loading, quarantine, splitting
 from orderbook.plans.ledger import amounts, closing, storage
 from orderbook.plans.listings import documents, instalments, invoices, parties
 from orderbook.plans.report import delivery, parts, yearly
+from orderbook.plans.upkeep import archiving, billing
 from orderbook.sources.scratch import scratch_folder
 from orderbook.sources.tables import Source
 from orderbook.streaming import enrolments, field_checks, ledger, matching, schedules
@@ -104,6 +105,14 @@ def centre_extracts(spark: SparkSession, source: Source) -> DataFrame:
     return splitting.centre_extracts(spark, source, output_dir=_output(spark))
 
 
+def billing_run(spark: SparkSession, source: Source) -> DataFrame:
+    return billing.billing_run(spark, source, output_dir=_output(spark), as_of=SAMPLE_DATE)
+
+
+def history_archive(spark: SparkSession, source: Source) -> DataFrame:
+    return archiving.history_archive(spark, source, output_dir=_output(spark), first_open_year=DEFAULT_YEAR)
+
+
 def stream_enrolment_counts(spark: SparkSession, source: Source) -> DataFrame:
     return enrolments.stream_enrolment_counts(spark, source, output_dir=_output(spark))
 

@@ -6,7 +6,7 @@ from orderbook.jobs import all_jobs
 from tests.running import run_side_by_side, trial_of
 
 # These return their fixed rows, with every count at zero.
-ROWS_OF_ZEROS = {"source_load": 12, "broken_references": 19, "approx_distinct_reach": 1}
+ROWS_OF_ZEROS = {"source_load": 12, "history_archive": 12, "broken_references": 19, "approx_distinct_reach": 1}
 
 
 @pytest.fixture(scope="module")
