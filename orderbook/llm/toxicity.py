@@ -36,7 +36,6 @@ EXCEPTION_PHRASES = (
     "trash can",
 )
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A stem is needlessly broad if one longer term has this share of its toxic texts, as "path*" beside "pathetic".
 NARROWER_SHARE = 0.7
@@ -86,13 +85,12 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_terms: int = MAX_TERMS,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
 ) -> Lexicon:
     """Learn terms and weights from at most ``max_documents`` of the ``(doc_id, toxic)`` labels.
 
-    Spark picks the ``max_terms`` words and stems most telling of toxic texts. Their hits, a sparse
-    table within those two bounds, are then fitted by a logistic regression with weights of 0 or more.
+    Spark finds all words and stems that are telling of the toxic ones among these texts. Their hits,
+    a sparse table, are then fitted by a logistic regression with weights of 0 or more.
     Null ids and labels are ignored, copies of a text count once, and an id with several texts gives
     its greatest. Without examples of both kinds the lexicon is empty.
     """
@@ -103,7 +101,7 @@ def learn_lexicon(
         folded = with_text_columns(texts, lambda part: [list(map(fold, part.to_pylist()))], "folded string")
         examples = staged(folded.select("label", "label_rows", F.col("folded").alias("text")))
 
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(examples)
         find_hits = partial(_find_hits, docs.sparkSession.sparkContext.broadcast(Matcher(terms, exceptions)))
         found = with_text_columns(examples, find_hits, "terms array<long>, densities array<double>")
         bias, weights = _fit_weights(found.drop("text").toArrow(), len(terms))
@@ -139,7 +137,7 @@ def _length_scales(folded: Sequence[str]) -> np.ndarray:
     return np.sqrt(400 / (np.array([text.count(" ") - 1 for text in folded]) + 100))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """Rank words and stems by the log-likelihood ratio of their counts in toxic and other texts."""
     words = examples.select("label", F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -159,7 +157,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     enriched = (toxic >= MIN_TOXIC_TEXTS) & (toxic / all_toxic >= MIN_ENRICHMENT * clean / all_clean)
     telling = (surprise(toxic, all_toxic) + surprise(clean, all_clean)).desc()
     ranked = terms.agg(*sums).where(enriched).orderBy(telling, F.desc("term"))
-    return _without_broad_stems({row.term: row.toxic for row in ranked.take(max_terms)})
+    return _without_broad_stems({row.term: row.toxic for row in ranked.collect()})
 
 
 def _without_broad_stems(toxic_texts: Mapping[str, int]) -> list[str]:
@@ -193,7 +191,11 @@ def _fit_weights(examples: pa.Table, n_terms: int) -> tuple[float, np.ndarray]:
 
     bias, weights, evidence = Lexicon.bias, np.zeros(n_terms), np.zeros(len(is_toxic))
     for _ in range(FITTING_SWEEPS):
-        for number, hits in enumerate(columns[:n_terms]):
+        # Most candidates have no weight and would get none, which one array operation shows for all of them.
+        errors = importance * (_sigmoid(bias + evidence) - is_toxic)
+        promising = np.bincount(term, errors[example] * density, n_terms) < -WEIGHT_PENALTY
+        for number in np.flatnonzero((weights > 0) | promising):
+            hits = columns[number]
             slope, curvature = slope_and_curvature(example[hits], density[hits])
             slope += WEIGHT_PENALTY + SQUARE_PENALTY * weights[number]
             step = max(min(-slope / (curvature + SQUARE_PENALTY), 2.0), -2.0, -weights[number])

@@ -93,6 +93,32 @@ def test_words_and_stems_are_learned_from_a_bounded_sample(spark):
     assert [row[1] for row in rows(score_toxicity(docs, lexicon), "doc_id", "predicted")][900:] == truth[900:]
 
 
+def test_scores_equal_brute_force(spark):
+    rng = random.Random(3)
+    parts = ["idiot", "stupidest", "trash", "can", "shut", "up", "fine", "fine"]
+    texts = [rng.choices(parts, k=rng.randint(1, 12)) for _ in range(200)]
+
+    def score(words):
+        pairs = list(zip(words, words[1:]))
+        n_insults = sum(map(words.count, parts[:3])) - pairs.count(("trash", "can"))
+        return 1 / (1 + math.exp(4 - (3 * n_insults + pairs.count(("shut", "up"))) * (400 / (len(words) + 100)) ** 0.5))
+
+    scored = rows(score_toxicity(documents(spark, map(" ".join, texts)), LEXICON), "doc_id", "score")
+    assert [row[1] for row in scored] == pytest.approx(list(map(score, texts)))
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    assert rows(score_toxicity(documents(spark, ["fine"]), Lexicon({}, bias=0.0)), "score", "predicted") == [(0.5, 1)]
+
+
+def test_thousands_of_terms_are_learned_and_used(spark):
+    terms = [f"{chr(0x5000 + n)}人" for n in range(2500)]
+    texts = [f"{word} {n}" for word in (*terms, *(term[0] for term in terms)) for n in range(3)]
+    lexicon = learn_lexicon(documents(spark, texts), labels(spark, enumerate([1] * 7500 + [0] * 7500)))
+    assert sorted(lexicon.weights) == terms
+    assert rows(score_toxicity(documents(spark, terms), lexicon), "predicted") == [(1,)] * len(terms)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     insults = [(n, f"you idiot, number {n}") for n in range(10, 20)]
     docs = with_clashing_columns(with_ids(spark, [*odd_rows(), *insults, (20, "idiot " * 100_000)]))
