@@ -5,6 +5,9 @@ are sampled in proportion to their records' sizes, and quantiles of the sample s
 ranges. Ranges that turn out overfull are sampled and split again. Once every range's bytes are
 known, a range that runs over the end of a shard is divided exactly there. So sampling errors cost
 no balance, and the same rows always give the same shards.
+
+Ranges only spread the work of counting bytes and slots, and may cut through a text's copies. The
+copies all go to the shard in which their middle byte lies, unless they alone would overfill it.
 """
 
 from bisect import bisect_left
@@ -25,9 +28,6 @@ RECORD_OVERHEAD_BYTES = 8
 SAMPLES_PER_RANGE = 16
 # A range is overfull beyond this many times the average.
 OVERFULL = 2
-# The copies of a text stay in one shard unless they exceed this share of a shard or this many bytes.
-MAX_GROUP_SHARE = 0.02
-MAX_GROUP_BYTES = 2**28
 
 Position = tuple[int, int, int]
 POSITION_FIELDS = ("key", "doc_id", "serial")
@@ -42,6 +42,7 @@ def as_records(docs: DataFrame) -> DataFrame:
 def assign_shards(records: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     """Add a ``shard`` from 0, and a gapless ``slot`` in it, to the rows of ``as_records``.
 
+    Equal texts share a shard, unless together they outweigh an average shard and so run over several.
     A shard differs from the average by at most the largest record, or the largest group of copies that
     is kept whole. With very few rows, shards may be empty. Null and empty texts are copies of each
     other. Copies go in order of ``doc_id``, null first, and repeated rows get successive slots. Other
@@ -53,20 +54,21 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     n_tasks = shuffle_partitions(records.sparkSession)
     serial = F.monotonically_increasing_id().alias("serial")
     numbered = staged(packed(records, "doc_id", "size", F.col("shard_key").alias("key"), serial))
+    total = numbered.agg(F.sum("size")).first()[0] or 1
+    null_first = F.coalesce(F.col("doc_id").try_cast("long"), F.lit(-(2**63))).alias("doc_id")
+    rows = numbered.select("serial", "key", "size", F.struct("key", null_first, "serial").alias("position"))
+    splitters, loads = choose_splitters(rows, total / max(n_shards, n_tasks))
+
+    ranged = rows.withColumn("range", range_of(splitters)).repartitionById(n_tasks, "range")
+    so_far = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    end = _before_range(loads, "n_bytes") + F.sum("size").over(so_far)
+    number = _before_range(loads, "n_rows") + F.row_number().over(so_far)
     with Staging(records.sparkSession) as staging:
-        total = numbered.agg(F.sum("size")).first()[0] or 1
-        max_group_bytes = min(total / n_shards * MAX_GROUP_SHARE, MAX_GROUP_BYTES)
-        rows = staging.keep(_with_positions(numbered.drop("row"), max_group_bytes, staging))
-        splitters, loads = choose_splitters(rows, total / max(n_shards, n_tasks))
-
-        # Rows of one position are peers in this window, so they get the same middle.
-        ranged = rows.withColumn("range", range_of(splitters)).repartitionById(n_tasks, "range")
-        in_range = Window.partitionBy("range").orderBy("position")
-        end = _before_range(loads, "n_bytes") + F.sum("size").over(in_range)
-        middle = end - F.sum("size").over(in_range.rangeBetween(Window.currentRow, Window.currentRow)) / 2
-        number = _before_range(loads, "n_rows") + F.row_number().over(in_range.orderBy("position", "doc_id", "serial"))
-        shard = F.floor(middle / total * n_shards).cast("int")
-        placed = staged(ranged.select("serial", shard.alias("shard"), number.alias("number")))
+        measured = staging.keep(ranged.select("serial", "key", "size", end.alias("end"), number.alias("number")))
+        groups = staging.keep(_whole_groups(measured, total / n_shards))
+        shard = F.floor(F.coalesce("middle", F.col("end") - F.col("size") / 2) / total * n_shards).cast("int")
+        placed = lookup(measured, groups, "key", spread_by="serial")
+        placed = staged(placed.select("serial", shard.alias("shard"), "number"))
     firsts = F.broadcast(placed.groupBy("shard").agg(F.min("number").alias("first")))
     sharded = numbered.join(placed.join(firsts, "shard"), "serial")
     return unpacked(sharded, shard=F.col("shard"), slot=F.col("number") - F.col("first"))
@@ -119,16 +121,11 @@ def range_of(splitters: Sequence[Position]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def _with_positions(rows: DataFrame, max_group_bytes: float, staging: Staging) -> DataFrame:
-    """Copies share one ``position``, so that no splitter parts them, unless there are too many."""
-    weights = rows.groupBy("key").agg(F.sum("size").alias("too_many"))
-    marked = lookup(rows, staging.keep(weights.where(F.col("too_many") > max_group_bytes)), "key", spread_by="serial")
-
-    def tie_breaker(name: str) -> Column:
-        return F.coalesce(F.when(F.col("too_many").isNotNull(), F.col(name).cast("long")), F.lit(-(2**63))).alias(name)
-
-    position = F.struct("key", *map(tie_breaker, POSITION_FIELDS[1:]))
-    return marked.select("doc_id", "serial", "size", position.alias("position"))
+def _whole_groups(measured: DataFrame, shard_bytes: float) -> DataFrame:
+    """The ``middle`` byte of each ``key`` that has several rows and fits a shard."""
+    n_bytes = F.sum("size")
+    middle = F.when((F.count("*") > 1) & (n_bytes <= shard_bytes), F.max("end") - n_bytes / 2)
+    return measured.groupBy("key").agg(middle.alias("middle")).dropna()
 
 
 def _quantiles(sample: Sequence[Row], n_parts: int) -> set[Position]:

@@ -126,4 +126,4 @@ def test_the_shard_layout_describes_each_document(spark, corpus):
     layout = by_id(queries.shard_layout(spark, corpus).toPandas())
     texts = by_id(table(corpus, "documents")).text.str.encode("utf-8")
     assert layout["size"].equals(texts.map(len) + 8) and layout.text_crc32.equals(texts.map(zlib.crc32))
-    assert layout.shard.nunique() == 24
+    assert layout.shard.nunique() == 24 and layout.groupby(texts).shard.nunique().max() == 1

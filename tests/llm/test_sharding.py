@@ -1,7 +1,8 @@
 """Shards: balance, slots, copies, and the splitters behind them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,6 +41,25 @@ def test_shards_are_even_to_one_record_and_split_only_large_groups(skewed):
     assert rows(spread.where("n_shards > 1"), "n_rows") == [(2000,)]
 
 
+def test_shards_equal_one_sort_and_a_running_sum_and_keep_every_group_that_fits(spark):
+    rng = random.Random(1)
+    copies = [1] * 300 + [2] * 50 + [10, 30, 60, 90, 120, 150, 600]
+    records = as_records(documents(spark, [text for n in copies for text in [prose(rng, rng.randint(20, 30))] * n]))
+    ordered = rows(records, "shard_key", "doc_id", "size")
+    total, n_before, n_slots, expected = sum(row[2] for row in ordered), 0, Counter(), []
+    found = rows(assign_shards(records, n_shards=7), "shard_key", "doc_id", "shard", "slot")
+    for key, group in groupby(ordered, key=lambda row: row[0]):
+        _, doc_ids, sizes = zip(*group, strict=True)
+        fits = sum(sizes) <= total / 7
+        for number, doc_id in enumerate(doc_ids):
+            shard = int((n_before + (sum(sizes) / 2 if fits else (number + 0.5) * sizes[0])) / total * 7)
+            expected.append((key, doc_id, shard, n_slots[shard]))
+            n_slots[shard] += 1
+        n_before += sum(sizes)
+        assert (len({row[2] for row in found if row[0] == key}) == 1) == fits == (len(sizes) < 600)
+    assert found == expected
+
+
 def test_shards_depend_on_neither_the_sample_nor_the_partitioning(spark, skewed):
     expected = rows(assign_shards(as_records(skewed)), "doc_id", "shard", "slot")
     with configured(spark, {"spark.sql.shuffle.partitions": "61"}):
