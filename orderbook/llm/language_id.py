@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from orderbook.llm.batches import as_lists, weighted_slices, with_text_columns
 from orderbook.llm.corpus import balanced_sample
-from orderbook.llm.lattice import Lattice, Vocabulary
+from orderbook.llm.lattice import STRETCH_BYTES, Lattice, LongWords, Vocabulary
 from orderbook.llm.tokens import read_pieces, vocabulary_path
-from orderbook.llm.words import SPACE, bounds_of, places_within, split_words, string_bytes
+from orderbook.llm.words import SPACE, bounds_of, split_words, string_bytes
 from orderbook.sources.scratch import scratch_scope, staged
 
 UNDETERMINED = "und"
@@ -27,8 +27,6 @@ MAX_TRAINING_DOCUMENTS = 10_000
 FITTING_STEPS = 3
 # The count that every piece starts with, so that no text is impossible in any language.
 PSEUDO_COUNT = 0.001
-# A longer run without white space is read as several words, which can be worked on side by side.
-MAX_WORD_BYTES = 1024
 # Each distinct word of a slice is scored once, so large slices save work.
 SLICE_BYTES = 8 * 2**20
 LATTICE_CELLS = 2**20
@@ -110,9 +108,9 @@ def _identify(profiles: LanguageProfiles, texts: pa.Array) -> tuple[list[str], n
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     words = split_words(texts)
     numbered = words.strings().dictionary_encode()
-    word_scores = np.zeros((len(numbered.dictionary), len(profiles.languages)), np.float32)
+    word_scores = np.zeros((len(numbered.dictionary), len(profiles.languages)))
     for lattice, numbers in _lattices(profiles, numbered.dictionary):
-        np.add.at(word_scores, numbers, lattice.log_likelihoods(profiles.log_probabilities))
+        word_scores[numbers] = lattice.log_likelihoods(profiles.log_probabilities)
 
     text, word = np.repeat(np.arange(len(texts)), words.counts), numbered.indices.to_numpy()
     evidence = np.column_stack([np.bincount(text, scores[word], len(texts)) for scores in word_scores.T])
@@ -123,16 +121,22 @@ def _identify(profiles: LanguageProfiles, texts: pa.Array) -> tuple[list[str], n
     return np.where(has_letter, likeliest, UNDETERMINED).tolist(), posterior * has_letter
 
 
-def _lattices(profiles: LanguageProfiles, words: pa.Array) -> Iterator[tuple[Lattice, np.ndarray]]:
-    """Lattices of bounded size over the words, each led by a space, and the word that each of their rows is from."""
-    data, bounds = string_bytes(words)
-    data, sizes = np.insert(data, bounds[:-1], SPACE), np.diff(bounds) + 1
-    n_parts = -(-sizes // MAX_WORD_BYTES)
-    word = np.repeat(np.arange(len(words)), n_parts)
-    lengths = np.minimum(sizes[word] - MAX_WORD_BYTES * places_within(n_parts), MAX_WORD_BYTES)
-    starts = bounds_of(lengths)
-    for part in weighted_slices(lengths, LATTICE_CELLS // (len(profiles.languages) + 4)):
-        yield Lattice(profiles.vocabulary, data[starts[part.start] : starts[part.stop]], lengths[part]), word[part]
+def _lattices(profiles: LanguageProfiles, words: pa.Array) -> Iterator[tuple[Lattice | LongWords, np.ndarray]]:
+    """Lattices of bounded size over the words, each with the numbers of the words that it holds."""
+
+    def led_by_spaces(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = string_bytes(words.take(numbers))
+        return np.insert(data, bounds[:-1], SPACE), np.diff(bounds) + 1
+
+    max_bytes = LATTICE_CELLS // (len(profiles.languages) + 4)
+    is_long = pc.binary_length(words).to_numpy() >= STRETCH_BYTES
+    short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+    data, sizes = led_by_spaces(short)
+    starts = bounds_of(sizes)
+    for part in weighted_slices(sizes, max_bytes):
+        yield Lattice(profiles.vocabulary, data[starts[part.start] :], sizes[part]), short[part]
+    if len(long):
+        yield LongWords(profiles.vocabulary, *led_by_spaces(long), max_bytes), long
 
 
 def _word_lists(texts: pa.Array) -> tuple[pa.Array]:

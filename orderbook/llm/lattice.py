@@ -1,12 +1,16 @@
 """All ways to cut words into the pieces of a vocabulary, and sums over them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 
+from orderbook.llm.batches import weighted_slices
 from orderbook.llm.words import bounds_of, places_within
 
+# A longer word is worked on in stretches of this size, side by side. No result depends on it.
+STRETCH_BYTES = 256
+
 
 class Vocabulary:
     """Byte strings in a trie. Every single byte is a piece too, so that any word can be cut."""
@@ -19,50 +23,82 @@ class Vocabulary:
         self.steps = np.array([node_of.get(prefix[:-1], -1) * 256 + prefix[-1] for prefix in node_of])
         self.piece_at = np.full(len(node_of), -1)
         self.piece_at[[node_of[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self.longest = max(map(len, self.pieces))
+
+    def occurrences(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: at which of ``starts``, in order, a piece of it lies within their ``room``, and which."""
+        open_starts, state, length = np.arange(len(starts)), data[starts].astype(np.int64), 1
+        while len(open_starts):
+            piece = self.piece_at[state]
+            yield length, open_starts[piece >= 0], piece[piece >= 0]
+            has_room = room[open_starts] > length
+            open_starts = open_starts[has_room]
+            step = state[has_room] * 256 + data[starts[open_starts] + length]
+            state = np.searchsorted(self.steps, step)
+            exists = self.steps.take(state, mode="clip") == step
+            open_starts, state, length = open_starts[exists], state[exists], length + 1
 
 
 class Lattice:
-    """For many words at once, a node between each two bytes and an edge for each piece that occurs.
+    """For many rows of bytes at once, a node between each two bytes and an edge for each piece that occurs.
 
-    Edges are grouped by their place in the word and their length. No two in a group share a node,
+    Edges are grouped by their place in the row and their length. No two in a group share a node,
     so each group is one array operation.
+
+    A row is a word, or a stretch of one with ``following`` bytes still to come. A piece may run on
+    into those, so a row is entered at any of its first ``width`` nodes and left at as many after its end.
     """
 
-    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, lengths: np.ndarray) -> None:
-        """``data`` holds the words' bytes end to end; no word is empty."""
-        self._first = bounds_of(lengths + 1)[:-1]
-        self._last = self._first + lengths
-        self._word_of_node = np.repeat(np.arange(len(lengths)), lengths + 1)
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        data: np.ndarray,
+        lengths: np.ndarray,
+        following: np.ndarray | int = 0,
+        width: int = 1,
+    ) -> None:
+        """``data`` holds the rows' bytes end to end; no row is empty."""
+        first = bounds_of(lengths + width)[:-1]
+        self._entries = first[:, None] + np.arange(width)
+        self._exits = self._entries + lengths[:, None]
+        self._row_of_node = np.repeat(np.arange(len(lengths)), lengths + width)
         place = places_within(lengths)
-        node, room = np.repeat(self._first, lengths) + place, np.repeat(lengths, lengths) - place
+        starts = np.argsort(place, kind="stable")
+        node, room = np.repeat(first, lengths) + place, np.repeat(lengths + following, lengths) - place
 
         groups = []
-        start = np.argsort(place, kind="stable")
-        state, length = data[start].astype(np.int64), 1
-        while len(start):
-            piece = vocabulary.piece_at[state]
-            begins, piece = start[piece >= 0], piece[piece >= 0]
-            cuts = np.flatnonzero(np.diff(place[begins], prepend=-1, append=-1)).tolist()
-            sources = node[begins]
-            groups += [(place[begins[low]], length, sources[low:high], piece[low:high]) for low, high in pairwise(cuts)]
-
-            has_room = room[start] > length
-            start, step = start[has_room], state[has_room] * 256 + data[start[has_room] + length]
-            state = np.searchsorted(vocabulary.steps, step)
-            exists = vocabulary.steps.take(state, mode="clip") == step
-            start, state, length = start[exists], state[exists], length + 1
+        for length, found, piece in vocabulary.occurrences(data, starts, room[starts]):
+            places, sources = place[starts[found]], node[starts[found]]
+            cuts = np.flatnonzero(np.diff(places, prepend=-1, append=-1)).tolist()
+            groups += [(places[low], length, sources[low:high], piece[low:high]) for low, high in pairwise(cuts)]
         self._groups = [group[1:] for group in sorted(groups, key=lambda group: group[:2])]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability over all its segmentations, for each column of per-piece values."""
-        return self._forward(log_probabilities)[self._last]
+        return self._forward(log_probabilities, self._entries[:, 0])[self._exits[:, 0]]
 
-    def expected_counts(self, log_probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """How often each piece is used in words of these frequencies, by the forward-backward algorithm."""
-        before = self._forward(log_probabilities)
-        scaled = before + (np.log(frequencies) - before[self._last])[self._word_of_node]
+    def transfers(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """The same for each row, entry and exit."""
+        return np.stack([self._forward(log_probabilities, entry)[self._exits] for entry in self._entries.T], axis=1)
+
+    def expected_counts(
+        self,
+        log_probabilities: np.ndarray,
+        frequencies: np.ndarray,
+        entering: np.ndarray | float = 0.0,
+        leaving: np.ndarray | float = 0.0,
+    ) -> np.ndarray:
+        """How often each piece is used in rows of these frequencies, by the forward-backward algorithm.
+
+        For stretches, give the log probabilities of the word up to each entry and on from each exit.
+        """
+        before = self._forward(log_probabilities, self._entries, entering)
+        whole = np.logaddexp.reduce(before[self._exits] + leaving, axis=1)
+        scaled = before + (np.log(frequencies) - whole)[self._row_of_node]
         after = np.full_like(before, -np.inf)
-        after[self._last] = 0
+        after[self._exits] = leaving
         counts = np.zeros(len(log_probabilities))
         for length, sources, pieces in reversed(self._groups):
             onward = log_probabilities[pieces] + after[sources + length]
@@ -70,10 +106,70 @@ class Lattice:
             np.add.at(counts, pieces, np.exp(scaled[sources] + onward))
         return counts
 
-    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        before = np.full((len(self._word_of_node), *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
-        before[self._first] = 0
+    def _forward(self, log_probabilities: np.ndarray, nodes: np.ndarray, values: np.ndarray | float = 0) -> np.ndarray:
+        before = np.full((len(self._row_of_node), *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
+        before[nodes] = values
         for length, sources, pieces in self._groups:
             through = before.take(sources, axis=0) + log_probabilities.take(pieces, axis=0)
             before[sources + length] = np.logaddexp(before.take(sources + length, axis=0), through)
         return before
+
+
+class LongWords:
+    """The sums of a ``Lattice`` for words of any length, from lattices of about ``max_bytes`` over their stretches.
+
+    Forward values are carried from each stretch's exits to the next one's entries, so the
+    segmentations that run across a cut count like all others.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray, max_bytes: int) -> None:
+        self._vocabulary, self._data, self._max_bytes = vocabulary, data, max_bytes
+        self._n_stretches = -(-sizes // STRETCH_BYTES)
+        left = np.repeat(sizes, self._n_stretches) - STRETCH_BYTES * places_within(self._n_stretches)
+        self._lengths = np.minimum(left, STRETCH_BYTES)
+        self._following, self._starts = left - self._lengths, bounds_of(self._lengths)
+
+        cuts, beyond = self._starts[1:][self._following > 0], self._following[self._following > 0]
+        overhangs = (
+            length - back
+            for back in range(1, min(vocabulary.longest, STRETCH_BYTES + 1))
+            for length, found, _ in vocabulary.occurrences(data, cuts - back, beyond + back)
+            if len(found)
+        )
+        self._width = 1 + max(overhangs, default=0)
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """Each word's log probability over all its segmentations, for each column of per-piece values."""
+        return _carry(self._transfers(log_probabilities), self._n_stretches)[1]
+
+    def expected_counts(self, log_probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """How often each piece is used in words of these frequencies."""
+        precise, frequencies = log_probabilities.astype(float), np.repeat(frequencies, self._n_stretches)
+        transfers = self._transfers(precise)
+        entering = _carry(transfers, self._n_stretches)[0]
+        leaving = _carry(transfers[::-1].swapaxes(1, 2), self._n_stretches[::-1])[0][::-1]
+        return sum(
+            lattice.expected_counts(precise, frequencies[part], entering[part], leaving[part])
+            for part, lattice in self._lattices()
+        )
+
+    def _transfers(self, log_probabilities: np.ndarray) -> np.ndarray:
+        return np.concatenate([lattice.transfers(log_probabilities) for _, lattice in self._lattices()])
+
+    def _lattices(self) -> Iterator[tuple[slice, Lattice]]:
+        for part in weighted_slices(self._lengths, self._max_bytes):
+            data = self._data[self._starts[part.start] :]
+            yield part, Lattice(self._vocabulary, data, self._lengths[part], self._following[part], self._width)
+
+
+def _carry(transfers: np.ndarray, n_stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Go through each word's stretches in turn. Gives the values at every stretch's entries, and at each word's end."""
+    first = bounds_of(n_stretches)[:-1]
+    entering = np.full(transfers[:, 0].shape, -np.inf)
+    reached = entering[first]
+    reached[:, 0] = 0
+    for step in range(n_stretches.max()):
+        words = np.flatnonzero(n_stretches > step)
+        entering[first[words] + step] = reached[words]
+        reached[words] = np.logaddexp.reduce(reached[words][:, :, None] + transfers[first[words] + step], axis=1)
+    return entering, reached[:, 0]

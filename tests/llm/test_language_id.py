@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderbook.llm.language_id import identify_language, learn_languages
-from orderbook.llm.lattice import Lattice, Vocabulary
+from orderbook.llm.language_id import LanguageProfiles, identify_language, learn_languages
+from orderbook.llm.lattice import Lattice, LongWords, Vocabulary
 from tests.compare import rows
 from tests.llm.samples import SYLLABLES, documents, odd_rows, prose, with_clashing_columns, with_ids
 
@@ -40,6 +40,44 @@ def test_sums_and_expected_counts_equal_those_over_all_segmentations():
     np.testing.assert_allclose(lattice.expected_counts(np.log(probabilities), frequencies), counts)
 
 
+def plain_forward(word, pieces, log_probabilities):
+    numbers, reached = {piece: number for number, piece in enumerate(pieces)}, [0]
+    for end in range(1, len(word) + 1):
+        starts = (start for start in range(max(end - 8, 0), end) if word[start:end] in numbers)
+        reached.append(np.logaddexp.reduce([reached[at] + log_probabilities[numbers[word[at:end]]] for at in starts]))
+    return reached[-1]
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 3, 256])
+def test_no_segmentation_is_lost_where_a_long_word_is_cut(monkeypatch, stretch_bytes):
+    monkeypatch.setattr("orderbook.llm.lattice.STRETCH_BYTES", stretch_bytes)
+    vocabulary, rng = Vocabulary([b"ab", b"ba", b"aba", b"bbab", b"aa", b"aaaaaaa"]), random.Random(4)
+    log_probabilities = np.log(np.random.default_rng(0).dirichlet(np.ones(len(vocabulary.pieces))))
+    sizes = np.array([5000, 1, 256, 257, 258, 512, 700])
+    words = [bytes(rng.choices(b"aaab", k=size)) for size in sizes]
+    data = np.frombuffer(b"".join(words), np.uint8)
+    cut, whole = LongWords(vocabulary, data, sizes, max_bytes=1000), Lattice(vocabulary, data, sizes)
+    expected = [plain_forward(word, vocabulary.pieces, log_probabilities) for word in words]
+    np.testing.assert_allclose(cut.log_likelihoods(log_probabilities), expected, rtol=1e-12)
+    np.testing.assert_allclose(*(lattice.expected_counts(log_probabilities, sizes) for lattice in (cut, whole)))
+
+
+def test_scores_equal_a_plain_forward_pass_and_a_tie_goes_to_the_first_language(spark):
+    vocabulary, rng = Vocabulary([b" a", b"ab", b"ba", b"aba", b"bbab"]), random.Random(5)
+    # Languages so alike that even a long word leaves doubt, and equal on all single bytes.
+    log_probabilities = np.full((len(vocabulary.pieces), 2), -3.0)
+    log_probabilities[[vocabulary.pieces.index(b"ab"), vocabulary.pieces.index(b"ba")], [0, 1]] += 0.02
+    sizes = [[5000], [255, 256, 3], *([rng.randint(1, 9) for _ in range(20)] for _ in range(20))]
+    texts = [" ".join("".join(rng.choices("ab", k=size)) for size in own) for own in sizes] + ["xyz"]
+    profiles = LanguageProfiles(vocabulary, ["aa", "bb"], np.zeros(2), log_probabilities)
+    found = rows(identify_language(documents(spark, texts), profiles), "doc_id", "lang_pred", "score")
+    for (_, language, score), text in zip(found, texts, strict=True):
+        sums = sum(plain_forward(b" " + word, vocabulary.pieces, log_probabilities) for word in text.encode().split())
+        assert language == profiles.languages[sums.argmax()]
+        assert score == pytest.approx(np.exp(sums.max() - np.logaddexp.reduce(sums)))
+    assert found[-1][1:] == ("aa", 0.5)
+
+
 @pytest.fixture(scope="module")
 def profiles(spark):
     rng = random.Random(1)
