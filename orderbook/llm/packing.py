@@ -6,16 +6,15 @@ sequence from its rank among the pieces of its length.
 """
 
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderbook.llm.batches import as_lists, with_text_columns
-from orderbook.llm.corpus import packed, unpacked
+from orderbook.llm.corpus import column_named, packed, unpacked
 from orderbook.llm.packing_plan import Recipe, plan_packing
 from orderbook.llm.tokens import load_encoder, vocabulary_path
 from orderbook.llm.words import bounds_of, places_within
@@ -25,8 +24,6 @@ from orderbook.sources.scratch import staged
 MAX_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Longer sequences than this are planned in units of several tokens, which bounds the number of patterns.
-MAX_LENGTH_CLASSES = 2048
 
 
 def pack_documents(docs: DataFrame, max_tokens: int = MAX_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
@@ -68,12 +65,11 @@ def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     null or out of range raises ``ValueError``. Input columns with the two new names are replaced,
     and no pieces give no rows.
     """
-    unit = ceil(max_tokens / MAX_LENGTH_CLASSES)
-    capacity, length = max_tokens // unit, F.col("length")
-    size = F.when(length.between(1, max_tokens), F.least(F.ceil(length / unit), F.lit(capacity))).otherwise(0)
-    tie_breaker, serial = F.xxhash64("*").alias("draw"), F.monotonically_increasing_id().alias("serial")
+    length = F.col("length")
+    size = F.when(length.between(1, max_tokens), length).otherwise(0)
+    tie_breaker, serial = _row_hash(pieces).alias("draw"), F.monotonically_increasing_id().alias("serial")
     numbered = staged(packed(pieces, "length", size.alias("size"), tie_breaker, serial))
-    histogram = np.zeros(capacity + 1, np.int64)
+    histogram = np.zeros(max_tokens + 1, np.int64)
     for size_class, count in numbered.groupBy("size").count().collect():
         histogram[size_class] = count
     if histogram[0]:
@@ -91,7 +87,12 @@ def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into one row per ``sequence_id``: its ``ids``, ``n_tokens`` and the ``pieces`` in order."""
+    """Join placed pieces into one row per ``sequence_id``: its ``ids``, ``n_tokens`` and the ``pieces`` in order.
+
+    Every piece is listed, also with a null or repeated ``doc_id``, and one with null ``ids`` makes its
+    sequence's null. However long the texts, a group is one sequence. Other columns are ignored, and no
+    pieces give no sequences.
+    """
     where = F.struct("doc_id", "piece", "offset", "length").alias("where")
     parts = F.sort_array(F.collect_list(F.struct("offset", where, "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
@@ -100,6 +101,12 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes maps and variants only as text."""
+    columns = ((column_named(name), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes)
+    return F.xxhash64(*(column.cast("string") if as_text else column for column, as_text in columns))
+
+
 def _cut_slice(definition: Broadcast, max_tokens: int, end_id: int, texts: pa.Array) -> tuple[pa.Array]:
     encoded = list(map(load_encoder(definition.value), texts.to_pylist()))
     n_text_tokens = np.array(list(map(len, encoded)))

@@ -1,16 +1,21 @@
 """Which lengths share a sequence, decided on the histogram of lengths alone.
 
 The method is that of Krell et al., "Efficient sequence packing without cross-contamination" (2021).
-Its time and memory depend on the capacity of a sequence, and not on the size of the corpus.
+Its time grows with the square of a sequence's capacity and its memory with the capacity. Neither
+depends on the size of the corpus.
 """
 
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 PATTERN_SEARCHES = 30
 GRADIENT_STEPS = 100
+# A pattern that would lessen the shortfall of its lengths by no more than this is not worth adding.
+MIN_GAIN = 0.01
 
 
 class Recipe(NamedTuple):
@@ -23,8 +28,7 @@ class Recipe(NamedTuple):
 def plan_packing(histogram: np.ndarray) -> list[Recipe]:
     """Recipes that use up exactly ``histogram[length]`` pieces of each length, from 1 to the capacity."""
     left = histogram.copy()
-    patterns = length_patterns(len(histogram) - 1)
-    fitted = fit_repeats(patterns, histogram)
+    patterns, fitted = fit_repeats(histogram)
     recipes = []
     for number in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted >= 0.5)]:
         lengths = Counter(length for length in patterns[number].tolist() if length)
@@ -36,47 +40,57 @@ def plan_packing(histogram: np.ndarray) -> list[Recipe]:
     return recipes + best_fit(left)
 
 
-def length_patterns(capacity: int) -> np.ndarray:
-    """All ways to fill a sequence exactly with up to three pieces, as rising lengths with 0 for no piece."""
-    shortest, middle = np.triu_indices(capacity // 3 + 1, m=capacity // 2 + 1)
-    longest = capacity - shortest - middle
-    return np.column_stack([shortest, middle, longest])[middle <= longest]
+def promising_patterns(shortfall: np.ndarray) -> np.ndarray:
+    """For each length, the pattern with it whose lengths' ``shortfall`` adds up to most, if that exceeds ``MIN_GAIN``.
 
-
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative least squares: how often to repeat each pattern for the lengths to add up to the histogram.
+    A pattern fills a sequence exactly with up to three pieces, and is their rising lengths with 0 for
+    no piece. All patterns are gone through, those with the same shortest piece at once.
+    """
+    capacity = len(shortfall) - 1
+    best, partner = np.full(capacity + 1, MIN_GAIN), np.full(capacity + 1, -1)
+    for shortest in range(capacity // 3 + 1):
+        others = slice(shortest, capacity - 2 * shortest + 1)
+        gains = shortfall[others] + shortfall[others][::-1] + shortfall[shortest]
+        partner[others][gains > best[others]] = shortest
+        best[others] = np.maximum(best[others], gains)
+        if gains[top := gains.argmax()] > best[shortest]:
+            partner[shortest] = shortest + top
+    length = np.flatnonzero(partner >= 0)
+    return np.sort(np.column_stack([length, partner[length], capacity - length - partner[length]]))
+
+
+def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative least squares: patterns, and how often to repeat each for the lengths to add up to the histogram.
 
     Rounding ruins a solution that is spread thinly over all patterns. So it is kept to a working set,
     to which each search adds the most promising pattern of each length.
     """
-    repeats = np.zeros(len(patterns))
+    patterns, repeats = np.zeros((0, 3), np.int64), np.zeros(0)
     for _ in range(PATTERN_SEARCHES):
-        gains = _shortfall(patterns, repeats, histogram)[patterns].sum(axis=1)
-        by_gain = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > 0.01)]
-        if not len(by_gain):
+        added = promising_patterns(_shortfall(patterns, repeats, histogram))
+        if not len(added):
             break
-        _, first_use = np.unique(patterns[by_gain], return_index=True)
-        working = np.union1d(np.flatnonzero(repeats), by_gain[first_use // patterns.shape[1]])
-        repeats[working] = _descend(patterns[working], repeats[working], histogram)
-    return repeats
+        patterns, number = np.unique(np.concatenate([added, patterns[repeats > 0]]), axis=0, return_inverse=True)
+        repeats = _descend(patterns, np.bincount(number[len(added) :], repeats[repeats > 0], len(patterns)), histogram)
+    return patterns, repeats
 
 
 def best_fit(histogram: np.ndarray) -> list[Recipe]:
     """Put each piece, longest first, into the fullest sequence that has room. Like sequences are filled together."""
-    capacity = len(histogram) - 1
-    by_room: list[list[Recipe]] = [[] for _ in range(capacity)] + [[Recipe(int(histogram.sum()), Counter())]]
+    capacity, room_of = len(histogram) - 1, itemgetter(0)
+    by_room = [(capacity, Recipe(int(histogram.sum()), Counter()))]
     for length in range(capacity, 0, -1):
         waiting = int(histogram[length])
         while waiting:
-            room = next(room for room in range(length, capacity + 1) if by_room[room])
-            repeats, lengths = by_room[room].pop()
+            room = room_of(by_room[bisect_left(by_room, length, key=room_of)])
+            _, (repeats, lengths) = by_room.pop(bisect_right(by_room, room, key=room_of) - 1)
             each = min(room // length, waiting)
             filled = min(repeats, waiting // each)
-            by_room[room - each * length].append(Recipe(filled, lengths + Counter({length: each})))
+            insort(by_room, (room - each * length, Recipe(filled, lengths + Counter({length: each}))), key=room_of)
             if filled < repeats:
-                by_room[room].append(Recipe(repeats - filled, lengths))
+                insort(by_room, (room, Recipe(repeats - filled, lengths)), key=room_of)
             waiting -= filled * each
-    return [recipe for recipes in by_room[:capacity] for recipe in recipes]
+    return [recipe for room, recipe in by_room if room < capacity]
 
 
 def _shortfall(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:

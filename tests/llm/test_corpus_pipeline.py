@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -60,5 +61,16 @@ def test_a_cleaning_stage_passes_odd_rows_and_extra_columns_unchanged(spark, tmp
     assert [row[0] for row in found] == kept_ids and set(found) <= set(rows(docs))
 
 
+def test_the_packing_stage_keeps_every_token_of_odd_rows(spark, tmp_path):
+    odd, tokenizer = odd_rows(20_000), Tokenizer.from_file(str(vocabulary_path(None, TOKENIZER_FILE)))
+    packed = corpus_pipeline.pack(spark, with_clashing_columns(with_ids(spark, odd)), str(tmp_path))
+    expected = Counter()
+    for doc_id, text in odd:
+        ids = np.array([*tokenizer.encode(text or "").ids, 2], "<u4")
+        for end in range(len(ids), 0, -1024):
+            expected[doc_id, max(end - 1024, 0), ids[max(end - 1024, 0) : end].tobytes()] += 1
+    assert Counter(rows(packed, "doc_id", "start", "ids")) == expected
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), [])).collect() == []

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderbook.llm.packing import TOKENIZER_FILE, cut_into_pieces, pack_documents, packing_layout, place_pieces
-from orderbook.llm.packing_plan import best_fit, fit_repeats, length_patterns, plan_packing
+from orderbook.llm.packing_plan import best_fit, fit_repeats, plan_packing, promising_patterns
 from orderbook.llm.tokens import load_encoder, vocabulary_path
 from tests.compare import rows
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns, with_ids
@@ -42,20 +43,41 @@ def test_the_encoder_gives_the_tokenizers_own_ids(file):
     assert [encode(text).tolist() for text in texts] == [token_ids(own, text) for text in texts]
 
 
+def exact_fillings(capacity):
+    return [list(parts) for parts in combinations_with_replacement(range(capacity + 1), 3) if sum(parts) == capacity]
+
+
 @pytest.mark.parametrize("capacity", [1, 2, 3, 8, 17])
-def test_patterns_are_all_exact_fillings(capacity):
-    fillings = [
-        list(parts) for parts in combinations_with_replacement(range(capacity + 1), 3) if sum(parts) == capacity
-    ]
-    assert length_patterns(capacity).tolist() == fillings
+def test_the_search_goes_through_all_exact_fillings(capacity):
+    for shortfall in np.random.default_rng(0).uniform(1, 2, (50, capacity + 1)):
+        by_gain = sorted(exact_fillings(capacity), key=lambda filling: -shortfall[filling].sum())
+        best = [next(filling for filling in by_gain if length in filling) for length in range(capacity + 1)]
+        assert promising_patterns(shortfall).tolist() == best
 
 
 def test_the_fit_meets_the_conditions_of_a_least_squares_optimum():
-    patterns, histogram = length_patterns(64), np.append(0, np.random.default_rng(0).integers(0, 1000, 64))
-    uses = np.stack([np.bincount(pattern, minlength=65) for pattern in patterns], axis=1)[1:]
-    repeats = fit_repeats(patterns, histogram)
-    gains = uses.T @ (histogram[1:] - uses @ repeats)
-    assert repeats.min() >= 0 and gains.max() < 0.5 and np.abs(gains[repeats > 0]).max() < 0.5
+    histogram = np.append(0, np.random.default_rng(0).integers(0, 1000, 64))
+    patterns, repeats = fit_repeats(histogram)
+    missing = histogram - np.stack([np.bincount(pattern, minlength=65) for pattern in patterns], axis=1) @ repeats
+    gains, of_used = (np.append(0, missing[1:])[own].sum(axis=1) for own in (exact_fillings(64), patterns[repeats > 0]))
+    assert repeats.min() >= 0 and gains.max() < 0.5 and np.abs(of_used).max() < 0.5
+
+
+def fewest_sequences(lengths, capacity, loads=()):
+    if not lengths:
+        return len(loads)
+    places = ((*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0)))
+    return min(fewest_sequences(lengths[1:], capacity, placed) for placed in places if max(placed) <= capacity)
+
+
+@pytest.mark.parametrize(
+    ("lengths", "capacity"),
+    [([4, 4, 3, 3, 3, 3, 10], 10), ([9, 8, 7, 5, 2, 2, 1, 1], 12), ([4999, 1, 2501, 2499, 1666, 1667, 1667], 5000)],
+)
+def test_small_histograms_are_packed_on_true_lengths_as_tightly_as_by_trying_everything(spark, lengths, capacity):
+    pieces = spark.createDataFrame(zip(lengths), "length long").withColumn("tags", F.create_map("length", "length"))
+    loads = rows(place_pieces(pieces.coalesce(2), capacity).groupBy("sequence_id").sum("length"))
+    assert len(loads) == fewest_sequences(lengths, capacity) and max(load for _, load in loads) <= capacity
 
 
 def test_patterns_beat_best_fit_where_greed_fails():
