@@ -1,11 +1,13 @@
 """Finding benchmark passages in training documents, through suffix arrays of the training text.
 
 Each task indexes its documents in shards of a few megabytes, and binary-searches every suffix of
-every benchmark item in each shard. Documents are never shuffled, so neither copies nor common
-passages can overload a task. The benchmark is broadcast in blocks of bounded size, one pass each.
+every benchmark item in each shard. Documents are searched where they lie, so neither copies nor
+common passages can overload a task. The benchmark is broadcast in blocks of bounded size, one pass
+each. A pass before the last stores only its hits, never any text, and then releases its block.
 """
 
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -17,16 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.llm.batches import as_lists, with_text_columns
-from orderbook.llm.corpus import let, packed, unpacked, whole_text
-from orderbook.llm.suffix_array import maximal_matches
+from orderbook.llm.corpus import join_by_text, let, packed, text_digest, unpacked, whole_text
+from orderbook.llm.suffix_array import Joined, search
 from orderbook.llm.words import AT_ASCII_PUNCTUATION, bounds_of, places_within, split_words
-from orderbook.sources.scratch import staged
+from orderbook.sources.scratch import Staging, staged
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 * 2**20
 BENCHMARK_BLOCK_BYTES = 8 * 2**20
 MATCH_FIELDS = ("item_id", "item_start", "start", "n_words")
 MATCHES = "array<struct<item_id string, item_start long, start long, n_words long>>"
+FOUND = f"n_words long, matches {MATCHES}, hit_spans array<struct<start long, end long>>"
 
 
 class BenchmarkBlock(NamedTuple):
@@ -41,13 +44,14 @@ class BenchmarkBlock(NamedTuple):
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BENCHMARK_BLOCK_BYTES
 ) -> DataFrame:
-    """Add each document's verbatim ``matches`` with the ``(item_id, text)`` rows of ``benchmark``, and their summary.
+    """Add where each document repeats the ``(item_id, text)`` rows of ``benchmark`` word for word.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match is
-    as long as it can be, and has at least ``window_words`` words or else is a whole item. It gives the
-    ``item_id`` as text, the first word's number in the item and in the document, and ``n_words``.
-    The summary is the document's ``n_words``, the ``n_hit`` of them inside any match, the
-    ``longest_match``, the sorted distinct ``item_ids`` and whether it is ``contaminated``.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match has
+    at least ``window_words`` words or else is a whole item. ``hit_spans`` are the stretches of words
+    inside any match, from ``start`` to before ``end``. ``matches`` has the longest match with each item,
+    on a tie the first: its ``item_id`` as text, its first word's number in the item and in the
+    document, and ``n_words``. The summary is the document's ``n_words``, the ``n_hit`` of them in its
+    spans, the ``longest_match``, the sorted distinct ``item_ids`` and whether it is ``contaminated``.
 
     A null or wordless text matches nothing, on either side, and an empty benchmark contaminates
     nothing. Very long texts are searched whole, and no documents give no rows. Repeated documents
@@ -58,21 +62,25 @@ def find_contamination(
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_blocks = ceil((n_bytes or 1) / block_bytes)
 
-    searched = packed(docs, F.array().cast(MATCHES).alias("matches"))
-    for number in range(n_blocks):
-        block = _encode(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow())
-        search = partial(_search_shard, docs.sparkSession.sparkContext.broadcast(block), window_words)
-        # Staging between passes keeps one block at a time in a worker's memory.
-        texts = (staged(searched) if number else searched).withColumn("text", F.col("row.text"))
-        found = with_text_columns(texts, search, f"n_words long, found {MATCHES}", SHARD_BYTES)
-        searched = found.select("row", "n_words", F.concat("matches", "found").alias("matches"))
+    def block(number: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
+        return docs.sparkSession.sparkContext.broadcast(_encode(own.toArrow()))
+
+    if n_blocks == 1:
+        searched = _searched(packed(docs, "text"), block(0), window_words)
+    else:
+        known = join_by_text(docs, _earlier_hits(docs, map(block, range(1, n_blocks)), window_words))
+        searched = _searched(known.withColumn("text", F.col("row.text")), block(0), window_words)
+        both = {name: F.concat(name, F.coalesce(f"earlier_{name}", F.array())) for name in ("matches", "hit_spans")}
+        searched = searched.withColumns(both).withColumn("hit_spans", _merged(F.col("hit_spans")))
 
     matches = F.col("matches")
     return unpacked(
         searched,
         n_words=F.col("n_words"),
         matches=F.sort_array(matches),
-        n_hit=_covered_words(matches),
+        hit_spans=F.col("hit_spans"),
+        n_hit=F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n_hit, span: n_hit + span["end"] - span["start"]),
         longest_match=F.coalesce(F.array_max(matches["n_words"]), F.lit(0)),
         item_ids=F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
         contaminated=F.size(matches) > 0,
@@ -81,10 +89,26 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``find_contamination`` finds no match, with all their columns unchanged."""
-    searched = find_contamination(packed(docs, "text"), benchmark, window_words)
+    searched = find_contamination(packed(docs, "doc_id", "text"), benchmark, window_words)
     return unpacked(searched.where(~F.col("contaminated")))
 
 
+def _searched(docs: DataFrame, block: Broadcast, window_words: int) -> DataFrame:
+    return with_text_columns(docs, partial(_search_shard, block, window_words), FOUND, SHARD_BYTES)
+
+
+def _earlier_hits(docs: DataFrame, blocks: Iterable[Broadcast], window_words: int) -> DataFrame:
+    """The ``earlier_matches`` and ``earlier_hit_spans`` of each ``digest`` that has any in these blocks."""
+    found, passes = ("matches", "hit_spans"), []
+    with Staging(docs.sparkSession) as staging:
+        for block in blocks:
+            hit = _searched(docs.select("text"), block, window_words).where(F.size("matches") > 0)
+            passes.append(staging.keep(hit.select(text_digest().alias("digest"), *found).distinct()))
+            block.destroy()
+        gathered = (F.flatten(F.collect_list(name)).alias(f"earlier_{name}") for name in found)
+        return staged(reduce(DataFrame.union, passes).groupBy("digest").agg(*gathered))
+
+
 def _encode(items: pa.Table) -> BenchmarkBlock:
     words = split_words(items["text"].combine_chunks(), AT_ASCII_PUNCTUATION)
     numbered = words.strings().dictionary_encode()
@@ -105,22 +129,29 @@ def _search_shard(benchmark: Broadcast, window_words: int, texts: pa.Array) -> t
     n_suffixes = np.where(block.n_words > 0, block.n_words - shortest + 1, 0)
     item_starts, text_starts = bounds_of(block.n_words + 1), bounds_of(words.counts + 1)
     suffixes = np.repeat(item_starts[:-1], n_suffixes) + places_within(n_suffixes)
-    found = maximal_matches(symbols, block.symbols, suffixes, np.repeat(shortest, n_suffixes))
+    shard = Joined(symbols, np.repeat(np.arange(len(texts)), words.counts + 1))
+    items = Joined(block.symbols, np.repeat(np.arange(len(block.n_words)), block.n_words + 1))
+    is_hit, longest = search(shard, items, suffixes, np.repeat(shortest, n_suffixes))
+
+    def per_text(text: np.ndarray, fields: list, names: Iterable[str]) -> pa.Array:
+        return as_lists(pa.StructArray.from_arrays(fields, names), np.searchsorted(text, np.arange(len(texts) + 1)))
 
-    in_shard, in_block, lengths = found[np.argsort(found[:, 0])].T
-    item = np.searchsorted(item_starts, in_block, "right") - 1
-    text = np.searchsorted(text_starts, in_shard, "right") - 1
+    in_shard, in_block, lengths = longest.T
+    text, item = shard.owner[in_shard], items.owner[in_block]
     fields = [block.item_ids.take(item), in_block - item_starts[item], in_shard - text_starts[text], lengths]
-    matches = pa.StructArray.from_arrays(fields, MATCH_FIELDS)
-    return words.counts, as_lists(matches, np.searchsorted(in_shard, text_starts))
+    edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
+    hit_text = shard.owner[edges[0]]
+    spans = per_text(hit_text, list(edges - text_starts[hit_text]), ("start", "end"))
+    return words.counts, per_text(text, fields, MATCH_FIELDS), spans
 
 
-def _covered_words(matches: Column) -> Column:
-    """The size of the matches' union. Sorting starts and ends apart leaves it as it is, and undoes any nesting."""
-    starts = F.sort_array(matches["start"])
+def _merged(spans: Column) -> Column:
+    """Join spans that overlap or touch. With starts and ends each sorted, gaps run from an end to the next start."""
 
-    def new_words(ends: Column) -> Column:
-        return F.transform(starts, lambda start, at: ends[at] - F.greatest(start, F.get(ends, at - 1)))
+    def between_gaps(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (end < F.get(starts, at + 1)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    sorted_ends = F.sort_array(F.transform(matches, lambda match: match["start"] + match["n_words"]))
-    return F.aggregate(let(sorted_ends, new_words), F.lit(0).cast("long"), lambda total, more: total + more)
+    starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(starts, lambda sorted_starts: let(ends, lambda sorted_ends: between_gaps(sorted_starts, sorted_ends)))

@@ -1,11 +1,23 @@
 """A suffix array over one shard's words, and the search for a benchmark's suffixes in it."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from orderbook.llm.batches import weighted_slices
 from orderbook.llm.words import places_within
 
+# Matches are thinned to the longest of each text and item whenever this many more have been found.
+MATCHES_AT_ONCE = 2**18
+
+
+class Joined(NamedTuple):
+    """Texts end to end, and the number of the text that each symbol belongs to."""
+
+    symbols: np.ndarray
+    owner: np.ndarray
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. Symbols are below 2**31, and the last is unique.
@@ -27,34 +39,72 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-def maximal_matches(symbols: np.ndarray, query: np.ndarray, starts: np.ndarray, min_lengths: np.ndarray) -> np.ndarray:
-    """Rows of (start in ``symbols``, start in ``query``, length) for the matches that extend in neither direction.
+def search(shard: Joined, items: Joined, starts: np.ndarray, min_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Search the suffixes of ``items`` at ``starts``, each for matches of at least its minimum length.
+
+    Gives whether each symbol of the shard lies in any match, and the longest match of each text and
+    item as rows of (start in the shard, start in the items, length), in order of text. Of equally long
+    ones it is the first in the text, and then in the item.
 
-    The query's suffixes at ``starts`` are searched together. Each symbol narrows a suffix's range of
-    the suffix array, and what falls out of the range has matched exactly that far. Both sequences
-    must end in a symbol that the other lacks.
+    All suffixes are searched together. Each symbol narrows a suffix's range of the suffix array, and
+    what falls out of the range has matched exactly that far. Suffixes that begin alike share a range,
+    which is read once, so repetitive text never multiplies with the items that match it. Every text
+    and item must end in a symbol that the other side lacks.
     """
-    return np.concatenate([np.empty((0, 3), np.int64), *_search(symbols, query, starts, min_lengths)])
+    order, hit_until = suffix_array(shard.symbols), np.zeros(len(shard.symbols), np.int64)
+    low, high, depth = np.zeros_like(starts), np.full_like(starts, len(order)), 0
+    matches, n_unthinned = [np.empty((0, 3), np.int64)], 0
+    while len(starts):
+        _, hit = _occurrences(order, low[depth == min_lengths], high[depth == min_lengths])
+        hit_until[hit] = hit + depth
 
+        wanted = items.symbols[starts + depth]
+        next_low = _first_at_least(wanted, shard.symbols[depth:], order, low, high)
+        next_high = _first_at_least(wanted + 1, shard.symbols[depth:], order, next_low, high)
+        if (narrows := (depth >= min_lengths) & (next_high - next_low < high - low)).any():
+            found = _first_per_owner(*_occurrences(order, low[narrows], high[narrows]), shard.owner)
+            for pairs in _sharing_a_range(*found, *_first_per_owner(low[narrows], starts[narrows], items.owner)):
+                matches.append(np.pad(pairs, [(0, 0), (0, 1)], constant_values=depth))
+                n_unthinned += len(pairs)
+                if n_unthinned > MATCHES_AT_ONCE + len(matches[0]):
+                    matches, n_unthinned = [_longest(np.concatenate(matches), shard, items)], 0
 
-def _search(
-    symbols: np.ndarray, query: np.ndarray, starts: np.ndarray, min_lengths: np.ndarray
-) -> Iterator[np.ndarray]:
-    order = suffix_array(symbols)
-    low, high = np.zeros_like(starts), np.full_like(starts, len(order))
-    depth = 0
-    while len(starts):
-        wanted = query[starts + depth]
-        next_low = _first_at_least(wanted, symbols[depth:], order, low, high)
-        next_high = _first_at_least(wanted + 1, symbols[depth:], order, next_low, high)
-        for begin, end in ((low, next_low), (next_high, high)):
-            n_ended = (end - begin) * (depth >= min_lengths)
-            found, sought = order[np.repeat(begin, n_ended) + places_within(n_ended)], np.repeat(starts, n_ended)
-            is_leftmost = symbols[found - 1] != query[sought - 1]
-            yield np.column_stack([found, sought, np.full_like(found, depth)])[is_leftmost]
         goes_on = next_low < next_high
         starts, min_lengths, low, high = (column[goes_on] for column in (starts, min_lengths, next_low, next_high))
         depth += 1
+    return np.maximum.accumulate(hit_until) > np.arange(len(order)), _longest(np.concatenate(matches), shard, items)
+
+
+def _occurrences(order: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes in some ranges, each beside its range's low end. Ranges of one depth are equal or apart."""
+    low, first = np.unique(low, return_index=True)
+    sizes = high[first] - low
+    ranges = np.repeat(low, sizes)
+    return ranges, order[ranges + places_within(sizes)]
+
+
+def _first_per_owner(ranges: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the starts in each range, the first of each text, in order of range."""
+    ranges, starts = np.divmod(np.sort(ranges << 32 | starts), 2**32)
+    is_first = np.diff(ranges << 32 | owner[starts], prepend=-1) != 0
+    return ranges[is_first], starts[is_first]
+
+
+def _sharing_a_range(
+    ranges: np.ndarray, found: np.ndarray, sought_ranges: np.ndarray, sought: np.ndarray
+) -> Iterator[np.ndarray]:
+    first = np.searchsorted(ranges, sought_ranges)
+    counts = np.searchsorted(ranges, sought_ranges, "right") - first
+    for part in weighted_slices(counts, MATCHES_AT_ONCE):
+        partners = np.repeat(first[part], counts[part]) + places_within(counts[part])
+        yield np.column_stack([found[partners], np.repeat(sought[part], counts[part])])
+
+
+def _longest(matches: np.ndarray, shard: Joined, items: Joined) -> np.ndarray:
+    found, sought, length = matches.T
+    pair = shard.owner[found] << 32 | items.owner[sought]
+    best_first = np.lexsort([sought, found, -length, pair])
+    return matches[best_first[np.diff(pair[best_first], prepend=-1) != 0]]
 
 
 def _first_at_least(

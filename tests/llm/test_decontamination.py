@@ -2,6 +2,8 @@
 
 import random
 import re
+from os.path import commonprefix
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -31,6 +33,17 @@ def by_windows(text, items, window):
     return len(words), len(hit), sorted(item_ids), bool(hit)
 
 
+def longest_matches(text, items, window):
+    words, found = words_of(text), []
+    for item_id, item in items:
+        own = words_of(item)
+        starts = [(at, within) for at in range(len(words)) for within in range(len(own))]
+        lengths = [len(commonprefix([words[at:], own[within:]])) for at, within in starts]
+        if lengths and max(lengths) >= min(window, len(own)):
+            found.append((str(item_id), *reversed(starts[lengths.index(max(lengths))]), max(lengths)))
+    return sorted(found)
+
+
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
@@ -55,6 +68,27 @@ def test_hits_equal_brute_force_on_highly_repetitive_text(spark, block_bytes):
     expected = [(n, *by_windows(text, items, 10)) for n, text in enumerate(texts)]
     assert rows(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
     assert 20 < sum(row[-1] for row in expected) < 190
+    for doc_id, matches, spans in rows(found, "doc_id", "matches", "hit_spans"):
+        edges = [edge for span in spans for edge in span]
+        assert matches == longest_matches(texts[doc_id], items, 10) and edges == sorted(set(edges))
+
+
+def test_repetitive_text_gives_one_span_and_one_match_per_item(spark):
+    items = benchmark(spark, [(n, f"question {n + 1}: {'0 ' * 10}") for n in range(200)])
+    (found,) = find_contamination(documents(spark, ["0 " * 200_000]), items).collect()
+    assert found.hit_spans == [(0, 200_000)] and found.matches == sorted((str(n), 2, 0, 10) for n in range(200))
+
+
+def test_passes_over_many_blocks_store_no_text(spark):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    rng = random.Random(2)
+    texts, before = [prose(rng, 2000) for _ in range(60)], stored_bytes()
+    items = benchmark(spark, [(n, text[:200]) for n, text in enumerate(texts[:40])])
+    found = find_contamination(documents(spark, texts), items, block_bytes=1024)
+    assert rows(found.where("contaminated"), "doc_id") == [(n,) for n in range(40)]
+    assert stored_bytes() - before < sum(map(len, texts)) / 50
 
 
 def test_a_match_is_located_and_as_long_as_it_can_be_but_stops_at_a_documents_end(spark):
