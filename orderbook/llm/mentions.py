@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderbook.llm.corpus import let, text_digest
+from orderbook.llm.corpus import join_by_text, let, text_digest
+from orderbook.operators.joins import sieve
+from orderbook.sources.scratch import Staging
 
 IDENTIFIER = "identifier"
 
@@ -21,6 +23,9 @@ KINDS = tuple(SHAPES)
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 MIN_IDENTIFIER_DIGITS = 5
 CONTEXT_CHARS = 48
+# Contexts are made of words, and of the marks that join a label to its value.
+MARKS = "=:"
+CONTEXT_TOKEN = rf"\p{{L}}++|[{MARKS}]"
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -33,6 +38,22 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return _without_covered_candidates(_located(_matches(docs)).where(_passes_check()))
 
 
+def count_occurrences(docs: DataFrame, patterns: DataFrame, staging: Staging) -> DataFrame:
+    """The ``n_occurrences`` in all distinct texts of each ``pattern`` given, and of few others, whatever follows it.
+
+    No text is shuffled to be made distinct: each of its copies counts for a part of one.
+    """
+    texts = docs.select("doc_id", "text")
+    copies = staging.keep(texts.groupBy(text_digest().alias("digest")).count().where(F.col("count") > 1))
+    part = (1 / F.coalesce("count", F.lit(1))).alias("part")
+    read = join_by_text(texts, copies).select(part, _context_tokens("row.text").alias("token"))
+    earlier = F.array_prepend("token", F.lit(None).cast("string")).alias("earlier")
+    pairs = read.select("part", F.inline(F.arrays_zip(earlier, "token")))
+    phrases = pairs.select("part", F.explode(F.array("token", _phrase("earlier", "token"))).alias("pattern"))
+    wanted = sieve(phrases, "pattern", patterns.select("pattern"))
+    return wanted.groupBy("pattern").agg(F.round(F.sum("part")).alias("n_occurrences"))
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """Splitting at the matches gives the stretches between them, and so their distances and contexts."""
 
@@ -73,13 +94,22 @@ def _located(matches: DataFrame) -> DataFrame:
 
 
 def _patterns() -> Column:
-    """The lexical contexts of a mention, such as ``"at _"``, ``"me at _"`` and ``"at _ today"``."""
-    before, after = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after"))
-    second_last, last = (F.try_element_at(before, F.lit(from_end)) for from_end in (-2, -1))
-    following = F.get(after, 0)
-    slot, space = F.lit(" _"), F.lit(" ")
-    patterns = [F.concat(last, slot), F.concat(second_last, space, last, slot), F.concat(last, slot, space, following)]
-    return F.array_compact(F.array(*patterns))
+    """What leads up to a mention: ``"at"`` and ``"me at"`` for "call me at", and after a colon also ``"at :"``."""
+
+    def ending_in(tokens: Column) -> Column:
+        third, second, last = (F.try_element_at(tokens, F.lit(from_end)) for from_end in (-3, -2, -1))
+        marked = F.array(second, _phrase(third, second), _phrase(second, last))
+        return F.when(last.isin(*MARKS), marked).otherwise(F.array(last, _phrase(second, last)))
+
+    return F.filter(let(_context_tokens("before"), ending_in), lambda pattern: pattern.rlike(r"\p{L}"))
+
+
+def _context_tokens(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(CONTEXT_TOKEN), 0)
+
+
+def _phrase(first: Column | str, second: Column | str) -> Column:
+    return F.concat(first, F.lit(" "), second)
 
 
 def _passes_check() -> Column:

@@ -1,10 +1,14 @@
 """Finding and masking personal data by bootstrapping from its contexts. Spark functions only.
 
-E-mail and IP addresses, card numbers and international phone numbers can be told by their form.
-They are the seeds. The words around all identifier-like values are the patterns, and patterns and
-values make a bipartite graph, over which confidence is passed back and forth (after Agichtein and
-Gravano, "Snowball", 2000). A pattern that mostly holds known values vouches for its other values,
-such as a national phone number after "call me at", and those in turn lend weight to more patterns.
+E-mail and IP addresses, card numbers and international phone numbers can be told by their form,
+and secrets by a label such as "password =". They are the seeds. The words before all identifier-like
+values are the patterns, and patterns and values make a bipartite graph, over which confidence is
+passed back and forth (after Agichtein and Gravano, "Snowball", 2000). A pattern that mostly holds
+known values vouches for its other values, such as a national phone number after "call me at", and
+those in turn lend weight to more patterns.
+
+In a corpus with few other numbers, "the" and "of" mostly hold known values too. What tells them from
+"call me at" is that nearly always no value follows. So every pattern is first counted in all texts.
 """
 
 from dataclasses import dataclass
@@ -13,11 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbook.llm.corpus import join_by_text, let, unpacked
-from orderbook.llm.mentions import IDENTIFIER, KINDS, find_mentions
+from orderbook.llm.mentions import IDENTIFIER, KINDS, count_occurrences, find_mentions
 from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, staged
 from orderbook.sources.statistics import hot_keys_of
 
+# Labels that give away a secret or an identity number, written as patterns.
+LABELS = (
+    *("access key", "account number", "api key", "iban", "passport number"),
+    *("password :", "password =", "secret =", "ssn", "token :", "token ="),
+)
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -27,15 +37,20 @@ class Bootstrap:
         max_steps: How many patterns away from a seed a value may lie. 0 finds only the seeds.
         min_confidence: The confidence from which a pattern vouches for its values.
         unseen_values: Values of no confidence that each pattern is charged with, so that a few hits prove nothing.
+        min_selectivity: The share of a pattern's occurrences that a value must follow, for it to count at all.
         decay: The share of confidence that survives a step, against drift.
-        seeds: Further identifiers that are known to be personal.
+        seeds: Some identifiers that are known to be personal. A pattern that holds most known identifiers
+            of one shape vouches for its other values of that shape, however many these are.
+        labels: Patterns whose values are seeds.
     """
 
     max_steps: int = 3
     min_confidence: float = 0.6
     unseen_values: int = 2
+    min_selectivity: float = 0.2
     decay: float = 0.9
     seeds: tuple[str, ...] = ()
+    labels: tuple[str, ...] = LABELS
 
 
 CAUTIOUS = Bootstrap()
@@ -67,29 +82,58 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = CAUTIOUS, length_
     return unpacked(found.withColumn("row", row))
 
 
-def discover_values(mentions: DataFrame, bootstrap: Bootstrap, staging: Staging) -> DataFrame:
-    """The ``confidence`` of each ``value`` that is no seed but that some pattern vouches for."""
-    pairs = mentions.select(F.explode("patterns").alias("pattern"), "value", _is_seed(bootstrap).alias("is_seed"))
-    edges = staging.keep(pairs.distinct())
+def discover_values(edges: DataFrame, bootstrap: Bootstrap, staging: Staging) -> DataFrame:
+    """The ``confidence`` of each ``value`` of ``pattern_graph`` that is no seed but that some pattern vouches for.
+
+    Confidences only ever rise, so they have settled when their sum has.
+    """
     hot_patterns, hot_values = hot_keys_of(edges, ["pattern", "value"])
-    values, n_trusted = edges.select("value", F.lit(0.0).alias("confidence")).limit(0), 0
+    values, total = edges.select("value", F.lit(0.0).alias("confidence")).limit(0), None
+    reliability = F.least(F.greatest("precision", "coverage"), F.lit(0.999))
     for _ in range(bootstrap.max_steps):
-        rated = lookup(edges, values, "value", spread_by="pattern", hot=hot_values)
-        trusted = staging.keep(_trusted_patterns(rated, bootstrap))
-        if n_trusted == (n_trusted := trusted.count()):
-            break
-        unknown = edges.where(~F.col("is_seed"))
-        vouched = lookup(unknown, trusted, "pattern", "inner", spread_by="value", hot=hot_patterns)
-        all_wrong = F.exp(_exact_sum(F.log1p(-F.col("reliability"))))
+        precisions = _precisions(lookup(edges, values, "value", spread_by="pattern", hot=hot_values), bootstrap)
+        unknown = lookup(edges.where(~F.col("is_seed")), precisions, "pattern", spread_by="value", hot=hot_patterns)
+        vouched = unknown.where(reliability >= bootstrap.min_confidence)
+        all_wrong = F.exp(_exact_sum(F.log1p(-reliability)))
         values = staging.keep(vouched.groupBy("value").agg((bootstrap.decay * (1 - all_wrong)).alias("confidence")))
+        if total == (total := values.agg(_exact_sum(F.col("confidence"))).first()[0]):
+            break
     return values
 
 
-def _trusted_patterns(rated_edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def pattern_graph(
+    docs: DataFrame, mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, staging: Staging
+) -> DataFrame:
+    """Each selective ``pattern`` with each ``value`` after it, whether that ``is_seed``, and any ``coverage``.
+
+    That is the pattern's share of the known identifiers of the value's shape. Seeds that their form gives
+    away earn none: all of them are known, so a value that merely looks like them is no such value.
+    """
+    pairs = mentions.select(F.explode("patterns").alias("pattern"), "value")
+    edges = staging.keep(pairs.groupBy("pattern", "value").count())
+    # A pattern with a single value has nothing to pass on.
+    held = edges.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_mentions"))
+    held = held.where(F.col("n_values") > 1)
+    counted = held.join(count_occurrences(docs, held, staging), "pattern")
+    selective = staging.keep(counted.where(F.col("n_mentions") >= bootstrap.min_selectivity * F.col("n_occurrences")))
+
+    shape = F.regexp_replace("value", "[A-Za-z0-9]", "x").alias("shape")
+    hot_patterns, hot_values = hot_keys_of(edges, ["pattern", "value"])
+    edges = lookup(edges, selective, "pattern", "left_semi", spread_by="value", hot=hot_patterns)
+    edges = lookup(edges, seeds, "value", spread_by="pattern", hot=hot_values)
+    edges = staging.keep(edges.select("pattern", "value", shape, "by_form", F.isnotnull("by_form").alias("is_seed")))
+
+    known = seeds.where(~F.col("by_form")).groupBy(shape).agg(F.count("*").alias("n_known"))
+    shares = edges.where(~F.col("by_form")).groupBy("pattern", "shape").count()
+    coverage = (F.col("count") / (F.col("n_known") + bootstrap.unseen_values)).alias("coverage")
+    shares = lookup(shares, known, "shape", spread_by="pattern").select("pattern", "shape", coverage)
+    return staging.keep(lookup(edges, shares, ["pattern", "shape"], spread_by="value"))
+
+
+def _precisions(rated_edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))
-    reliability = F.least(_exact_sum(belief) / (F.count("*") + bootstrap.unseen_values), F.lit(0.999))
-    scored = rated_edges.groupBy("pattern").agg(reliability.alias("reliability"))
-    return scored.where(F.col("reliability") >= bootstrap.min_confidence)
+    precision = _exact_sum(belief) / (F.count("*") + bootstrap.unseen_values)
+    return rated_edges.groupBy("pattern").agg(precision.alias("precision"))
 
 
 def _exact_sum(value: Column) -> Column:
@@ -97,22 +141,24 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(F.round(value * 1e6).cast("long")) / 1e6
 
 
-def _is_seed(bootstrap: Bootstrap) -> Column:
-    return (F.col("kind") != IDENTIFIER) | F.col("value").isin(*bootstrap.seeds)
-
-
 def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``spans`` of each ``digest`` that has any. A list is no longer than its text."""
+    by_form, certain = F.col("kind") != IDENTIFIER, F.lit(1.0).alias("confidence")
+    labelled = F.exists("patterns", lambda pattern: pattern.isin(*bootstrap.labels))
     with Staging(docs.sparkSession) as staging:
         mentions = staging.keep(find_mentions(docs))
-        seeds = mentions.where(_is_seed(bootstrap)).withColumn("confidence", F.lit(1.0))
-        values = discover_values(mentions, bootstrap, staging)
-        candidates = mentions.where(~_is_seed(bootstrap))
-        discovered = lookup(candidates, values, "value", "inner", spread_by=["digest", "start"])
+        seeds = mentions.where(by_form | labelled | F.col("value").isin(*bootstrap.seeds))
+        seeds = staging.keep(seeds.groupBy("value").agg(F.bool_or(by_form).alias("by_form")))
+        values = seeds.select("value", certain)
+        if bootstrap.max_steps:
+            edges = pattern_graph(docs, mentions, seeds, bootstrap, staging)
+            values = values.union(discover_values(edges, bootstrap, staging))
+        identifiers = lookup(mentions.where(~by_form), values, "value", "inner", spread_by=["digest", "start"])
+        personal = mentions.where(by_form).select("*", certain).unionByName(identifiers)
         rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         ranked = F.struct(rank, F.struct("kind", "start", "end", "confidence").alias("span"))
         spans = F.sort_array(F.collect_list(ranked))["span"].alias("spans")
-        return staged(seeds.unionByName(discovered).groupBy("digest").agg(spans))
+        return staged(personal.groupBy("digest").agg(spans))
 
 
 def _masked(text: Column, spans: Column, spans_per_cut: int = 256) -> Column:

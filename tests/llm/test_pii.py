@@ -1,7 +1,9 @@
 """Personal data: the seeds against plain patterns, and what bootstrapping adds. All of it is made up."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -91,6 +93,62 @@ def test_callers_can_give_seeds_of_their_own(spark):
     assert rows(mask_personal_data(docs, Bootstrap(seeds=known)), "text") == [("patient [IDENTIFIER]",)] * 7
 
 
+def plain_confidences(texts, bootstrap):
+    """The bootstrap for texts of plain words, IP addresses and numbers, with spaces between them."""
+    n_occurrences, n_mentions, held = Counter(), Counter(), defaultdict(set)
+    for text in set(texts):
+        words = re.findall("[a-z]+", text)
+        n_occurrences.update([*words, *map(" ".join, zip(words, words[1:]))])
+        for before, value in re.findall("([a-z ]*) ([0-9.]+)", text):
+            for pattern in {" ".join(before.split()[-n:]) for n in (1, 2)}:
+                n_mentions[pattern] += 1
+                held[pattern].add(value)
+    telling = [own for pattern, own in held.items() if n_mentions[pattern] >= 0.2 * n_occurrences[pattern]]
+    seeds, beliefs = {value: 1 for own in held.values() for value in own if "." in value}, {}
+    for _ in range(bootstrap.max_steps):
+        doubts = defaultdict(list)
+        for own in telling:
+            precision = sum((beliefs | seeds).get(value, 0) for value in own) / (len(own) + 2)
+            for value in own if precision >= 0.6 else ():
+                doubts[value].append(1 - precision)
+        beliefs = {value: 0.9 * (1 - math.prod(own)) for value, own in doubts.items()}
+    return beliefs | seeds
+
+
+def test_confidences_equal_those_of_a_plain_bootstrap(spark):
+    rng, bootstrap, texts = random.Random(1), Bootstrap(max_steps=4), []
+    numbers = [str(n) for n in range(70000, 70060)]
+    # Each word's share of seeds, its other values, and how often it also stands without any.
+    habits = {"host": (0.8, numbers[:15], 0), "peer": (0.3, numbers[5:20], 1), "item": (0.1, numbers[15:], 0)}
+    for word, (share, others, n_bare) in [*habits.items(), ("the", (0.9, numbers[-5:], 9))] * 50:
+        value = f"192.0.2.{rng.randrange(200)}" if rng.random() < share else rng.choice(others)
+        texts.append(f"{rng.choice(['my', 'our'])} {word} {value} so" + f" my {word} our {word}" * n_bare)
+    texts += ["host host host"] * 300
+    found = rows(find_personal_data(documents(spark, texts), bootstrap), "text", "pii_spans")
+    confidences = {text[span.start : span.end]: span.confidence for text, spans in found for span in spans}
+    assert confidences == pytest.approx(plain_confidences(texts, bootstrap), abs=1e-5)
+    assert 10 < len(confidences.keys() & set(numbers)) <= 20
+
+
+def test_a_few_known_secrets_lead_to_the_others_but_ordinary_numbers_stay(spark, data_dir):
+    plain = "A city of 125000 people. See the 2024-03-15 minutes and the ISO-27001 rules"
+    corpus = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text")
+    texts = [text for (text,) in rows(corpus.where("text like '%token = %'"), "text")]
+    secrets = sorted({secret for text in texts for secret in re.findall(r'token = "(\w+)"', text)})
+    docs = corpus.union(spark.createDataFrame([(-1, plain)]))
+    masked = mask_personal_data(docs, Bootstrap(seeds=tuple(secrets[:4]), labels=()))
+    (_, kept), *others = rows(masked.where("text ilike '%token = %' or text like '%[IDENTIFIER]%'"))
+    assert kept == plain and len(secrets) > 100
+    for _, text in others:
+        assert text.lower().count('token = "') == text.count('"[IDENTIFIER]"') == text.count("[IDENTIFIER]")
+
+
+def test_a_label_gives_away_its_value_wherever_that_occurs(spark):
+    texts = ['PASSWORD="hunter12345"', "SSN: 000-12-3456", "try hunter12345", "a token 12345 times over"]
+    masked = ['PASSWORD="[IDENTIFIER]"', "SSN: [IDENTIFIER]", "try [IDENTIFIER]", texts[-1]]
+    assert rows(mask_personal_data(documents(spark, texts), SEEDS_ONLY), "doc_id", "text") == list(enumerate(masked))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_clashing_columns(spark):
     long_runs = [
