@@ -4,23 +4,26 @@ All signatures of the corpus are counted. A text then keeps only its rarest ones
 sure of sharing one with any text that it is linked to, and is tied to the other texts that keep them.
 
 A *signing* is one row's text in one size band. Signatures outweigh their texts, so they travel in
-arrays, one pair per slice of text and bucket, with nothing but the number of their signing. All
-else about a signing travels once, as its *header*.
+arrays, one pair per parcel and bucket, with nothing but the number of their signing. All else about
+a signing travels once, as its *header*. Buckets multiply with the corpus. To keep the arrays long,
+a large corpus is dealt to a few buckets first, and these are then split in further shuffles.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderbook.llm.batches import as_lists, ship_package, text_slices
 from orderbook.llm.corpus import whole_text
 from orderbook.llm.partenum import N_BANDS, PARTS, Signing, Similarity, sign
-from orderbook.llm.words import bounds_of, mix
+from orderbook.llm.words import mix
 from orderbook.operators.joins import lookup
 from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
 from orderbook.sources.statistics import PIECE_SHARE, SAMPLE_FRACTION, shuffle_partitions
@@ -30,9 +33,13 @@ COUNTING_PASSES = 2
 # A bucket is counted in memory, and takes the signatures of about this much text.
 BUCKET_TEXT_BYTES = 8 * 2**20
 MIN_BUCKETS = 256
+# Signatures are dealt in parcels of about this many, each to at most this many buckets.
+PARCEL_SIGNATURES = 2**19
+MAX_FAN_OUT = 4096
 # A signature that occurs less often than this in the sample is never salted.
 HOT_SAMPLE_COUNT = 20
 HEADER = "struct<signing long, owner long, n_partitions long, surplus long>"
+DEALT = f"bucket int, signatures array<long>, signings array<long>, headers array<{HEADER}>"
 
 
 def candidate_links(docs: DataFrame, similarity: Similarity, n_passes: int = COUNTING_PASSES) -> DataFrame:
@@ -45,17 +52,22 @@ def candidate_links(docs: DataFrame, similarity: Similarity, n_passes: int = COU
     ship_package(spark)
     texts = docs.select(whole_text().alias("text"), F.xxhash64(whole_text()).alias("owner"))
     n_buckets = max(MIN_BUCKETS, ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_TEXT_BYTES))
-    hot = _hot_signatures(texts, similarity)
+    hot, levels = _hot_signatures(texts, similarity), bucket_levels(n_buckets)
     # Sorted first, so that a task that is run again gives each text the same number.
     numbered = texts.sortWithinPartitions("owner").withColumn("serial", F.monotonically_increasing_id())
 
+    def split(dealt: DataFrame, step: tuple[int, int]) -> DataFrame:
+        coarse, fine = step
+        parcels = dealt.withColumn("parcel", F.pmod(F.xxhash64("signings"), F.lit(levels[-1] // coarse)))
+        return parcels.groupBy("bucket", "parcel").applyInArrow(lambda parcel: _in_buckets(parcel, hot, fine), DEALT)
+
     def followers_in(bands: range) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, signed in _signed_slices(batches, similarity, bands):
-                yield _in_buckets(rows, signed, hot, n_buckets)
+            for parcel in _parcels(_signed_slices(batches, similarity, bands)):
+                yield from _in_buckets(parcel, hot, levels[0]).to_batches()
 
-        schema = f"bucket int, signatures array<long>, signings array<long>, headers array<{HEADER}>"
-        buckets = numbered.mapInArrow(deal, schema).repartitionById(shuffle_partitions(spark), "bucket")
+        dealt = reduce(split, pairwise(levels), numbered.mapInArrow(deal, DEALT))
+        buckets = dealt.repartitionById(shuffle_partitions(spark), "bucket")
         schema = f"signing long, signature long, frequency long, leader long, header {HEADER}"
         shared = buckets.groupBy("bucket").applyInArrow(lambda bucket: _shared_signatures(bucket, hot), schema)
         return _rarest(shared).select("owner", "leader").distinct()
@@ -68,6 +80,12 @@ def candidate_links(docs: DataFrame, similarity: Similarity, n_passes: int = COU
         return staged(tied.where(F.col("a") != F.col("b")))
 
 
+def bucket_levels(n_buckets: int) -> list[int]:
+    """The number of buckets after each of the fewest shuffles that reach ``n_buckets``. Each divides the next."""
+    n_levels = next(n for n in count(1) if MAX_FAN_OUT**n >= n_buckets)
+    return [ceil(n_buckets ** (1 / n_levels)) ** level for level in range(1, n_levels + 1)]
+
+
 def _signed_slices(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, bands: range
 ) -> Iterator[tuple[pa.RecordBatch, Signing]]:
@@ -97,26 +115,52 @@ def _is_among(signatures: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return hot.take(np.searchsorted(hot, signatures), mode="clip") == signatures
 
 
-def _in_buckets(rows: pa.RecordBatch, signed: Signing, hot: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _parcels(slices: Iterator[tuple[pa.RecordBatch, Signing]]) -> Iterator[pa.Table]:
+    """Gather signed slices, one row each, until they fill a parcel."""
+    waiting, n_waiting = [], 0
+    for rows, signed in slices:
+        signing = rows["serial"].to_numpy()[signed.text] * N_BANDS + signed.band
+        owner = rows["owner"].to_numpy()[signed.text]
+        facts = {"signing": signing, "owner": owner, "n_partitions": signed.n_partitions, "surplus": signed.surplus}
+        columns = {
+            "signatures": signed.signatures,
+            "signings": np.repeat(signing, PARTS * signed.n_partitions),
+            "headers": pa.record_batch(facts).to_struct_array(),
+        }
+        waiting.append(pa.table({name: as_lists(values, [0, len(values)]) for name, values in columns.items()}))
+        n_waiting += len(signed.signatures)
+        if n_waiting >= PARCEL_SIGNATURES:
+            yield pa.concat_tables(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.concat_tables(waiting)
+
+
+def _contents(rows: pa.Table) -> list[pa.Array]:
+    return [rows[name].combine_chunks().flatten() for name in ("signatures", "signings", "headers")]
+
+
+def _in_buckets(parcel: pa.Table, hot: np.ndarray, n_buckets: int) -> pa.Table:
     """One row per bucket. A hot signature is salted with its signing, and so goes to all buckets."""
-    signing = rows["serial"].to_numpy()[signed.text] * N_BANDS + signed.band
-    signings = np.repeat(signing, PARTS * signed.n_partitions)
-    salted = signed.signatures + signings * _is_among(signed.signatures, hot)
-    bucket = (mix(salted.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    by_bucket = np.argsort(bucket, kind="stable")
-    bounds = np.flatnonzero(np.diff(bucket[by_bucket].astype(np.int64), prepend=-1, append=n_buckets))
-
-    # A header rides with the first signature of its signing.
-    is_first = (np.diff(signings, prepend=-1) != 0)[by_bucket]
-    owner = rows["owner"].to_numpy()[signed.text]
-    facts = {"signing": signing, "owner": owner, "n_partitions": signed.n_partitions, "surplus": signed.surplus}
-    headers = pa.record_batch(facts).to_struct_array().take(np.searchsorted(signing, signings[by_bucket[is_first]]))
-    return pa.record_batch(
+
+    def by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bucket = (mix(keys.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(bucket, kind="stable")
+        return order, bucket[order]
+
+    def dealt(values: pa.Array, order: np.ndarray, bucket: np.ndarray) -> pa.Array:
+        return as_lists(values.take(order), np.append(np.searchsorted(bucket, used), len(bucket)))
+
+    signatures, signings, headers = _contents(parcel)
+    of_signatures = by_bucket(signatures.to_numpy() + signings.to_numpy() * _is_among(signatures.to_numpy(), hot))
+    of_headers = by_bucket(headers.field("signing").to_numpy())
+    used = np.union1d(*(pc.unique(bucket) for _, bucket in (of_signatures, of_headers)))
+    return pa.table(
         {
-            "bucket": bucket[by_bucket[bounds[:-1]]].astype(np.int32),
-            "signatures": as_lists(signed.signatures[by_bucket], bounds),
-            "signings": as_lists(signings[by_bucket], bounds),
-            "headers": as_lists(headers, bounds_of(is_first)[bounds]),
+            "bucket": used.astype(np.int32),
+            "signatures": dealt(signatures, *of_signatures),
+            "signings": dealt(signings, *of_signatures),
+            "headers": dealt(headers, *of_headers),
         }
     )
 
@@ -126,7 +170,7 @@ def _shared_signatures(bucket: pa.Table, hot: np.ndarray) -> pa.Table:
 
     The leader is the signature's lowest signing. A hot signature is ranked last, and is its own leader.
     """
-    signatures, signings, headers = (bucket[name].combine_chunks().flatten() for name in bucket.column_names[1:])
+    signatures, signings, headers = _contents(bucket)
     by_signature = np.argsort(signatures.to_numpy())
     signatures, signings = signatures.to_numpy()[by_signature], signings.to_numpy()[by_signature]
     starts = np.flatnonzero(np.diff(signatures, prepend=-1))

@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, reported as groups of linked documents.
 
-1. PartEnum signatures tie the texts that may be linked into clusters. No link leaves its cluster,
-   and a text in no cluster is done with.
+1. The texts that keep one PartEnum signature are put into one cluster, so any two linked texts
+   share a cluster, and a text in none is done with. Clusters may overlap. They are not closed over
+   these overlaps, so a long chain of revisions makes many small clusters and not one large one.
 2. The distinct texts of a cluster are compared word for word. A large cluster is cut into blocks,
    and a task gets two blocks at a time.
 3. Each comparison returns one edge per text instead of all pairs, and the edges are joined up.
@@ -10,6 +11,8 @@ In a large cluster, all blocks first meet block 0. The texts that this connects
 other, so a crowd of near copies costs linear work. Only the remaining texts meet every block.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 from orderbook.llm.batches import ship_package, with_text_columns
 from orderbook.llm.candidates import candidate_links
 from orderbook.llm.corpus import join_by_text, keyed_by_text, text_digest, unpacked, whole_text
-from orderbook.llm.partenum import Similarity, shingle_sets
+from orderbook.llm.partenum import Similarity, shingle_sets, shingle_words_of
+from orderbook.llm.words import split_words
 from orderbook.operators.graph import connected_components
 from orderbook.operators.joins import lookup, sparse_lookup
 from orderbook.sources.scratch import Staging, short_lived_shuffles, staged
@@ -73,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
 def _groups(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """For the ``digest`` of each text in a component of several rows: their ``n_rows``, and the first as ``keeper``."""
     with Staging(docs.sparkSession) as staging, short_lived_shuffles(docs.sparkSession):
-        clusters = connected_components(candidate_links(docs, similarity)).toDF("owner", "cluster")
+        clusters = staging.keep(_clusters(candidate_links(docs, similarity), staging))
         members = staging.keep(_cluster_members(docs, clusters))
         linked = connected_components(_verified_links(members, similarity, block_texts, staging))
 
@@ -88,11 +92,24 @@ def _groups(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFr
         return staged(grouped.drop("component"))
 
 
+def _clusters(ties: DataFrame, staging: Staging) -> DataFrame:
+    """The ``clusters`` of each text's ``owner`` hash, which are no more than its signatures.
+
+    A text ``b`` and those tied to it must share one. In a crowd of near copies there are many such
+    circles, with much the same members. So each joins the largest circle that its ``b`` is in.
+    """
+    circles = staging.keep(ties.select(F.explode(F.array("a", "b")).alias("owner"), "b").distinct())
+    sized = lookup(circles, circles.groupBy("b").count(), "b", "inner", spread_by="owner")
+    largest = sized.groupBy("owner").agg(F.max(F.struct("count", "b"))["b"]).toDF("b", "cluster")
+    placed = lookup(circles, largest, "b", "inner", spread_by="owner")
+    return placed.groupBy("owner").agg(F.collect_set("cluster").alias("clusters"))
+
+
 def _cluster_members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     """The distinct texts of each cluster."""
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("owner"))
     members = sparse_lookup(texts, clusters, "owner", "inner", spread_by="doc_id")
-    distinct = members.select("cluster", "text").distinct()
+    distinct = members.select("clusters", "text").distinct().select(F.explode("clusters").alias("cluster"), "text")
     return distinct.withColumns({"digest": text_digest(), "n_bytes": F.octet_length("text")})
 
 
@@ -105,8 +122,9 @@ def _verified_links(members: DataFrame, similarity: Similarity, block_texts: int
 
     votes = first_links.groupBy("cluster", "b").count()
     centres = votes.groupBy("cluster").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    core = lookup(first_links, centres, ["cluster", "b"], "left_semi", spread_by="a").select(F.col("a").alias("digest"))
-    marked = crowded.join(core.distinct().withColumn("settled", F.lit(True)), "digest", "left")
+    core = lookup(first_links, centres, ["cluster", "b"], "left_semi", spread_by="a")
+    core = core.select("cluster", F.col("a").alias("digest"), F.lit(True).alias("settled")).distinct()
+    marked = crowded.join(core, ["cluster", "digest"], "left")
     marked = staging.keep(marked.fillna({"settled": False}))
     other_links = _compare_blocks(_in_blocks(marked, block_texts), n_leading=F.col("n_open"), similarity=similarity)
     return first_links.unionByName(other_links).select("a", "b")
@@ -155,7 +173,7 @@ def _compare_blocks(blocked: DataFrame, n_leading: Column, similarity: Similarit
 def _spanning_links(texts: pa.Table, similarity: Similarity) -> pa.Table:
     """Tie each text ``a`` to the first text ``b``, in order of blocks, that it reaches within these."""
     texts = texts.sort_by([("block", "ascending"), ("digest", "ascending")])
-    common = _common_shingles(texts["text"].to_pylist(), similarity.shingle_words)
+    common = _common_shingles(texts["text"].combine_chunks(), similarity.shingle_words)
     sizes = common.diagonal()
     linked = 100 * common >= similarity.percent * (sizes[:, None] + sizes - common)
     first = linked.argmax(axis=1)
@@ -165,19 +183,20 @@ def _spanning_links(texts: pa.Table, similarity: Similarity) -> pa.Table:
     return links.filter(first != np.arange(len(first)))
 
 
-def _common_shingles(texts: list[str], shingle_words: int) -> np.ndarray:
+def _common_shingles(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """How many shingles each two texts share, from the words themselves and not from hashes."""
-    numbers: dict[tuple[bytes, ...], int] = {}
-    sets = []
-    for text in texts:
-        words = text.encode().lower().split()
-        shingles = set(zip(*(words[step:] for step in range(min(shingle_words, len(words)))), strict=False))
-        sets.append(np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles], np.int64))
-    owner, shingle = np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets)
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, len(numbers), PRODUCT_WIDTH):
+    words = split_words(texts)
+    n_windows, steps = shingle_words_of(words, _numbered(words.strings()) + 1, shingle_words)
+    shingle = reduce(lambda start, word: _numbered(pa.array(start << 32 | word)), steps)
+    owner, n_shingles = np.repeat(np.arange(len(texts)), n_windows), shingle.max() + 1
+    common = np.zeros((len(texts), len(texts)), np.int64)
+    for start in range(0, n_shingles, PRODUCT_WIDTH):
         inside = (shingle >= start) & (shingle < start + PRODUCT_WIDTH)
-        has = np.zeros((len(sets), min(PRODUCT_WIDTH, len(numbers))), np.float32)
+        has = np.zeros((len(texts), min(PRODUCT_WIDTH, n_shingles)), np.float32)
         has[owner[inside], shingle[inside] - start] = 1
         common += (has @ has.T).astype(np.int64)
     return common
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)

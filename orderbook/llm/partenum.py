@@ -12,13 +12,13 @@ the bands above, where its larger partners are.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from orderbook.llm.words import ODD_MULTIPLIER, bounds_of, mix, places_within, split_words
+from orderbook.llm.words import ODD_MULTIPLIER, Words, bounds_of, mix, places_within, split_words
 
 PARTS = 3
 # Bands of this width need the fewest signatures at a similarity of 0.8. They affect no result.
@@ -59,17 +59,23 @@ class Similarity:
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
 
+def shingle_words_of(words: Words, values: np.ndarray, shingle_words: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Each text's number of windows, and the ``values`` of all windows' first words, second words and so on.
+
+    The one window of a short text is filled up with 0.
+    """
+    values = np.pad(values, (0, shingle_words))
+    n_windows = np.where(words.counts > 0, np.maximum(words.counts - shingle_words + 1, 1), 0)
+    first_word = np.repeat(words.bounds[:-1], n_windows) + places_within(n_windows)
+    available = np.repeat(words.counts, n_windows)
+    return n_windows, (values[step:][first_word] * (available > step) for step in range(shingle_words))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the distinct shingles of each text, end to end, and how many each text has."""
     words = split_words(texts)
-    hashes = np.concatenate([words.hashes(), np.zeros(shingle_words, np.uint64)])
-    n_windows = np.where(words.counts > 0, np.maximum(words.counts - shingle_words + 1, 1), 0)
-    place = places_within(n_windows)
-    first_word = np.repeat(words.bounds[:-1], n_windows) + place
-    available = np.repeat(words.counts, n_windows)
-    shingles = np.zeros(len(place), np.uint64)
-    for step in range(shingle_words):
-        shingles = shingles * ODD_MULTIPLIER + hashes[step:][first_word] * (available > step)
+    n_windows, steps = shingle_words_of(words, words.hashes(), shingle_words)
+    shingles, place = reduce(lambda start, word: start * ODD_MULTIPLIER + word, steps), places_within(n_windows)
     bounds = bounds_of(n_windows)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         shingles[start:end].sort()

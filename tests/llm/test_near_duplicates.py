@@ -96,7 +96,9 @@ def test_a_crowd_of_near_copies_in_many_blocks_and_with_hot_signatures(spark, mo
     assert rows(found, "doc_id", "n_shingles", "component_id") == expected_components(texts, Similarity())
 
 
-def test_the_work_on_a_crowd_of_linked_texts_is_linear(spark, monkeypatch):
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the copies of texts that are sent to be compared."""
     compared = spark.sparkContext.accumulator(0)
     spanning_links = near_duplicates._spanning_links
 
@@ -105,6 +107,25 @@ def test_the_work_on_a_crowd_of_linked_texts_is_linear(spark, monkeypatch):
         return spanning_links(texts, similarity)
 
     monkeypatch.setattr(near_duplicates, "_spanning_links", counting)
+    return compared
+
+
+def test_the_work_on_a_chain_of_revisions_is_linear(spark, compared):
+    words = prose(random.Random(6), 5 * 4000 + 64).split()
+    chain = documents(spark, [" ".join(words[5 * n : 5 * n + 64]) for n in range(4000)])
+    assert rows(duplicate_components(chain), "component_size") == [(4000,)] * 4000
+    assert 4000 <= compared.value < 3 * 4000
+
+
+def test_signatures_dealt_in_several_shuffles_give_the_same_candidates(spark, monkeypatch):
+    docs = documents(spark, families(2))
+    expected = rows(candidate_links(docs, Similarity(), n_passes=1))
+    monkeypatch.setattr(candidates, "MAX_FAN_OUT", 7)
+    assert candidates.bucket_levels(candidates.MIN_BUCKETS) == [7, 49, 343]
+    assert rows(candidate_links(docs, Similarity(), n_passes=1)) == expected != []
+
+
+def test_the_work_on_a_crowd_of_linked_texts_is_linear(spark, compared):
     rng = random.Random(4)
     original = prose(rng, 150)
     texts = [f"{original} {prose(rng, 2)}" for _ in range(600)]
