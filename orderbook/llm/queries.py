@@ -20,7 +20,8 @@ from orderbook.llm.quality_model import learn_quality, measure_texts, score_qual
 from orderbook.llm.resampling import resample
 from orderbook.llm.sharding import as_records, assign_shards
 from orderbook.llm.toxicity import learn_lexicon, score_toxicity
-from orderbook.sources.scratch import staged
+from orderbook.llm.transcripts import learn_speakers, parse_transcripts
+from orderbook.sources.scratch import short_lived_shuffles, staged
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +104,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def canonical_turns(pages: DataFrame) -> DataFrame:
+    """Every transcript's turns, from its raw text alone, by a model learned from four fifths of the transcripts.
+
+    ``pages`` have what ``parse_transcripts`` and ``learn_speakers`` need, which say what becomes of odd rows.
+    """
+    held_out = in_fold(5, 0, "conv_id")
+    with short_lived_shuffles(pages.sparkSession):
+        model = learn_speakers(pages.where(~held_out))
+    return parse_transcripts(pages.select("conv_id", "page", "text"), model).withColumn("held_out", held_out)
+
+
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeness to the benchmark texts, and its rank if it is among the tenth that is drawn."""
     ranked = resample(_texts(spark, folder), read_table(spark, folder, "benchmark"))

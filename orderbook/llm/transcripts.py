@@ -32,6 +32,8 @@ from orderbook.llm.speaker_model import (
 from orderbook.operators.joins import sieve
 
 ROLES = ("user", "assistant", "system")
+# Decoding takes time in the cube of the number of roles. More than this many are taken for an error in the examples.
+MAX_ROLES = 32
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -60,13 +62,15 @@ def render_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit(TURN_START), role, F.lit("\n"), harmless, F.lit(f"{TURN_END}\n"))
 
 
-def learn_speakers(examples: DataFrame, roles: Sequence[str] = ROLES) -> SpeakerModel:
+def learn_speakers(examples: DataFrame, roles: Sequence[str] | None = None) -> SpeakerModel:
     """Count transitions and features over all of ``examples``, which are stretches of annotated transcripts.
 
     A row has ``turns``, a list of ``role`` and raw ``text`` with its marker, and tells whether it
-    ``starts_transcript``. A turn with a null text or a role not in ``roles`` is skipped. Without
-    examples, all states are alike.
+    ``starts_transcript``. Unless given, ``roles`` are the usual three and all others in the examples.
+    A turn with a null text or role, or a role not among them, is skipped. Without examples, all states
+    are alike.
     """
+    roles = roles or _roles_in(examples)
     n_states = len(PARTS) * len(roles) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +88,13 @@ def learn_speakers(examples: DataFrame, roles: Sequence[str] = ROLES) -> Speaker
     return SpeakerModel.from_counts(roles, tables[0], tables[1:])
 
 
+def _roles_in(examples: DataFrame) -> tuple[str, ...]:
+    named = examples.select(F.explode("turns.role").alias("role")).dropna().distinct().take(MAX_ROLES + 1)
+    if len(named) > MAX_ROLES:
+        raise ValueError(f"the examples name more than {MAX_ROLES} roles; give those to learn as roles")
+    return *ROLES, *sorted({row.role for row in named} - set(ROLES))
+
+
 def _events(turns: list[dict] | None, starts_transcript: bool, roles: Sequence[str]) -> Iterator[tuple[int, int, int]]:
     """(table, value, state) for each line. Table 0 has the state before, and the others a feature each."""
     before = len(PARTS) * len(roles) if starts_transcript else UNOBSERVED

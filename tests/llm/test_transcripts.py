@@ -2,10 +2,12 @@
 
 import random
 from itertools import pairwise, product
+from zlib import crc32
 
 import numpy as np
 import pytest
 
+from orderbook.llm.queries import canonical_turns
 from orderbook.llm.speaker_model import PARTS, PAUSES, line_features
 from orderbook.llm.transcripts import learn_speakers, parse_transcripts
 from tests.compare import rows
@@ -90,6 +92,17 @@ def test_a_long_transcript_parses_alike_however_it_is_paged(spark, model):
     assert rows(parse_transcripts(pages(spark, raw), model), "conv_id", "turn", "role", "text") == expected
 
 
+def test_roles_are_taken_from_the_examples_and_held_out_annotations_are_not_read(spark):
+    rng, style, annotated, expected = random.Random(5), STYLES[0] | {"tool": "Tool: "}, [], []
+    for conv_id in range(60):
+        turns, held_out = [*chat(rng, 2), ("tool", prose(rng, 3)), *chat(rng, 2)[-1:]], crc32(b"%d" % conv_id) % 5 == 0
+        notes = [("liar", text) for _, text in written(turns, style)] * 9 if held_out else written(turns, style)
+        annotated.append((conv_id, 0, transcript(turns, style), notes, True))
+        expected += [(conv_id, number, *turn, held_out) for number, turn in enumerate(turns)]
+    found = canonical_turns(spark.createDataFrame(annotated, f"conv_id long, page long, text string, {EXAMPLES}"))
+    assert rows(found, "conv_id", "turn", "role", "text", "held_out") == expected
+
+
 def test_lone_pages_that_are_all_blank_give_no_turns(spark, model):
     assert parse_transcripts(pages(spark, [(1, 0, ""), (2, 0, "\n \n")]).coalesce(1), model).collect() == []
 
