@@ -149,10 +149,11 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         mentions = staging.keep(find_mentions(docs))
         seeds = mentions.where(by_form | labelled | F.col("value").isin(*bootstrap.seeds))
         seeds = staging.keep(seeds.groupBy("value").agg(F.bool_or(by_form).alias("by_form")))
-        values = seeds.select("value", certain)
         if bootstrap.max_steps:
             edges = pattern_graph(docs, mentions, seeds, bootstrap, staging)
-            values = values.union(discover_values(edges, bootstrap, staging))
+            values = seeds.select("value", certain).union(discover_values(edges, bootstrap, staging))
+        else:
+            values = seeds.where(~F.col("by_form")).select("value", certain)
         identifiers = lookup(mentions.where(~by_form), values, "value", "inner", spread_by=["digest", "start"])
         personal = mentions.where(by_form).select("*", certain).unionByName(identifiers)
         rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))

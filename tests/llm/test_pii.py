@@ -137,7 +137,7 @@ def test_a_few_known_secrets_lead_to_the_others_but_ordinary_numbers_stay(spark,
     secrets = sorted({secret for text in texts for secret in re.findall(r'token = "(\w+)"', text)})
     docs = corpus.union(spark.createDataFrame([(-1, plain)]))
     masked = mask_personal_data(docs, Bootstrap(seeds=tuple(secrets[:4]), labels=()))
-    (_, kept), *others = rows(masked.where("text ilike '%token = %' or text like '%[IDENTIFIER]%'"))
+    (_, kept), *others = rows(masked.where("doc_id = -1 or text ilike '%token = %' or text like '%[IDENTIFIER]%'"))
     assert kept == plain and len(secrets) > 100
     for _, text in others:
         assert text.lower().count('token = "') == text.count('"[IDENTIFIER]"') == text.count("[IDENTIFIER]")
