@@ -24,17 +24,20 @@ def classify_by_others(texts: DataFrame) -> DataFrame:
     the suggestion is the commonest label of the other rows, and null only if they have none.
     """
     with Staging(texts.sparkSession) as staging:
-        rows = staging.keep(texts.select("id", "label", distinct_words(F.col("text")).alias("words")))
+        worded = texts.select("id", "label", F.sort_array(distinct_words(F.col("text"))).alias("words"))
+        rows = staging.keep(worded.withColumn("kind", F.unhex(F.sha2(F.to_json(F.struct("label", "words")), 256))))
         sizes = [F.count("*").alias("class_texts"), F.sum(F.size("words")).alias("class_words")]
         classes = staging.keep(rows.groupBy(F.col("label").alias("candidate")).agg(*sizes))
         n_all_words = classes.agg(F.sum("class_words")).first()[0] or 0
         classes = classes.dropna()
 
-        uses = rows.select("id", "label", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+        # Rows of one kind have the same words and label, and so the same others. They are scored once.
+        kinds = staging.keep(rows.groupBy("kind", "label", "words").count())
+        uses = kinds.select("kind", "label", "count", F.size("words").alias("n_words"), F.expr("explode(words) word"))
         counts = staging.keep(_word_counts(uses, classes, staging))
-        best = _best_labels(lookup(uses, counts, "word", "inner", spread_by="id"), n_all_words)
+        best = _best_labels(lookup(uses, counts, "word", "inner", spread_by="kind"), n_all_words)
         suggestion = F.coalesce("best", _commonest_other_label(classes))
-        return staged(rows.join(best, "id", "left").select("id", "label", suggestion.alias("suggestion")))
+        return staged(lookup(rows, best, "kind", spread_by="id").select("id", "label", suggestion.alias("suggestion")))
 
 
 def _commonest_other_label(classes: DataFrame) -> Column:
@@ -51,7 +54,7 @@ def _commonest_other_label(classes: DataFrame) -> Column:
 
 def _word_counts(uses: DataFrame, classes: DataFrame, staging: Staging) -> DataFrame:
     """Per ``word`` and ``candidate`` label: the word's ``class_uses`` and ``all_uses``, and the class's sizes."""
-    per_class = uses.groupBy("word", F.col("label").alias("candidate")).agg(F.count("*").alias("class_uses"))
+    per_class = uses.groupBy("word", F.col("label").alias("candidate")).agg(F.sum("count").alias("class_uses"))
     per_class = staging.keep(per_class)
     totals = per_class.groupBy("word").agg(F.sum("class_uses").alias("all_uses"))
     sized = lookup(per_class, classes, "candidate", "inner", spread_by="word")
@@ -59,7 +62,7 @@ def _word_counts(uses: DataFrame, classes: DataFrame, staging: Staging) -> DataF
 
 
 def _best_labels(evidence: DataFrame, n_all_words: int) -> DataFrame:
-    """From one row per text, word and candidate, the ``best`` candidate of each text.
+    """From one row per kind of text, word and candidate, the ``best`` candidate of each kind.
 
     Word terms are added in whole millionths, so that the order of addition cannot decide a tie.
     """
@@ -70,8 +73,8 @@ def _best_labels(evidence: DataFrame, n_all_words: int) -> DataFrame:
     class_term = F.log(F.col("class_texts") - own) - n_words * F.log1p(words_of_others / SMOOTHING_WORDS)
     return (
         evidence.where(uses_by_others > 0)
-        .groupBy("id", "candidate")
+        .groupBy("kind", "candidate")
         .agg((F.max(class_term) + F.sum(F.floor(word_term * 1e6)) / 1e6).alias("score"))
-        .groupBy("id")
+        .groupBy("kind")
         .agg(F.max_by("candidate", F.struct("score", "candidate")).alias("best"))
     )
