@@ -7,6 +7,7 @@ probabilities are fitted by expectation maximisation, one Spark job a step.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -122,21 +123,15 @@ def _identify(profiles: LanguageProfiles, texts: pa.Array) -> tuple[list[str], n
 
 
 def _lattices(profiles: LanguageProfiles, words: pa.Array) -> Iterator[tuple[Lattice | LongWords, np.ndarray]]:
-    """Lattices of bounded size over the words, each with the numbers of the words that it holds."""
-
-    def led_by_spaces(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = string_bytes(words.take(numbers))
-        return np.insert(data, bounds[:-1], SPACE), np.diff(bounds) + 1
-
+    """Lattices of bounded size over the words, each word led by a space, with the numbers of the words in each."""
     max_bytes = LATTICE_CELLS // (len(profiles.languages) + 4)
     is_long = pc.binary_length(words).to_numpy() >= STRETCH_BYTES
-    short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
-    data, sizes = led_by_spaces(short)
-    starts = bounds_of(sizes)
-    for part in weighted_slices(sizes, max_bytes):
-        yield Lattice(profiles.vocabulary, data[starts[part.start] :], sizes[part]), short[part]
-    if len(long):
-        yield LongWords(profiles.vocabulary, *led_by_spaces(long), max_bytes), long
+    for chosen, lattice in ((~is_long, Lattice), (is_long, partial(LongWords, max_bytes=max_bytes))):
+        data, bounds = string_bytes(words.filter(chosen))
+        data, sizes = np.insert(data, bounds[:-1], SPACE), np.diff(bounds) + 1
+        numbers, starts = np.flatnonzero(chosen), bounds_of(sizes)
+        for part in weighted_slices(sizes, max_bytes):
+            yield lattice(profiles.vocabulary, data[starts[part.start] :], sizes[part]), numbers[part]
 
 
 def _word_lists(texts: pa.Array) -> tuple[pa.Array]:
