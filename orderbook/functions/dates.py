@@ -23,7 +23,12 @@ def fiscal_year(start: Column, due: Column) -> Column:
 
 def in_fiscal_year(start: Column, due: Column, year: int | None) -> Column:
     """The filter ``fiscal_year(start, due) == year``, as range tests that reach the scan."""
-    first, following = year_start(year), year_start(year, later=1)
+    return in_fiscal_years(start, due, year, year)
+
+
+def in_fiscal_years(start: Column, due: Column, first_year: int | None, last_year: int | None) -> Column:
+    """Like ``in_fiscal_year``, for the years from one through another."""
+    first, following = year_start(first_year), year_start(last_year, later=1)
     neither_earlier = (due >= first) & (start.isNull() | (start >= first))
     return neither_earlier & ((due < following) | (start < following))
 

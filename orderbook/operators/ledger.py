@@ -26,7 +26,15 @@ from pyspark.sql.types import DecimalType, LongType
 from orderbook.functions.money import ALLOCATED, AMOUNTS, amount_sums, divide, or_zero
 from orderbook.operators.documents import billing_headers, invoice_lines, live_orders, of_structure
 from orderbook.operators.invoicing import credits_per_line
-from orderbook.operators.schedule import instalment_link, is_unbilled, of_any_year, of_year, on_live_orders, with_order
+from orderbook.operators.schedule import (
+    instalment_link,
+    is_unbilled,
+    of_any_year,
+    of_year,
+    of_years,
+    on_live_orders,
+    with_order,
+)
 from orderbook.sources.tables import Tables
 
 LEDGER_KEY = ("order_id", "invoice_line_id")
@@ -44,6 +52,11 @@ def year_ledger(tables: Tables, year: int | None, structure: int | None = None)
     return allocate(tables, order_stakes(tables, of_year(tables.instalments, year)), structure)
 
 
+def years_ledger(tables: Tables, first_year: int, last_year: int, structure: int | None = None) -> DataFrame:
+    """Each ``year_ledger`` from one year through another, built in one pass over their instalments."""
+    return allocate(tables, order_stakes(tables, of_years(tables.instalments, first_year, last_year)), structure)
+
+
 def all_years_ledger(tables: Tables) -> DataFrame:
     """The ledgers of every fiscal year, built in one pass over the instalments."""
     return allocate(tables, order_stakes(tables, of_any_year(tables.instalments)))
@@ -69,6 +82,13 @@ def per_order(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("order_id").agg(*amount_sums())
 
 
+def per_order_by_year(ledger: DataFrame) -> DataFrame:
+    """One row per ``order_id``, with a map ``by_year`` from each of its fiscal years to the three sums."""
+    sums = ledger.groupBy("order_id", "fiscal_year").agg(*amount_sums())
+    entries = F.collect_list(F.struct("fiscal_year", F.struct(*AMOUNTS)))
+    return sums.groupBy("order_id").agg(F.map_from_entries(entries).alias("by_year"))
+
+
 def with_year_amounts(tables: Tables, orders: DataFrame, year: int | None) -> DataFrame:
     """Add each order's amounts of the year, whoever invoiced them; null without ledger rows."""
     return orders.join(per_order(year_ledger(tables, year)), "order_id", "left")

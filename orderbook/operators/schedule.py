@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderbook.functions.dates import fiscal_year, in_fiscal_year, month_start
+from orderbook.functions.dates import fiscal_year, in_fiscal_year, in_fiscal_years, month_start
 from orderbook.functions.documents import can_bill
 from orderbook.functions.money import total
 from orderbook.operators.documents import header_link, live_orders, of_structure, order_lines
@@ -32,6 +32,12 @@ def of_year(instalments: DataFrame, year: int | None) -> DataFrame:
     return selected.withColumn("fiscal_year", F.lit(year).cast("int"))
 
 
+def of_years(instalments: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The instalments from one ``fiscal_year`` through another, with that column."""
+    selected = in_fiscal_years(F.col("start_ts"), F.col("due_ts"), first_year, last_year)
+    return with_fiscal_year(instalments.where(selected))
+
+
 def instalment_link(tables: Tables, link: str, spread_by: str = "instalment_id") -> SkewedKey:
     """The key on which instalments, or sums of them, join their ``order_line_id`` or ``invoice_line_id``."""
     return SkewedKey(link, spread_by=spread_by, hot=tables.hot_keys("instalments", link))

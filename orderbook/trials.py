@@ -22,6 +22,7 @@ from orderbook.streaming import enrolments, field_checks, ledger, matching, sche
 
 SAMPLE_STRUCTURE = 28567
 SAMPLE_USER = 501
+SAMPLE_FIRST_YEAR = 2021
 SAMPLE_DATE = date(2025, 6, 30)
 
 
@@ -37,6 +38,10 @@ def order_report_collated(spark: SparkSession, source: Source) -> DataFrame:
     return yearly.order_report_collated(spark, source, user=SAMPLE_USER)
 
 
+def order_report_years(spark: SparkSession, source: Source) -> DataFrame:
+    return yearly.order_report_years(spark, source, first_year=SAMPLE_FIRST_YEAR, user=SAMPLE_USER)
+
+
 def scope_structures(spark: SparkSession, source: Source) -> DataFrame:
     return parts.scope_structures(spark, source, user=SAMPLE_USER)
 
