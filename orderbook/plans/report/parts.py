@@ -7,6 +7,7 @@ from orderbook.config import DEFAULT_YEAR
 from orderbook.operators import custom_fields, dimensions, scope
 from orderbook.operators.documents import orders
 from orderbook.operators.field_combinations import wide_fields
+from orderbook.operators.field_votes import settled_fields
 from orderbook.sources.tables import Source, open_tables
 
 
@@ -21,6 +22,11 @@ def custom_fields_wide(spark: SparkSession, source: Source) -> DataFrame:
     return wide_fields(open_tables(spark, source))
 
 
+def custom_fields_settled(spark: SparkSession, source: Source) -> DataFrame:
+    """The four custom fields as typed columns, one row per order, each with the value typed most often."""
+    return settled_fields(open_tables(spark, source))
+
+
 def product_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Each product with its theme and, once per link, a family and that family's parent."""
     return dimensions.products_by_family(open_tables(spark, source))
