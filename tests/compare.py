@@ -9,15 +9,12 @@ import pyarrow as pa
 from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
-from orderbook.sources.schemas import EXTRACTS
-
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each billing table of a folder."""
+    """An in-process connection with a view for each table of a folder."""
     connection = duckdb.connect()
-    for name in EXTRACTS:
-        path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
