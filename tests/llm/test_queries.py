@@ -9,7 +9,7 @@ import pytest
 
 from orderbook.crosscheck import sql_for
 from orderbook.llm import queries
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.llm.test_clustering import plain_k_means
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_resampling import plainly_resampled
@@ -49,6 +49,11 @@ def test_query_matches_sql(spark, corpus, query, statement):
     pd.testing.assert_frame_equal(by_id(query(spark, corpus).toPandas()[expected.columns]), by_id(expected), rtol=1e-9)
 
 
+@pytest.mark.parametrize("query", [queries.importance_sample, queries.embedding_clusters])
+def test_whole_result_matches_sql(spark, corpus, query):
+    assert assert_matches_sql(query(spark, corpus), sql_for(query.__name__), corpus) > 0
+
+
 def test_digests_of_personal_data_equal_those_of_the_plain_patterns(spark, corpus):
     found = by_id(queries.personal_data_spans(spark, corpus).toPandas())
     for row, text in zip(found.itertuples(), by_id(table(corpus, "documents")).text, strict=True):
