@@ -7,7 +7,7 @@ centroid. Integer sums are the same in any order, so no result depends on the pa
 
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -54,11 +54,12 @@ class Clustering(NamedTuple):
 FORTY_TOPICS = KMeans()
 
 
-def cluster_vectors(vectors: DataFrame, settings: KMeans = FORTY_TOPICS) -> Clustering:
+def cluster_vectors(vectors: DataFrame, settings: KMeans = FORTY_TOPICS, start: np.ndarray | None = None) -> Clustering:
     """Cluster ``(vec_id, embedding)`` rows, and assign them to the final centroids.
 
     A round gives each vector to its nearest centroid, on a tie to the smaller number, and moves each
     centroid to the mean of its vectors, rounded down. A centroid without vectors stays where it is.
+    With the centroids of an earlier run as ``start``, the rounds go on from there and clusters keep their numbers.
 
     A vector that is null, has another length, or has a null or non-finite component is left out.
     Repeated rows each count and may each become a first centroid. Null ids are the last to become
@@ -68,12 +69,10 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = FORTY_TOPICS) -> Clus
     """
     ship_package(vectors.sparkSession)
     points = _as_integers(vectors, settings)
-    lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    firsts = points.orderBy(lot.asc_nulls_last(), "point").take(settings.n_clusters)
-    centroids = earlier = np.array([row.point for row in firsts], np.int64).reshape(-1, settings.dimensions)
+    centroids = earlier = _drawn_centroids(points, settings) if start is None else _checked(start, settings)
     knowing_nothing = Bounds(cluster=0, second=int(len(centroids) > 1), upper=float("inf"), lower=0.0)
     state = points.withColumns({name: F.lit(value) for name, value in knowing_nothing._asdict().items()})
-    if not firsts:
+    if not len(centroids):
         return Clustering(state.select("vec_id", "cluster", F.lit(0).cast("long").alias("distance")), centroids)
 
     with ExitStack() as stored:
@@ -89,6 +88,14 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = FORTY_TOPICS) -> Clus
         return Clustering(staged(final.select("vec_id", "cluster", "distance")), centroids)
 
 
+def assign_vectors(vectors: DataFrame, centroids: np.ndarray, settings: KMeans = FORTY_TOPICS) -> DataFrame:
+    """Give further vectors to the centroids that ``cluster_vectors`` found with these settings, in one scan.
+
+    The columns are those of its assignments, and odd vectors, ties and empty tables fare as they do there.
+    """
+    return cluster_vectors(vectors, replace(settings, n_rounds=0), centroids).assignments
+
+
 def with_inertia(assignments: DataFrame) -> DataFrame:
     """Add the distances' sum over each row's cluster and over all: ``cluster_inertia`` and ``inertia``.
 
@@ -109,6 +116,20 @@ def _as_integers(vectors: DataFrame, settings: KMeans) -> DataFrame:
     return vectors.where(usable).select("vec_id", point.alias("point"))
 
 
+def _drawn_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
+    lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
+    firsts = points.orderBy(lot.asc_nulls_last(), "point").take(settings.n_clusters)
+    return np.array([row.point for row in firsts], np.int64).reshape(-1, settings.dimensions)
+
+
+def _checked(centroids: np.ndarray, settings: KMeans) -> np.ndarray:
+    """The settings bound what is broadcast, so given centroids must keep within them."""
+    n_clusters, dimensions = settings.n_clusters, settings.dimensions
+    if centroids.dtype != np.int64 or centroids.shape[1:] != (dimensions,) or not 1 <= len(centroids) <= n_clusters:
+        raise ValueError(f"centroids must be 1 to {n_clusters} rows of {dimensions} integers of 64 bits")
+    return centroids
+
+
 def _reassigned(state: DataFrame, centroids: Centroids, *, with_distance: bool = False) -> DataFrame:
     shared = state.sparkSession.sparkContext.broadcast(centroids)
 

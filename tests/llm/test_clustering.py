@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderbook.llm import shallot
-from orderbook.llm.clustering import FORTY_TOPICS, KMeans, cluster_vectors, with_inertia
+from orderbook.llm.clustering import FORTY_TOPICS, KMeans, assign_vectors, cluster_vectors, with_inertia
 from orderbook.llm.shallot import FARTHEST, Bounds, Centroids, reassign
 from tests.compare import nulls_first, rows
 from tests.llm.samples import with_clashing_columns
@@ -82,6 +83,29 @@ def test_clusters_equal_plain_rounds_with_ties_and_a_hot_vector(spark):
     assert len(set(rows(assigned, "cluster"))) < len(centroids)
 
 
+def test_a_run_that_goes_on_from_earlier_centroids_ends_where_one_longer_run_does(spark):
+    rng, options = random.Random(1), KMeans(n_clusters=6, n_rounds=1, dimensions=2)
+    vectors = list(enumerate([rng.random(), rng.random()] for _ in range(200)))
+    halfway = np.array(plain_k_means(vectors, options)[1])
+    assigned, centroids = cluster_vectors(embeddings(spark, vectors), options, start=halfway)
+    assert centroids.tolist() != halfway.tolist()
+    assert (rows(assigned), centroids.tolist()) == plain_k_means(vectors, replace(options, n_rounds=2))
+
+
+def test_further_vectors_go_to_the_nearest_of_given_centroids(spark):
+    centroids, options = np.array([[4, 0], [0, 0]]), KMeans(dimensions=2, scale=1)
+    vectors = embeddings(spark, [(None, [5.0, 0.0]), (1, [2.0, 1.0]), (2, [0.5, -0.5]), (2, [0.5, -0.5]), (3, None)])
+    assigned = assign_vectors(with_clashing_columns(vectors), centroids, options)
+    assert rows(assigned) == [(None, 0, 1), (1, 0, 5), (2, 1, 1), (2, 1, 1)]
+    assert rows(assign_vectors(vectors.limit(0), centroids, options)) == []
+
+
+@pytest.mark.parametrize(("shape", "kind"), [((0, 64), int), ((41, 64), int), ((2, 3), int), ((2, 64), float)])
+def test_centroids_that_do_not_fit_the_settings_are_refused(spark, shape, kind):
+    with pytest.raises(ValueError, match="centroids must be"):
+        assign_vectors(embeddings(spark, []), np.zeros(shape, kind))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     kept = [(None, [1.0, 2.0]), (1, [0.0, -0.001]), (1, [0.0, -0.001]), (2, [3.0, 1.0]), (2, [-3.0, 1.0])]
     broken = [None, [], [1.0], [1.0] * 100_000, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
