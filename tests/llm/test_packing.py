@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderbook.llm.packing import TOKENIZER_FILE, cut_into_pieces, pack_documents, packing_layout, place_pieces
+from orderbook.llm.packing import (
+    TOKENIZER_FILE,
+    assemble_sequences,
+    cut_into_pieces,
+    pack_documents,
+    packing_layout,
+    place_pieces,
+)
 from orderbook.llm.packing_plan import best_fit, fit_repeats, plan_packing, promising_patterns
 from orderbook.llm.tokens import load_encoder, vocabulary_path
 from tests.compare import rows
@@ -142,3 +149,12 @@ def test_lengths_out_of_range_are_refused(spark):
 
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_odd_pieces_are_all_assembled_in_the_order_of_their_offsets(spark):
+    pieces = [(0, 2, 5, b"cccc"), (0, 0, None, b"aaaa"), (0, 1, 5, b"bbbb"), (1, 0, 6, None), (1, 1, 7, b"dddd")]
+    placed = spark.createDataFrame(pieces, "sequence_id long, offset long, doc_id long, ids binary")
+    placed = placed.selectExpr("*", "0 AS piece", "1L AS length", "'theirs' AS n_tokens", "'theirs' AS pieces")
+    sequences = assemble_sequences(placed).select("sequence_id", "ids", "n_tokens", "pieces.doc_id")
+    assert rows(sequences) == [(0, b"aaaabbbbcccc", 3, [None, 5, 5]), (1, None, 2, [6, 7])]
+    assert rows(assemble_sequences(placed.limit(0))) == []
