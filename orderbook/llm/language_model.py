@@ -6,7 +6,7 @@ texts are dealt to parcels. A parcel asks each shard once, with an array of its
 gets a byte per key back, so neither copies nor frequent n-grams make a hot key.
 
 An exact add-one unigram score comes beside it as a yardstick. For that, the counts of common tokens
-are broadcast and the rare tokens, of which none can be a hot key in the counts, are joined.
+are broadcast. Rare tokens, of which none can be a hot key in the counts, are joined once per text.
 """
 
 from collections.abc import Sequence
@@ -58,7 +58,7 @@ def score_documents(
         return np.diff(bounds), *_count_common(*common.value, keys[:, 0].view(np.int64), bounds), *scores
 
     texts, serial = docs.select("doc_id", "text"), F.monotonically_increasing_id()
-    schema = "n_tokens long, n_known long, log_counts double, rare_tokens array<long>"
+    schema = "n_tokens long, n_known long, log_counts double, rare_tokens array<long>, rare_uses array<long>"
     if whole_filter:
         measured = with_text_columns(texts, measure, f"{schema}, score double")
         scored = measured = staged(measured.withColumn("serial", serial).drop("text"))
@@ -168,12 +168,18 @@ def _count_common(common: np.ndarray, log_counts: np.ndarray, tokens: np.ndarray
     distinct, number = np.unique(tokens, return_inverse=True)
     at = np.searchsorted(common, distinct)[number]
     is_common = common[at] == tokens
-    rare_bounds = bounds_of(~is_common)[bounds]
+    n_rare = np.diff(bounds_of(~is_common)[bounds])
     sums = np.add.reduceat(log_counts[at] * is_common, bounds[:-1])
-    return np.diff(bounds - rare_bounds), sums, as_lists(tokens[~is_common], rare_bounds)
+
+    first_cells = np.arange(len(bounds)) * len(distinct)
+    cells, uses = np.unique(np.repeat(first_cells[:-1], n_rare) + number[~is_common], return_counts=True)
+    rare_bounds = np.searchsorted(cells, first_cells)
+    rare = (as_lists(values, rare_bounds) for values in (distinct[cells % len(distinct)], uses))
+    return np.diff(bounds) - n_rare, sums, *rare
 
 
 def _count_rare(measured: DataFrame, model: NgramCounts) -> DataFrame:
-    rare = measured.select("serial", F.explode("rare_tokens").alias("token"))
+    rare = measured.select("serial", F.inline(F.arrays_zip("rare_tokens", "rare_uses")).alias("token", "uses"))
     known = lookup(rare, model.token_counts(), "token", "inner", spread_by="serial").groupBy("serial")
-    return known.agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+    log_counts = F.col("uses") * F.log10(F.col("count") + 1)
+    return known.agg(F.sum("uses").alias("n_rare_known"), F.sum(log_counts).alias("rare_log_counts"))

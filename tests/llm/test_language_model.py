@@ -11,8 +11,9 @@ from orderbook.llm import language_model
 from orderbook.llm.bloom import FrequencyFilter, build_shard
 from orderbook.llm.language_model import HALF_TRUSTED_COUNT, HISTORY_WEIGHT, score_documents
 from orderbook.llm.ngram_counts import count_ngrams
-from tests.compare import rows
+from tests.compare import rows, shuffles
 from tests.llm.samples import documents, lower_words, odd_rows, prose, with_clashing_columns, with_ids
+from tests.running import NOT_ADAPTIVE, configured
 
 END = None
 
@@ -83,6 +84,17 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, texts, mode
     np.testing.assert_allclose(rows(joined), rows(score_documents(docs, model)), rtol=1e-12)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_rare_token_is_joined_once_per_text_however_often_it_is_repeated(spark, texts, model):
+    docs = documents(spark, [f"{texts[0].split()[0]} unheard-of " * 5000])
+    with configured(spark, NOT_ADAPTIVE):
+        all_rare = score_documents(docs, model, max_common_tokens=1)
+        # The two words and the end.
+        assert [n_rows for _, columns, n_rows in shuffles(all_rare) if {"serial", "token"} <= columns] == [3]
+    assert rows(all_rare, "n_tokens", "n_known") == [(10_001, 5001)]
+    np.testing.assert_allclose(rows(all_rare), rows(score_documents(docs, model)), rtol=1e-12)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_copies_score_alike_in_more_parcels_than_there_are_shards(spark, texts, monkeypatch):
     monkeypatch.setattr(language_model, "PARCEL_TOKENS", 200)
