@@ -23,7 +23,7 @@ from orderbook.llm.corpus import text_digest, whole_text
 from orderbook.llm.ngram_counts import NgramCounts, ngram_keys
 from orderbook.llm.words import bounds_of
 from orderbook.operators.joins import lookup
-from orderbook.sources.scratch import staged
+from orderbook.sources.scratch import short_lived_shuffles, staged
 
 MAX_BROADCAST_BYTES = 192 * 2**20
 # A token is common if it makes up more than one part in this many, so fewer than this many are.
@@ -66,7 +66,10 @@ def score_documents(
         measured = with_text_columns(texts, measure, schema)
         measured = staged(measured.withColumns({"serial": serial, "digest": text_digest()}).drop("text"))
         n_parcels = ceil((measured.agg(F.sum("n_tokens")).first()[0] or 1) / PARCEL_TOKENS)
-        scored = lookup(measured, _score_at_shards(texts, model, n_parcels), "digest", spread_by="serial")
+        # The probes outweigh the text, so their files go before any further shuffle is written.
+        with short_lived_shuffles(docs.sparkSession):
+            scores = staged(_score_at_shards(texts, model, n_parcels))
+        scored = lookup(measured, scores, "digest", spread_by="serial")
 
     log_counts = F.col("log_counts") + F.col("rare_log_counts")
     return (
