@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from orderbook.config import DEFAULT_YEAR
 from orderbook.functions.money import amount_sums, or_zero
 from orderbook.operators.report import every_structure_report, report_order, report_rows
+from orderbook.operators.restatement import changed_orders
 from orderbook.plans.report.yearly import order_summary
+from orderbook.sources.files import entry_names
 from orderbook.sources.scratch import output_folder
 from orderbook.sources.sinks import read_csv, read_parquet, write_csv, write_parquet
 from orderbook.sources.tables import Source, open_tables
@@ -27,7 +29,7 @@ def order_report_every_structure(
     strict: bool = False,
 ) -> DataFrame:
     """Write every centre's own report to ``reports/report_year=<year>/structure_id=<id>``; returns the rows stored."""
-    folder = f"{output_folder(spark, output_dir)}/reports/report_year={year}"
+    folder = _reports_folder(spark, output_dir, year)
     report = every_structure_report(open_tables(spark, source), year, strict=strict)
     ordered = report.drop("report_year").orderBy("structure_id", *report_order())
     write_parquet(ordered, folder, "structure_id")
@@ -35,6 +37,19 @@ def order_report_every_structure(
     return stored.withColumn("report_year", F.lit(str(year))).select(*report.columns)
 
 
+def report_changes(spark: SparkSession, source: Source, *, output_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The orders that a centre's report would show otherwise today than in the delivery stored in ``output_dir``.
+
+    Run it before delivering again, to tell the centres what is restated, or after a year is closed,
+    to find late entries. It writes nothing, and refuses a folder without a complete delivery of the year.
+    """
+    folder = _reports_folder(spark, output_dir, year)
+    if "_SUCCESS" not in entry_names(spark, folder):
+        raise ValueError(f"{folder} holds no complete delivery to compare with: run order_report_every_structure")
+    today = every_structure_report(open_tables(spark, source), year).drop("report_year")
+    return changed_orders(read_parquet(folder, like=today), today)
+
+
 def order_report_export(
     spark: SparkSession,
     source: Source,
@@ -76,3 +91,7 @@ def control_totals(report: DataFrame) -> DataFrame:
         F.count_if(F.col("external_ref") == "").alias("n_empty_external"),
         *amount_sums(),
     )
+
+
+def _reports_folder(spark: SparkSession, output_dir: str, year: int) -> str:
+    return f"{output_folder(spark, output_dir)}/reports/report_year={year}"

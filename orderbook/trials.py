@@ -78,6 +78,12 @@ def order_report_every_structure(spark: SparkSession, source: Source) -> DataFra
     return delivery.order_report_every_structure(spark, source, output_dir=_output(spark))
 
 
+def report_changes(spark: SparkSession, source: Source) -> DataFrame:
+    output_dir = _output(spark)
+    delivery.order_report_every_structure(spark, source, output_dir=output_dir)
+    return delivery.report_changes(spark, source, output_dir=output_dir)
+
+
 def order_report_export(spark: SparkSession, source: Source) -> DataFrame:
     return delivery.order_report_export(spark, source, output_dir=_output(spark), user=SAMPLE_USER)
 
