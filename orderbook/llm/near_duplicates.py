@@ -3,12 +3,14 @@
 1. The texts that keep one PartEnum signature are put into one cluster, so any two linked texts
    share a cluster, and a text in none is done with. Clusters may overlap. They are not closed over
    these overlaps, so a long chain of revisions makes many small clusters and not one large one.
-2. The distinct texts of a cluster are compared word for word. A large cluster is cut into blocks,
-   and a task gets two blocks at a time.
-3. Each comparison returns one edge per text instead of all pairs, and the edges are joined up.
-
-In a large cluster, all blocks first meet block 0. The texts that this connects need not meet each
-other, so a crowd of near copies costs linear work. Only the remaining texts meet every block.
+2. Large clusters are split by their texts' rarest shingles, as ``crowds`` describes.
+3. The distinct texts of a cluster are compared word for word. A cluster that is still large is cut
+   into blocks, and a task gets two blocks at a time.
+4. Each comparison returns one edge per text instead of all pairs, and the edges are joined up.
+
+In a large cluster, all blocks first meet block 0, which holds its most typical text. The texts that
+this connects need not meet each other, so a crowd of near copies costs linear work. Only the
+remaining texts meet every block.
 """
 
 from functools import reduce
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from orderbook.llm.batches import ship_package, with_text_columns
 from orderbook.llm.candidates import candidate_links
 from orderbook.llm.corpus import join_by_text, keyed_by_text, text_digest, unpacked, whole_text
+from orderbook.llm.crowds import crowd_leaders
 from orderbook.llm.partenum import Similarity, shingle_sets, shingle_words_of
 from orderbook.llm.words import split_words
 from orderbook.operators.graph import connected_components
@@ -32,6 +35,8 @@ NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 # A block holds about this many texts or this many bytes, whichever comes first.
 BLOCK_TEXTS = 64
 BLOCK_BYTES = 2**20
+# Where all blocks meet, copies fall as blocks grow. There a block takes this many times the texts, within its bytes.
+REMAINDER_FACTOR = 4
 # A text is copied to this many meetings by one task.
 MEETINGS_PER_COPYING = 1024
 # How many shingles enter one matrix product.
@@ -78,7 +83,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFr
     """For the ``digest`` of each text in a component of several rows: their ``n_rows``, and the first as ``keeper``."""
     with Staging(docs.sparkSession) as staging, short_lived_shuffles(docs.sparkSession):
         clusters = staging.keep(_clusters(candidate_links(docs, similarity), staging))
-        members = staging.keep(_cluster_members(docs, clusters))
+        members = _split_crowds(staging.keep(_cluster_members(docs, clusters)), similarity, block_texts, staging)
         linked = connected_components(_verified_links(members, similarity, block_texts, staging))
 
         rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
@@ -113,6 +118,20 @@ def _cluster_members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     return distinct.withColumns({"digest": text_digest(), "n_bytes": F.octet_length("text")})
 
 
+def _split_crowds(members: DataFrame, similarity: Similarity, block_texts: int, staging: Staging) -> DataFrame:
+    """Replace the clusters that one meeting cannot settle by narrower ones, each named by the hash of its leader."""
+    blocked = _in_blocks(members.withColumn("settled", F.lit(False)), block_texts)
+    crowded = blocked.where(F.col("n_blocks") > 2)
+    if crowded.isEmpty():
+        return members
+    # Near copies are stored very small, so Spark would give them too few tasks.
+    texts = crowded.select("digest", "text", "n_bytes").repartition(shuffle_partitions(members.sparkSession), "digest")
+    texts = staging.keep(texts.distinct())
+    led = texts.join(crowd_leaders(texts, similarity, staging).hint("merge"), "digest")
+    split = led.withColumn("cluster", F.xxhash64("leader")).select(*members.columns)
+    return staging.keep(blocked.where(F.col("n_blocks") <= 2).select(*members.columns).union(split))
+
+
 def _verified_links(members: DataFrame, similarity: Similarity, block_texts: int, staging: Staging) -> DataFrame:
     """Edges between digests that connect exactly the linked texts."""
     blocked = _in_blocks(members.withColumn("settled", F.lit(False)), block_texts)
@@ -126,7 +145,8 @@ def _verified_links(members: DataFrame, similarity: Similarity, block_texts: int
     core = core.select("cluster", F.col("a").alias("digest"), F.lit(True).alias("settled")).distinct()
     marked = crowded.join(core, ["cluster", "digest"], "left")
     marked = staging.keep(marked.fillna({"settled": False}))
-    other_links = _compare_blocks(_in_blocks(marked, block_texts), n_leading=F.col("n_open"), similarity=similarity)
+    remainder = _in_blocks(marked, REMAINDER_FACTOR * block_texts)
+    other_links = _compare_blocks(remainder, n_leading=F.col("n_open"), similarity=similarity)
     return first_links.unionByName(other_links).select("a", "b")
 
 
@@ -140,7 +160,8 @@ def _in_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     sizes = members.groupBy("cluster").agg(
         blocks_for(~F.col("settled")).alias("n_open"), blocks_for(F.col("settled")).alias("n_settled")
     )
-    draw = F.xxhash64("digest")
+    # The text that names a cluster draws 0.
+    draw = F.xxhash64("digest").bitwiseXOR(F.col("cluster"))
     block = F.when(F.col("settled"), F.col("n_open") + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, "n_open"))
     sized = lookup(members, sizes, "cluster", "inner", spread_by="digest")
     return sized.withColumns({"block": block, "n_blocks": F.col("n_open") + F.col("n_settled")})

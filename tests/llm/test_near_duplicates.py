@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 
 from orderbook.llm import candidates, near_duplicates
 from orderbook.llm.candidates import candidate_links
+from orderbook.llm.crowds import crowd_leaders
 from orderbook.llm.near_duplicates import drop_near_duplicates, duplicate_components
 from orderbook.llm.partenum import PARTS, Similarity, shingle_sets, sign
+from orderbook.sources.scratch import Staging
 from tests.compare import rows
 from tests.llm.samples import documents, edited, lower_words, odd_rows, prose, with_clashing_columns, with_ids
 
@@ -133,6 +135,28 @@ def test_the_work_on_a_crowd_of_linked_texts_is_linear(spark, compared):
     assert 600 <= compared.value < 4 * 600
 
 
+def test_a_crowd_in_which_many_texts_just_fail_to_link_takes_few_copies_of_each(spark, compared):
+    rng = random.Random(7)
+    original = prose(rng, 150)
+    texts = [original, *(edited(rng, original, rng.randint(1, 8)) for _ in range(1200))]
+    found = duplicate_components(documents(spark, texts), block_texts=16)
+    assert rows(found, "doc_id", "n_shingles", "component_id") == expected_components(texts, Similarity())
+    assert compared.value < 5 * len(texts)
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50), Similarity(percent=100)])
+def test_linked_texts_of_a_crowd_always_share_a_leader(spark, similarity):
+    rng, texts, leaders = random.Random(8), families(3), defaultdict(set)
+    for n_shingles in range(5, 100, 5):
+        words = prose(rng, n_shingles + 4).split()
+        texts += [" ".join(words), " ".join(words[: n_shingles * 4 // 5 + 4])]
+    crowd = documents(spark, texts).select("doc_id", "text").toDF("digest", "text")
+    with Staging(spark) as staging:
+        for text, leader in rows(crowd_leaders(crowd, similarity, staging)):
+            leaders[text].add(leader)
+    assert all(leaders[i] & leaders[j] for i, j in linked_pairs(texts, similarity))
+
+
 def test_shared_boilerplate_makes_hardly_any_candidates(spark):
     rng = random.Random(5)
     notice = prose(rng, 60)
