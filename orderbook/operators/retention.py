@@ -5,6 +5,9 @@ invoices. Whatever is tied together, over any number of steps, is a *group* and
 
 The search for groups runs on *units*, which are far fewer than rows: a document with all its lines,
 a line without a header, or an instalment that leads to no line. Other instalments are only edges.
+An instalment that is not due in a closed year is not even that: it *holds* the units of both its lines,
+and with them their groups, whether or not these are one. The search carries ids and flags only. Whole
+rows are shuffled at most once, to be marked, and most of those that stay go around that shuffle.
 """
 
 from functools import reduce
@@ -17,7 +20,7 @@ from orderbook.functions.money import or_zero
 from orderbook.operators.custom_fields import date_values
 from orderbook.operators.documents import header_link
 from orderbook.operators.graph import connected_components
-from orderbook.operators.joins import lookup
+from orderbook.operators.joins import lookup, sieve, sparse_lookup
 from orderbook.operators.schedule import instalment_link, is_unbilled
 from orderbook.sources.scratch import staged
 from orderbook.sources.tables import Tables
@@ -38,26 +41,34 @@ def with_finished(tables: Tables, first_open_year: int) -> dict[str, DataFrame]:
     a missing document is never finished. The results read staged tables.
     """
     lines = staged(_lines_in_units(tables))
-    instalments = staged(_instalments_in_units(tables, lines))
+    instalments = staged(_closed_instalments(tables, lines, first_open_year))
     groups = connected_components(_ties(tables, lines, instalments)).toDF("unit", "group")
-    units = _unit_states(tables, lines, instalments).join(groups, "unit", "left")
-    units = staged(units.withColumn("group", F.coalesce("group", "unit")))
-
-    is_finished = (F.year(F.max("latest")) < first_open_year) & ~F.bool_or("pending")
-    finished = units.groupBy("group").agg(is_finished.alias("finished")).where("finished")
-    finished = staged(lookup(units, finished, "group", "inner", spread_by="unit").select("unit", "doc_id", "finished"))
-    by_unit, by_document = finished.drop("doc_id"), finished.drop("unit").dropna()
-
-    marked = {
-        "billing_docs": tables.billing_docs.join(by_document, "doc_id", "left"),
-        "billing_lines": lookup(lines, by_unit, "unit", spread_by="line_id"),
-        "instalments": lookup(instalments, by_unit, "unit", spread_by="instalment_id"),
+    units = _unit_states(tables, lines, instalments, first_open_year).join(groups, "unit", "left")
+    is_finished = F.col("dated") & ~F.col("held")
+    units = staged(units.where(F.col("group").isNotNull() | is_finished))
+
+    tied, alone = units.where(F.col("group").isNotNull()), units.where(F.col("group").isNull())
+    finished_groups = _any_per(tied, "group", "dated", "held").where(is_finished).select("group")
+    finished = lookup(tied.where(~F.col("held")), finished_groups, "group", "left_semi", spread_by="unit")
+    finished = staged(finished.unionByName(alone).select("unit", "is_document"))
+
+    def finished_ids(rows: DataFrame, key: str) -> DataFrame:
+        return staged(sparse_lookup(rows, finished.select("unit"), "unit", "left_semi", spread_by=key).select(key))
+
+    def marked(name: str, link: str, ids: DataFrame) -> DataFrame:
+        rows, hot = tables[name], tables.hot_keys(name, link) if name in FOLLOWERS else None
+        flags = ids.toDF(link).withColumn("finished", F.lit(True))
+        flagged = sparse_lookup(rows, flags, link, spread_by=rows.columns, hot=hot)
+        return flagged.select(*rows.columns, F.col("finished").isNotNull().alias("finished"))
+
+    documents = finished.where("is_document").select((F.col("unit") / len(UNIT_KINDS)).cast("long"))
+    released = instalments.where(~F.col("held"))
+    return {
+        "billing_docs": marked("billing_docs", "doc_id", documents),
+        "billing_lines": marked("billing_lines", "line_id", finished_ids(lines, "line_id")),
+        "instalments": marked("instalments", "instalment_id", finished_ids(released, "instalment_id")),
+        **{name: marked(name, link, documents) for name, link in FOLLOWERS.items()},
     }
-    for name, link in FOLLOWERS.items():
-        rows, hot = tables[name], tables.hot_keys(name, link)
-        marked[name] = lookup(rows, by_document.toDF(link, "finished"), link, spread_by=rows.columns, hot=hot)
-    flag = F.col("finished").isNotNull().alias("finished")
-    return {name: rows.select(*tables[name].columns, flag) for name, rows in marked.items()}
 
 
 def _unit(kind: str, id_column: str) -> Column:
@@ -68,39 +79,56 @@ def _lines_in_units(tables: Tables) -> DataFrame:
     live_order = F.col("doc_type").eqNullSafe(tables.codes.order_type) & is_live(tables.codes)
     headers = tables.billing_docs.select("doc_id", live_order.alias("on_live_order"))
     unit = F.when(F.col("on_live_order").isNull(), _unit("line", "line_id")).otherwise(_unit("document", "doc_id"))
-    return header_link(tables).lookup(tables.billing_lines, headers).withColumn("unit", unit)
+    lines = header_link(tables).lookup(tables.billing_lines, headers)
+    return lines.select("line_id", "source_line_id", unit.alias("unit"), "on_live_order")
 
 
-def _instalments_in_units(tables: Tables, lines: DataFrame) -> DataFrame:
-    """Each instalment in the ``unit`` of either of its lines, with its invoice line's as ``billing_unit``."""
+def _is_closed(moment: str, first_open_year: int) -> Column:
+    return (F.year(moment) < first_open_year).eqNullSafe(True)
+
+
+def _closed_instalments(tables: Tables, lines: DataFrame, first_open_year: int) -> DataFrame:
+    """Those due in closed years, each in the ``unit`` of either line, with its invoice line's as ``billing_unit``."""
+    closed = tables.instalments.where(_is_closed("due_ts", first_open_year))
     ordering = lines.select(F.col("line_id").alias("order_line_id"), "unit", "on_live_order")
     billing = lines.select("line_id", "unit").toDF("invoice_line_id", "billing_unit")
-    rows = instalment_link(tables, "order_line_id").lookup(tables.instalments, ordering)
+    ordering = sieve(ordering, "order_line_id", closed.select("order_line_id"))
+    rows = instalment_link(tables, "order_line_id").lookup(closed, ordering)
     rows = instalment_link(tables, "invoice_line_id").lookup(rows, billing)
-    return rows.withColumn("unit", F.coalesce("unit", "billing_unit", _unit("instalment", "instalment_id")))
+    unit = F.coalesce("unit", "billing_unit", _unit("instalment", "instalment_id"))
+    awaited = F.col("on_live_order").eqNullSafe(True) & is_unbilled()
+    return rows.select("instalment_id", unit.alias("unit"), "billing_unit", awaited.alias("held"))
 
 
 def _ties(tables: Tables, lines: DataFrame, instalments: DataFrame) -> DataFrame:
-    sources = lines.select("line_id", "unit").toDF("source_line_id", "source_unit")
     derived, hot = lines.dropna(subset="source_line_id"), tables.hot_keys("billing_lines", "source_line_id")
+    sources = lines.select("line_id", "unit").toDF("source_line_id", "source_unit")
+    sources = sieve(sources, "source_line_id", derived.select("source_line_id"))
     derived = lookup(derived, sources, "source_line_id", "inner", spread_by="line_id", hot=hot)
     return derived.select("unit", "source_unit").union(instalments.select("unit", "billing_unit")).toDF("a", "b")
 
 
-def _unit_states(tables: Tables, lines: DataFrame, instalments: DataFrame) -> DataFrame:
-    """Each unit's ``latest`` date and whether anything is ``pending``, with its ``doc_id`` if it is a document."""
-    awaited = F.col("due_ts").isNull() | (F.col("on_live_order").eqNullSafe(True) & is_unbilled())
+def _unit_states(tables: Tables, lines: DataFrame, instalments: DataFrame, first_open_year: int) -> DataFrame:
+    """Whether a unit is ``dated``, is ``held`` by an open year or by anything pending, and ``is_document``."""
+    still_open = tables.instalments.where(~_is_closed("due_ts", first_open_year))
+    open_lines = still_open.select(F.explode(F.array("order_line_id", "invoice_line_id")).alias("line_id")).distinct()
     is_invoice = F.col("doc_type").eqNullSafe(tables.codes.invoice_type)
     unpaid = is_invoice & (or_zero("total_amount") > or_zero("paid_amount"))
+    dates = date_values(tables).dropna(subset="moment")
+    flags = ("dated", "held", "is_document")
+
+    def fact(rows: DataFrame, unit: Column, **known: Column | bool) -> DataFrame:
+        return rows.select(unit.alias("unit"), *(F.lit(known.get(flag, False)).alias(flag) for flag in flags))
+
     facts = [
-        instalments.select("unit", F.col("due_ts").alias("moment"), awaited.alias("pending")),
-        tables.billing_docs.select(_unit("document", "doc_id").alias("unit"), "doc_id", unpaid.alias("pending")),
-        lines.where(F.col("on_live_order").isNull()).select("unit", F.lit(False).alias("pending")),
-        date_values(tables).select(_unit("document", "order_id").alias("unit"), "moment"),
+        fact(instalments, F.col("unit"), dated=True, held=F.col("held")),
+        fact(lines.join(open_lines, "line_id", "left_semi"), F.col("unit"), held=True),
+        fact(lines.where(F.col("on_live_order").isNull()), F.col("unit")),
+        fact(tables.billing_docs, _unit("document", "doc_id"), held=unpaid, is_document=True),
+        fact(dates, _unit("document", "order_id"), dated=True, held=~_is_closed("moment", first_open_year)),
     ]
-    states = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts).groupBy("unit")
-    states = states.agg(
-        F.max("moment").alias("latest"), F.bool_or("pending").alias("pending"), F.max("doc_id").alias("doc_id")
-    )
-    # Dates alone make no unit: their document is missing.
-    return states.where(F.col("pending").isNotNull())
+    return _any_per(reduce(DataFrame.union, facts), "unit", *flags)
+
+
+def _any_per(rows: DataFrame, key: str, *flags: str) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.bool_or(flag).alias(flag) for flag in flags))

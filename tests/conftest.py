@@ -1,15 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from orderbook import build_session
 from tests.builders import write_extracts
+from tests.compare import shuffles
 from tests.messy import messy_rows
-from tests.running import AS_IF_LARGE, configured
+from tests.running import AS_IF_LARGE, NOT_ADAPTIVE, configured
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,18 @@ def messy(extracts: Callable[..., str]) -> str:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with configured(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def shuffled_values(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[Counter]:
+    """Counts by column name the values that are shuffled for all that a job stages or stores, as on large tables."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def counting(writer: DataFrameWriter, path: str) -> None:
+        for _, columns, n_rows in shuffles(writer._df):
+            counts.update(dict.fromkeys(columns, n_rows))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    with configured(spark, AS_IF_LARGE | NOT_ADAPTIVE):
+        yield counts

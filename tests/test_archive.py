@@ -86,3 +86,14 @@ def test_open_years_are_unchanged_and_each_store_has_its_part_of_the_ledger(spar
     archive, working = (all_years_ledger(tables).select("fiscal_year", *LEDGER_COLUMNS) for tables in stores)
     assert max(rows(archive, "fiscal_year")) < (2024,)
     assert_matches_sql(archive.union(working), sql_for("ledger_backfill"), source)
+
+
+def test_only_rows_that_go_to_the_archive_are_shuffled_whole(spark, extracts, tmp_path, shuffled_values):
+    source = extracts(
+        billing_docs=[*map(order, range(100)), *map(invoice, range(100, 200))],
+        billing_lines=[line(n, n, 1) for n in range(200)],
+        instalments=numbered([instalment(0, 100, 1, OLD), *(instalment(n, 100 + n, 1) for n in range(1, 100))]),
+    )
+    counts = history_archive(spark, source, output_dir=str(tmp_path), first_open_year=2024)
+    assert_matches_sql(counts, sql_for("history_archive"), source)
+    assert (shuffled_values["subject"], shuffled_values["amount"]) == (2, 3)
