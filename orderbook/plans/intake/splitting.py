@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderbook.config import Codes
 from orderbook.functions.money import or_zero
-from orderbook.operators.joins import SkewedKey
+from orderbook.operators.joins import lookup, sieve
+from orderbook.operators.schedule import is_unbilled
 from orderbook.sources.files import glob_literal
 from orderbook.sources.schemas import EXTRACTS, ID, schema_of
 from orderbook.sources.scratch import Staging, output_folder
@@ -56,39 +57,65 @@ def open_centre_extract(spark: SparkSession, output_dir: str, structure: int, co
 
 
 def _write_split_tables(tables: Tables, folder: str, staging: Staging) -> None:
-    """Each table follows from those written before it, which are read back rather than computed again."""
+    """Headers, lines and instalments are shuffled only to learn their centres, and a task writes a file for each.
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*EXTRACTS[name].schema.names, "centre")
-        # Rebalancing splits a large centre over tasks and keeps the small ones in few files.
-        write_parquet(rows.hint("rebalance", "centre"), f"{folder}/table={name}", "centre")
+    The lines and headers that a centre borrows from others are found by id, and fetched apart.
+    """
+
+    def store(name: str, *parts: DataFrame) -> DataFrame:
+        rows = reduce(DataFrame.union, (part.select(*EXTRACTS[name].schema.names, "centre") for part in parts))
+        write_parquet(rows, f"{folder}/table={name}", "centre")
         return read_parquet(f"{folder}/table={name}", like=rows)
 
-    def store_named(name: str, *references: DataFrame) -> DataFrame:
+    def store_gathered(name: str, rows: DataFrame) -> DataFrame:
+        # Rebalancing splits a large centre over tasks and keeps the small ones in few files.
+        return store(name, rows.hint("rebalance", "centre"))
+
+    def named(name: str, *references: DataFrame) -> DataFrame:
         (key,) = EXTRACTS[name].key
-        wanted = reduce(DataFrame.union, references).toDF(key, "centre").dropna().distinct()
-        return store(name, tables[name].join(wanted, key))
-
-    def with_centre(name: str, link: str, owners: DataFrame) -> DataFrame:
-        rows = tables[name]
-        key = SkewedKey(link, spread_by=rows.columns, hot=tables.hot_keys(name, link))
-        return key.lookup(rows, owners.toDF(link, "centre"), "inner")
-
-    own_headers = tables.billing_docs.where(F.col("structure_id").isNotNull())
-    own_docs = own_headers.select("doc_id", "structure_id")
-    own_lines = staging.keep(with_centre("billing_lines", "doc_id", own_docs).select("line_id", "centre"))
-
-    links = ("order_line_id", "invoice_line_id")
-    by_order, by_invoice = (with_centre("instalments", link, own_lines) for link in links)
-    instalments = store("instalments", by_order.unionByName(by_invoice).distinct())
-    credits = with_centre("billing_lines", "source_line_id", own_lines).select("line_id", "centre")
-    lines = store_named("billing_lines", own_lines, credits, *(instalments.select(link, "centre") for link in links))
-    store_named("billing_docs", own_docs, lines.select("doc_id", "centre"))
-
-    attached = {name: store(name, with_centre(name, link, own_docs)) for name, link in DOCUMENT_LINKS.items()}
-    store_named("training_actions", attached["action_links"].select("action_id", "centre"))
+        wanted = staging.keep(reduce(DataFrame.union, references).toDF(key, "centre").dropna().distinct())
+        return sieve(tables[name], key, wanted.select(key)).join(wanted, key)
+
+    def with_owner(rows: DataFrame, name: str, link: str, owners: DataFrame, how: str, alias: str) -> DataFrame:
+        spread_by, hot = EXTRACTS[name].key or rows.columns, tables.hot_keys(name, link)
+        return lookup(rows, owners.toDF(link, alias), link, how, spread_by=spread_by, hot=hot)
+
+    def borrowed(rows: DataFrame, key: str, owner: str, by: str) -> DataFrame:
+        return rows.where(~F.col(by).eqNullSafe(F.col(owner))).select(key, by)
+
+    own_headers = tables.billing_docs.withColumn("centre", F.col("structure_id")).dropna(subset="centre")
+    own_docs = own_headers.select("doc_id", "centre")
+    lines = staging.keep(with_owner(tables.billing_lines, "billing_lines", "doc_id", own_docs, "left", "centre"))
+    own_lines = lines.select("line_id", "centre").dropna()
+
+    billed, unbilled = tables.instalments.where(~is_unbilled()), tables.instalments.where(is_unbilled())
+    billed = with_owner(billed, "instalments", "invoice_line_id", own_lines, "left", "biller")
+    instalments = billed.unionByName(unbilled, allowMissingColumns=True)
+    instalments = staging.keep(with_owner(instalments, "instalments", "order_line_id", own_lines, "left", "orderer"))
+    centres = F.array_distinct(F.array("orderer", "biller"))
+    store("instalments", instalments.withColumn("centre", F.explode(centres)).dropna(subset="centre"))
+
+    credits = lines.dropna(subset="source_line_id")
+    credited = sieve(own_lines, "line_id", credits.select("source_line_id"))
+    credits = with_owner(credits, "billing_lines", "source_line_id", credited, "inner", "credited")
+    references = [
+        borrowed(credits, "line_id", "centre", by="credited"),
+        borrowed(instalments, "order_line_id", "orderer", by="biller"),
+        borrowed(instalments, "invoice_line_id", "biller", by="orderer"),
+    ]
+    other_lines = staging.keep(named("billing_lines", *references))
+    other_headers = staging.keep(named("billing_docs", other_lines.select("doc_id", "centre")))
+    store("billing_lines", lines.dropna(subset="centre"), other_lines)
+    store("billing_docs", own_headers, other_headers)
+
+    attached = {
+        name: store_gathered(name, with_owner(tables[name], name, link, own_docs, "inner", "centre"))
+        for name, link in DOCUMENT_LINKS.items()
+    }
+    actions = attached["action_links"].select("action_id", "centre")
+    store_gathered("training_actions", named("training_actions", actions))
     party = F.explode(F.array("author_id", "customer_id", "payer_id"))
-    store_named("parties", own_headers.select(party, "structure_id"))
+    store_gathered("parties", named("parties", own_headers.select(party, "centre")))
 
 
 def _stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from orderbook.crosscheck import sql_for
 from orderbook.operators.report import REPORT_COLUMNS, MalformedFieldError
 from orderbook.plans.intake.splitting import centre_extracts, open_centre_extract
 from orderbook.plans.ledger.amounts import order_year_ledger
@@ -19,7 +20,7 @@ from orderbook.plans.report.yearly import order_report_structure, order_report_u
 from orderbook.sources.sinks import read_csv, write_parquet
 from orderbook.trials import SAMPLE_STRUCTURE, SAMPLE_USER
 from tests.builders import END, START, field, instalment, invoice, line, numbered, order
-from tests.compare import nulls_first, rows
+from tests.compare import assert_matches_sql, nulls_first, rows
 from tests.worked_example import worked_example
 
 
@@ -179,6 +180,18 @@ def test_a_centres_extract_reproduces_its_reports_also_after_a_rerun(spark, extr
         assert from_extract == from_all != []
 
 
+def test_extracts_shuffle_whole_rows_only_to_follow_a_link(spark, extracts, tmp_path, shuffled_values):
+    # Centre 11 bills one order of centre 10, so each borrows a line and a header.
+    source = extracts(
+        billing_docs=[*map(order, range(100)), invoice(100, structure_id=11), *map(invoice, range(101, 150))],
+        billing_lines=[line(n, n, 1) for n in range(150)],
+        instalments=numbered([instalment(n, 100 + n if n < 50 else None, 1) for n in range(100)]),
+    )
+    assert_matches_sql(centre_extracts(spark, source, output_dir=str(tmp_path)), sql_for("centre_extracts"), source)
+    n_headers, n_instalments = shuffled_values["subject"], shuffled_values["due_ts"]
+    assert (n_headers, n_instalments, shuffled_values["amount"] - n_instalments) == (2, 100 + 50, 150 + 2)
+
+
 def test_closing_sets_days_passed_against_invoices_and_replaces_its_own_year(spark, extracts, tmp_path):
     periods = {1: ("30/12/2024", "6/1/2025"), 2: ("1/1/2025", "2/1/2025"), 3: ("2/6/2024", "1/6/2024")}
     source = extracts(
